@@ -1,0 +1,47 @@
+"""Reading times, dates, labels and numbers from text. Whatever is unreadable becomes null."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+LOCAL_ZONE = "America/Santiago"
+
+_DATE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
+_DATE_ONLY = _DATE + r"\z"
+_DATE_AND_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:[+-]\d\d:\d\d|Z|)\z"
+_LENGTH_WITHOUT_ZONE = len("yyyy-MM-dd HH:mm:ss")
+_OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+_JAVA_ONLY_NUMBER = r"[xX]|[\d.][dDfF]"
+
+
+def wall_clock(instant: Column) -> Column:
+    """What the clocks in the stores show at ``instant``, whatever the session's time zone."""
+    seconds = F.unix_seconds(F.from_utc_timestamp(instant, LOCAL_ZONE))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds.cast("interval second")
+
+
+def parse_local_time(text: Column) -> Column:
+    """An ISO time as local wall-clock time: converted if it names an offset or Z, else as written."""
+    has_zone = F.length(text) > _LENGTH_WITHOUT_ZONE
+    time = F.when(has_zone, wall_clock(text.try_cast("timestamp_ltz"))).otherwise(text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_DATE_AND_TIME), time)
+
+
+def parse_date(text: Column) -> Column:
+    """A date written exactly as ``yyyy-MM-dd``."""
+    return F.when(text.rlike(_DATE_ONLY), text.try_cast("date"))
+
+
+def parse_number(text: Column, kind: str) -> Column:
+    """A ``bigint`` or ``double`` in plain notation; forms like ``1f``, which a cast would take, are refused."""
+    value = text.try_cast(kind)
+    return F.when(~text.rlike(_JAVA_ONLY_NUMBER), value) if kind == "double" else value
+
+
+def strip_space(text: Column) -> Column:
+    """``text`` without outer Unicode white space, tabs and no-break spaces included."""
+    return F.regexp_replace(text, _OUTER_SPACE, "")
+
+
+def normalize_label(text: Column) -> Column:
+    """A category label, trimmed and in upper case. Most labels already are, and pass untouched."""
+    return F.when(text.rlike(r"\A[A-Z]*+\z"), text).otherwise(F.upper(strip_space(text)))
