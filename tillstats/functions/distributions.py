@@ -13,6 +13,9 @@ from tillstats.functions.formulas import as_column, polynomial
 from tillstats.settings import ALPHA
 
 PERFECT_CORRELATION = 1 - 1e-12
+# With this many more error than model degrees of freedom, the argument of the beta function is too close
+# to 1 for a double, and the F distribution's chi-squared limit is the more accurate.
+_LIMITING_DOF_RATIO = 1e8
 
 # Numerator and denominator coefficients, lowest power first, of the normal quantile's rational
 # approximations for the centre, the tail and the far tail (Wichura 1988, algorithm AS 241).
@@ -58,8 +61,9 @@ def chi_squared_tail(statistic: Column | str, dof: Column | str) -> Column:
 def f_tail(statistic: Column | str, dof_between: Column | str, dof_within: Column | str) -> Column:
     """The probability above ``statistic`` in the F distribution."""
     statistic, between, within = map(as_column, (statistic, dof_between, dof_within))
-    point = F.try_divide(within, within + between * statistic)
-    return F.when((between > 0) & (within > 0), _special("Beta.regularizedBeta", point, within / 2, between / 2))
+    exact = _special("Beta.regularizedBeta", F.try_divide(within, within + between * statistic), within / 2, between / 2)
+    limit = chi_squared_tail(between * statistic, between)
+    return F.when(within > between * _LIMITING_DOF_RATIO, limit).when(F.least(between, within) > 0, exact)
 
 
 def student_two_sided(t: Column | str, dof: Column | str) -> Column:
@@ -70,7 +74,7 @@ def student_two_sided(t: Column | str, dof: Column | str) -> Column:
 def correlation_p(r: Column | str, n: Column | str) -> Column:
     """The two-sided p-value of a correlation among ``n`` pairs; 0 for a perfect one."""
     r, dof = as_column(r), as_column(n) - 2
-    tail = _special("Beta.regularizedBeta", 1 - r * r, dof / 2, F.lit(0.5))
+    tail = f_tail(F.try_divide(r * r * dof, 1 - r * r), "1", dof)
     return F.when(dof > 0, F.when(F.abs(r).between(PERFECT_CORRELATION, 1), 0.0).otherwise(tail))
 
 

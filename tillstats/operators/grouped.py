@@ -89,7 +89,7 @@ class Grouped:
     @property
     def frame(self) -> DataFrame:
         """All rows."""
-        return self.combine(lambda side: side)
+        return self.combine(lambda side: side.drop("range_no"))
 
     def map(self, step: Step, for_large: Step | None = None) -> "Grouped":
         """Transform both sides with ``step``, or the large side with ``for_large`` if that is given."""
@@ -122,7 +122,8 @@ class Grouped:
     def accumulate(self, *order: str) -> "Grouped":
         """Add ``below``, the weight of the group's earlier rows, and ``n``, the weight of the whole group.
 
-        The columns ``order`` sort ascending and must tell apart the rows of a group.
+        The columns ``order`` sort ascending and must tell apart the rows of a group. Rows of large
+        groups also get ``range_no``, which numbers consecutive runs of rows that each fit a task.
         """
         earlier = f"ORDER BY {', '.join(map(quoted, order))} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 

@@ -11,7 +11,7 @@ from tillstats.functions.formulas import finite, named, number, quoted
 from tillstats.operators.correlation import correlations, pearson
 from tillstats.operators.outliers import Fences
 from tillstats.operators.selection import SortedColumn
-from tillstats.session import concurrently
+from tillstats.session import concurrently, small_frame
 
 # An estimated quantile is off by at most 1/QUANTILE_ACCURACY of the rows in rank.
 QUANTILE_ACCURACY = 2500
@@ -52,6 +52,7 @@ def estimate_distinct(rows: DataFrame, group: str, columns: Mapping[str, str]) -
     }
     key = quoted(group)
     per_group = rows.groupBy(group).agg(*named(n_rows="count(*)", **sketches))
+    per_group = per_group.unionByName(small_frame(rows.sparkSession, [(0,)], "n_rows bigint"), allowMissingColumns=True)
     with_total = per_group.select(
         "n_rows", *columns, *named(**{group: f"explode(nvl2({key}, array({key}, NULL), array({key})))"})
     )

@@ -43,6 +43,15 @@ def quarantined(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
     return rejected.unionByName(refused, allowMissingColumns=True)
 
 
+def _origin(path: str) -> list[Column]:
+    store, day, name = (F.regexp_extract(path, _STORE_DAY_FILE, group) for group in (1, 2, 3))
+    return [
+        F.xxhash64(store, day, name).alias("file_id"),
+        store.try_cast("bigint").alias("local_id"),
+        day.try_cast("date").alias("report_day"),
+    ]
+
+
 def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
     """The files under ``<root>/<store>/<yyyy-MM-dd>/`` in the shape of the uploads table.
 
@@ -50,17 +59,8 @@ def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
     ``received_at`` is the modification time, and ``file_id`` a hash of store, day and file name.
     """
     contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    scanned = contents.select(*_origin("_metadata.file_path"), *named(received_at="modificationTime", file_bytes="content"))
     # Spark lists zero-byte files but does not scan them, so they are taken from its listing.
     listed = spark.createDataFrame(pa.table({"path": pa.array(contents.inputFiles(), pa.string())}))
-    scanned = contents.selectExpr("_metadata.file_path AS path", "modificationTime AS received_at", "content AS file_bytes")
-    empty = listed.join(scanned, "path", "left_anti").selectExpr("path", "timestamp_seconds(0) AS received_at", "X'' AS file_bytes")
-
-    store, day, name = (F.regexp_extract("path", _STORE_DAY_FILE, group) for group in (1, 2, 3))
-    located = scanned.unionByName(empty).select(
-        F.xxhash64(store, day, name).alias("file_id"),
-        store.try_cast("bigint").alias("local_id"),
-        day.try_cast("date").alias("report_day"),
-        "received_at",
-        "file_bytes",
-    )
-    return located.dropna(subset=["local_id", "report_day"])
+    as_empty = listed.select(*_origin("path"), *named(received_at="timestamp_seconds(0)", file_bytes="X''"))
+    return scanned.unionByName(as_empty.join(scanned, "file_id", "left_anti")).dropna(subset=["local_id", "report_day"])
