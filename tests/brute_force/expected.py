@@ -59,7 +59,13 @@ def csv_rejected_lines(tables):
 
 def load_summary(tables):
     read, valid = len(tables.exports[0]), load_sales_csv(tables)
-    counts = (len(tables.exports[1]), read, len(valid), 100 * (read - len(valid)) / read, len(valid) - len(set(map(identity, valid))))
+    counts = (
+        len(tables.exports[1]),
+        read,
+        len(valid),
+        100 * (read - len(valid)) / read,
+        len(valid) - len(set(map(identity, valid))),
+    )
     levels = (sorted({row[name] for row in valid} - {None}) for name in ("canal", "local_id"))
     return [_row("rejected_lines rows_read rows_valid pct_discarded duplicate_rows channels stores", *counts, *levels)]
 
@@ -98,7 +104,13 @@ def _history_and_news(tables):
 
 def sales_history_merge(tables):
     for day, sales in _history_and_news(tables).groupby("sale_day", dropna=False):
-        yield _row("sale_day history_rows inserted_rows total_amount", day, sum(~sales.new), sum(sales.new), _amounts(sales).sum())
+        yield _row(
+            "sale_day history_rows inserted_rows total_amount",
+            day,
+            sum(~sales.new),
+            sum(sales.new),
+            _amounts(sales).sum(),
+        )
 
 
 def daily_totals_reconcile(tables):
@@ -112,7 +124,9 @@ def daily_totals_reconcile(tables):
         history, feed = (side.get(key, {}).get(field) for side in sides)
         kind = "only_feed" if history is None else "only_history" if feed is None else "changed"
         if first <= key[1] <= last and (kind != "changed" or abs(history - feed) > 0.005):
-            yield _row("local_id sale_day field_name history_value feed_value difference", *key, field, history, feed, kind)
+            yield _row(
+                "local_id sale_day field_name history_value feed_value difference", *key, field, history, feed, kind
+            )
 
 
 def clean_sales(tables):
@@ -120,7 +134,9 @@ def clean_sales(tables):
 
 
 def preprocess_sales(tables):
-    return _rows(tables.prepared, ["row_no", *COLUMNS, *MEASURES[3:], "es_outlier", *(f"{name}_norm" for name in MEASURES)])
+    return _rows(
+        tables.prepared, ["row_no", *COLUMNS, *MEASURES[3:], "es_outlier", *(f"{name}_norm" for name in MEASURES)]
+    )
 
 
 def _copies(tables):
@@ -134,17 +150,27 @@ def duplicate_sales(tables):
     for first, *others in _copies(tables):
         if others:
             shown = {name: finite(first[name]) for name in ("boleta", "local_id", "sku", "monto_aplicado")}
-            yield _row("first_row_no last_row_no extra_copies", first["row_no"], others[-1]["row_no"], len(others)) | shown
+            yield _row(
+                "first_row_no last_row_no extra_copies", first["row_no"], others[-1]["row_no"], len(others)
+            ) | shown
 
 
 def cleaning_funnel(tables):
-    names = "rows_read duplicate_rows invalid_rows no_birth_date kept_rows discounts_filled undated_rows implausible_ages"
+    names = "rows_read duplicate_rows invalid_rows no_birth_date kept_rows"
+    names += " discounts_filled undated_rows implausible_ages"
     stores = defaultdict(lambda: np.zeros(8, int))
     for first, *others in _copies(tables):
         sale, valid = cleaned_row(first), is_valid(first)
         kept, dated = valid and sale["fecha_nacimiento"] is not None, sale["fecha"] is not None
         repairs = (sale["porcentaje_descuento"] is None, not dated, dated and sale["edad"] is None)
-        stores[sale["local_id"]] += [1 + len(others), len(others), not valid, valid and not kept, kept, *(kept and r for r in repairs)]
+        stores[sale["local_id"]] += [
+            1 + len(others),
+            len(others),
+            not valid,
+            valid and not kept,
+            kept,
+            *(kept and r for r in repairs),
+        ]
     return [{"local_id": store, **_row(names, *counts)} for store, counts in stores.items()]
 
 
@@ -160,7 +186,10 @@ def missingness_tests(tables):
     filled = tables.cleaned.fillna({"porcentaje_descuento": tables.discount_fill})
     for column, treatment, count in (("porcentaje_descuento", "fill_median", 2), ("fecha_nacimiento", "drop_rows", 3)):
         missing, present = filled[tables.cleaned[column].isna()], filled[tables.cleaned[column].notna()]
-        tests = {name: formulas.mann_whitney(values_of(missing[name]), values_of(present[name]), True) for name in MEASURES[:count]}
+        tests = {
+            name: formulas.mann_whitney(values_of(missing[name]), values_of(present[name]), True)
+            for name in MEASURES[:count]
+        }
         for measure, (u, _, p) in tests.items():
             found = (u, p, rejects(p), not any(rejects(test[2]) for test in tests.values()))
             yield _row(
@@ -184,7 +213,14 @@ def scaler_parameters(tables):
     for measure, column in tables.prepared[MEASURES].items():
         filled = column.fillna(column.median())
         scale = 1.0 if filled.nunique() == 1 else filled.std(ddof=0)
-        yield _row("measure n_filled fill_median mean scale", measure, column.isna().sum(), column.median(), filled.mean(), scale)
+        yield _row(
+            "measure n_filled fill_median mean scale",
+            measure,
+            column.isna().sum(),
+            column.median(),
+            filled.mean(),
+            scale,
+        )
 
 
 def customer_profiles(tables):
@@ -204,7 +240,9 @@ def sku_price_outliers(tables):
         for row_no, price in zip(sales.row_no, prices):
             if formulas.outside(price, *limits):
                 side = "low" if price < limits[0] else "high"
-                yield _row("row_no sku monto_por_unidad lower_limit upper_limit side", row_no, sku, price, *limits, side)
+                yield _row(
+                    "row_no sku monto_por_unidad lower_limit upper_limit side", row_no, sku, price, *limits, side
+                )
 
 
 def describe_measures(tables):
@@ -229,14 +267,22 @@ def channel_store_crosstab(tables):
     cells, channels, stores = Counter(zip(sales.canal, sales.local_id)), Counter(sales.canal), Counter(sales.local_id)
     for cell in product(channels, stores):
         expected = channels[cell[0]] * stores[cell[1]] / len(sales)
-        yield _row("canal local_id observed expected contribution", *cell, cells[cell], expected, (cells[cell] - expected) ** 2 / expected)
+        yield _row(
+            "canal local_id observed expected contribution",
+            *cell,
+            cells[cell],
+            expected,
+            (cells[cell] - expected) ** 2 / expected,
+        )
 
 
 def amount_average_ranks(tables):
     sales = tables.valid[["row_no", "local_id", "monto_aplicado"]]
     amounts = sales.monto_aplicado
     in_store = sales.groupby("local_id").monto_aplicado.rank()
-    return _rows(sales.assign(average_rank=amounts.rank(), tie_size=amounts.map(amounts.value_counts()), store_rank=in_store))
+    return _rows(
+        sales.assign(average_rank=amounts.rank(), tie_size=amounts.map(amounts.value_counts()), store_rank=in_store)
+    )
 
 
 def _histogram(x, bins):
@@ -295,11 +341,15 @@ def correlation_matrix(tables):
         method = pearson if {a, b} <= normal else spearman
         p = correlation_p(r := method(sales[a], sales[b]), len(sales))
         cell = (method.__name__.title(), r, p, None if r is None else f"{r:.2f}" + "*" * bool(rejects(p)))
-        yield _row("measure_a measure_b n method r p_value label", a, b, len(sales), *(("-", 1, 0, "1.00") if a == b else cell))
+        yield _row(
+            "measure_a measure_b n method r p_value label", a, b, len(sales), *(("-", 1, 0, "1.00") if a == b else cell)
+        )
 
 
 def correlations_by_store(tables):
-    for (store, sales), (a, b) in product(tables.prepared.dropna(subset=MEASURES).groupby("local_id"), combinations(MEASURES, 2)):
+    for (store, sales), (a, b) in product(
+        tables.prepared.dropna(subset=MEASURES).groupby("local_id"), combinations(MEASURES, 2)
+    ):
         rho = spearman(sales[a], sales[b])
         figures = (len(sales), pearson(sales[a], sales[b]), rho, correlation_p(rho, len(sales)))
         yield _row("local_id measure_a measure_b n pearson_r spearman_rho spearman_p", store, a, b, *figures)
@@ -307,7 +357,10 @@ def correlations_by_store(tables):
 
 def approx_rank_correlations(tables):
     sales = tables.prepared.dropna(subset=MEASURES)
-    return [_row("measure_a measure_b n rho", a, b, len(sales), spearman(sales[a], sales[b])) for a, b in combinations(MEASURES, 2)]
+    return [
+        _row("measure_a measure_b n rho", a, b, len(sales), spearman(sales[a], sales[b]))
+        for a, b in combinations(MEASURES, 2)
+    ]
 
 
 def channel_store_independence(tables):
@@ -315,8 +368,14 @@ def channel_store_independence(tables):
     n, channels, stores = cells.observed.sum(), cells.canal.nunique(), cells.local_id.nunique()
     dof = (channels - 1) * (stores - 1)
     chi2 = (((cells.observed - cells.expected).abs() - 0.5 * (dof == 1)).clip(0) ** 2 / cells.expected).sum()
-    p, v = (formulas.chi_squared_tail(chi2, dof), math.sqrt(chi2 / n / (min(channels, stores) - 1))) if dof else (1, None)
-    return [_row("n n_channels n_stores dof chi2 p_value cramers_v rejects", n, channels, stores, dof, chi2, p, v, rejects(p))]
+    p, v = (
+        formulas.chi_squared_tail(chi2, dof), math.sqrt(chi2 / n / (min(channels, stores) - 1))
+    ) if dof else (1, None)
+    return [
+        _row(
+            "n n_channels n_stores dof chi2 p_value cramers_v rejects", n, channels, stores, dof, chi2, p, v, rejects(p)
+        )
+    ]
 
 
 def channel_amount_tests(tables):
@@ -342,8 +401,20 @@ def _h2(sales):
     if is_constant(y):
         figures = [0, y[0], 0, 1, 0, None]
     elif (r := pearson(x, y)) is not None:
-        figures = [*np.polyfit(x, y, 1), r * r, correlation_p(r, len(x)), spearman(x, y), correlation_p(spearman(x, y), len(x))]
-    return _row("n constant_units slope intercept r2 p_value rho rho_p rejects", len(x), is_constant(y), *figures, rejects(figures[3]))
+        figures = [
+            *np.polyfit(x, y, 1),
+            r * r,
+            correlation_p(r, len(x)),
+            spearman(x, y),
+            correlation_p(spearman(x, y), len(x)),
+        ]
+    return _row(
+        "n constant_units slope intercept r2 p_value rho rho_p rejects",
+        len(x),
+        is_constant(y),
+        *figures,
+        rejects(figures[3]),
+    )
 
 
 def _h3(sales):
@@ -415,7 +486,9 @@ def hypotheses_without_outliers(tables):
 
 
 def sku_discount_effects(tables):
-    return [{"sku": sku, **_h2(sales)} for sku, sales in tables.cleaned.dropna(subset="porcentaje_descuento").groupby("sku")]
+    return [
+        {"sku": sku, **_h2(sales)} for sku, sales in tables.cleaned.dropna(subset="porcentaje_descuento").groupby("sku")
+    ]
 
 
 def store_vs_rest_tests(tables):
@@ -452,7 +525,12 @@ def model_fit_quality(tables):
     yield _row(
         "n k rss r2 adj_r2 aic bic rmse mae",
         *(m.n, m.k, m.rss, r2, 1 - (1 - r2) * (m.n - 1) / (m.n - m.k)),
-        *(2 * m.k - 2 * likelihood, m.k * math.log(m.n) - 2 * likelihood, math.sqrt(m.rss / m.n), np.abs(m.residuals).mean()),
+        *(
+            2 * m.k - 2 * likelihood,
+            m.k * math.log(m.n) - 2 * likelihood,
+            math.sqrt(m.rss / m.n),
+            np.abs(m.residuals).mean(),
+        ),
     )
 
 
@@ -466,7 +544,16 @@ def breusch_pagan_test(tables):
     m = tables.model
     r2, dof = formulas.r_squared(m.design, m.residuals**2), m.k - 1
     f, p = r2 / dof / (1 - r2) * (m.n - m.k), formulas.chi_squared_tail(m.n * r2, dof)
-    yield _row("n dof lm p_value f_statistic f_p_value homoscedastic", m.n, dof, m.n * r2, p, f, formulas.f_tail(f, dof, m.n - m.k), p > 0.05)
+    yield _row(
+        "n dof lm p_value f_statistic f_p_value homoscedastic",
+        m.n,
+        dof,
+        m.n * r2,
+        p,
+        f,
+        formulas.f_tail(f, dof, m.n - m.k),
+        p > 0.05,
+    )
 
 
 def ramsey_reset_test(tables):
@@ -484,7 +571,8 @@ def residual_normality(tables):
 def feature_vif(tables):
     design = tables.model.design
     factors = {
-        name: 1 / (1 - formulas.r_squared(np.delete(design, i, axis=1), design[:, i])) for i, name in enumerate(tables.model.kept, 1)
+        name: 1 / (1 - formulas.r_squared(np.delete(design, i, axis=1), design[:, i]))
+        for i, name in enumerate(tables.model.kept, 1)
     }
     for rank, name in enumerate(sorted(factors, key=lambda name: -round(factors[name], 6)), 1):
         rating = "problematic" if factors[name] > 10 else "moderate" if factors[name] > 5 else "acceptable"
@@ -517,7 +605,11 @@ def store_regressions(tables):
         if len(sales) >= 5 and r is not None and abs(r) < 0.999:
             design = np.column_stack([np.ones(len(y)), sales.porcentaje_descuento, sales.edad])
             coefficients, residuals = formulas.least_squares(design, y)
-            figures = [*coefficients, None if is_constant(y) else formulas.r_squared(design, y), np.mean(residuals**2) ** 0.5]
+            figures = [
+                *coefficients,
+                None if is_constant(y) else formulas.r_squared(design, y),
+                np.mean(residuals**2) ** 0.5,
+            ]
         yield _row("local_id n intercept discount_coefficient age_coefficient r2 rmse", store, len(sales), *figures)
 
 
@@ -551,7 +643,11 @@ def all_series_analysis(tables):
 
 
 def store_daily_filled(tables):
-    return [key | row for key, days, _ in _series_per(tables.cleaned, "local_id") for row in _rows(days.drop(columns="n_rows"))]
+    return [
+        key | row
+        for key, days, _ in _series_per(tables.cleaned, "local_id")
+        for row in _rows(days.drop(columns="n_rows"))
+    ]
 
 
 def store_adf_tests(tables):
@@ -566,7 +662,9 @@ def store_kpss_tests(tables):
 
 def store_stl_components(tables):
     for key, days, x in _series_per(tables.cleaned, "local_id", long_only=True):
-        yield from (key | _row("sale_day amount trend seasonal residual", *day) for day in zip(days.sale_day, x, *series.stl(x)))
+        yield from (
+            key | _row("sale_day amount trend seasonal residual", *day) for day in zip(days.sale_day, x, *series.stl(x))
+        )
 
 
 def store_autocorrelation(tables):
@@ -594,7 +692,10 @@ def sku_series_gaps(tables):
 
 
 def sku_seasonal_strength(tables):
-    return [key | {"n_days": len(x)} | series.strengths(x) for key, _, x in _series_per(tables.cleaned, "sku", long_only=True)]
+    return [
+        key | {"n_days": len(x)} | series.strengths(x)
+        for key, _, x in _series_per(tables.cleaned, "sku", long_only=True)
+    ]
 
 
 def sku_acf_peaks(tables):
@@ -654,24 +755,36 @@ def store_report_text(tables):
 def stream_store_daily_totals(tables):
     sales = clean(tables.rows("ventas_feed"), "received_at").dropna(subset="fecha")
     waits = [arrival.astimezone(SANTIAGO).date() - day for arrival, day in zip(sales.received_at, sales.sale_day)]
-    for key, day in sales.assign(late=[wait > datetime.timedelta(1) for wait in waits]).groupby(["local_id", "sale_day"]):
+    for key, day in sales.assign(late=[wait > datetime.timedelta(1) for wait in waits]).groupby(
+        ["local_id", "sale_day"]
+    ):
         totals = (figure for part in (day[~day.late], day[day.late]) for figure in (len(part), _amounts(part).sum()))
         yield _row("local_id sale_day n_rows total_amount late_rows late_amount", *key, *totals)
 
 
 def stream_channel_series(tables):
-    return [key | row for key, days, _ in _series_per(tables.feed, "canal") for row in _rows(days.drop(columns="n_rows"))]
+    return [
+        key | row for key, days, _ in _series_per(tables.feed, "canal") for row in _rows(days.drop(columns="n_rows"))
+    ]
 
 
 def stream_store_moments(tables):
     for store, sales in tables.feed.groupby("local_id"):
         x = _amounts(sales)
-        yield _row("local_id n mean", store, len(x), x.mean()) | formulas.population_shape(x) | _row("minimum maximum", x.min(), x.max())
+        yield _row("local_id n mean", store, len(x), x.mean()) | formulas.population_shape(x) | _row(
+            "minimum maximum", x.min(), x.max()
+        )
 
 
 def stream_customer_frequency(tables):
     customers = _history_and_news(tables).groupby("codigo_cliente", as_index=False)
-    return _rows(customers.agg(frecuencia_compra=("fecha", "count"), new_rows=("new", "sum"), mean_discount=("porcentaje_descuento", "mean")))
+    return _rows(
+        customers.agg(
+            frecuencia_compra=("fecha", "count"),
+            new_rows=("new", "sum"),
+            mean_discount=("porcentaje_descuento", "mean"),
+        )
+    )
 
 
 def stream_outlier_alerts(tables):
@@ -685,7 +798,14 @@ def stream_outlier_alerts(tables):
 
 def stream_model_errors(tables):
     for day, errors in _scored_feed(tables).groupby("sale_day").residual:
-        yield _row("sale_day n mean_residual mae rmse", day, len(errors), errors.mean(), errors.abs().mean(), (errors**2).mean() ** 0.5)
+        yield _row(
+            "sale_day n mean_residual mae rmse",
+            day,
+            len(errors),
+            errors.mean(),
+            errors.abs().mean(),
+            (errors**2).mean() ** 0.5,
+        )
 
 
 def explore_sales(tables):

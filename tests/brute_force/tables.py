@@ -85,7 +85,10 @@ def parse_file(numbered_lines):
     for line_no, line in filter(lambda numbered: numbered[1], body):
         fields = fields_of(line)
         padded = fields + [""] * len(names)
-        row = {column: padded[names.index(name)] or None if name in names else None for column, name in zip(COLUMNS, HEADERS)}
+        row = {
+            column: padded[names.index(name)] or None if name in names else None
+            for column, name in zip(COLUMNS, HEADERS)
+        }
         reason = "too_many_fields" if len(fields) > len(names) else None
         try:
             row |= {name: int(np.int64(int(row[name]))) for name in INTEGERS if row[name]}
@@ -94,7 +97,13 @@ def parse_file(numbered_lines):
             reason = reason or "bad_number"
         if reason:
             rejections.append(
-                {"line_no": line_no, "reason": reason, "n_fields": len(fields), "header_fields": len(names), "line_text": line}
+                {
+                    "line_no": line_no,
+                    "reason": reason,
+                    "n_fields": len(fields),
+                    "header_fields": len(names),
+                    "line_text": line,
+                }
             )
         else:
             rows.append({**row, "line_no": line_no})
@@ -154,7 +163,9 @@ class Tables:
 
     @cached_property
     def valid(self):
-        return pd.DataFrame(filter(is_valid, self.raw), dtype=object).astype({"monto_aplicado": float, "unidades": float})
+        return pd.DataFrame(filter(is_valid, self.raw), dtype=object).astype(
+            {"monto_aplicado": float, "unidades": float}
+        )
 
     @cached_property
     def cleaned(self):

@@ -44,7 +44,11 @@ def assert_same_rows(actual, expected, unchecked=()) -> None:
     integers = {name for name in columns if any(isinstance(row[name], Integral) for row in actual)}
 
     def order(row):
-        exact = [str(int(row[name]) if name in integers and row[name] is not None else row[name]) for name in columns if name not in doubles]
+        exact = [
+            str(int(row[name]) if name in integers and row[name] is not None else row[name])
+            for name in columns
+            if name not in doubles
+        ]
         return exact, [-math.inf if row[name] is None else float(f"{row[name]:.9g}") for name in doubles]
 
     for found, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):

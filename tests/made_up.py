@@ -15,14 +15,22 @@ from tests.brute_force.tables import COLUMNS, DOUBLES, HEADERS, INTEGERS
 HEADER = ";".join(HEADERS)
 FIRST_DAY = datetime.datetime(2024, 3, 10)
 
-_SALE = [(name, pa.int64() if name in INTEGERS else pa.float64() if name in DOUBLES else pa.string()) for name in COLUMNS]
+_SALE = [
+    (name, pa.int64() if name in INTEGERS else pa.float64() if name in DOUBLES else pa.string()) for name in COLUMNS
+]
 _INSTANT = pa.timestamp("us", "UTC")
 SCHEMAS = {
     "ventas": pa.schema([("row_no", pa.int64()), *_SALE]),
     "ventas_feed": pa.schema([("message_id", pa.int64()), ("received_at", _INSTANT), *_SALE]),
     "ventas_csv": pa.schema([("file_id", pa.int64()), ("line_no", pa.int64()), ("line_text", pa.string())]),
     "reportes_csv": pa.schema(
-        [("file_id", pa.int64()), ("local_id", pa.int64()), ("report_day", pa.date32()), ("received_at", _INSTANT), ("file_bytes", pa.binary())]
+        [
+            ("file_id", pa.int64()),
+            ("local_id", pa.int64()),
+            ("report_day", pa.date32()),
+            ("received_at", _INSTANT),
+            ("file_bytes", pa.binary()),
+        ]
     ),
 }
 
@@ -41,14 +49,40 @@ ODD_VALUES = {
     "boleta": [None, 2**62, 2**62 + 1],
     "local_id": [None, None, -1, 501, 502, 502, 503, 503, 503, 504, 504, 504, 504],
     "codigo_cliente": [None, None, "", "c1 ", "C1"],
-    "fecha_nacimiento": [None, "", "27/11/1968", "1990-02-30", "1990-2-3", "0000-00-00", "1850-01-01", "2030-01-01", "1500-03-01"],
+    "fecha_nacimiento": [
+        None,
+        "",
+        "27/11/1968",
+        "1990-02-30",
+        "1990-2-3",
+        "0000-00-00",
+        "1850-01-01",
+        "2030-01-01",
+        "1500-03-01",
+    ],
     "genero": [None, 0],
 }
 
 
 def sale(**changes) -> dict:
     """An ordinary sale, with some columns changed."""
-    values = ("2024-04-01 10:00:00", "POS", "0001", "Jarabe", 1, 0.1, 1000.0, 1, 1, "c1", "1-9", "Ana", "Ñúñez", "1980-05-05", 1)
+    values = (
+        "2024-04-01 10:00:00",
+        "POS",
+        "0001",
+        "Jarabe",
+        1,
+        0.1,
+        1000.0,
+        1,
+        1,
+        "c1",
+        "1-9",
+        "Ana",
+        "Ñúñez",
+        "1980-05-05",
+        1,
+    )
     return dict(zip(COLUMNS, values)) | changes
 
 
@@ -102,7 +136,9 @@ def _with_dirt(chance: random.Random, count: int, **period) -> list[dict]:
 def line_of(row: dict, columns=COLUMNS, quoting=csv.QUOTE_MINIMAL) -> str:
     """A sale as a line of a delimited file."""
     text = io.StringIO()
-    fields = [None if isinstance(value := row.get(name), float) and not math.isfinite(value) else value for name in columns]
+    fields = [
+        None if isinstance(value := row.get(name), float) and not math.isfinite(value) else value for name in columns
+    ]
     csv.writer(text, delimiter=";", quoting=quoting, lineterminator="").writerow(fields)
     return text.getvalue().replace("\n", " ").encode("latin-1", "replace").decode("latin-1")
 
@@ -117,7 +153,15 @@ def _file_lines(chance: random.Random, sales: list[dict], style: int) -> list[st
         columns, names = [*columns, "sku", "sku", "sku"], [f'"{name}"' for name in [*names, "CAJA", "UNIDADES", "CAJA"]]
     header, good = ";".join(names), line_of(sale(), columns)
     corrupted = [
-        *("", " ", header, good + ";", good + ";x;y", good.rsplit(";", 3)[0], line_of(sale(canal=None), columns, csv.QUOTE_ALL)),
+        *(
+            "",
+            " ",
+            header,
+            good + ";",
+            good + ";x;y",
+            good.rsplit(";", 3)[0],
+            line_of(sale(canal=None), columns, csv.QUOTE_ALL),
+        ),
         *(line_of(sale(unidades=text), columns) for text in ("dos", "1.5", "9" * 20)),
         *(line_of(sale(monto_aplicado=text), columns) for text in ("0,25", "12f", "1.2.3")),
     ]
@@ -157,7 +201,9 @@ def write_odd_tables(folder: Path) -> str:
     history = _with_dirt(chance, 900)
 
     overlap = [row for row in history if (row["fecha"] or "") >= "2024-04-30" and chance.random() < 0.95]
-    live = _with_dirt(chance, 200, first_day=58, days=20) + overlap + [sale(canal="TEL", local_id=777, fecha="2024-05-20 10:00:00")]
+    live = _with_dirt(chance, 200, first_day=58, days=20) + overlap + [
+        sale(canal="TEL", local_id=777, fecha="2024-05-20 10:00:00")
+    ]
     messages = [{"message_id": i, "received_at": instant(chance.uniform(55, 80)), **row} for i, row in enumerate(live)]
     write_table(folder, "ventas_feed", messages + messages[:10])
 

@@ -50,8 +50,13 @@ def test_training_figures_follow_from_the_written_split(spark, small, tmp_path):
     }
     assert_same_rows([summary.asDict()], [wanted])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/coefficients"), expected.model_coefficients(refit))
-    assert list(AmountModel.load(spark, f"{tmp_path}/model.json").coefficients.values()) == pytest.approx(refit.model.coefficients)
-    charted = [pd.read_parquet(tmp_path / chart).n_rows.sum() for chart in ("residual_histogram", "residual_vs_fitted", "fitted_vs_actual")]
+    assert list(AmountModel.load(spark, f"{tmp_path}/model.json").coefficients.values()) == pytest.approx(
+        refit.model.coefficients
+    )
+    charted = [
+        pd.read_parquet(tmp_path / chart).n_rows.sum()
+        for chart in ("residual_histogram", "residual_vs_fitted", "fitted_vs_actual")
+    ]
     assert charted == [summary.n_train, summary.n_train, summary.n_test]
     assert len(pd.read_parquet(tmp_path / "residual_qq")) == 1000
 
@@ -61,21 +66,31 @@ def test_an_exact_fit_has_coefficients_but_no_tests(trained_on):
     assert training.fit.coefficients == pytest.approx({"const": 5000, "porcentaje_descuento": -3000, "edad": 0})
     assert {row[2:] for row in diagnostics.coefficient_table(training).collect()} == {(None, None, None)}
     assert diagnostics.fit_quality(training).first()[2:] == (0, 1, 1, None, None, 0, 0)
-    tests = diagnostics.specification_tests(training)
-    assert tests.breusch_pagan.first() == (40, 2, None, None, None, None, False)
-    assert tests.ramsey_reset.first() == (40, 3, 0, None, None, None, None)
+    moments = diagnostics.residual_moments(training)
+    assert diagnostics.variance_test(training, moments).first() == (40, 2, None, None, None, None, False)
+    assert diagnostics.linearity_test(training, moments).first() == (40, 3, 0, None, None, None, None)
     residuals = diagnostics.residual_frequencies(training)
     assert diagnostics.residual_shapiro(training, residuals).first() == (40, None, None, None)
     assert diagnostics.residual_bins(residuals).isEmpty() and diagnostics.residual_quantiles(residuals).isEmpty()
-    assert diagnostics.vif_table(training).collect() == [("edad", None, "problematic", 1), ("porcentaje_descuento", 1, "acceptable", 2)]
+    assert diagnostics.vif_table(training).collect() == [
+        ("edad", None, "problematic", 1),
+        ("porcentaje_descuento", 1, "acceptable", 2),
+    ]
 
 
 def test_a_store_that_mirrors_a_channel_is_dropped(trained_on, caplog):
-    training = trained_on(30, canal=lambda i: ["POS", "WEB"][i % 2], local_id=lambda i: [1, 9100][i % 2], monto_aplicado=lambda i: 1.0 + i * i)
-    assert diagnostics.collinearity_table(training).collect()[-1] == (4, "LOCAL_9100", False, "CANAL_WEB", pytest.approx(1))
+    training = trained_on(
+        30,
+        canal=lambda i: ["POS", "WEB"][i % 2],
+        local_id=lambda i: [1, 9100][i % 2],
+        monto_aplicado=lambda i: 1.0 + i * i,
+    )
+    assert diagnostics.collinearity_table(training).collect()[-1] == (
+        4, "LOCAL_9100", False, "CANAL_WEB", pytest.approx(1)
+    )
     assert "LOCAL_9100" in caplog.text and "LOCAL_9100" not in training.fit.coefficients
     # With two distinct fitted values, their squares add nothing new.
-    assert diagnostics.specification_tests(training).ramsey_reset.first().is_linear is None
+    assert diagnostics.linearity_test(training, diagnostics.residual_moments(training)).first().is_linear is None
 
 
 def test_jointly_dependent_features_still_get_a_least_squares_solution(trained_on):
@@ -88,7 +103,9 @@ def test_jointly_dependent_features_still_get_a_least_squares_solution(trained_o
         monto_aplicado=lambda i: chance.uniform(1, 1000),
     )
     scored = training.residuals().toPandas()
-    design = np.column_stack([np.ones(90), scored.porcentaje_descuento, pd.get_dummies(scored.canal), scored.local_id == 2])
+    design = np.column_stack(
+        [np.ones(90), scored.porcentaje_descuento, pd.get_dummies(scored.canal), scored.local_id == 2]
+    )
     assert scored.residual @ design == pytest.approx(0, abs=1e-7)
     factors = {row.feature: row.vif for row in diagnostics.vif_table(training).collect()}
     assert [name for name, vif in factors.items() if vif] == ["porcentaje_descuento"]

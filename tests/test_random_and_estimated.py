@@ -31,7 +31,10 @@ def assert_rank_error(estimate, values, fraction):
 
 
 def strata(sales):
-    return [sales.local_id, *(pd.qcut(sales[name].astype(float).rank(method="first"), 10) for name in ("row_no", "monto_aplicado"))]
+    return [
+        sales.local_id,
+        *(pd.qcut(sales[name].astype(float).rank(method="first"), 10) for name in ("row_no", "monto_aplicado")),
+    ]
 
 
 @pytest.fixture
@@ -43,9 +46,13 @@ def test_sample_is_uniform_and_unchanged(spark, medium):
     sample = stores.seeded_sample(spark, medium.folder).toPandas()
     chosen = medium.valid.row_no.isin(sample.row_no)
     assert len(sample) == chosen.sum() == 2000
-    assert list(sample.sort_values("row_no").monto_aplicado) == list(medium.valid[chosen].sort_values("row_no").monto_aplicado)
+    assert list(sample.sort_values("row_no").monto_aplicado) == list(
+        medium.valid[chosen].sort_values("row_no").monto_aplicado
+    )
     for stratum in strata(medium.valid):
-        assert stratum.value_counts(normalize=True).sub(stratum[chosen].value_counts(normalize=True), fill_value=0).abs().max() < 0.03
+        assert stratum.value_counts(normalize=True).sub(
+            stratum[chosen].value_counts(normalize=True), fill_value=0
+        ).abs().max() < 0.03
 
 
 def test_store_samples_have_their_exact_size(spark, medium):
@@ -127,7 +134,9 @@ def test_normal_comparison_is_close_to_its_expectation(spark, medium):
         assert abs(row.effect - scores.map(formulas.NORMAL.cdf).mean()) <= 2 / math.sqrt(m)
         ties = sum(t**3 - t for t in amounts.value_counts())
         spread = math.sqrt(n * m / 12 * (n + m + 1 - ties / (n + m) / (n + m - 1)))
-        assert row.p_value == pytest.approx(min(1, 2 * formulas.normal_tail((abs(row.effect - 0.5) * n * m - 0.5) / spread)))
+        assert row.p_value == pytest.approx(
+            min(1, 2 * formulas.normal_tail((abs(row.effect - 0.5) * n * m - 0.5) / spread))
+        )
 
 
 def test_slice_reports_have_valid_intervals(spark, odd):
@@ -144,7 +153,10 @@ def test_slice_reports_agree_at_any_parallelism(spark, odd):
 
 
 def test_estimated_percentiles_keep_their_rank_error(spark, medium):
-    found = {(row.dimension, row.group_value): row for row in description.approx_group_quantiles(spark, medium.folder).collect()}
+    found = {
+        (row.dimension, row.group_value): row
+        for row in description.approx_group_quantiles(spark, medium.folder).collect()
+    }
     for dimension in ("all", "local_id", "sku"):
         for value, amounts in medium.valid.assign(all="all").groupby(dimension).monto_aplicado:
             row = found.pop((dimension, str(value)))
@@ -162,8 +174,12 @@ def test_estimated_limits_come_with_exact_counts(spark, odd):
         values = values[np.isfinite(values)]
         assert_rank_error(row.q1, values, 0.25)
         assert_rank_error(row.q3, values, 0.75)
-        assert (row.lower_limit, row.upper_limit) == pytest.approx((2.5 * row.q1 - 1.5 * row.q3, 2.5 * row.q3 - 1.5 * row.q1))
-        assert (row.n, row.n_outliers) == (len(values), formulas.outside(values, row.lower_limit, row.upper_limit).sum())
+        assert (row.lower_limit, row.upper_limit) == pytest.approx(
+            (2.5 * row.q1 - 1.5 * row.q3, 2.5 * row.q3 - 1.5 * row.q1)
+        )
+        assert (row.n, row.n_outliers) == (
+            len(values), formulas.outside(values, row.lower_limit, row.upper_limit).sum()
+        )
 
 
 @pytest.mark.parametrize("tables", ["odd", "medium"])

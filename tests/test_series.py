@@ -73,4 +73,6 @@ def test_flat_straight_and_short_series(spark, tmp_path):
     assert_same_rows(found, expected.all_series_analysis(tables))
     assert found.where("group_value = '6'").select("peak_lag", "seasonal_strength").first() == (7, pytest.approx(1))
     assert spark.read.parquet(f"{tmp_path}/out/components/dimension=local_id").count() == len(sales)
-    assert_same_rows(series.store_partial_autocorrelation(spark, tables.folder), expected.store_partial_autocorrelation(tables))
+    assert_same_rows(
+        series.store_partial_autocorrelation(spark, tables.folder), expected.store_partial_autocorrelation(tables)
+    )

@@ -59,7 +59,11 @@ def test_store_folders_give_one_report_per_file_however_bad(spark, tmp_path):
     uploads = records(read_upload_folders(spark, f"{tmp_path}/in"))
     assert sorted(upload["file_bytes"] for upload in uploads) == sorted(list(contents.values())[:3])
     reports = stores.store_file_reports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert sorted((row.local_id, row.report_day.day, row.n) for row in reports.collect()) == [(7, 10, 0), (7, 10, 8), (8, 11, 0)]
+    assert sorted((row.local_id, row.report_day.day, row.n) for row in reports.collect()) == [
+        (7, 10, 0),
+        (7, 10, 8),
+        (8, 11, 0),
+    ]
     assert (tmp_path / "out/reports/report_day=2025-02-11").is_dir()
 
     made_up.write_table(tmp_path / "alone", "reportes_csv", [made_up.upload(1, good)])

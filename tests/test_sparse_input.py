@@ -84,7 +84,9 @@ def test_a_hypothesis_without_its_groups_fails_by_name(spark, uniform, name, hyp
 
 
 def test_other_channels_stand_in_with_a_warning(spark, tmp_path, caplog):
-    sales = [made_up.sale(canal=channel, monto_aplicado=1.0 + i) for i, channel in enumerate(["WEB", "POS", "cct", None] * 3)]
+    sales = [
+        made_up.sale(canal=channel, monto_aplicado=1.0 + i) for i, channel in enumerate(["WEB", "POS", "cct", None] * 3)
+    ]
     tables = Tables(made_up.write_sales(tmp_path, sales))
     found = QUERIES["app_vs_web_amount"](spark, tables.folder)
     assert_same_rows(found, expected.app_vs_web_amount(tables))

@@ -17,7 +17,9 @@ from tillstats.operators.reconcile import differences
 from tillstats.plans.exploration import correlation_heat_map
 
 # The first data set of Anscombe (1973), and the weights of eleven men in Shapiro and Wilk (1965).
-ANSCOMBE = list(zip([10, 8, 13, 9, 11, 14, 6, 4, 12, 7, 5], [8.04, 6.95, 7.58, 8.81, 8.33, 9.96, 7.24, 4.26, 10.84, 4.82, 5.68]))
+ANSCOMBE = list(
+    zip([10, 8, 13, 9, 11, 14, 6, 4, 12, 7, 5], [8.04, 6.95, 7.58, 8.81, 8.33, 9.96, 7.24, 4.26, 10.84, 4.82, 5.68])
+)
 WEIGHTS = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
 
 
@@ -27,7 +29,14 @@ def samples(frame):
 
 
 def test_short_constant_and_far_from_zero_samples_are_described(samples, either_way):
-    groups = {"none": [None], "one": [3], "two": [1, 2], "three": [1, 2, 9], "flat": [0.1] * 7, "far": 1e9 + np.arange(99) ** 2}
+    groups = {
+        "none": [None],
+        "one": [3],
+        "two": [1, 2],
+        "three": [1, 2, 9],
+        "flat": [0.1] * 7,
+        "far": 1e9 + np.arange(99) ** 2,
+    }
     wanted = [{"g": name, **formulas.describe(formulas.values_of(values))} for name, values in groups.items()]
     assert_same_rows(sample_statistics(frequencies(samples(groups), "x", ["g"])), wanted)
 
@@ -49,11 +58,15 @@ def test_normality_picks_its_test_by_size(samples, either_way):
 def test_long_runs_of_ties_are_summed_without_loss(frame, counts):
     values = [float(i * i) for i in range(len(counts))]
     table = frequencies(frame(zip(values, counts), "x double, times bigint"), "x", weight="times")
-    assert shapiro_wilk(table).first().statistic == pytest.approx(formulas.shapiro_wilk(np.repeat(values, counts))[0], rel=1e-10)
+    assert shapiro_wilk(table).first().statistic == pytest.approx(
+        formulas.shapiro_wilk(np.repeat(values, counts))[0], rel=1e-10
+    )
 
 
 def test_statistics_of_trillions_of_rows_do_not_overflow(frame):
-    rows = frame([(1.0, True, 10**12), (2.0, True, 3 * 10**12), (1.0, False, 4 * 10**12)], "x double, a boolean, times bigint")
+    rows = frame(
+        [(1.0, True, 10**12), (2.0, True, 3 * 10**12), (1.0, False, 4 * 10**12)], "x double, a boolean, times bigint"
+    )
     table = frequencies(rows, "x", weight="times")
     assert mann_whitney(rows, "x", F.col("a"), weight="times").first().effect == pytest.approx(0.875)
     assert sample_statistics(table).first().kurtosis == pytest.approx(1 / (3 / 8 * 5 / 8) - 6)
@@ -65,7 +78,9 @@ def test_u_counts_pairs_and_degenerate_groups_keep_their_row(frame):
     a, b = [1, 4, 4, 6], [2, 4, 5]
     rows = [("mixed", x, x_in_a) for x_in_a, xs in ((True, a), (False, b)) for x in xs]
     rows += [("equal", 7, True), ("equal", 7, False), ("one-sided", 1, True), ("unlabelled", 1, None)]
-    found = {row.g: row for row in mann_whitney(frame(rows, "g string, x int, a boolean"), "x", F.col("a"), ["g"]).collect()}
+    found = {
+        row.g: row for row in mann_whitney(frame(rows, "g string, x int, a boolean"), "x", F.col("a"), ["g"]).collect()
+    }
     assert found["mixed"].u == sum((x > y) + (x == y) / 2 for x in a for y in b)
     assert found["equal"][1:] == (1, 1, 0.5, 0.5, 1.0)
     assert found["one-sided"][1:] == (1, 0, None, None, None)
@@ -88,7 +103,13 @@ def test_group_comparisons_are_null_where_undefined(samples, groups, has_f, has_
 
 @pytest.mark.parametrize(
     ("counts", "dof", "chi2"),
-    [([[12, 5], [7, 9]], 1, 1.455996), ([[5, 5], [5, 6]], 1, 0), ([[9, 0, 0], [0, 4, 0], [0, 0, 2]], 4, 30), ([[3, 4]], 0, 0), ([], 0, 0)],
+    [
+        ([[12, 5], [7, 9]], 1, 1.455996),
+        ([[5, 5], [5, 6]], 1, 0),
+        ([[9, 0, 0], [0, 4, 0], [0, 0, 2]], 4, 30),
+        ([[3, 4]], 0, 0),
+        ([], 0, 0),
+    ],
 )
 def test_independence_with_continuity_correction_and_empty_cells(frame, counts, dof, chi2):
     rows = [(i, j) for i, line in enumerate(counts) for j, count in enumerate(line) for _ in range(count)]
@@ -101,13 +122,17 @@ def test_independence_with_continuity_correction_and_empty_cells(frame, counts,
 def test_simple_regression_gives_anscombes_line(frame):
     line = simple_regression(frame(ANSCOMBE, "x int, y double"), "x", "y")
     found = line.first()
-    assert (found.slope, found.intercept, found.r2, found.p_value) == pytest.approx((0.5001, 3.0001, 0.6665, 0.00217), abs=5e-5)
+    assert (found.slope, found.intercept, found.r2, found.p_value) == pytest.approx(
+        (0.5001, 3.0001, 0.6665, 0.00217), abs=5e-5
+    )
     points = line_points(line).collect()
     assert (len(points), points[0].x, points[-1].x, points[-1].y) == pytest.approx((100, 4, 14, 10.0014), abs=1e-4)
 
 
 def test_correlations_ignore_rescaling_and_incomplete_rows(frame):
-    rows = frame([*ANSCOMBE, (None, 1.0)], "x double, y double").selectExpr("*", "1e9 + 3 * y AS moved", "exp(y) AS bent", "0.1D AS flat")
+    rows = frame([*ANSCOMBE, (None, 1.0)], "x double, y double").selectExpr(
+        "*", "1e9 + 3 * y AS moved", "exp(y) AS bent", "0.1D AS flat"
+    )
     linear = {row[:2]: row.pearson_r for row in pearson(rows, rows.columns).collect()}
     ranked = {(row.measure_a, row.measure_b): row.spearman_rho for row in correlations(rows, rows.columns).collect()}
     assert linear["x", "y"] == pytest.approx(0.81642, abs=1e-5) == linear["x", "moved"]
@@ -135,5 +160,10 @@ def test_differences_name_each_field_that_disagrees(frame):
     left = frame([(1, 1.0, None), (2, 1.0, 5), (3, 1.0, 5), (4, 0.0, 0)], "k int, a double, b int")
     right = frame([(1, 1.004, None), (2, 1.0, None), (3, 1.1, 5)], "k int, a double, b int")
     found = differences(left, right, ["k"], absolute=0.005).select("k", "field_name", "difference")
-    assert sorted(map(tuple, found.collect())) == [(2, "b", "changed"), (3, "a", "changed"), (4, "a", "only_left"), (4, "b", "only_left")]
+    assert sorted(map(tuple, found.collect())) == [
+        (2, "b", "changed"),
+        (3, "a", "changed"),
+        (4, "a", "only_left"),
+        (4, "b", "only_left"),
+    ]
     assert differences(left, left, ["k"]).isEmpty()

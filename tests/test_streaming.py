@@ -44,7 +44,9 @@ def test_order_batches_and_a_crash_do_not_matter(spark, odd, tmp_path, kind, tab
 
     # The restart gets an empty history, so it must rely on what the first start stored.
     made_up.write_table(tmp_path, table.name, rows[2::3], "part-2")
-    assert_same_rows(kind(history.limit(0) if needs_history else spark, f"{tmp_path}/job").catch_up(source), wanted(odd))
+    assert_same_rows(
+        kind(history.limit(0) if needs_history else spark, f"{tmp_path}/job").catch_up(source), wanted(odd)
+    )
     assert not spark.streams.active
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 

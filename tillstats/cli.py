@@ -9,7 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillstats.plans.analysis import analyse
-from tillstats.queries import analysis, association, description, hypotheses, ingest, live, model, preparation, series, stores
+from tillstats.queries import (
+    analysis,
+    association,
+    description,
+    hypotheses,
+    ingest,
+    live,
+    model,
+    preparation,
+    series,
+    stores,
+)
 from tillstats.session import build_session
 from tillstats.settings import DEFAULT_SEED
 

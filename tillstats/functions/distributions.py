@@ -1,15 +1,10 @@
-"""Tail probabilities, quantiles and test verdicts as column expressions.
+"""Tail probabilities, quantiles and test verdicts. Arguments and results are SQL formulas.
 
 Everything stays in the JVM. The special functions are those of Apache Commons Math, which ships with
-Spark. Arguments are columns or SQL formulas; a null or NaN argument gives null.
+Spark. A null or NaN argument gives null.
 """
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillstats.functions.formulas import as_column, polynomial
+from tillstats.functions.formulas import number, polynomial
 from tillstats.settings import ALPHA
 
 PERFECT_CORRELATION = 1 - 1e-12
@@ -39,88 +34,83 @@ _QUANTILE_FAR_TAIL = (
 )
 
 
-def _special(function: str, *arguments: Column) -> Column:
-    owner, method = function.split(".")
-    values = [argument.cast("double") for argument in arguments]
-    call = F.java_method(F.lit(f"org.apache.commons.math3.special.{owner}"), F.lit(method), *values)
-    all_finite = F.abs(sum(values[1:], values[0])) < math.inf
-    return F.when(all_finite, call.cast("double"))
+def _special(owner: str, method: str, *arguments: str) -> str:
+    values = [f"double({argument})" for argument in arguments]
+    call = f"java_method('org.apache.commons.math3.special.{owner}', '{method}', {', '.join(values)})"
+    return f"if(abs({' + '.join(values)}) < double('inf'), double({call}), NULL)"
 
 
-def normal_tail(z: Column | str) -> Column:
+def normal_tail(z: str) -> str:
     """The standard normal probability above ``z``."""
-    return _special("Erf.erfc", as_column(z) / math.sqrt(2)) / 2
+    return f"({_special('Erf', 'erfc', f'({z}) / sqrt(2)')} / 2)"
 
 
-def chi_squared_tail(statistic: Column | str, dof: Column | str) -> Column:
+def chi_squared_tail(statistic: str, dof: str) -> str:
     """The chi-squared probability above ``statistic``."""
-    dof = as_column(dof)
-    return F.when(dof > 0, _special("Gamma.regularizedGammaQ", dof / 2, as_column(statistic) / 2))
+    tail = _special("Gamma", "regularizedGammaQ", f"({dof}) / 2", f"({statistic}) / 2")
+    return f"if({dof} > 0, {tail}, NULL)"
 
 
-def f_tail(statistic: Column | str, dof_between: Column | str, dof_within: Column | str) -> Column:
+def f_tail(statistic: str, model_dof: str, error_dof: str) -> str:
     """The probability above ``statistic`` in the F distribution."""
-    statistic, between, within = map(as_column, (statistic, dof_between, dof_within))
-    exact = _special("Beta.regularizedBeta", F.try_divide(within, within + between * statistic), within / 2, between / 2)
-    limit = chi_squared_tail(between * statistic, between)
-    return F.when(within > between * _LIMITING_DOF_RATIO, limit).when(F.least(between, within) > 0, exact)
+    model, error = f"({model_dof})", f"({error_dof})"
+    scaled = f"{model} * double({statistic})"
+    point = f"try_divide({error}, {error} + {scaled})"
+    exact = _special("Beta", "regularizedBeta", point, f"{error} / 2", f"{model} / 2")
+    return f"""CASE WHEN {error} > {model} * {number(_LIMITING_DOF_RATIO)} THEN {chi_squared_tail(scaled, model)}
+                    WHEN {error} > 0 AND {model} > 0 THEN {exact} END"""
 
 
-def student_two_sided(t: Column | str, dof: Column | str) -> Column:
+def student_two_sided(t: str, dof: str) -> str:
     """The probability beyond ``-|t|`` and ``|t|`` in Student's t distribution."""
-    return f_tail(F.pow(as_column(t), 2), "1", dof)
+    return f_tail(f"pow({t}, 2)", "1", dof)
 
 
-def correlation_p(r: Column | str, n: Column | str) -> Column:
+def correlation_p(r: str, n: str) -> str:
     """The two-sided p-value of a correlation among ``n`` pairs; 0 for a perfect one."""
-    r, dof = as_column(r), as_column(n) - 2
-    tail = f_tail(F.try_divide(r * r * dof, 1 - r * r), "1", dof)
-    return F.when(dof > 0, F.when(F.abs(r).between(PERFECT_CORRELATION, 1), 0.0).otherwise(tail))
+    tail = f_tail(f"try_divide(pow({r}, 2) * ({n} - 2), 1 - pow({r}, 2))", "1", f"{n} - 2")
+    return f"if(abs({r}) BETWEEN {number(PERFECT_CORRELATION)} AND 1 AND {n} > 2, 0D, {tail})"
 
 
-def kolmogorov_tail(x: str) -> Column:
-    """The probability above the formula ``x`` in Kolmogorov's limiting distribution.
+def kolmogorov_tail(x: str) -> str:
+    """The probability above ``x`` in Kolmogorov's limiting distribution.
 
     Each of the two classical series is used on the side of 1 where five terms exhaust a double.
     """
     below = " + ".join(f"exp(-pow({2 * k - 1} * pi() / ({x}), 2) / 8)" for k in range(1, 6))
     above = " + ".join(f"{(-1) ** (k - 1)} * exp(-2 * pow({k} * ({x}), 2))" for k in range(1, 6))
-    return F.expr(
-        f"CASE WHEN ({x}) <= 0 THEN 1D WHEN ({x}) < 1 THEN 1 - sqrt(2 * pi()) / ({x}) * ({below}) "
-        f"ELSE nanvl(2 * ({above}), NULL) END"
-    )
+    return f"""CASE WHEN {x} <= 0 THEN 1D
+                    WHEN {x} < 1 THEN 1 - sqrt(2 * pi()) / ({x}) * ({below})
+                    ELSE nanvl(2 * ({above}), NULL) END"""
 
 
 def normal_density(z: str) -> str:
-    """The formula of the standard normal density at the formula ``z``."""
+    """The standard normal density at ``z``."""
     return f"(exp(-({z}) * ({z}) / 2) / sqrt(2 * pi()))"
 
 
-def normal_quantile(p: str, name: str) -> list[str]:
-    """Formulas for ``selectExpr`` that add ``name``, the standard normal quantile at the formula ``p``.
-
-    Two working columns, ``<name>_p`` and ``<name>_depth``, come with it.
-    """
+def normal_quantile(p: str, name: str) -> dict[str, str]:
+    """Formulas for ``derive`` that add ``name``, the standard normal quantile at ``p``, and two working columns."""
 
     def ratio(x: str, coefficients: tuple) -> str:
         return f"{polynomial(x, coefficients[0])} / {polynomial(x, coefficients[1])}"
 
-    offset, depth = f"({name}_p - 0.5D)", f"{name}_depth"
-    return [
-        f"double({p}) AS {name}_p",
-        f"sqrt(-ln(least({name}_p, 1 - {name}_p))) AS {depth}",
-        f"""CASE WHEN abs({offset}) <= 0.425D
-                 THEN {offset} * {ratio(f"0.180625D - {offset} * {offset}", _QUANTILE_CENTRE)}
-                 WHEN {depth} <= 5 THEN sign({offset}) * {ratio(f"{depth} - 1.6D", _QUANTILE_TAIL)}
-                 ELSE sign({offset}) * {ratio(f"{depth} - 5", _QUANTILE_FAR_TAIL)} END AS {name}""",
-    ]
+    offset, depth = f"{name}_offset", f"{name}_depth"
+    return {
+        offset: f"double({p}) - 0.5D",
+        depth: f"sqrt(-ln(least(double({p}), 1 - double({p}))))",
+        name: f"""CASE WHEN abs({offset}) <= 0.425D
+                       THEN {offset} * {ratio(f"0.180625D - {offset} * {offset}", _QUANTILE_CENTRE)}
+                       WHEN {depth} <= 5 THEN sign({offset}) * {ratio(f"{depth} - 1.6D", _QUANTILE_TAIL)}
+                       ELSE sign({offset}) * {ratio(f"{depth} - 5D", _QUANTILE_FAR_TAIL)} END""",
+    }
 
 
-def rejects(p_value: str = "p_value") -> Column:
-    """Whether the p-value in the named column is significant; false without one."""
-    return F.expr(f"nvl({p_value} < {ALPHA}D, false)")
+def rejects(p_value: str = "p_value") -> str:
+    """Whether a p-value is significant; false without one."""
+    return f"nvl({p_value} < {ALPHA}D, false)"
 
 
-def holds(p_value: str = "p_value") -> Column:
-    """Whether the p-value in the named column leaves the null hypothesis standing; false without one."""
-    return F.expr(f"nvl(nanvl({p_value}, NULL) > {ALPHA}D, false)")
+def holds(p_value: str = "p_value") -> str:
+    """Whether a p-value leaves the null hypothesis standing; false without one."""
+    return f"nvl(nanvl({p_value}, NULL) > {ALPHA}D, false)"

@@ -1,44 +1,38 @@
 """Chilean formats for reports: '.' between thousands and ',' before decimals, in any JVM locale.
 
-Arguments are columns or SQL formulas.
+Arguments and results are SQL formulas. Null and NaN are written ``N/D``.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillstats.functions.formulas import as_column
+from tillstats.functions.formulas import text
 
 NOT_AVAILABLE = "N/D"
 
 
-def _chilean(value: Column, decimals: int, pattern: str) -> Column:
-    rounded = F.bround(F.nanvl(value.cast("double"), F.lit(None)), decimals)
-    return F.translate(F.call_function("format_number", rounded, F.lit(pattern)), ",.", ".,")
+def _chilean(value: str, decimals: int, pattern: str) -> str:
+    rounded = f"bround(nanvl(double({value}), NULL), {decimals})"
+    return f"translate(format_number({rounded}, '{pattern}'), ',.', '.,')"
 
 
-def or_not_available(text: Column | str) -> Column:
-    """``text``, or ``N/D`` in place of null."""
-    return F.coalesce(as_column(text).cast("string"), F.lit(NOT_AVAILABLE))
+def or_not_available(value: str) -> str:
+    """``value`` as it is."""
+    return f"nvl({value}, {text(NOT_AVAILABLE)})"
 
 
-def number_text(value: Column | str, decimals: int = 2) -> Column:
+def number_text(value: str, decimals: int = 2) -> str:
     """``8150.5`` as ``8.150,50``. Exact halves round to even."""
-    pattern = "#,##0" + ("." + "0" * decimals if decimals else "")
-    return or_not_available(_chilean(as_column(value), decimals, pattern))
+    return or_not_available(_chilean(value, decimals, f"#,##0.{'0' * decimals}".rstrip(".")))
 
 
-def percent_text(percent: Column | str) -> Column:
+def percent_text(percent: str) -> str:
     """``7.5`` as ``7,5%``."""
-    return or_not_available(F.concat(_chilean(as_column(percent), 1, "#,##0.0"), F.lit("%")))
+    return or_not_available(f"{_chilean(percent, 1, '#,##0.0')} || '%'")
 
 
-def p_value_text(p_value: Column | str) -> Column:
+def p_value_text(p_value: str) -> str:
     """``<0,001``, or the value with one to four decimals."""
-    p_value = as_column(p_value)
-    return or_not_available(F.when(p_value < 0.001, "<0,001").otherwise(_chilean(p_value, 4, "0.0###")))
+    return or_not_available(f"if({p_value} < 0.001D, '<0,001', {_chilean(p_value, 4, '0.0###')})")
 
 
-def verdict_text(verdict: Column | str, yes: str = "Sí", no: str = "No") -> Column:
+def verdict_text(verdict: str, yes: str = "Sí", no: str = "No") -> str:
     """One of two phrases for a boolean."""
-    verdict = as_column(verdict)
-    return or_not_available(F.when(verdict, yes).when(~verdict, no))
+    return or_not_available(f"CASE {verdict} WHEN true THEN {text(yes)} WHEN false THEN {text(no)} END")

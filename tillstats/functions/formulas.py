@@ -1,8 +1,9 @@
 """Helpers for stating statistics as SQL formulas, which read like the mathematics they implement."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,9 +17,28 @@ def named(**formulas: str) -> list[Column]:
     return [F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()]
 
 
+def derive(frame: DataFrame, **formulas: str) -> DataFrame:
+    """Add a new column per formula. A formula may use the columns that those before it add."""
+    return frame.selectExpr("*", *(f"{formula} AS {quoted(name)}" for name, formula in formulas.items()))
+
+
+def stack(rows: Iterable[Mapping[str, str]]) -> Column:
+    """A generator that turns each input row into ``rows``, each of which gives formulas for the same columns."""
+    rows = list(rows)
+    formulas = ", ".join(row[name] for row in rows for name in rows[0])
+    return F.expr(f"stack({len(rows)}, {formulas}) AS ({', '.join(map(quoted, rows[0]))})")
+
+
 def number(value: float | None) -> str:
     """A Python number as a SQL double, without loss of precision."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def text(value: str) -> str:
+    """A Python string as a SQL string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def polynomial(x: str, coefficients: Sequence[float]) -> str:
@@ -34,6 +54,6 @@ def finite(name: str) -> str:
     return f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)"
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, or the column that a formula states."""
-    return F.expr(value) if isinstance(value, str) else value
+def evaluated_once(column: Column) -> Column:
+    """A costly column behind a generator, so that the optimizer does not copy it into each filter on it."""
+    return F.explode(F.array(column))

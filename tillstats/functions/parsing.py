@@ -1,5 +1,7 @@
 """Reading times, dates, labels and numbers from text. Whatever is unreadable becomes null."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,5 +45,14 @@ def strip_space(text: Column) -> Column:
 
 
 def normalize_label(text: Column) -> Column:
-    """A category label, trimmed and in upper case. Most labels already are, and pass untouched."""
-    return F.when(text.rlike(r"\A[A-Z]*+\z"), text).otherwise(F.upper(strip_space(text)))
+    """A category label, trimmed and in upper case.
+
+    Most labels already are. Only those beyond ASCII need the Unicode case tables, which take each
+    executor seconds to load.
+    """
+    trimmed = strip_space(text)
+    return (
+        F.when(text.rlike(r"\A[A-Z]*+\z"), text)
+        .when(trimmed.rlike(r"\P{ASCII}"), F.upper(trimmed))
+        .otherwise(F.translate(trimmed, ascii_lowercase, ascii_uppercase))
+    )

@@ -1,32 +1,53 @@
-"""Bootstrap draws from a piece of a frequency table. Runs inside tasks, on NumPy alone."""
+"""Bootstrap draws from runs of a frequency table. They are made inside tasks, on NumPy and pandas alone.
+
+A run is a row with a group's consecutive sorted ``amounts`` and their ``weights``, the number of the
+group's values ``below`` them, the group's size ``n``, its ``resample_size`` and its ``seed``.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 
-_DRAWS_PER_BLOCK = 1 << 15
-_MAX_EXPANDED_VALUES = 1 << 22
+_DRAWS_PER_BLOCK = 1 << 14
+_RUNS_PER_PASS = 32
+_MAX_EXPANDED_VALUES = 1 << 20
 
 
-def resample_sums(
-    values: np.ndarray, weights: np.ndarray, below: int, n: int, size: int, resamples: int, seed: int
-) -> np.ndarray:
-    """What a run of a group's sorted values adds to the sum of each resample.
+def _lookup(run) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from positions in the sorted group to their values; 0 for positions outside the run."""
+    ends = run.below + np.cumsum(run.weights)
+    if ends[-1] - run.below == run.n <= _MAX_EXPANDED_VALUES:
+        return np.repeat(run.amounts, run.weights).__getitem__
 
-    A resample is ``size`` positions drawn among the group's ``n`` sorted values; this run starts at
-    position ``below``. The positions depend only on the seed, so the runs of one group see the same
-    resamples and their sums add up, however the group was cut.
-    """
-    generator = np.random.Generator(np.random.SFC64(seed % 2**64))
-    ends = below + np.cumsum(weights)
-    expanded = np.repeat(values, weights) if ends[-1] - below == n <= _MAX_EXPANDED_VALUES else None
-    sums = np.empty(resamples)
-    per_block = max(1, _DRAWS_PER_BLOCK // size)
+    def search(positions: np.ndarray) -> np.ndarray:
+        inside, values = (positions >= run.below) & (positions < ends[-1]), np.zeros(positions.shape)
+        values[inside] = run.amounts[np.searchsorted(ends, positions[inside], side="right")]
+        return values
+
+    return search
+
+
+def _sums_in_one_pass(runs: list, size: int, resamples: int, seed: int) -> np.ndarray:
+    generator, lookups = np.random.Generator(np.random.SFC64(seed % 2**64)), list(map(_lookup, runs))
+    sums, per_block, ones = np.empty((len(runs), resamples)), max(1, _DRAWS_PER_BLOCK // size), np.ones(size)
     for start in range(0, resamples, per_block):
-        positions = generator.integers(n, size=(size, min(per_block, resamples - start)))
-        if expanded is None:
-            mine = (positions >= below) & (positions < ends[-1])
-            drawn = np.zeros(positions.shape)
-            drawn[mine] = values[np.searchsorted(ends, positions[mine], side="right")]
-        else:
-            drawn = expanded.take(positions)
-        drawn.sum(axis=0, out=sums[start : start + per_block])
+        uniform = generator.random((min(per_block, resamples - start), size))
+        positions = np.empty(uniform.shape, np.int64)
+        for run, lookup, totals in zip(runs, lookups, sums[:, start : start + per_block]):
+            np.multiply(uniform, run.n, out=positions, casting="unsafe")
+            np.dot(lookup(positions), ones, out=totals)
     return sums
+
+
+def resample_sums(runs: pd.DataFrame, resamples: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each run's index, and what the run adds to the sum of each resample of its group.
+
+    The uniform numbers behind the draws depend only on the seed and the resample size. So all runs of
+    a group see the same resamples and their sums add up, however the group was cut; and runs that
+    agree in both share the cost of generating them.
+    """
+    for (seed, size), alike in runs.groupby(["seed", "resample_size"]):
+        for start in range(0, len(alike), _RUNS_PER_PASS):
+            some = alike.iloc[start : start + _RUNS_PER_PASS]
+            yield from zip(some.index, _sums_in_one_pass(list(some.itertuples()), int(size), resamples, int(seed)))

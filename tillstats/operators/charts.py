@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillstats.functions.distributions import normal_density, normal_quantile
-from tillstats.functions.formulas import named, number, quoted
-from tillstats.operators.frequencies import SQUARED_DEVIATIONS, present, quantile
+from tillstats.functions.formulas import derive, named, number, quoted, stack, text
+from tillstats.operators.frequencies import HAS_VALUE, SQUARED_DEVIATIONS, quantile
 from tillstats.operators.grouped import Grouped
 
 MAX_BINS = 10_000
@@ -16,7 +16,7 @@ _EDGE_MARGIN = 1e-9
 _KERNEL_REACH = 9
 
 
-def _bin_number(value: str, low: str, width: str, bins: str) -> str:
+def _bin_number(value: str, low: str, width: str, bins: str | int) -> str:
     return f"int(if({width} > 0, least(floor(({value} - {low}) / {width} + {_EDGE_MARGIN}), {bins} - 1), 0))"
 
 
@@ -26,31 +26,28 @@ def histogram(table: Grouped, bins: int | None = None) -> DataFrame:
     Without ``bins``, the finer of the Sturges and Freedman-Diaconis rules decides, up to ``MAX_BINS``.
     The last bin holds the maximum. Equal values get a single bin of width 1 around them.
     """
-    automatic = f"""least({MAX_BINS}, ceil(
-        greatest(log2(n) + 1, try_divide((maximum - minimum) * cbrt(n), 2 * (q3 - q1))) - {_EDGE_MARGIN}))"""
-
-    def counts(side: DataFrame) -> DataFrame:
-        binned = side.selectExpr(
-            "*",
-            f"int(if(minimum = maximum, 1, {bins or automatic})) AS bins",
-            "if(minimum = maximum, minimum - 0.5D, minimum) AS low",
-            "if(minimum = maximum, maximum + 0.5D, maximum) AS high",
-            "(high - low) / bins AS width",
-            f"{_bin_number('value', 'low', 'width', 'bins')} AS own_bin",
+    finer_rule = "greatest(log2(n) + 1, try_divide((maximum - minimum) * cbrt(n), 2 * (q3 - q1)))"
+    count = bins or f"least(ceil({finer_rule} - {_EDGE_MARGIN}), {MAX_BINS})"
+    binned = (
+        table.where(HAS_VALUE)
+        .annotate(q1=quantile(0.25), median=quantile(0.5), q3=quantile(0.75))
+        .derive(
+            bins=f"int(if(minimum = maximum, 1, {count}))",
+            low="if(minimum = maximum, minimum - 0.5D, minimum)",
+            high="if(minimum = maximum, maximum + 0.5D, maximum)",
+            width="(high - low) / bins",
+            own_bin=_bin_number("value", "low", "width", "bins"),
         )
-        # The smallest value also visits all other bins, with no weight, so that empty ones appear.
-        visits = binned.selectExpr("*", "explode(if(below = 0, sequence(0, bins - 1), array(own_bin))) AS bin_no")
-        return visits.groupBy(*table.by, "bin_no").agg(
-            *named(
-                bin_low="max(low + bin_no * width)",
-                bin_high="max(if(bin_no = bins - 1, high, low + (bin_no + 1) * width))",
-                n_rows="sum(if(bin_no = own_bin, weight, 0))",
-                mean="max(mean)",
-                median="max(median)",
-            )
-        )
-
-    return present(table).annotate(q1=quantile(0.25), median=quantile(0.5), q3=quantile(0.75)).combine(counts)
+    )
+    # The smallest value also visits all other bins, with no weight, so that empty ones appear.
+    return binned.derive(bin_no="explode(if(below = 0, sequence(0, bins - 1), array(own_bin)))").agg(
+        "bin_no",
+        bin_low="max(low + bin_no * width)",
+        bin_high="max(if(bin_no = bins - 1, high, low + (bin_no + 1) * width))",
+        n_rows="sum(if(bin_no = own_bin, weight, 0))",
+        mean="max(mean)",
+        median="max(median)",
+    )
 
 
 def density_curve(table: Grouped, points: int = 200) -> DataFrame:
@@ -59,26 +56,23 @@ def density_curve(table: Grouped, points: int = 200) -> DataFrame:
     Each distinct value goes only to the points within its reach. Groups of equal values have no curve.
     """
     last = points - 1
-
-    def curve(side: DataFrame) -> DataFrame:
-        spaced = side.selectExpr(
-            "*",
-            "sqrt(squares / (n - 1)) * pow(n, -0.2D) AS bandwidth",
-            f"(maximum - minimum) / {last} AS spacing",
-            f"int(greatest(0, floor((value - minimum - {_KERNEL_REACH} * bandwidth) / spacing))) AS first_point",
-            f"int(least({last}, ceil((value - minimum + {_KERNEL_REACH} * bandwidth) / spacing))) AS last_point",
-        )
-        # The smallest value goes to every point, so that points far from all values appear too.
-        visits = spaced.selectExpr("*", f"explode(sequence(first_point, if(below = 0, {last}, last_point))) AS point_no")
-        placed = visits.selectExpr(
-            "*", f"if(point_no = {last}, maximum, minimum + point_no * spacing) AS x", "(x - value) / bandwidth AS z"
+    reaching = (
+        table.where(f"{HAS_VALUE} AND minimum < maximum")
+        .annotate(squares=SQUARED_DEVIATIONS)
+        .derive(
+            bandwidth="sqrt(squares / (n - 1)) * pow(n, -0.2D)",
+            spacing=f"(maximum - minimum) / {last}",
+            first_point=f"int(greatest(0, floor((value - minimum - {_KERNEL_REACH} * bandwidth) / spacing)))",
+            last_point=f"int(least({last}, ceil((value - minimum + {_KERNEL_REACH} * bandwidth) / spacing)))",
         )
-        return placed.groupBy(*table.by, "point_no").agg(
-            *named(x="max(x)", bandwidth="max(bandwidth)", density=f"sum(weight * {normal_density('z')} / bandwidth / n)")
-        )
-
-    varying = present(table).map(lambda side: side.where("minimum < maximum"))
-    return varying.annotate(squares=SQUARED_DEVIATIONS).combine(curve)
+    )
+    # The smallest value goes to every point, so that points far from all values appear too.
+    visits = reaching.derive(point_no=f"explode(sequence(first_point, if(below = 0, {last}, last_point)))")
+    placed = visits.derive(
+        x=f"if(point_no = {last}, maximum, minimum + point_no * spacing)", z="(x - value) / bandwidth"
+    )
+    density = f"sum(weight * {normal_density('z')} / bandwidth / n)"
+    return placed.agg("point_no", x="max(x)", bandwidth="max(bandwidth)", density=density)
 
 
 def qq_points(table: Grouped, points: int = 1000) -> DataFrame:
@@ -90,16 +84,18 @@ def qq_points(table: Grouped, points: int = 1000) -> DataFrame:
     def first_point_from(position: str) -> str:
         return f"(({position}) * last_point + n - 2) div greatest(n - 1, 1)"
 
-    covering = present(table).frame.where("n > 1").selectExpr(
-        "*",
-        f"least(n, {points}) - 1 AS last_point",
-        f"int({first_point_from('below')}) AS from_point",
-        f"int(least({first_point_from('below + weight')} - 1, last_point)) AS to_point",
+    chosen = (
+        table.where(f"{HAS_VALUE} AND n > 1")
+        .derive(
+            last_point=f"least(n, {points}) - 1",
+            from_point=f"int({first_point_from('below')})",
+            to_point=f"int(least({first_point_from('below + weight')} - 1, last_point))",
+        )
+        .where("from_point <= to_point")
+        .derive(point_no="explode(sequence(from_point, to_point))")
+        .derive(rank="1 + point_no * (n - 1) div last_point", **normal_quantile("rank / (n + 1)", "normal_quantile"))
     )
-    chosen = covering.where("from_point <= to_point").selectExpr("*", "explode(sequence(from_point, to_point)) AS point_no")
-    return chosen.selectExpr(
-        "*", "1 + point_no * (n - 1) div last_point AS rank", *normal_quantile("rank / (n + 1)", "normal_quantile")
-    ).select(*table.by, "point_no", "rank", "normal_quantile", *named(sample_quantile="value"))
+    return chosen.frame.select(*table.by, "point_no", "rank", "normal_quantile", *named(sample_quantile="value"))
 
 
 def scatter_grids(rows: DataFrame, charts: Mapping[str, tuple[str, str]], bins: int = 50) -> DataFrame:
@@ -107,17 +103,20 @@ def scatter_grids(rows: DataFrame, charts: Mapping[str, tuple[str, str]], bins:
 
     ``rows`` is read twice: for the ends of the axes, and for the counts.
     """
-    columns = sorted({column for axes in charts.values() for column in axes})
-    ends = rows.agg(*named(**{c: f"array(double(min({quoted(c)})), double(max({quoted(c)})))" for c in columns})).first()
+    values = {column: f"double({quoted(column)})" for axes in charts.values() for column in axes}
+    ends = rows.agg(*named(**{column: f"array(min({x}), max({x}))" for column, x in values.items()})).first()
 
-    def axis(column: str) -> str:
+    def axis(name: str, column: str) -> dict[str, str]:
         low, high = map(number, ends[column])
-        return f"double({quoted(column)}), {low}, ({high} - {low}) / {bins}"
+        return {name: values[column], f"{name}_from": low, f"{name}_width": f"({high} - {low}) / {bins}"}
 
-    stacked = ", ".join(f"'{chart}', {axis(x)}, {axis(y)}" for chart, (x, y) in charts.items())
-    points = rows.selectExpr(f"stack({len(charts)}, {stacked}) AS (chart, x, x_from, x_width, y, y_from, y_width)")
-    cells = points.dropna().selectExpr(
-        "*", *(f"{_bin_number(a, f'{a}_from', f'{a}_width', str(bins))} AS {a}_bin" for a in "xy")
+    points = rows.select(
+        stack({"chart": text(chart), **axis("x", x), **axis("y", y)} for chart, (x, y) in charts.items())
+    )
+    cells = derive(
+        points.dropna(),
+        x_bin=_bin_number("x", "x_from", "x_width", bins),
+        y_bin=_bin_number("y", "y_from", "y_width", bins),
     )
     return cells.groupBy("chart", "x_bin", "y_bin").agg(
         *named(x_low="max(x_from + x_bin * x_width)", y_low="max(y_from + y_bin * y_width)", n_rows="count(*)")

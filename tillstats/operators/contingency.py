@@ -1,22 +1,23 @@
 """Contingency tables and Pearson's test of independence. Rows with a null in either column are ignored."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import chi_squared_tail
-from tillstats.functions.formulas import named
-from tillstats.operators.grouped import WEIGHT, Grouped, keyed, tally
+from tillstats.functions.formulas import derive, named
+from tillstats.operators.grouped import WEIGHT, Grouped, keyed, summarize, tally
 from tillstats.operators.joins import attach
-from tillstats.storage.scratch import Sized
+from tillstats.storage.scratch import Sized, materialize_sized
+
+_EXPECTED = "double(first_total) * second_total / n"
 
 
 def _cells_and_levels(rows: DataFrame, first: str, second: str) -> tuple[Sized, Sized]:
     """The non-empty cells, and the numbered levels of ``first`` with their totals and the grand total ``n``."""
     cells = tally(rows.dropna(subset=[first, second]), [first, second])
-    margin = tally(cells.frame, [first], WEIGHT)
-    levels, by = keyed(margin.frame.select(first, *named(first_total=WEIGHT, weight="1L")), ())
-    numbered = Grouped.of(margin.derived(levels), by).accumulate(first).annotate(total="sum(first_total)").frame
-    figures = named(level_no="below", n_first="n", n="total", _load="first_total")
+    levels, by = keyed(summarize(cells.frame, [first], first_total="sum(weight)", weight="1L"))
+    margin = materialize_sized(levels)
+    numbered = Grouped.of(margin, by).accumulate(first, total="sum(first_total)").frame
+    figures = named(level_no="below", n_first="n", n="total")
     return cells, margin.derived(numbered.select(first, "first_total", *figures))
 
 
@@ -27,20 +28,13 @@ def crosstab(rows: DataFrame, first: str, second: str) -> DataFrame:
     """
     cells, levels = _cells_and_levels(rows, first, second)
     columns = tally(cells.frame, [second], WEIGHT)
-    slots = columns.frame.select(
-        second, *named(second_total=WEIGHT, level_no=f"explode(sequence(0L, {levels.rows - 1}L))")
-    )
-    evenly_loaded = levels.derived(levels.frame.withColumn("_load", F.lit(columns.rows)))
-    grid = attach(slots, evenly_loaded, ["level_no"], "_load").join(cells.frame, [first, second], "left")
-    return grid.select(
-        first,
-        second,
-        *named(
-            observed="nvl(weight, 0)",
-            expected="double(first_total) * second_total / n",
-            contribution="pow(observed - expected, 2) / expected",
-        ),
+    every_level = f"explode(sequence(0L, {levels.rows - 1}L))"
+    slots = columns.frame.select(second, *named(second_total=WEIGHT, level_no=every_level))
+    grid = attach(slots, levels.derived(derive(levels.frame, _load=f"{columns.rows}L")), ["level_no"], "_load")
+    figures = named(
+        observed="nvl(weight, 0)", expected=_EXPECTED, contribution="pow(observed - expected, 2) / expected"
     )
+    return grid.join(cells.frame, [first, second], "left").select(first, second, *figures)
 
 
 def independence_test(rows: DataFrame, first: str, second: str) -> DataFrame:
@@ -49,36 +43,34 @@ def independence_test(rows: DataFrame, first: str, second: str) -> DataFrame:
     Empty cells are never formed: together they contribute the expected count that the others leave over.
     """
     cells, levels = _cells_and_levels(rows, first, second)
-    with_totals = Grouped.of(cells, [second]).annotate(second_total="sum(weight)").frame
-    expected = F.expr("double(first_total) * second_total / n")
-    per_level = attach(with_totals, levels, [first], "_load").withColumn("expected", expected).groupBy(second).agg(
-        *named(
-            n="max(n)",
-            n_first="max(n_first)",
-            filled="sum(pow(weight - expected, 2) / expected)",
-            empty="double(max(n) - sum(first_total)) * max(second_total) / max(n)",
-            distance="max(abs(weight - expected))",
-        )
+    with_second = Grouped.of(cells, [second]).annotate(second_total="sum(weight)").frame
+    with_both = attach(with_second, levels.derived(derive(levels.frame, _load="first_total")), [first], "_load")
+    per_level = summarize(
+        derive(with_both, expected=_EXPECTED),
+        [second],
+        n="max(n)",
+        n_first="max(n_first)",
+        filled="sum(pow(weight - expected, 2) / expected)",
+        empty="double(max(n) - sum(first_total)) * max(second_total) / max(n)",
+        distance="max(abs(weight - expected))",
     )
-    totals = per_level.agg(
-        *named(
-            n="nvl(max(n), 0)",
-            n_first="nvl(max(n_first), 0)",
-            n_second="count(*)",
-            plain="sum(filled + empty)",
-            distance="max(distance)",
-        )
+    totals = summarize(
+        per_level,
+        [],
+        n="nvl(max(n), 0)",
+        n_first="nvl(max(n_first), 0)",
+        n_second="count(*)",
+        plain="sum(filled + empty)",
+        distance="max(distance)",
     )
     # All four cells of a two-by-two table lie equally far from their expected counts.
-    tested = totals.selectExpr(
-        "*",
-        "if(n = 0, 0L, (n_first - 1) * (n_second - 1)) AS dof",
-        """CASE WHEN dof > 1 THEN plain
-                WHEN dof = 1 AND distance > 0.5D THEN plain * pow(1 - 0.5D / distance, 2)
-                ELSE 0D END AS chi2""",
-    )
-    return tested.select(
-        *("n", "n_first", "n_second", "dof", "chi2"),
-        F.nvl(chi_squared_tail("chi2", "dof"), F.lit(1.0)).alias("p_value"),
-        *named(cramers_v="if(dof > 0, sqrt(chi2 / n / (least(n_first, n_second) - 1)), NULL)"),
+    tested = derive(
+        totals,
+        dof="if(n = 0, 0L, (n_first - 1) * (n_second - 1))",
+        chi2="""CASE WHEN dof > 1 THEN plain
+                     WHEN dof = 1 AND distance > 0.5D THEN plain * pow(1 - 0.5D / distance, 2)
+                     ELSE 0D END""",
+        p_value=f"if(dof = 0, 1D, {chi_squared_tail('chi2', 'dof')})",
+        cramers_v="if(dof > 0, sqrt(chi2 / n / (least(n_first, n_second) - 1)), NULL)",
     )
+    return tested.drop("plain", "distance")

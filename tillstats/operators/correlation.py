@@ -5,72 +5,76 @@ order given. Only rows that have all the columns count. A correlation is null fo
 rows or a constant column.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import correlation_p
-from tillstats.functions.formulas import named
-from tillstats.operators.grouped import WEIGHT, Grouped, keyed, summarize, tally
-from tillstats.storage.scratch import Sized
+from tillstats.functions.formulas import derive, named, quoted, stack, text
+from tillstats.operators.grouped import Grouped, keyed, summarize, tally
 
 MIN_PAIRS = 3
 
 
-def _coefficient(sums: str, a: int, b: int) -> str:
-    """The correlation of columns number ``a`` and ``b`` from the centred products named ``<sums>_a_b``."""
-    ratio = f"try_divide({sums}_{a}_{b}, sqrt({sums}_{a}_{a} * {sums}_{b}_{b}))"
-    return f"if(n >= {MIN_PAIRS} AND varies_{a} AND varies_{b}, if(abs({ratio}) > 1, sign({ratio}), {ratio}), NULL)"
+def _complete_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows that have all ``columns``, which become the doubles ``x0``, ``x1``, ..., and their group keys."""
+    numbered = {f"x{a}": f"double({quoted(column)})" for a, column in enumerate(columns)}
+    return keyed(rows.select(*by, *named(**numbered)).dropna(subset=list(numbered)), by)
 
 
-def _by_pair(sums: DataFrame, by: list[str], columns: Sequence[str], **figures: Callable[[int, int], str]) -> DataFrame:
-    lines = [
-        ", ".join([f"'{columns[a]}'", f"'{columns[b]}'", "n", *(formula(a, b) for formula in figures.values())])
-        for a, b in combinations(range(len(columns)), 2)
-    ]
-    names = ", ".join(["measure_a", "measure_b", "n", *figures])
-    return sums.select(*by, F.expr(f"stack({len(lines)}, {', '.join(lines)}) AS ({names})"))
+def _coefficient(products: str, a: int, b: int) -> str:
+    """The correlation of columns number ``a`` and ``b`` from the centred products named ``<products>_a_b``."""
+    ratio = f"try_divide({products}_{a}_{b}, sqrt({products}_{a}_{a} * {products}_{b}_{b}))"
+    defined = f"n >= {MIN_PAIRS} AND low_{a} < high_{a} AND low_{b} < high_{b}"
+    return f"if({defined}, greatest(-1D, least(1D, {ratio})), NULL)"
+
+
+def _ranges(count: int) -> dict[str, str]:
+    return {f"{name}_{a}": f"{call}(x{a})" for a in range(count) for name, call in (("low", "min"), ("high", "max"))}
+
+
+def _by_pair(sums: DataFrame, columns: Sequence[str], by: Sequence[str], **products: str) -> DataFrame:
+    pairs = (
+        {"measure_a": text(first), "measure_b": text(second), "n": "n"}
+        | {name: _coefficient(prefix, a, b) for name, prefix in products.items()}
+        for (a, first), (b, second) in combinations(enumerate(columns), 2)
+    )
+    return sums.select(*by, stack(pairs))
 
 
 def pearson(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Linear correlations ``pearson_r``, all from a single aggregation."""
-    sums = {f"varies_{a}": f"min({column}) < max({column})" for a, column in enumerate(columns)}
-    for (a, x), (b, y) in combinations_with_replacement(enumerate(columns), 2):
-        sums[f"linear_{a}_{b}"] = f"var_pop({x})" if a == b else f"covar_pop({x}, {y})"
-    totals = rows.dropna(subset=list(columns)).groupBy(*by).agg(*named(n="count(*)", **sums))
-    return _by_pair(totals, list(by), columns, pearson_r=lambda a, b: _coefficient("linear", a, b))
-
-
-def _ranked_sums(table: DataFrame | Sized, columns: Sequence[str], by: list[str]) -> DataFrame:
-    sums = {"n": "nvl(sum(weight), 0)"}
-    for a, column in enumerate(columns):
-        sums[f"varies_{a}"] = f"nvl(min({column}) < max({column}), true)"
-        sums[f"low_{a}"] = f"double(min({column}))"
-        sums[f"high_{a}"] = f"double(max({column}))"
-        sums[f"mean_{a}"] = f"max({column}_mean)"
-    for (a, x), (b, y) in combinations_with_replacement(enumerate(columns), 2):
-        sums[f"linear_{a}_{b}"] = f"sum(weight * ({x} - {x}_mean) * ({y} - {y}_mean))"
-        sums[f"ranked_{a}_{b}"] = f"sum(weight * {x}_rank * {y}_rank)"
-    return summarize(Grouped.of(table, by).rank(*columns).frame, by, *named(**sums))
-
-
-def correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), tally_first: bool = False) -> DataFrame:
+    covariances = {
+        f"linear_{a}_{b}": f"var_pop(x{a})" if a == b else f"covar_pop(x{a}, x{b})"
+        for a, b in combinations_with_replacement(range(len(columns)), 2)
+    }
+    sums = summarize(*_complete_rows(rows, columns, by), n="count(*)", **_ranges(len(columns)), **covariances)
+    return _by_pair(sums, columns, by, pearson_r="linear")
+
+
+def _ranked_sums(rows: DataFrame, columns: Sequence[str], by: Sequence[str], tally_first: bool) -> DataFrame:
+    rows, by = _complete_rows(rows, columns, by)
+    table = tally(rows, rows.columns) if tally_first else derive(rows, weight="1L")
+    numbers = range(len(columns))
+    sums = {f"mean_{a}": f"max(x{a}_mean)" for a in numbers}
+    for a, b in combinations_with_replacement(numbers, 2):
+        sums[f"linear_{a}_{b}"] = f"sum(weight * (x{a} - x{a}_mean) * (x{b} - x{b}_mean))"
+        sums[f"ranked_{a}_{b}"] = f"sum(weight * x{a}_rank * x{b}_rank)"
+    ranked = Grouped.of(table, by).rank(*(f"x{a}" for a in numbers))
+    return summarize(ranked.frame, by, n="nvl(sum(weight), 0)", **_ranges(len(columns)), **sums)
+
+
+def correlations(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), tally_first: bool = False
+) -> DataFrame:
     """Linear correlations ``pearson_r`` and rank correlations ``spearman_rho``, with ties averaged.
 
     Each column is ranked once, within each group, for all its pairs. ``rows`` is read several times
     and should be stored, unless ``tally_first`` is set, which pays when value combinations repeat.
     """
-    rows, by = keyed(rows.select(*by, *columns).dropna(subset=list(columns)), by)
-    table = tally(rows, rows.columns) if tally_first else rows.withColumn(WEIGHT, F.lit(1).cast("bigint"))
-    return _by_pair(
-        _ranked_sums(table, columns, by),
-        by,
-        columns,
-        pearson_r=lambda a, b: _coefficient("linear", a, b),
-        spearman_rho=lambda a, b: _coefficient("ranked", a, b),
-    )
+    sums = _ranked_sums(rows, columns, by, tally_first)
+    return _by_pair(sums, columns, by, pearson_r="linear", spearman_rho="ranked")
 
 
 def simple_regression(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -80,35 +84,29 @@ def simple_regression(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -
     are 0 and ``p_value`` is 1. Otherwise all figures are null where the correlation is.
     ``x_low`` and ``x_high`` give the range over which the line was fitted.
     """
-    rows, by = keyed(rows.select(*by, x, y).dropna(subset=[x, y]), by)
-    fitted = _ranked_sums(tally(rows, rows.columns), [x, y], by).select(
-        "*",
-        *named(
-            r=_coefficient("linear", 0, 1),
-            rank_r=_coefficient("ranked", 0, 1),
-            gradient="r * sqrt(try_divide(linear_1_1, linear_0_0))",
-        ),
+    fitted = derive(
+        _ranked_sums(rows, [x, y], by, tally_first=True),
+        r=_coefficient("linear", 0, 1),
+        rank_r=_coefficient("ranked", 0, 1),
+        constant_y="nvl(low_1 = high_1, false)",
     )
-    return fitted.select(
-        *by,
-        "n",
-        *named(
-            constant_y="NOT varies_1",
-            slope="if(varies_1, gradient, 0D)",
-            intercept="if(varies_1, mean_1 - gradient * mean_0, low_1)",
-            r2="if(varies_1, r * r, 0D)",
-        ),
-        F.when(F.col("varies_1"), correlation_p("r", "n")).otherwise(1.0).alias("p_value"),
-        *named(rho="if(varies_1, rank_r, 0D)"),
-        correlation_p("rank_r", "n").alias("rho_p"),
-        *named(x_low="low_0", x_high="high_0"),
+    figures = named(
+        slope="if(constant_y, 0D, r * sqrt(try_divide(linear_1_1, linear_0_0)))",
+        intercept="if(constant_y, low_1, mean_1 - slope * mean_0)",
+        r2="if(constant_y, 0D, r * r)",
+        p_value=f"if(constant_y, 1D, {correlation_p('r', 'n')})",
+        rho="if(constant_y, 0D, rank_r)",
+        rho_p=correlation_p("rank_r", "n"),
+        x_low="low_0",
+        x_high="high_0",
     )
+    return fitted.select(*by, "n", "constant_y", *figures)
 
 
 def line_points(lines: DataFrame, by: Sequence[str] = (), points: int = 100) -> DataFrame:
     """Evenly spaced points (``x``, ``y``) along each line of :func:`simple_regression`."""
-    numbered = lines.where("slope IS NOT NULL").selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
-    share = f"point_no / {points - 1}"
-    return numbered.select(
-        *by, "point_no", *named(x=f"x_low * (1 - {share}) + x_high * ({share})", y="intercept + slope * x")
+    numbered = derive(lines.where("slope IS NOT NULL"), point_no=f"explode(sequence(0, {points - 1}))")
+    placed = derive(
+        numbered, along=f"point_no / {points - 1}", x="x_low * (1 - along) + x_high * along", y="intercept + slope * x"
     )
+    return placed.select(*by, "point_no", "x", "y")

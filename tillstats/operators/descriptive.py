@@ -3,28 +3,29 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import finite, named, quoted
-from tillstats.operators.frequencies import SQUARED_DEVIATIONS, quantile
-from tillstats.operators.grouped import Grouped, tally
+from tillstats.functions.formulas import derive, finite, named, quoted, stack, text
+from tillstats.operators.frequencies import quantile
+from tillstats.operators.grouped import Grouped, summarize, tally
 from tillstats.session import small_frame
 
+_SAMPLE_COLUMNS = (
+    "n", "mean", "median", "std", "skewness", "kurtosis", "minimum", "p5", "p25", "p75", "p95", "maximum", "cv_pct"
+)
+
 
 def _moments(table: Grouped) -> DataFrame:
-    return table.agg(
-        *named(
-            n="max(n)",
-            n_missing="sum(missing)",
-            mean="max(mean)",
-            minimum="min(value)",
-            maximum="max(value)",
-            m2=f"try_divide({SQUARED_DEVIATIONS}, max(n))",
-            m3="try_divide(sum(weight * pow(value - mean, 3)), max(n))",
-            m4="try_divide(sum(weight * pow(value - mean, 4)), max(n))",
-            median=quantile(0.5),
-            **{f"p{percent}": quantile(percent / 100) for percent in (5, 25, 75, 95)},
-        )
+    return table.derive(deviation="value - mean", square="deviation * deviation").agg(
+        n="max(n)",
+        n_missing="sum(missing)",
+        mean="max(mean)",
+        minimum="min(value)",
+        maximum="max(value)",
+        m2="try_divide(sum(weight * square), max(n))",
+        m3="try_divide(sum(weight * square * deviation), max(n))",
+        m4="try_divide(sum(weight * square * square), max(n))",
+        median=quantile(0.5),
+        **{f"p{percent}": quantile(percent / 100) for percent in (5, 25, 75, 95)},
     )
 
 
@@ -34,21 +35,16 @@ def sample_statistics(table: Grouped) -> DataFrame:
     ``std`` divides by n - 1; ``skewness`` and excess ``kurtosis`` are the bias-corrected G1 and G2,
     null for too few values and 0 for equal ones. ``cv_pct`` is the coefficient of variation.
     """
-    return _moments(table).select(
-        *table.by,
-        "n",
-        "mean",
-        "median",
-        *named(
-            std="if(n < 2, NULL, sqrt(m2 * n / (n - 1)))",
-            skewness="""CASE WHEN n < 3 THEN NULL WHEN m2 = 0 THEN 0D
-                             ELSE m3 / pow(m2, 1.5D) * sqrt(n * (n - 1D)) / (n - 2) END""",
-            kurtosis="""CASE WHEN n < 4 THEN NULL WHEN m2 = 0 THEN 0D
-                             ELSE ((n + 1) * (m4 / m2 / m2 - 3) + 6) * (n - 1) / (n - 2) / (n - 3) END""",
-        ),
-        *("minimum", "p5", "p25", "p75", "p95", "maximum"),
-        *named(cv_pct="try_divide(100 * std, mean + 1e-10)"),
+    described = derive(
+        _moments(table),
+        std="if(n < 2, NULL, sqrt(m2 * n / (n - 1)))",
+        skewness="""CASE WHEN n < 3 THEN NULL WHEN m2 = 0 THEN 0D
+                         ELSE m3 / pow(m2, 1.5D) * sqrt(n * (n - 1D)) / (n - 2) END""",
+        kurtosis="""CASE WHEN n < 4 THEN NULL WHEN m2 = 0 THEN 0D
+                         ELSE ((n + 1) * (m4 / m2 / m2 - 3) + 6) * (n - 1) / (n - 2) / (n - 3) END""",
+        cv_pct="try_divide(100 * std, mean + 1e-10)",
     )
+    return described.select(*table.by, *_SAMPLE_COLUMNS)
 
 
 def population_statistics(table: Grouped) -> DataFrame:
@@ -56,19 +52,8 @@ def population_statistics(table: Grouped) -> DataFrame:
 
     ``skewness`` and excess ``kurtosis`` are null where all values are equal.
     """
-    return _moments(table).select(
-        *table.by,
-        "n",
-        "mean",
-        "median",
-        *named(
-            std_pop="sqrt(m2)",
-            skewness="try_divide(m3, pow(m2, 1.5D))",
-            kurtosis="try_divide(m4, m2 * m2) - 3",
-        ),
-        "p5",
-        "p95",
-    )
+    shape = named(std_pop="sqrt(m2)", skewness="try_divide(m3, pow(m2, 1.5D))", kurtosis="try_divide(m4, m2 * m2) - 3")
+    return _moments(table).select(*table.by, "n", "mean", "median", *shape, "p5", "p95")
 
 
 def standard_scaling(table: Grouped) -> DataFrame:
@@ -78,16 +63,14 @@ def standard_scaling(table: Grouped) -> DataFrame:
     have been given the median. They follow from the moments, without a second pass. A constant
     group has scale 1.
     """
-    moments = _moments(table).selectExpr("*", "try_divide(n_missing, n + n_missing) AS filled", "median - mean AS shift")
-    return moments.select(
-        *table.by,
-        *named(
-            n_filled="n_missing",
-            fill_median="median",
-            mean="mean + filled * shift",
-            scale="if(minimum = maximum, 1D, sqrt((1 - filled) * (m2 + filled * shift * shift)))",
-        ),
+    moments = derive(_moments(table), filled="try_divide(n_missing, n + n_missing)", shift="median - mean")
+    parameters = named(
+        n_filled="n_missing",
+        fill_median="median",
+        mean="mean + filled * shift",
+        scale="if(minimum = maximum, 1D, sqrt((1 - filled) * (m2 + filled * shift * shift)))",
     )
+    return moments.select(*table.by, *parameters)
 
 
 def ranked_levels(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -96,20 +79,18 @@ def ranked_levels(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     Ties go to the lower level: by number in integer columns, by code point in the others.
     """
     kinds = dict(rows.dtypes)
-    triples = ", ".join(
-        f"'{name}', string({quoted(name)}), bigint({quoted(name) if kinds[name].endswith('int') else 'NULL'})"
-        for name in dimensions
-    )
-    levels = rows.selectExpr(f"stack({len(dimensions)}, {triples}) AS (dimension, group_value, number)")
-    counts = tally(levels.where("group_value IS NOT NULL"), levels.columns)
-    each_once = counts.frame.withColumnRenamed("weight", "n_rows").selectExpr("*", "-n_rows AS rarity", "1L AS weight")
-    ranked = (
-        Grouped.of(counts.derived(each_once), ["dimension"])
-        .accumulate("rarity", "number", "group_value")
-        .annotate(total="sum(n_rows)")
-    )
-    return ranked.frame.selectExpr(
-        "dimension", "group_value", "n_rows", "n_rows / total AS share", "below + 1 AS frequency_rank"
+
+    def level(name: str) -> dict[str, str]:
+        as_number = quoted(name) if kinds[name].endswith("int") else "NULL"
+        return {"dimension": text(name), "group_value": f"string({quoted(name)})", "number": f"bigint({as_number})"}
+
+    levels = rows.select(stack(map(level, dimensions))).where("group_value IS NOT NULL")
+    counts = tally(levels, levels.columns)
+    each_once = counts.frame.select(*levels.columns, *named(n_rows="weight", rarity="-weight", weight="1L"))
+    groups = Grouped.of(counts.derived(each_once), ["dimension"])
+    ranked = groups.accumulate("rarity", "number", "group_value", total="sum(n_rows)").frame
+    return ranked.select(
+        "dimension", "group_value", "n_rows", *named(share="n_rows / total", frequency_rank="below + 1")
     )
 
 
@@ -120,31 +101,27 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     kinds = dict(rows.dtypes)
 
-    def slots(name: str) -> str:
+    def cell(name: str) -> dict[str, str]:
+        slots = {"column_name": text(name), "label": "string(NULL)", "whole": "bigint(NULL)", "real": "double(NULL)"}
         if kinds[name] in ("double", "float"):
-            return f"'{name}', string(NULL), bigint(NULL), double({finite(name)})"
+            return slots | {"real": f"double({finite(name)})"}
         if kinds[name].endswith("int"):
-            return f"'{name}', string(NULL), bigint({quoted(name)}), double(NULL)"
-        return f"'{name}', string({quoted(name)}), bigint(NULL), double(NULL)"
+            return slots | {"whole": f"bigint({quoted(name)})"}
+        return slots | {"label": f"string({quoted(name)})"}
 
-    cells = rows.selectExpr(
-        f"stack({len(columns)}, {', '.join(map(slots, columns))}) AS (column_name, text, whole, fractional)"
-    )
-    distinct = cells.groupBy(cells.columns).agg(*named(times="count(*)"))
+    cells = rows.select(stack(map(cell, columns)))
+    distinct = summarize(cells, cells.columns, times="count(*)")
     every_column = small_frame(rows.sparkSession, [(name, None, None, None, 0) for name in columns], distinct.schema)
-    is_null = "text IS NULL AND whole IS NULL AND fractional IS NULL"
-    return (
-        distinct.unionByName(every_column)
-        .withColumn("number", F.expr("nvl(double(whole), fractional)"))
-        .groupBy("column_name")
-        .agg(
-            *named(
-                n_rows="sum(times)",
-                n_null=f"sum(if({is_null}, times, 0))",
-                n_distinct=f"count_if(NOT ({is_null}))",
-                is_constant=f"count_if(NOT ({is_null})) = 1",
-                minimum="min(number)",
-                maximum="max(number)",
-            )
-        )
+    values = derive(
+        distinct.unionByName(every_column), number="nvl(double(whole), real)", absent="label IS NULL AND number IS NULL"
+    )
+    return summarize(
+        values,
+        ["column_name"],
+        n_rows="sum(times)",
+        n_null="sum(if(absent, times, 0))",
+        n_distinct="count_if(NOT absent)",
+        is_constant="n_distinct = 1",
+        minimum="min(number)",
+        maximum="max(number)",
     )

@@ -12,33 +12,25 @@ The rows are read once and collapse, before any shuffle, to one row per group an
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named, number, quoted
-from tillstats.operators.grouped import Grouped, keyed
+from tillstats.functions.formulas import named, number, quoted, stack, text
+from tillstats.operators.grouped import Grouped, keyed, summarize
 from tillstats.storage.scratch import materialize_sized
 
+HAS_VALUE = "weight > 0"
 SQUARED_DEVIATIONS = "sum(weight * (value - mean) * (value - mean))"
 
 
 def frequencies(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> Grouped:
     """The frequency table of column ``value`` per group. A row counts ``weight`` times, or once."""
     rows, by = keyed(rows, by)
-    times = quoted(weight) if weight else "1L"
-    counts = (
-        rows.selectExpr(*map(quoted, by), f"double({quoted(value)}) AS value", f"{times} AS times")
-        .groupBy(*by, "value")
-        .agg(*named(weight="if(value IS NULL, 0, sum(times))", missing="if(value IS NULL, sum(times), 0)"))
+    values = rows.select(*by, *named(value=f"double({quoted(value)})", times=quoted(weight) if weight else "1L"))
+    counts = summarize(
+        values, [*by, "value"], weight="nvl2(value, sum(times), 0)", missing="nvl2(value, 0, sum(times))"
     )
-    table = Grouped.of(materialize_sized(counts), by).accumulate("value")
-    table = table.annotate(total="sum(value * weight)", minimum="min(value)", maximum="max(value)")
-    mean = F.expr("if(minimum = maximum, minimum, try_divide(total, n))")
-    return table.map(lambda side: side.withColumn("mean", mean))
-
-
-def present(table: Grouped) -> Grouped:
-    """A frequency table without its missing values, and so without groups that have no others."""
-    return table.map(lambda side: side.where("weight > 0"))
+    groups = Grouped.of(materialize_sized(counts), by)
+    table = groups.accumulate("value", total="sum(value * weight)", minimum="min(value)", maximum="max(value)")
+    return table.derive(mean="if(minimum = maximum, minimum, try_divide(total, n))")
 
 
 def quantile(fraction: float) -> str:
@@ -56,12 +48,10 @@ def quantile(fraction: float) -> str:
 
 def by_measure(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and ``measure``, with its ``value``, so that one pass covers all measures."""
-    pairs = ", ".join(f"'{measure}', double({quoted(measure)})" for measure in measures)
-    return rows.selectExpr(*map(quoted, keep), f"stack({len(measures)}, {pairs}) AS (measure, value)")
+    return rows.select(*keep, stack({"measure": text(name), "value": f"double({quoted(name)})"} for name in measures))
 
 
 def by_dimension(rows: DataFrame, dimensions: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and non-null ``dimension``, whose value is the text ``group_value``."""
-    pairs = ", ".join(f"'{dimension}', string({quoted(dimension)})" for dimension in dimensions)
-    stacked = rows.selectExpr(f"stack({len(dimensions)}, {pairs}) AS (dimension, group_value)", *map(quoted, keep))
-    return stacked.where("group_value IS NOT NULL")
+    levels = stack({"dimension": text(name), "group_value": f"string({quoted(name)})"} for name in dimensions)
+    return rows.select(levels, *keep).where("group_value IS NOT NULL")

@@ -5,16 +5,16 @@ fit a task get ordinary windows, at the cost of one shuffle. The others never me
 their totals come from partial aggregation and their order from range partitioning.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named, quoted
+from tillstats.functions.formulas import derive, named, quoted
 from tillstats.operators.joins import MAX_HOT_KEYS, attach, join_on
-from tillstats.session import concurrently
+from tillstats.session import concurrently, settled
 from tillstats.settings import rows_per_task, task_count
 from tillstats.storage.scratch import Sized, materialize, materialize_sized
 
@@ -22,12 +22,23 @@ WEIGHT = "weight"
 SCOPE = "_scope"
 MAX_RANGES = 50_000
 
+_MIN_ROWS_PER_TASK = 10_000
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_THROUGH_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_TIES = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+
 Step = Callable[[DataFrame], DataFrame]
 
 
-def keyed(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """``frame`` and its group keys. Without keys it is one group, under the constant key ``_scope``."""
-    return (frame, list(by)) if by else (frame.withColumn(SCOPE, F.lit("all")), [SCOPE])
+def as_one_group(frame: DataFrame) -> DataFrame:
+    """``frame`` with the constant key ``_scope``, so that code written for groups serves the whole table too."""
+    return frame.withColumn(SCOPE, F.lit(0))
+
+
+def keyed(frame: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """``frame`` and its group keys. Without keys it is one group."""
+    return (frame, list(by)) if by else (as_one_group(frame), [SCOPE])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,21 +46,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def summarize(frame: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per group. The whole table, taken as one group, has its row even when it is empty."""
-    return keyed(frame.agg(*aggregates), ())[0] if list(by) == [SCOPE] else frame.groupBy(*by).agg(*aggregates)
+def summarize(frame: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """One row of ``aggregates`` per group. The whole table, taken as one group, has its row even when empty."""
+    if list(by) == [SCOPE]:
+        return as_one_group(frame.agg(*named(**aggregates)))
+    return frame.groupBy(*by).agg(*named(**aggregates))
 
 
 def side_by_side(frames: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
     """The full outer join, in a single shuffle, of tables that have at most one row per group."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-    return stacked.groupBy(*by).agg(*named(**{name: f"max({quoted(name)})" for name in stacked.columns if name not in by}))
+    return summarize(stacked, by, **{name: f"max({quoted(name)})" for name in stacked.columns if name not in by})
 
 
 def tally(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> Sized:
     """The distinct combinations of ``columns``, stored, with the number of rows of each as ``weight``."""
-    total = f"sum({quoted(weight)})" if weight else "count(*)"
-    return materialize_sized(rows.groupBy(*columns).agg(*named(weight=total)))
+    return materialize_sized(summarize(rows, columns, weight=f"sum({quoted(weight)})" if weight else "count(*)"))
+
+
+def _spread(frame: DataFrame, by: list[str], rows: int) -> DataFrame:
+    """Share a modest table among tasks by its rows; by its few bytes, adaptive execution would pick one task."""
+    spark = frame.sparkSession
+    tasks = min(task_count(spark), rows // _MIN_ROWS_PER_TASK)
+    return frame.repartition(tasks, *by) if tasks > 1 and rows <= tasks * rows_per_task(spark) else frame
 
 
 @dataclass(frozen=True)
@@ -69,22 +88,20 @@ class Grouped:
     def of(cls, table: DataFrame | Sized, by: Sequence[str]) -> "Grouped":
         """Measure and split the groups of ``table``, which should be stored because it is read again."""
         by = list(by)
-        frame, rows = (table.frame, table.rows) if isinstance(table, Sized) else (table, None)
-        limit = rows_per_task(frame.sparkSession)
-        if by == [SCOPE] and rows is None:
-            rows = frame.count()
-        if rows is not None and rows <= limit:
-            return cls(by, frame)
+        frame, rows = (table.frame, table.rows) if isinstance(table, Sized) else (table, table.count())
+        spark = frame.sparkSession
+        limit = rows_per_task(spark)
         if by == [SCOPE]:
-            return cls(by, None, frame, rows)
+            return cls(by, frame) if rows <= limit else cls(by, None, frame, rows)
 
         sizes = frame.groupBy(by).agg(*named(_rows="count(*)")).where(f"_rows > {limit}")
-        hot = sizes.orderBy(F.desc("_rows"), *by).limit(MAX_HOT_KEYS).toArrow()
-        if not hot.num_rows:
-            return cls(by, frame)
-        hot_keys = F.broadcast(frame.sparkSession.createDataFrame(hot, sizes.schema).drop("_rows"))
+        hot = sizes.orderBy(F.desc("_rows"), *by).limit(MAX_HOT_KEYS).toArrow() if rows > limit else None
+        if not hot:
+            return cls(by, _spread(frame, by, rows))
+        hot_keys = F.broadcast(spark.createDataFrame(hot, sizes.schema).drop("_rows"))
         small, large = (join_on(frame, hot_keys, by, how) for how in ("left_anti", "left_semi"))
-        return cls(by, small, large, sum(hot["_rows"].to_pylist()))
+        large_rows = sum(hot["_rows"].to_pylist())
+        return cls(by, _spread(small, by, rows - large_rows), large, large_rows)
 
     @property
     def frame(self) -> DataFrame:
@@ -104,92 +121,97 @@ class Grouped:
         done = self.map(step, for_large)
         return union_all(side for side in (done.small, done.large) if side is not None)
 
-    def agg(self, *aggregates: Column) -> DataFrame:
-        """One row per group. Each side is aggregated alone, so the small one needs no new shuffle."""
-        return self.combine(lambda side: side.groupBy(self.by).agg(*aggregates))
+    def where(self, condition: str) -> "Grouped":
+        """The rows that meet ``condition``."""
+        return self.map(lambda side: side.where(condition))
+
+    def derive(self, **formulas: str) -> "Grouped":
+        """Add a column per formula."""
+        return self.map(lambda side: derive(side, **formulas))
+
+    def agg(self, *within: str, **aggregates: str) -> DataFrame:
+        """One row per group and value of ``within``. The small side is aggregated where it already lies."""
+        return self.combine(lambda side: side.groupBy(*self.by, *within).agg(*named(**aggregates)))
 
     def annotate(self, **aggregates: str) -> "Grouped":
         """Add to every row aggregates of its group, each given as a single SQL aggregate call."""
 
         def by_window(side: DataFrame) -> DataFrame:
-            return side.selectExpr("*", *(f"{call} {self._over()} AS {name}" for name, call in aggregates.items()))
+            return derive(side, **{name: f"{call} {self._over()}" for name, call in aggregates.items()})
 
         def by_broadcast(side: DataFrame) -> DataFrame:
             return join_on(side, F.broadcast(side.groupBy(self.by).agg(*named(**aggregates))), self.by)
 
         return self.map(by_window, by_broadcast)
 
-    def accumulate(self, *order: str) -> "Grouped":
+    def accumulate(self, *order: str, **totals: str) -> "Grouped":
         """Add ``below``, the weight of the group's earlier rows, and ``n``, the weight of the whole group.
 
-        The columns ``order`` sort ascending and must tell apart the rows of a group. Rows of large
-        groups also get ``range_no``, which numbers consecutive runs of rows that each fit a task.
+        The columns ``order`` sort ascending and must tell apart the rows of a group. ``totals`` are
+        further calls of sum, min or max over the group that ride along. Rows of large groups also get
+        ``range_no``, which numbers consecutive runs of rows that each fit a task.
         """
-        earlier = f"ORDER BY {', '.join(map(quoted, order))} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-
-        def by_window(side: DataFrame, frame: str = earlier) -> DataFrame:
-            below = f"sum(weight) {self._over(frame)} - weight AS below"
-            return side.selectExpr("*", below, f"sum(weight) {self._over()} AS n")
-
-        def by_ranges(side: DataFrame) -> DataFrame:
-            spark = side.sparkSession
-            count = min(max(self.large_rows // rows_per_task(spark), 2 * task_count(spark)), MAX_RANGES)
-            # Range boundaries come from a sample, so the ranges are stored before anything is derived from them.
-            ranged = materialize(
-                side.repartitionByRange(count, *self.by, *order)
-                .withColumn("range_no", F.spark_partition_id())
-                .selectExpr("*", f"sum(weight) {self._over(earlier, 'range_no')} - weight AS _within")
-            )
-            totals = ranged.groupBy(*self.by, "range_no").agg(*named(weight="sum(weight)"))
-            # Ranges are consecutive, so this has at most one row per large group plus one per range.
-            starts = by_window(totals, "ORDER BY range_no").drop(WEIGHT)
-            joined = join_on(ranged, F.broadcast(starts), [*self.by, "range_no"])
-            return joined.withColumn("below", F.expr("below + _within")).drop("_within")
-
-        return self.map(by_window, by_ranges)
+        totals = {"n": "sum(weight)", **totals}
+        return self.map(
+            lambda side: derive(side, **self._running(order, totals)),
+            lambda side: self._accumulate_in_ranges(side, order, totals),
+        )
 
     def rank(self, *columns: str) -> "Grouped":
-        """Rank the rows of each group, counted by ``weight``, by each of the non-null ``columns``.
+        """Rank the rows of each group, counted by ``weight``, by each of the non-null double ``columns``.
 
-        Adds ``<column>_rank``, the average rank minus the group's mean rank; ``<column>_ties``, the
-        weight of the rows with this value; ``<column>_mean``, the group's mean; and ``n``, its weight.
-        Centred ranks keep the sums that rank statistics need free of cancellation.
+        Adds ``<column>_rank``, the average rank minus the group's mean rank; ``<column>_mean``, the
+        group's mean; and ``n``, its weight. Centred ranks keep the sums that rank statistics need free
+        of cancellation. Equal rows may come back as one, with their weights added.
         """
+        return self.map(
+            lambda side: reduce(self._rank_by_window, columns, side),
+            lambda side: self._rank_by_lookup(side, columns),
+        )
 
-        def figures(column: str, below: str, ties: str, total: str) -> list[str]:
-            return [
-                f"{below} + ({ties} - n) / 2 AS {column}_rank",
-                f"{ties} AS {column}_ties",
-                f"try_divide({total}, n) AS {column}_mean",
-            ]
+    def _over(self, order: Sequence[str] = (), frame: str = "", within: Sequence[str] = ()) -> str:
+        keys, ordering = (", ".join(map(quoted, columns)) for columns in ([*self.by, *within], order))
+        return f"OVER (PARTITION BY {keys} {ordering and f'ORDER BY {ordering}'} {frame})"
+
+    def _running(self, order: Sequence[str], totals: Mapping[str, str]) -> dict[str, str]:
+        below = f"sum(weight) {self._over(order, _SO_FAR)} - weight"
+        return {"below": below} | {name: f"{call} {self._over(order, _WHOLE)}" for name, call in totals.items()}
+
+    def _accumulate_in_ranges(self, side: DataFrame, order: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+        spark = side.sparkSession
+        count = min(max(self.large_rows // rows_per_task(spark), 2 * task_count(spark)), MAX_RANGES)
+        numbered = side.repartitionByRange(count, *self.by, *order).withColumn("range_no", F.spark_partition_id())
+        # Range boundaries come from a sample, so the ranges are stored before anything is derived from them.
+        ranged = materialize(
+            derive(numbered, _within=f"sum(weight) {self._over(order, _SO_FAR, ['range_no'])} - weight")
+        )
 
-        def by_window(side: DataFrame) -> DataFrame:
-            kept, sums = [*map(quoted, side.columns), "n"], [f"sum(weight) {self._over()} AS n"]
-            for column in columns:
-                peers = f"ORDER BY {column} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
-                sums += [
-                    f"sum(weight) {self._over(f'ORDER BY {column}')} AS _through_{column}",
-                    f"sum(weight) {self._over(peers)} AS _ties_{column}",
-                    f"sum(double({column}) * weight) {self._over()} AS _total_{column}",
-                ]
-                kept += figures(column, f"_through_{column} - _ties_{column}", f"_ties_{column}", f"_total_{column}")
-            return side.selectExpr("*", *sums).selectExpr(*kept)
-
-        def lookup(side: DataFrame, column: str) -> Sized:
-            values = tally(side, [*self.by, column], WEIGHT)
-            ordered = Grouped.of(values, self.by).accumulate(column).annotate(total=f"sum(double({column}) * weight)")
-            shared = [*map(quoted, self.by), column, "weight AS _load", "n"]
-            return values.derived(
-                ordered.combine(lambda part: part.selectExpr(*shared, *figures(column, "below", WEIGHT, "total")))
-            )
-
-        def by_lookup(side: DataFrame) -> DataFrame:
-            lookups = concurrently(side.sparkSession, *(partial(lookup, side, column) for column in columns))
-            for column, ranks in zip(columns, lookups):
-                side = attach(side.drop("n"), ranks, [*self.by, column], "_load")
-            return side
-
-        return self.map(by_window, by_lookup)
-
-    def _over(self, frame: str = "", *more_keys: str) -> str:
-        return f"OVER (PARTITION BY {', '.join(map(quoted, [*self.by, *more_keys]))} {frame})"
+        # Ranges are consecutive, so this has at most one row per large group plus one per range.
+        keys = [*self.by, "range_no"]
+        per_range = summarize(ranged, keys, weight="sum(weight)", **totals)
+        merged = {name: f"{call.split('(')[0]}({name})" for name, call in totals.items()}
+        starts = settled(per_range.select(*keys, *named(**self._running(["range_no"], merged))))
+        return join_on(ranged, F.broadcast(starts), keys).withColumn("below", F.expr("below + _within")).drop("_within")
+
+    def _rank_by_window(self, side: DataFrame, column: str) -> DataFrame:
+        through, ties, whole = (self._over([column], frame) for frame in (_THROUGH_TIES, _TIES, _WHOLE))
+        figures = {
+            f"{column}_rank": f"sum(weight) {through} - (sum(weight) {ties} + sum(weight) {whole}) / 2",
+            f"{column}_mean": f"try_divide(sum({column} * weight) {whole}, sum(weight) {whole})",
+        }
+        return derive(side.drop("n"), n=f"sum(weight) {whole}", **figures)
+
+    def _rank_lookup(self, side: DataFrame, column: str) -> Sized:
+        values = tally(side, [*self.by, column], WEIGHT)
+        ordered = Grouped.of(values, self.by).accumulate(column, total=f"sum({column} * weight)").frame
+        figures = {f"{column}_rank": "below + (weight - n) / 2", f"{column}_mean": "try_divide(total, n)"}
+        return values.derived(ordered.select(*self.by, column, "n", *named(_load=WEIGHT, **figures)))
+
+    def _rank_by_lookup(self, side: DataFrame, columns: Sequence[str]) -> DataFrame:
+        lookups = concurrently(side.sparkSession, *(partial(self._rank_lookup, side, column) for column in columns))
+        if not all(lookup.fits_broadcast for lookup in lookups):
+            # A salted join cannot spread equal rows, so they are merged first.
+            side = summarize(side, [name for name in side.columns if name != WEIGHT], weight="sum(weight)")
+        for column, lookup in zip(columns, lookups):
+            side = attach(side.drop("n"), lookup, [*self.by, column], "_load")
+        return side

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import quoted
-from tillstats.settings import broadcast_limit, rows_per_task
+from tillstats.settings import rows_per_task, task_count
 from tillstats.storage.scratch import Sized
 
 # Only the heaviest keys get special treatment, which bounds what is broadcast about them.
 # Any other key holds at most 1/MAX_HOT_KEYS of the rows and is handled by a plain shuffle.
 MAX_HOT_KEYS = 100_000
+# Salts land on tasks by hash, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,14 +32,13 @@ def attach(rows: DataFrame, lookup: Sized, keys: Sequence[str], load: str) -> Da
     The salt is a hash of the row, so a task that is run again sends its rows to the same place;
     rows must therefore be distinct to spread evenly.
     """
-    spark = rows.sparkSession
-    if lookup.bytes <= broadcast_limit(spark):
+    if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.frame.drop(load)), keys, "left")
 
+    spark = rows.sparkSession
     limit = rows_per_task(spark)
     heaviest = lookup.frame.where(F.col(load) > limit).orderBy(F.desc(load), *keys).limit(MAX_HOT_KEYS)
-    most_salts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 8
-    salts = F.least(F.ceil(F.col(load) * 8 / limit), F.lit(most_salts))
+    salts = _SALTS_PER_TASK * F.least(F.ceil(F.col(load) / limit), F.lit(task_count(spark)))
     hot_keys = F.broadcast(heaviest.select(*keys, salts.alias("_salts")))
 
     salt = F.nvl(F.pmod(F.xxhash64(*rows.columns), "_salts"), F.lit(0))

@@ -1,11 +1,10 @@
 """Shapiro-Wilk and Kolmogorov-Smirnov tests over all values of each group of a frequency table."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillstats.functions.distributions import holds, kolmogorov_tail, normal_density, normal_quantile, normal_tail
-from tillstats.functions.formulas import named, polynomial
-from tillstats.operators.frequencies import SQUARED_DEVIATIONS, present
+from tillstats.functions.formulas import derive, named, polynomial, text
+from tillstats.operators.frequencies import HAS_VALUE, SQUARED_DEVIATIONS
 from tillstats.operators.grouped import Grouped, union_all
 
 MIN_VALUES = 3
@@ -25,7 +24,7 @@ _LARGE_LOG_STD = (-0.4803, -0.082676, 0.0030302)
 _RUN_END = 128
 
 
-def _with_normal_scores(values: DataFrame) -> DataFrame:
+def _with_normal_scores(table: Grouped) -> Grouped:
     """Expand each value into its ranks, each with Blom's normal ``score``.
 
     A value that fills a third of the table must not become as many rows in one task. The middle of a
@@ -33,32 +32,15 @@ def _with_normal_scores(values: DataFrame) -> DataFrame:
     extremes is exact to rounding: two rows, half a rank outside the middle, carry the antiderivatives
     with opposite ``edge`` signs. ``score_sum`` and ``square_sum`` add up to those of all ranks.
     """
-    first, last = "(below + 1)", "(below + weight)"
-    is_long = f"weight > {2 * _RUN_END + 2}"
-    points = values.selectExpr("*", f"explode(sequence(0L, least(weight, {2 * _RUN_END + 2}) - 1)) AS step").selectExpr(
-        "*",
-        f"CASE WHEN {is_long} AND step = {_RUN_END} THEN -1 WHEN {is_long} AND step = {_RUN_END + 1} THEN 1 ELSE 0 END AS edge",
-        f"if({is_long} AND step > {_RUN_END}, {last} + step - {2 * _RUN_END + 1}, {first} + step) + edge / 2 AS position",
-    )
-    scored = points.selectExpr("*", *normal_quantile("(position - 0.375D) / (n + 0.25D)", "score"))
-    return scored.selectExpr(
-        "*",
-        f"(n + 0.25D) * {normal_density('score')} AS ranks_per_unit",
-        "if(edge = 0, score, -edge * (ranks_per_unit + 1 / ranks_per_unit / 24)) AS score_sum",
-        "if(edge = 0, score * score, edge * (position - score * (ranks_per_unit + 1 / ranks_per_unit / 12))) AS square_sum",
-    )
-
-
-def _shapiro_p() -> Column:
-    log_gap = "ln(1 - statistic)"
-    small = f"-ln({polynomial('n', _SMALL_GAMMA)} - {log_gap})"
-    z = f"""if(n <= 11,
-               ({small} - {polynomial("n", _SMALL_MEAN)}) / exp({polynomial("n", _SMALL_LOG_STD)}),
-               ({log_gap} - {polynomial("ln(n)", _LARGE_MEAN)}) / exp({polynomial("ln(n)", _LARGE_LOG_STD)}))"""
-    return (
-        F.when(F.expr("statistic = 1"), 1.0)
-        .when(F.expr("n = 3 AND statistic > 0"), F.expr("greatest(0D, 6 / pi() * asin(sqrt(statistic)) - 2)"))
-        .otherwise(normal_tail(z))
+    steps = 2 * _RUN_END + 2
+    return table.derive(step=f"explode(sequence(0L, least(weight, {steps}) - 1))").derive(
+        skipped=f"greatest(weight - {steps}, 0)",
+        edge=f"if(skipped > 0, decode(step, {_RUN_END}, -1, {_RUN_END + 1}, 1, 0), 0)",
+        position=f"below + 1 + step + if(step > {_RUN_END}, skipped, 0) + edge / 2",
+        **normal_quantile("(position - 0.375D) / (n + 0.25D)", "score"),
+        crowding=f"(n + 0.25D) * {normal_density('score')}",
+        score_sum="if(edge = 0, score, -edge * (crowding + 1 / crowding / 24))",
+        square_sum="if(edge = 0, score * score, edge * (position - score * (crowding + 1 / crowding / 12)))",
     )
 
 
@@ -67,31 +49,41 @@ def shapiro_wilk(table: Grouped) -> DataFrame:
 
     Both are null for under three values or equal ones. Above 5,000 values the p-value is only a guide.
     """
-    sums = present(table).map(_with_normal_scores).agg(
-        *named(
-            n="max(n)",
-            products="sum(score_sum * (value - mean))",
-            score_squares="sum(square_sum)",
-            squares="sum(if(step = 0, weight * (value - mean) * (value - mean), 0))",
-            outer_score="max(if(position = n, score, NULL))",
-            next_score="max(if(position = n - 1 AND n > 5, score, 0))",
-            outer_range="max(value) - min(value)",
-            next_range="max(if(position = n - 1, value, NULL)) - min(if(position = 2, value, NULL))",
-        )
+    sums = _with_normal_scores(table.where(HAS_VALUE)).agg(
+        n="max(n)",
+        products="sum(score_sum * (value - mean))",
+        score_squares="sum(square_sum)",
+        squares="sum(if(step = 0, weight * (value - mean) * (value - mean), 0))",
+        outer_score="max(if(position = n, score, NULL))",
+        next_score="max(if(position = n - 1 AND n > 5, score, 0))",
+        outer_range="max(value) - min(value)",
+        next_range="max(if(position = n - 1, value, NULL)) - min(if(position = 2, value, NULL))",
     )
-    weighted = sums.selectExpr(
-        "*",
-        f"""CASE WHEN n = 3 THEN sqrt(0.5D) WHEN n > 3
-                 THEN outer_score / sqrt(score_squares) + {polynomial("1 / sqrt(n)", _OUTER_WEIGHT)} END AS outer_weight""",
-        f"if(n > 5, next_score / sqrt(score_squares) + {polynomial('1 / sqrt(n)', _NEXT_WEIGHT)}, 0) AS next_weight",
-        """if(n > 3, sqrt((1 - 2 * pow(outer_weight, 2) - 2 * pow(next_weight, 2))
-                          / (score_squares - 2 * pow(outer_score, 2) - 2 * pow(next_score, 2))), 0) AS inner_scale""",
-        """try_divide(pow(outer_weight * outer_range + next_weight * next_range
-                          + inner_scale * (products - outer_score * outer_range - next_score * next_range), 2),
-                      squares) AS w""",
+
+    def corrected(score: str, coefficients: tuple) -> str:
+        return f"{score} / sqrt(score_squares) + {polynomial('root', coefficients)}"
+
+    def standardized(value: str, size: str, mean: tuple, log_std: tuple) -> str:
+        return f"({value} - {polynomial(size, mean)}) / exp({polynomial(size, log_std)})"
+
+    small_z = standardized(f"-ln({polynomial('n', _SMALL_GAMMA)} - ln(1 - w))", "n", _SMALL_MEAN, _SMALL_LOG_STD)
+    tested = derive(
+        sums,
+        root="1 / sqrt(n)",
+        outer_weight=f"CASE WHEN n = 3 THEN sqrt(0.5D) WHEN n > 3 THEN {corrected('outer_score', _OUTER_WEIGHT)} END",
+        next_weight=f"if(n > 5, {corrected('next_score', _NEXT_WEIGHT)}, 0)",
+        inner_squares="score_squares - 2 * pow(outer_score, 2) - 2 * pow(next_score, 2)",
+        inner_products="products - outer_score * outer_range - next_score * next_range",
+        inner_scale="if(n > 3, sqrt((1 - 2 * pow(outer_weight, 2) - 2 * pow(next_weight, 2)) / inner_squares), 0)",
+        contrast="outer_weight * outer_range + next_weight * next_range + inner_scale * inner_products",
+        w="try_divide(contrast * contrast, squares)",
+        statistic="if(w > 1, 1D, w)",
+        z=f"if(n <= 11, {small_z}, {standardized('ln(1 - w)', 'ln(n)', _LARGE_MEAN, _LARGE_LOG_STD)})",
+        p_value=f"""CASE WHEN w >= 1 THEN 1D
+                         WHEN n = 3 AND w > 0 THEN greatest(0D, 6 / pi() * asin(sqrt(w)) - 2)
+                         ELSE {normal_tail("z")} END""",
     )
-    tested = weighted.select(*table.by, "n", *named(statistic="if(w > 1, 1D, w)"))
-    return tested.withColumn("p_value", _shapiro_p())
+    return tested.select(*table.by, "n", "statistic", "p_value")
 
 
 def kolmogorov_smirnov(table: Grouped) -> DataFrame:
@@ -99,12 +91,13 @@ def kolmogorov_smirnov(table: Grouped) -> DataFrame:
 
     ``p_value`` is the asymptotic one, not corrected for the fitted parameters. Both are null for equal values.
     """
-    expected = normal_tail("try_divide(mean - value, sqrt(try_divide(squares, n - 1)))")
-    steps = present(table).annotate(squares=SQUARED_DEVIATIONS).map(lambda side: side.withColumn("expected", expected))
-    distances = steps.agg(
-        *named(n="max(n)", statistic="max(greatest(expected - below / n, (below + weight) / n - expected))")
+    distances = (
+        table.where(HAS_VALUE)
+        .annotate(squares=SQUARED_DEVIATIONS)
+        .derive(z="try_divide(value - mean, sqrt(try_divide(squares, n - 1)))", expected=normal_tail("-z"))
+        .agg(n="max(n)", statistic="max(greatest(expected - below / n, (below + weight) / n - expected))")
     )
-    return distances.withColumn("p_value", kolmogorov_tail("statistic * sqrt(n)"))
+    return derive(distances, p_value=kolmogorov_tail("statistic * sqrt(n)"))
 
 
 def normality(table: Grouped) -> DataFrame:
@@ -112,18 +105,11 @@ def normality(table: Grouped) -> DataFrame:
 
     Under three values there is no test ('N/A') and no verdict; equal values are not normal.
     """
-
-    def sized(condition: str) -> Grouped:
-        return table.map(lambda side: side.where(condition))
-
-    untested = sized(f"n < {MIN_VALUES}").agg(*named(n="max(n)", statistic="double(NULL)", p_value="double(NULL)"))
     results = {
-        "N/A": untested,
-        "Shapiro-Wilk": shapiro_wilk(sized(f"n >= {MIN_VALUES} AND n < {KOLMOGOROV_FROM}")),
-        "Kolmogorov-Smirnov": kolmogorov_smirnov(sized(f"n >= {KOLMOGOROV_FROM}")),
+        "N/A": table.where(f"n < {MIN_VALUES}").agg(n="max(n)", statistic="double(NULL)", p_value="double(NULL)"),
+        "Shapiro-Wilk": shapiro_wilk(table.where(f"n >= {MIN_VALUES} AND n < {KOLMOGOROV_FROM}")),
+        "Kolmogorov-Smirnov": kolmogorov_smirnov(table.where(f"n >= {KOLMOGOROV_FROM}")),
     }
-    return union_all(result.withColumn("test_name", F.lit(name)) for name, result in results.items()).select(
-        *table.by,
-        *("n", "test_name", "statistic", "p_value"),
-        F.when(F.expr(f"n >= {MIN_VALUES}"), holds()).alias("is_normal"),
-    )
+    tested = union_all(derive(result, test_name=text(name)) for name, result in results.items())
+    verdict = named(is_normal=f"if(n >= {MIN_VALUES}, {holds()}, NULL)")
+    return tested.select(*table.by, "n", "test_name", "statistic", "p_value", *verdict)

@@ -3,11 +3,10 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillstats.functions.formulas import finite, named, number, quoted
-from tillstats.operators.frequencies import frequencies, present, quantile
+from tillstats.functions.formulas import derive, finite, number, quoted, stack, text
+from tillstats.operators.frequencies import HAS_VALUE, frequencies, quantile
 from tillstats.operators.grouped import Grouped
 from tillstats.operators.joins import attach
 from tillstats.storage.scratch import materialize_sized
@@ -16,7 +15,12 @@ IQR_FACTOR = 1.5
 # A value must pass a limit by this much, so that one lying on it is inside despite rounding.
 MARGIN = 1e-9
 
-_LIMITS = (f"q1 - {IQR_FACTOR}D * (q3 - q1) AS lower_limit", f"q3 + {IQR_FACTOR}D * (q3 - q1) AS upper_limit")
+_QUARTILES = {"q1": quantile(0.25), "q3": quantile(0.75)}
+_LIMITS = {"lower_limit": f"q1 - {IQR_FACTOR}D * (q3 - q1)", "upper_limit": f"q3 + {IQR_FACTOR}D * (q3 - q1)"}
+
+
+def _side(value: str, lower: str = "lower_limit", upper: str = "upper_limit") -> str:
+    return f"CASE WHEN {value} < {lower} - {MARGIN} THEN 'low' WHEN {value} > {upper} + {MARGIN} THEN 'high' END"
 
 
 class Fences(NamedTuple):
@@ -40,13 +44,9 @@ class Fences(NamedTuple):
         return _side(finite(column), number(self.lower), number(self.upper))
 
 
-def _side(value: str, lower: str = "lower_limit", upper: str = "upper_limit") -> str:
-    return f"CASE WHEN {value} < {lower} - {MARGIN} THEN 'low' WHEN {value} > {upper} + {MARGIN} THEN 'high' END"
-
-
-def is_outlier(fences: Mapping[str, Fences]) -> Column:
-    """Whether a row is an outlier in any of the fenced columns; never null."""
-    return F.expr(" OR ".join(f"{limits.side(column)} IS NOT NULL" for column, limits in fences.items()))
+def is_outlier(fences: Mapping[str, Fences]) -> str:
+    """The formula for whether a row is an outlier in any of the fenced columns; never null."""
+    return "(" + " OR ".join(f"{limits.side(column)} IS NOT NULL" for column, limits in fences.items()) + ")"
 
 
 def count_outliers(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
@@ -55,26 +55,20 @@ def count_outliers(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     ``n`` counts a measure's finite values; ``pct_outliers`` relates to all rows.
     """
 
-    def line(measure: str, n: Column, limits: Fences, outlying: Column) -> Column:
-        figures = {"q1": limits.q1, "q3": limits.q3, "lower_limit": limits.lower, "upper_limit": limits.upper}
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            n.alias("n"),
-            *named(**{name: number(value) for name, value in figures.items()}),
-            F.count_if(outlying).alias("n_outliers"),
-        )
-
-    lines = [
-        line(column, F.expr(f"count({finite(column)})"), limits, is_outlier({column: limits}))
-        for column, limits in fences.items()
-    ]
-    lines.append(line("any_column", F.count("*"), Fences(None, None), is_outlier(fences)))
-    return (
-        rows.agg(F.count("*").alias("n_rows"), F.array(*lines).alias("lines"))
-        .select("n_rows", F.inline("lines"))
-        .withColumn("pct_outliers", F.expr("try_divide(100 * n_outliers, n_rows)"))
-        .drop("n_rows")
-    )
+    def line(measure: str, counted: str, limits: Fences, outlying: str) -> dict[str, str]:
+        return {
+            "measure": text(measure),
+            "n": f"count({counted})",
+            "q1": number(limits.q1),
+            "q3": number(limits.q3),
+            "lower_limit": number(limits.lower),
+            "upper_limit": number(limits.upper),
+            "n_outliers": f"count_if({outlying})",
+            "pct_outliers": f"try_divide(100 * count_if({outlying}), count(*))",
+        }
+
+    lines = [line(column, finite(column), limits, is_outlier({column: limits})) for column, limits in fences.items()]
+    return rows.agg(stack([*lines, line("any_column", "*", Fences(None, None), is_outlier(fences))]))
 
 
 def crossings(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
@@ -82,22 +76,23 @@ def crossings(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
 
     Adds the ``observed`` value, the ``side`` and the ``crossed_limit``.
     """
-    checks = ", ".join(
-        f"'{column}', double({quoted(column)}), {limits.side(column)}, "
-        f"if({quoted(column)} < {number(limits.lower)}, {number(limits.lower)}, {number(limits.upper)})"
+    checks = (
+        {
+            "measure": text(column),
+            "observed": f"double({quoted(column)})",
+            "side": limits.side(column),
+            "crossed_limit": f"if({limits.side(column)} = 'low', {number(limits.lower)}, {number(limits.upper)})",
+        }
         for column, limits in fences.items()
     )
-    stacked = f"stack({len(fences)}, {checks}) AS (measure, observed, side, crossed_limit)"
-    return rows.selectExpr("*", stacked).where("side IS NOT NULL")
+    return rows.select("*", stack(checks)).where("side IS NOT NULL")
 
 
 def group_outliers(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The rows whose ``value`` is an outlier in their own group, with its limits and the ``side``."""
-    quartiles = frequencies(rows, value, by).agg(
-        *named(q1=quantile(0.25), q3=quantile(0.75), _load="sum(weight + missing)")
-    )
-    limits = materialize_sized(quartiles.selectExpr(*map(quoted, by), "_load", *_LIMITS))
-    return attach(rows, limits, by, "_load").withColumn("side", F.expr(_side(quoted(value)))).where("side IS NOT NULL")
+    quartiles = frequencies(rows, value, by).agg(**_QUARTILES, _load="sum(weight + missing)")
+    limits = materialize_sized(derive(quartiles, **_LIMITS).drop(*_QUARTILES))
+    return derive(attach(rows, limits, by, "_load"), side=_side(quoted(value))).where("side IS NOT NULL")
 
 
 def box_statistics(table: Grouped) -> DataFrame:
@@ -106,19 +101,13 @@ def box_statistics(table: Grouped) -> DataFrame:
     The whiskers end at the farthest values that are not outliers, but never inside the box.
     ``n_hidden`` counts the outliers.
     """
-    fenced = (
-        present(table)
-        .annotate(q1=quantile(0.25), q3=quantile(0.75))
-        .map(lambda side: side.selectExpr("*", *_LIMITS, f"{_side('value')} IS NULL AS inside"))
-    )
+    fenced = table.where(HAS_VALUE).annotate(**_QUARTILES).derive(**_LIMITS, inside=f"{_side('value')} IS NULL")
     return fenced.agg(
-        *named(
-            n="max(n)",
-            whisker_low="least(min(if(inside, value, NULL)), min(q1))",
-            q1="min(q1)",
-            median=quantile(0.5),
-            q3="max(q3)",
-            whisker_high="greatest(max(if(inside, value, NULL)), max(q3))",
-            n_hidden="sum(if(inside, 0, weight))",
-        )
+        n="max(n)",
+        whisker_low="least(min(if(inside, value, NULL)), min(q1))",
+        q1="min(q1)",
+        median=quantile(0.5),
+        q3="max(q3)",
+        whisker_high="greatest(max(if(inside, value, NULL)), max(q3))",
+        n_hidden="sum(if(inside, 0, weight))",
     )

@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import chi_squared_tail, f_tail, normal_tail
-from tillstats.functions.formulas import named, quoted
+from tillstats.functions.formulas import derive, named, quoted
 from tillstats.operators.frequencies import frequencies
 from tillstats.operators.grouped import SCOPE, Grouped, keyed, summarize, tally
 from tillstats.operators.joins import attach
@@ -25,33 +24,32 @@ def with_average_rank(rows: DataFrame, value: str, by: Sequence[str] = (), among
 
     ``among`` may give a cheaper frame with the same rows to count, when several ranks are added in turn.
     """
-    table = frequencies(rows if among is None else among, value, by)
-    ranks = table.frame.selectExpr(
-        *map(quoted, by),
-        "value AS _value",
-        "if(weight > 0, below + (weight + 1) / 2, NULL) AS average_rank",
-        "nullif(weight, 0) AS tie_size",
-        "weight + missing AS _load",
+    ranks = frequencies(rows if among is None else among, value, by).frame.select(
+        *by,
+        *named(
+            _value="value",
+            _load="weight + missing",
+            average_rank="if(weight > 0, below + (weight + 1) / 2, NULL)",
+            tie_size="nullif(weight, 0)",
+        ),
     )
-    keyed_rows = rows.withColumn("_value", F.col(value).cast("double"))
-    return attach(keyed_rows, materialize_sized(ranks), [*by, "_value"], "_load").drop("_value")
+    valued = derive(rows, _value=f"double({quoted(value)})")
+    return attach(valued, materialize_sized(ranks), [*by, "_value"], "_load").drop("_value")
 
 
 def _with_u_test(sums: DataFrame, alternative: Alternative) -> DataFrame:
     """Add ``u``, ``effect`` and ``p_value`` given ``n_a``, ``n_b``, a's ``rank_sum`` and all ``rank_squares``."""
-    if alternative not in ("greater", "two-sided"):
-        raise ValueError(f"Unknown alternative {alternative!r}")
-    excess, tails = ("rank_sum", 1) if alternative == "greater" else ("abs(rank_sum)", 2)
-    scored = sums.selectExpr(
-        "*",
-        "nullif(double(n_a) * n_b, 0) AS pairs",
-        "rank_sum + pairs / 2 AS u",
-        "u / pairs AS effect",
-        "try_divide(pairs * rank_squares, (n_a + n_b) * (n_a + n_b - 1D)) AS u_variance",
-        f"try_divide({excess} - 0.5D, sqrt(u_variance)) AS z",
+    excess, tails = {"greater": ("rank_sum", 1), "two-sided": ("abs(rank_sum)", 2)}[alternative]
+    return derive(
+        sums,
+        pairs="nullif(double(n_a) * n_b, 0)",
+        u="rank_sum + pairs / 2",
+        effect="u / pairs",
+        u_variance="try_divide(pairs * rank_squares, (n_a + n_b) * (n_a + n_b - 1D))",
+        z=f"try_divide({excess} - 0.5D, sqrt(u_variance))",
+        tail=normal_tail("z"),
+        p_value=f"CASE WHEN u_variance = 0 THEN 1D WHEN u_variance > 0 THEN least(1D, {tails} * tail) END",
     )
-    p_value = F.when(F.expr("pairs > 0"), F.least(F.lit(1.0), tails * normal_tail("z")))
-    return scored.withColumn("p_value", p_value)
 
 
 def mann_whitney(
@@ -69,33 +67,36 @@ def mann_whitney(
     if all values are equal. All three are null for a group that lacks one of the samples.
     A row counts ``weight`` times, or once.
     """
-    takes_part = in_a.isNotNull() & F.col(value).isNotNull()
-    rows, by = keyed(rows if by else rows.where(takes_part), by)
+    takes_part = "in_a IS NOT NULL AND value IS NOT NULL"
     observations = rows.select(
-        *by,
-        (takes_part & in_a).alias("in_a"),
-        F.when(takes_part, F.col(value).cast("double")).otherwise(0.0).alias("value"),
-        F.when(takes_part, F.col(weight) if weight else 1).otherwise(0).alias("times"),
+        *by, in_a.alias("in_a"), *named(value=f"double({quoted(value)})", times=quoted(weight) if weight else "1L")
     )
-    cells = tally(observations, [*by, "in_a", "value"], "times")
-    sums = Grouped.of(cells, by).rank("value").agg(
-        *named(
-            n_a="sum(if(in_a, weight, 0))",
-            n_b="sum(if(in_a, 0, weight))",
-            rank_sum="sum(if(in_a, weight * value_rank, 0))",
-            rank_squares="sum(weight * value_rank * value_rank)",
-        )
+    # Rows in neither sample weigh nothing. They stay only so that their group keeps its result row.
+    observations, by = keyed(observations if by else observations.where(takes_part), by)
+    weighed = observations.select(
+        *by, "in_a", *named(value=f"if({takes_part}, value, 0)", times=f"if({takes_part}, times, 0)")
+    )
+    ranked = Grouped.of(tally(weighed, [*by, "in_a", "value"], "times"), by).rank("value")
+    sums = ranked.agg(
+        n_a="sum(if(in_a, weight, 0))",
+        n_b="sum(if(in_a, 0, weight))",
+        rank_sum="sum(if(in_a, weight * value_rank, 0))",
+        rank_squares="sum(weight * value_rank * value_rank)",
     )
     return _with_u_test(sums, alternative).select(*by, "n_a", "n_b", "u", "effect", "p_value")
 
 
 def _sample_sums(rows: DataFrame, value: str, sample: str, by: list[str], min_rows: int) -> DataFrame:
     """Sums of centred values and ranks per sample. Samples that are null or too small weigh nothing."""
-    observations = rows.selectExpr(*map(quoted, by), f"{quoted(sample)} AS sample", f"double({quoted(value)}) AS value")
+    observations = rows.select(*by, *named(sample=quoted(sample), value=f"double({quoted(value)})"))
     cells = tally(observations.where("value IS NOT NULL"), observations.columns)
     sized = Grouped.of(cells, [*by, "sample"]).annotate(sample_rows="sum(weight)").frame
-    counted = sized.withColumn("weight", F.expr(f"if(sample IS NOT NULL AND sample_rows >= {min_rows}, weight, 0)"))
-    sums = named(
+    weighed = sized.select(
+        *observations.columns, *named(weight=f"if(sample IS NOT NULL AND sample_rows >= {min_rows}, weight, 0)")
+    )
+    ranked = Grouped.of(cells.derived(weighed), by).rank("value")
+    return ranked.agg(
+        "sample",
         size="sum(weight)",
         n="max(n)",
         rank_sum="sum(weight * value_rank)",
@@ -104,8 +105,6 @@ def _sample_sums(rows: DataFrame, value: str, sample: str, by: list[str], min_ro
         deviation_squares="sum(weight * (value - value_mean) * (value - value_mean))",
         varies="min(value) < max(value)",
     )
-    ranked = Grouped.of(cells.derived(counted), by).rank("value")
-    return ranked.combine(lambda side: side.groupBy(*by, "sample").agg(*sums))
 
 
 def compare_samples(rows: DataFrame, value: str, sample: str, by: Sequence[str] = (), min_rows: int = 1) -> DataFrame:
@@ -120,27 +119,21 @@ def compare_samples(rows: DataFrame, value: str, sample: str, by: Sequence[str]
     totals = summarize(
         _sample_sums(rows, value, sample, by, min_rows),
         by,
-        *named(
-            n="nvl(sum(size), 0)",
-            n_groups="count_if(size > 0)",
-            n_excluded="count_if(size = 0 AND sample IS NOT NULL)",
-            between=f"sum({explained})",
-            within=f"sum(if(varies, deviation_squares - {explained}, 0))",
-            rank_share="try_divide(sum(try_divide(rank_sum * rank_sum, size)), sum(rank_squares))",
-        ),
+        n="nvl(sum(size), 0)",
+        n_groups="count_if(size > 0)",
+        n_excluded="count_if(size = 0 AND sample IS NOT NULL)",
+        squares_between=f"sum({explained})",
+        squares_within=f"sum(if(varies, greatest(deviation_squares - {explained}, 0), 0))",
+        rank_share="try_divide(sum(try_divide(rank_sum * rank_sum, size)), sum(rank_squares))",
     )
-    statistics = totals.selectExpr(
-        "*",
-        "if(n_groups > 1 AND `within` > 0, `between` / (n_groups - 1) / `within` * (n - n_groups), NULL) AS f_statistic",
-        "if(n_groups > 1, (n - 1) * rank_share, NULL) AS h_statistic",
-    )
-    return statistics.select(
-        *by,
-        *("n", "n_groups", "n_excluded", "f_statistic"),
-        f_tail("f_statistic", "n_groups - 1", "n - n_groups").alias("anova_p"),
-        "h_statistic",
-        chi_squared_tail("h_statistic", "n_groups - 1").alias("kruskal_p"),
+    tested = derive(
+        totals,
+        f_statistic="try_divide(squares_between * (n - n_groups), squares_within * (n_groups - 1))",
+        anova_p=f_tail("f_statistic", "n_groups - 1", "n - n_groups"),
+        h_statistic="if(n_groups > 1, (n - 1) * rank_share, NULL)",
+        kruskal_p=chi_squared_tail("h_statistic", "n_groups - 1"),
     )
+    return tested.drop("squares_between", "squares_within", "rank_share")
 
 
 def each_against_rest(rows: DataFrame, value: str, sample: str, min_rows: int = 1) -> DataFrame:
@@ -148,10 +141,9 @@ def each_against_rest(rows: DataFrame, value: str, sample: str, min_rows: int =
 
     One shared ranking serves all tests. Null levels and those with under ``min_rows`` rows take no part.
     """
-    rows, by = keyed(rows, ())
+    rows, by = keyed(rows)
     sums = _sample_sums(rows, value, sample, by, min_rows).where("size > 0 AND size < n")
-    levels = materialize_sized(
-        sums.selectExpr(SCOPE, "sample", "size AS n_a", "n - size AS n_b", "rank_sum", "rank_squares AS own_squares")
-    )
-    tested = _with_u_test(Grouped.of(levels, by).annotate(rank_squares="sum(own_squares)").frame, "two-sided")
-    return tested.select(F.col("sample").alias(sample), "n_a", "n_b", "u", "effect", "p_value")
+    levels = sums.select(SCOPE, "sample", "rank_sum", *named(n_a="size", n_b="n - size", own_squares="rank_squares"))
+    pooled = Grouped.of(materialize_sized(levels), by).annotate(rank_squares="sum(own_squares)").frame
+    tested = _with_u_test(pooled, "two-sided").select("sample", "n_a", "n_b", "u", "effect", "p_value")
+    return tested.withColumnRenamed("sample", sample)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named, number, quoted
+from tillstats.functions.formulas import named, number, quoted, stack, text
 
 
 def differences(
@@ -23,15 +23,15 @@ def differences(
     lacks. The values come as ``<name>_value``. Equal tables give no rows.
     """
     fields = [name for name in left.columns if name not in keys]
-    sides = [side.select(*keys, F.struct(*fields).alias(alias)) for side, alias in ((left, "_a"), (right, "_b"))]
-    pairs = ", ".join(f"'{name}', double(_a.{quoted(name)}), double(_b.{quoted(name)})" for name in fields)
-    compared = sides[0].join(sides[1], list(keys), "full").select(
-        *keys,
-        F.expr(f"stack({len(fields)}, {pairs}) AS (field_name, _x, _y)"),
-        *named(
-            difference=f"CASE WHEN _b IS NULL THEN 'only_{names[0]}' WHEN _a IS NULL THEN 'only_{names[1]}' ELSE 'changed' END"
-        ),
+    first, second = (side.select(*keys, F.struct(*fields).alias(row)) for side, row in ((left, "_a"), (right, "_b")))
+    pairs = (
+        {"field_name": text(name), "_x": f"double(_a.{quoted(name)})", "_y": f"double(_b.{quoted(name)})"}
+        for name in fields
     )
+    only_first, only_second = (text(f"only_{name}") for name in names)
+    kind = f"CASE WHEN _b IS NULL THEN {only_first} WHEN _a IS NULL THEN {only_second} ELSE 'changed' END"
+    compared = first.join(second, list(keys), "full").select(*keys, stack(pairs), *named(difference=kind))
+
     close = f"nvl(abs(_x - _y) - {number(relative)} * greatest(abs(_x), abs(_y)) <= {number(absolute)}, false)"
     differing = compared.where(f"difference != 'changed' OR NOT (_x <=> _y OR {close})")
     return differing.withColumnsRenamed({"_x": f"{names[0]}_value", "_y": f"{names[1]}_value"})

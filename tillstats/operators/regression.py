@@ -13,15 +13,15 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from tillstats.errors import InsufficientDataError
-from tillstats.functions.formulas import named, number, quoted
+from tillstats.functions.formulas import derive, number, quoted, text
+from tillstats.operators.grouped import summarize
 
 INTERCEPT = "const"
 COLLINEAR = 0.999
-MAX_CELLS = 200_000
+MAX_CELLS = 25_000
 # A share of variance below this is rounding noise: the fit is exact, or the column depends on the others.
 NOISE = 1e-12
 
@@ -125,11 +125,9 @@ class Moments:
 
     def fit(self, target: str, features: Sequence[str]) -> Fit:
         """Fit ``target`` on ``features``. Linearly dependent features get the shortest standardised solution."""
-        columns, y = [self.names.index(name) for name in features], self.names.index(target)
-        gram = self.products[np.ix_(columns, columns)]
-        lengths = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
-        scale = np.outer(lengths, lengths)
-        inverse = np.linalg.pinv(gram / scale, rcond=NOISE, hermitian=True) / scale
+        columns, scale, correlations = self._standardized(features)
+        inverse = np.linalg.pinv(correlations, rcond=NOISE, hermitian=True) * scale
+        y = self.names.index(target)
         slopes, centre = inverse @ self.products[columns, y], self.means[columns]
         tss = float(self.products[y, y])
         rss = min(tss - float(slopes @ self.products[columns, y]), tss)
@@ -138,62 +136,77 @@ class Moments:
         terms = [INTERCEPT, *features]
         coefficients = dict(zip(terms, [float(self.means[y] - slopes @ centre), *slopes.tolist()]))
         dof = self.n - len(terms)
-        factors = [1 / self.n + centre @ inverse @ centre, *np.diag(inverse) * (np.diag(gram) > 0)] if dof > 0 else []
+        factors = [1 / self.n + centre @ inverse @ centre, *np.diag(inverse)] if dof > 0 else []
         errors = {term: math.sqrt(factor * rss / dof) for term, factor in zip(terms, factors) if factor * rss > 0}
         return Fit(self.n, coefficients, errors, rss, tss)
 
     def collinear(self, features: Sequence[str]) -> dict[str, Collinearity]:
         """The features to drop: each correlates at ``COLLINEAR`` or more with an earlier one that stays."""
-        columns = [self.names.index(name) for name in features]
-        gram = self.products[np.ix_(columns, columns)]
-        lengths = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), np.inf))
-        closeness = np.minimum(np.abs(gram) / np.outer(lengths, lengths), 1)
-        dropped = {}
+        closeness, dropped = np.minimum(np.abs(self._standardized(features)[2]), 1), {}
         for later, earlier in np.argwhere(np.tril(closeness, -1) >= COLLINEAR):
             if features[earlier] not in dropped:
                 dropped.setdefault(features[later], Collinearity(features[earlier], float(closeness[later, earlier])))
         return dropped
 
     def variance_inflation(self, features: Sequence[str]) -> dict[str, float | None]:
-        """1/(1 - R2) of each feature on the others; None if it is constant or an exact combination of them."""
-        fits = {name: self.fit(name, [other for other in features if other != name]) for name in features}
-        return {name: None if fit.is_exact else fit.tss / fit.rss for name, fit in fits.items()}
+        """1/(1 - R2) of each feature on the others; None if it is constant or an exact combination of them.
+
+        The factors are the diagonal of the inverse correlation matrix. A feature has none if it takes
+        part in a direction without variance.
+        """
+        variances, directions = np.linalg.eigh(self._standardized(features)[2])
+        flat = variances <= NOISE * variances.max()
+        factors = np.maximum((directions[:, ~flat] ** 2 / variances[~flat]).sum(axis=1), 1)
+        dependent = np.linalg.norm(directions[:, flat], axis=1) > 1e-8
+        return {name: None if lost else float(factor) for name, factor, lost in zip(features, factors, dependent)}
+
+    def _standardized(self, features: Sequence[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """The features' places, the factors that turn their products into correlations, and these; 0 if constant."""
+        columns = [self.names.index(name) for name in features]
+        gram = self.products[np.ix_(columns, columns)]
+        per_length = np.where(np.diag(gram) > 0, np.diag(gram), np.inf) ** -0.5
+        scale = np.outer(per_length, per_length)
+        return columns, scale, gram * scale
 
 
-def moment_cells(rows: DataFrame, numeric: Sequence[str], categories: Sequence[str], by: Sequence[str] = ()) -> list[Row]:
+def moment_cells(
+    rows: DataFrame, numeric: Sequence[str], categories: Sequence[str], by: Sequence[str] = ()
+) -> list[Row]:
     """The moments of the non-null ``numeric`` columns per combination of ``categories`` and ``by``."""
 
     def each(call: str) -> str:
         return f"array({', '.join(f'double({call}({quoted(name)}))' for name in numeric)})"
 
     pairs = combinations_with_replacement(map(quoted, numeric), 2)
-    cells = rows.groupBy(*by, *categories).agg(
-        *named(
-            active=f"array({', '.join(map(quoted, categories))})",
-            n="count(*)",
-            means=each("avg"),
-            lows=each("min"),
-            highs=each("max"),
-            covariances=f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})",
-        )
+    cells = summarize(
+        rows,
+        [*by, *categories],
+        active=f"array({', '.join(map(quoted, categories))})",
+        n="count(*)",
+        means=each("avg"),
+        lows=each("min"),
+        highs=each("max"),
+        covariances=f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})",
     )
-    collected = (cells.orderBy(*by, *categories) if by or categories else cells).limit(MAX_CELLS + 1).collect()
+    collected = cells.orderBy(*by, "active").take(MAX_CELLS + 1)
     if len(collected) > MAX_CELLS:
         raise ValueError(f"{list(categories)} have over {MAX_CELLS} combinations; fold rare levels before fitting")
     return collected
 
 
-def linear_prediction(coefficients: Mapping[str, float], numeric: Sequence[str], categories: Sequence[str]) -> Column:
-    """A model's prediction as an expression. Features and indicators without a coefficient add nothing."""
-    slopes = [f"{number(coefficients[name])} * {quoted(name)}" for name in numeric if name in coefficients]
-    prediction = F.expr(" + ".join([number(coefficients[INTERCEPT]), *slopes]))
-    effects = [F.lit(part) for item in coefficients.items() if item[0] not in (INTERCEPT, *numeric) for part in item]
-    for category in categories if effects else ():
-        prediction += F.nvl(F.try_element_at(F.create_map(*effects), category), F.lit(0.0))
-    return prediction
+def linear_prediction(coefficients: Mapping[str, float], numeric: Sequence[str], categories: Sequence[str]) -> str:
+    """The formula of a model's prediction. Features and indicators without a coefficient add nothing."""
+    terms = [number(coefficients[INTERCEPT])]
+    terms += [f"{number(coefficients[name])} * {quoted(name)}" for name in numeric if name in coefficients]
+    if indicators := [name for name in coefficients if name not in (INTERCEPT, *numeric)]:
+        effects = ", ".join(f"{text(name)}, {number(coefficients[name])}" for name in indicators)
+        terms += [f"nvl(try_element_at(map({effects}), {quoted(category)}), 0D)" for category in categories]
+    return " + ".join(terms)
 
 
-def breusch_pagan(moments: Moments, squared_residual: str, features: Sequence[str]) -> tuple[float | None, float | None]:
+def breusch_pagan(
+    moments: Moments, squared_residual: str, features: Sequence[str]
+) -> tuple[float | None, float | None]:
     """The LM and F statistics of Koenker's form of the test; None where they are undefined."""
     auxiliary = moments.fit(squared_residual, features)
     n, k = auxiliary.n, auxiliary.k
@@ -203,7 +216,9 @@ def breusch_pagan(moments: Moments, squared_residual: str, features: Sequence[st
     return n * auxiliary.r2, f_statistic
 
 
-def added_term_test(moments: Moments, residual: str, term: str, features: Sequence[str]) -> tuple[float | None, float | None]:
+def added_term_test(
+    moments: Moments, residual: str, term: str, features: Sequence[str]
+) -> tuple[float | None, float | None]:
     """The residual sum of squares once ``term`` joins the features, and the F statistic of the gain.
 
     Only the part of the term that the features do not explain can reduce the residuals, so the gain
@@ -217,7 +232,9 @@ def added_term_test(moments: Moments, residual: str, term: str, features: Sequen
     return (rss - gain, gain / (rss - gain) * dof) if rss - gain > NOISE * rss else (None, None)
 
 
-def fit_planes(rows: DataFrame, target: str, first: str, second: str, by: Sequence[str], min_rows: int = 5) -> DataFrame:
+def fit_planes(
+    rows: DataFrame, target: str, first: str, second: str, by: Sequence[str], min_rows: int = 5
+) -> DataFrame:
     """One fit of ``target`` on two features per group, solved in closed form inside a single aggregation.
 
     ``intercept``, ``first_slope``, ``second_slope``, ``r2`` and ``rmse`` are null for a group with under
@@ -228,17 +245,15 @@ def fit_planes(rows: DataFrame, target: str, first: str, second: str, by: Sequen
     for (p, x), (q, z) in combinations_with_replacement(columns.items(), 2):
         sums[f"cov_{p}{q}"] = f"if(min({x}) < max({x}) AND min({z}) < max({z}), covar_pop({x}, {z}), 0D)"
     solvable = f"n >= {min_rows} AND abs(cov_ab) < {COLLINEAR}D * sqrt(cov_aa * cov_bb)"
-    solved = rows.groupBy(*by).agg(*named(n="count(*)", **sums)).select(
-        "*",
-        *named(
-            determinant=f"if({solvable}, cov_aa * cov_bb - cov_ab * cov_ab, NULL)",
-            first_slope="(cov_ay * cov_bb - cov_by * cov_ab) / determinant",
-            second_slope="(cov_by * cov_aa - cov_ay * cov_ab) / determinant",
-            intercept="mean_y - first_slope * mean_a - second_slope * mean_b",
-            left_over="cov_yy - first_slope * cov_ay - second_slope * cov_by",
-            mse=f"if(left_over <= {NOISE} * cov_yy, 0D, left_over)",
-            r2="1 - try_divide(mse, cov_yy)",
-            rmse="sqrt(mse)",
-        ),
+    solved = derive(
+        summarize(rows, by, n="count(*)", **sums),
+        determinant=f"if({solvable}, cov_aa * cov_bb - cov_ab * cov_ab, NULL)",
+        first_slope="(cov_ay * cov_bb - cov_by * cov_ab) / determinant",
+        second_slope="(cov_by * cov_aa - cov_ay * cov_ab) / determinant",
+        intercept="mean_y - first_slope * mean_a - second_slope * mean_b",
+        left_over="cov_yy - first_slope * cov_ay - second_slope * cov_by",
+        mse=f"if(left_over <= {NOISE} * cov_yy, 0D, left_over)",
+        r2="1 - try_divide(mse, cov_yy)",
+        rmse="sqrt(mse)",
     )
     return solved.select(*by, "n", "intercept", "first_slope", "second_slope", "r2", "rmse")

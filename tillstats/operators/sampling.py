@@ -9,18 +9,18 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named, quoted
-from tillstats.operators.grouped import SCOPE, keyed
+from tillstats.functions.formulas import derive, named, number, quoted
+from tillstats.operators.grouped import summarize
 from tillstats.operators.joins import attach
 from tillstats.operators.selection import SortedColumn
 from tillstats.settings import DEFAULT_SEED, checked_seed
 from tillstats.storage.scratch import materialize_sized
 
 TRAIN_SHARE = Fraction(7, 10)
-# Standard deviations by which the first round of candidates is expected to exceed the sample size.
+# Standard deviations by which the number of candidates is expected to exceed the sample size.
 CANDIDATE_MARGIN = 8.0
 
 
@@ -35,20 +35,25 @@ def sample_rows(rows: DataFrame, key: str, size: int, by: Sequence[str] = (), se
     realistic chance are shuffled, about ``size`` per group however large it is. The outcome is then
     counted, and in the unlikely case that a group came up short the bar is lowered and the draw repeated.
     """
-    rows, by = keyed(rows, by)
-    groups = materialize_sized(rows.groupBy(by).agg(*named(group_rows="count(*)", _load="count(*)")))
-    wanted = groups.frame.selectExpr(f"nvl(sum(least(group_rows, {size})), 0)").first()[0]
-    ticketed = attach(rows, groups, by, "_load").withColumn("_ticket", F.expr(_ticket(key, seed)))
-    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(map(quoted, by))} ORDER BY _ticket)")
+    ticketed = derive(rows, _ticket=_ticket(key, seed))
+    if by:
+        groups = materialize_sized(summarize(rows, by, group_rows="count(*)", _load="count(*)"))
+        wanted = groups.frame.selectExpr(f"nvl(sum(least(group_rows, {size})), 0)").first()[0]
+        ticketed = attach(ticketed, groups, by, "_load")
+    else:
+        total = rows.count()
+        wanted, ticketed = min(size, total), derive(ticketed, group_rows=f"{total}L")
+
+    def lowest(candidates: DataFrame) -> DataFrame:
+        if not by:
+            return candidates.orderBy("_ticket").limit(size)
+        place = F.row_number().over(Window.partitionBy(*by).orderBy("_ticket"))
+        return candidates.withColumn("_place", place).where(f"_place <= {size}").drop("_place")
 
     expected = max(size + CANDIDATE_MARGIN * (math.sqrt(size) + 4), 1)
     while True:
-        candidates = ticketed.where(f"(_ticket / pow(2, 64) + 0.5D) * group_rows <= {expected}D")
-        if by == [SCOPE]:
-            lowest = candidates.orderBy("_ticket").limit(size)
-        else:
-            lowest = candidates.withColumn("_place", place).where(f"_place <= {size}")
-        sample = materialize_sized(lowest.drop("_ticket", "_place", SCOPE))
+        has_a_chance = f"(_ticket / pow(2, 64) + 0.5D) * group_rows <= {number(expected)}"
+        sample = materialize_sized(lowest(ticketed.where(has_a_chance)).drop("_ticket"))
         if sample.rows >= wanted:
             return sample.frame
         expected *= 2
@@ -60,7 +65,7 @@ def split_train_test(rows: DataFrame, key: str, seed: int = DEFAULT_SEED, share:
     tickets = SortedColumn(rows.select(*named(ticket=ticket)), "ticket")
     last = math.floor(share * tickets.size) - 1
     trains = f"{ticket} <= {tickets.values_at([last])[last]}L" if last >= 0 else "false"
-    return rows.withColumn("subset", F.expr(f"if({trains}, 'train', 'test')"))
+    return derive(rows, subset=f"if({trains}, 'train', 'test')")
 
 
 def cut_into_slices(rows: DataFrame, key: str, slices: int) -> DataFrame:
@@ -72,5 +77,5 @@ def cut_into_slices(rows: DataFrame, key: str, slices: int) -> DataFrame:
     size, larger = divmod(keys.size, slices)
     starts = [start for i in range(1, slices) if (start := i * size + min(i, larger)) < keys.size]
     cuts = sorted(keys.values_at(starts).values())
-    branches = " ".join(f"WHEN {quoted(key)} < {cut}L THEN {number}" for number, cut in enumerate(cuts))
-    return rows.withColumn("slice_no", F.expr(f"CASE {branches} ELSE {len(cuts)} END" if cuts else "0"))
+    branches = " ".join(f"WHEN {quoted(key)} < {cut}L THEN {place}" for place, cut in enumerate(cuts))
+    return derive(rows, slice_no=f"CASE {branches} ELSE {len(cuts)} END" if cuts else "0")

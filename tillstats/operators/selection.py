@@ -55,7 +55,9 @@ class SortedColumn:
         kind = "bigint" if dict(rows.dtypes)[column].endswith("int") else "double"
         values = rows.selectExpr(f"{kind}({quoted(column)}) AS value")
         self._values = values.where("abs(double(value)) < double('inf')")
-        self._bins = self._count(f"(0L, floor(nvl(sign(value) * (ln(abs(double(value))) - {_LOWEST_LOG}) * {_BINS}, 0)))")
+        self._bins = self._count(
+            f"(0L, floor(nvl(sign(value) * (ln(abs(double(value))) - {_LOWEST_LOG}) * {_BINS}, 0)))"
+        )
         self.size = self._bins[-1].last + 1 if self._bins else 0
 
     def values_at(self, positions: Iterable[int]) -> dict[int, float]:

@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import finite, named, number, quoted
 from tillstats.operators.correlation import correlations, pearson
+from tillstats.operators.grouped import summarize
 from tillstats.operators.outliers import Fences
 from tillstats.operators.selection import SortedColumn
 from tillstats.session import concurrently, small_frame
@@ -28,9 +30,8 @@ def _percentiles(value: str, fractions: Sequence[float]) -> str:
 
 def estimate_percentiles(rows: DataFrame, value: str, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per group, the exact number ``n`` of finite values and an estimate ``p<percent>`` of each percentile."""
-    sketched = rows.groupBy(*by).agg(
-        *named(n=f"count({finite(value)})", estimates=_percentiles(value, [percent / 100 for percent in percents]))
-    )
+    estimates = _percentiles(value, [percent / 100 for percent in percents])
+    sketched = summarize(rows, by, n=f"count({finite(value)})", estimates=estimates)
     return sketched.select(*by, "n", *named(**{f"p{p}": f"double(estimates[{i}])" for i, p in enumerate(percents)}))
 
 
@@ -51,13 +52,11 @@ def estimate_distinct(rows: DataFrame, group: str, columns: Mapping[str, str]) -
         for name, column in columns.items()
     }
     key = quoted(group)
-    per_group = rows.groupBy(group).agg(*named(n_rows="count(*)", **sketches))
-    per_group = per_group.unionByName(small_frame(rows.sparkSession, [(0,)], "n_rows bigint"), allowMissingColumns=True)
-    with_total = per_group.select(
-        "n_rows", *columns, *named(**{group: f"explode(nvl2({key}, array({key}, NULL), array({key})))"})
-    )
+    no_rows = small_frame(rows.sparkSession, [(0,)], "n_rows bigint")
+    per_group = summarize(rows, [group], n_rows="count(*)", **sketches).unionByName(no_rows, allowMissingColumns=True)
+    own_and_total = F.expr(f"explode(nvl2({key}, array({key}, NULL), array({key})))")
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({quoted(name)}))" for name in columns}
-    return with_total.groupBy(group).agg(*named(n_rows="sum(n_rows)", **estimates))
+    return summarize(per_group.withColumn(group, own_and_total), [group], n_rows="sum(n_rows)", **estimates)
 
 
 def estimate_rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

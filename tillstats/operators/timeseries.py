@@ -11,12 +11,13 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstats.functions import series as numerics
 from tillstats.functions.distributions import holds, normal_tail, rejects
-from tillstats.functions.formulas import named, number, polynomial, quoted
+from tillstats.functions.formulas import derive, evaluated_once, named, number, polynomial, quoted
+from tillstats.operators.grouped import summarize
 from tillstats.schema import DAY
 from tillstats.settings import task_count
 
@@ -50,34 +51,35 @@ _ADF_UPPER = (1.7339, 0.93202, -0.12745, -0.010368)
 # Critical values and their levels for level stationarity (Kwiatkowski and others, 1992).
 _KPSS_LEVELS = ((0.347, 0.10), (0.463, 0.05), (0.574, 0.025), (0.739, 0.01))
 
+Routine = Callable[[np.ndarray], tuple | None]
+
 
 def daily_totals(rows: DataFrame, time: str, value: str, by: Sequence[str]) -> DataFrame:
     """``n_rows`` and the summed ``amount`` per group and ``sale_day``; rows without time or key are left out."""
-    dated = rows.withColumn(DAY, F.to_date(time)).groupBy(*by, DAY)
-    return dated.agg(*named(n_rows="count(*)", amount=f"sum({quoted(value)})")).dropna(subset=[*by, DAY])
+    totals = summarize(
+        rows.withColumn(DAY, F.to_date(time)), [*by, DAY], n_rows="count(*)", amount=f"sum({quoted(value)})"
+    )
+    return totals.dropna(subset=[*by, DAY])
 
 
 def _runs(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each observed day the ``gap`` that follows it and the ``slope`` of the line that bridges it."""
-    onward = f"OVER (PARTITION BY {', '.join(map(quoted, by))} ORDER BY {DAY})"
-    ahead = daily.selectExpr("*", f"lead({DAY}) {onward} AS next_day", f"lead(amount) {onward} AS next_amount")
-    return ahead.selectExpr(
-        "*", f"nvl(datediff(next_day, {DAY}) - 1, 0) AS gap", "nvl((next_amount - amount) / (gap + 1), 0) AS slope"
+    onward = Window.partitionBy(*by).orderBy(DAY)
+    ahead = daily.withColumns({"next_day": F.lead(DAY).over(onward), "next_amount": F.lead("amount").over(onward)})
+    return derive(
+        ahead, gap=f"nvl(datediff(next_day, {DAY}) - 1, 0)", slope="nvl((next_amount - amount) / (gap + 1), 0)"
     )
 
 
 def fill_gaps(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per calendar day from each group's first total to its last, with gaps bridged linearly."""
-    days = _runs(daily, by).selectExpr("*", "explode(sequence(0, gap)) AS step")
-    return days.select(
-        *by,
-        *named(
-            sale_day=f"date_add({DAY}, step)",
-            n_rows="if(step = 0, n_rows, 0)",
-            amount="amount + slope * step",
-            is_filled="step > 0",
-        ),
+    days = named(
+        sale_day=f"date_add({DAY}, step)",
+        n_rows="if(step = 0, n_rows, 0)",
+        amount="amount + slope * step",
+        is_filled="step > 0",
     )
+    return derive(_runs(daily, by), step="explode(sequence(0, gap))").select(*by, *days)
 
 
 def gap_summary(daily: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -85,29 +87,29 @@ def gap_summary(daily: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``longest_gap_start`` is the first day of the longest gap, the earliest if several tie.
     """
-    return _runs(daily, by).groupBy(*by).agg(*named(**_GAP_SUMMARY))
+    return summarize(_runs(daily, by), by, **_GAP_SUMMARY)
 
 
 def packed_series(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows of :func:`gap_summary`, each with its gap-filled series as the array ``amounts``."""
     runs = _runs(daily.repartition(task_count(daily.sparkSession), *by), by)
     in_order = f"sort_array(collect_list(struct({DAY}, amount, slope, gap)))"
-    packed = runs.groupBy(*by).agg(*named(**_GAP_SUMMARY, runs=in_order))
+    packed = summarize(runs, by, **_GAP_SUMMARY, runs=in_order)
     filled = "flatten(transform(runs, run -> transform(sequence(0, run.gap), step -> run.amount + run.slope * step)))"
-    # A generator keeps the optimizer from repeating the filling in every step that reads the series.
-    return packed.withColumn("amounts", F.expr(f"explode(array({filled}))")).drop("runs")
+    return packed.withColumn("amounts", evaluated_once(F.expr(filled))).drop("runs")
 
 
-def _per_series(routine: Callable[[np.ndarray], tuple | None], condition: str, **fields: str) -> Column:
-    """A struct of ``fields`` from ``routine`` applied to each packed series that meets ``condition``."""
+def _with_results(series: DataFrame, routine: Routine, condition: str, **fields: str) -> DataFrame:
+    """Add the typed ``fields`` that ``routine`` returns for each packed series that meets ``condition``."""
     nothing = (None,) * len(fields)
 
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
-    def apply(batch: pd.Series) -> pd.DataFrame:
+    def per_series(batch: pd.Series) -> pd.DataFrame:
         results = [nothing if amounts is None else routine(amounts) or nothing for amounts in batch]
         return pd.DataFrame({name: pd.Series(column, dtype=object) for name, column in zip(fields, zip(*results))})
 
-    return apply(F.expr(f"if({condition}, amounts, NULL)"))
+    found = series.withColumn("found", per_series(F.expr(f"if({condition}, amounts, NULL)")))
+    return found.select(*series.columns, "found.*")
 
 
 def with_unit_root_test(series: DataFrame) -> DataFrame:
@@ -115,14 +117,14 @@ def with_unit_root_test(series: DataFrame) -> DataFrame:
 
     All are null for a short series. One whose regression is singular or exact is not found stationary.
     """
-    test = _per_series(numerics.dickey_fuller, IS_LONG_ENOUGH, adf_lag="int", adf_statistic="double")
-    t = "adf_statistic"
+    tested = _with_results(series, numerics.dickey_fuller, IS_LONG_ENOUGH, adf_lag="int", adf_statistic="double")
+    t, (lowest, highest) = "adf_statistic", map(number, _ADF_RANGE)
     surface = f"if({t} <= {number(_ADF_BREAK)}, {polynomial(t, _ADF_LOWER)}, {polynomial(t, _ADF_UPPER)})"
-    p_value = (
-        F.when(F.col(t) < _ADF_RANGE[0], 0.0).when(F.col(t) > _ADF_RANGE[1], 1.0).otherwise(normal_tail(f"-{surface}"))
+    return derive(
+        tested,
+        adf_p=f"CASE WHEN {t} < {lowest} THEN 0D WHEN {t} > {highest} THEN 1D ELSE {normal_tail(f'-{surface}')} END",
+        adf_stationary=f"if({IS_LONG_ENOUGH}, {rejects('adf_p')}, NULL)",
     )
-    tested = series.withColumn("test", test).select("*", "test.*").drop("test").withColumn("adf_p", p_value)
-    return tested.withColumn("adf_stationary", F.when(F.expr(IS_LONG_ENOUGH), rejects("adf_p")))
 
 
 def with_stationarity_test(series: DataFrame) -> DataFrame:
@@ -131,14 +133,15 @@ def with_stationarity_test(series: DataFrame) -> DataFrame:
     The p-value is read off the table of critical values, so it stays between 0.01 and 0.10. All are
     null for a short series. A constant one is not found stationary.
     """
-    test = _per_series(numerics.kpss, f"{IS_LONG_ENOUGH} AND {_VARIES}", kpss_bandwidth="int", kpss_statistic="double")
-    statistic = F.col("kpss_statistic")
-    p_value = F.when(statistic <= _KPSS_LEVELS[0][0], _KPSS_LEVELS[0][1])
+    testable = f"{IS_LONG_ENOUGH} AND {_VARIES}"
+    tested = _with_results(series, numerics.kpss, testable, kpss_bandwidth="int", kpss_statistic="double")
+    (first, first_p), *_, (last, last_p) = _KPSS_LEVELS
+    branches = [f"WHEN kpss_statistic <= {first}D THEN {first_p}D", f"WHEN kpss_statistic >= {last}D THEN {last_p}D"]
     for (low, low_p), (high, high_p) in pairwise(_KPSS_LEVELS):
-        p_value = p_value.when(statistic < high, low_p + (statistic - low) * ((high_p - low_p) / (high - low)))
-    p_value = p_value.when(statistic.isNotNull(), _KPSS_LEVELS[-1][1])
-    tested = series.withColumn("test", test).select("*", "test.*").drop("test").withColumn("kpss_p", p_value)
-    return tested.withColumn("kpss_stationary", F.when(F.expr(IS_LONG_ENOUGH), holds("kpss_p")))
+        slope = number((high_p - low_p) / (high - low))
+        branches.append(f"WHEN kpss_statistic < {high}D THEN {low_p}D + (kpss_statistic - {low}D) * {slope}")
+    verdict = f"if({IS_LONG_ENOUGH}, {holds('kpss_p')}, NULL)"
+    return derive(tested, kpss_p=f"CASE {' '.join(branches)} END", kpss_stationary=verdict)
 
 
 def with_decomposition(series: DataFrame) -> DataFrame:
@@ -152,7 +155,8 @@ def with_decomposition(series: DataFrame) -> DataFrame:
         remainder = amounts - sum(components)
         return *components, *(numerics.strength(component, remainder, amounts.mean()) for component in components)
 
-    parts = _per_series(
+    return _with_results(
+        series,
         decompose,
         IS_LONG_ENOUGH,
         trends="array<double>",
@@ -160,39 +164,35 @@ def with_decomposition(series: DataFrame) -> DataFrame:
         trend_strength="double",
         seasonal_strength="double",
     )
-    return series.withColumn("parts", parts).select("*", "parts.*").drop("parts")
 
 
-def with_autocorrelation(series: DataFrame) -> DataFrame:
-    """Add the arrays ``acfs`` and ``pacfs`` for lags 0 to ``max_lag``, at most 30 and under half the series.
+def with_autocorrelation(series: DataFrame, partial: bool = False) -> DataFrame:
+    """Add the array ``acfs``, and with ``partial`` also ``pacfs``, for lags 0 to ``max_lag``.
 
-    ``peak_lag`` is the positive lag with the highest autocorrelation, ``peak_acf``; the smallest wins a
-    tie. ``acf_lag7`` is the weekly one. All are null for a constant series or one too short for lag 1.
+    ``max_lag`` is at most 30 and under half the series. ``peak_lag`` is the positive lag with the
+    highest autocorrelation, ``peak_acf``; the smallest wins a tie. ``acf_lag7`` is the weekly one.
+    All are null for a constant series or one too short for lag 1.
     """
 
     def correlate(amounts: np.ndarray) -> tuple:
         acf = numerics.autocorrelations(amounts, min(MAX_LAG, len(amounts) // 2 - 1))
-        return acf, numerics.partial_autocorrelations(acf)
-
-    lags = _per_series(correlate, f"max_lag >= 1 AND {_VARIES}", acfs="array<double>", pacfs="array<double>")
-    bounded = series.withColumn("max_lag", F.expr(f"int(least({MAX_LAG}, n_days div 2 - 1))"))
-    correlated = bounded.withColumn("lags", lags).select("*", "lags.*").drop("lags")
-    positive = f"slice(acfs, 2, {MAX_LAG})"
-    peak = f"int(array_position(transform({positive}, acf -> acf >= array_max({positive}) - 1e-12), true))"
-    return correlated.select(
-        "*", *named(peak_lag=peak, peak_acf="get(acfs, peak_lag)", acf_lag7=f"get(acfs, {numerics.PERIOD})")
+        return acf, numerics.partial_autocorrelations(acf) if partial else None
+
+    bounded = derive(series, max_lag=f"int(least({MAX_LAG}, n_days div 2 - 1))")
+    usable, positive = f"max_lag >= 1 AND {_VARIES}", f"slice(acfs, 2, {MAX_LAG})"
+    return derive(
+        _with_results(bounded, correlate, usable, acfs="array<double>", pacfs="array<double>"),
+        peak_lag=f"int(array_position(transform({positive}, acf -> acf >= array_max({positive}) - 1e-12), true))",
+        peak_acf="get(acfs, peak_lag)",
+        acf_lag7=f"get(acfs, {numerics.PERIOD})",
     )
 
 
 def components_by_day(decomposed: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows of :func:`with_decomposition` as one row per day, with the ``residual``."""
     days = decomposed.selectExpr("*", "posexplode(amounts) AS (day_no, amount)")
-    return days.select(
-        *by,
-        *named(sale_day="date_add(first_day, day_no)"),
-        "amount",
-        *named(trend="trends[day_no]", seasonal="seasonals[day_no]", residual="amount - trend - seasonal"),
-    )
+    parts = named(trend="trends[day_no]", seasonal="seasonals[day_no]", residual="amount - trend - seasonal")
+    return days.select(*by, *named(sale_day="date_add(first_day, day_no)"), "amount", *parts)
 
 
 def correlations_by_lag(correlated: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -200,6 +200,6 @@ def correlations_by_lag(correlated: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``significant`` marks partial autocorrelations outside the 95% band of white noise.
     """
-    lags = correlated.where("max_lag >= 1").selectExpr("*", "explode(sequence(0, max_lag)) AS lag_days")
+    lags = derive(correlated.where("max_lag >= 1"), lag_days="explode(sequence(0, max_lag))")
     significant = f"nvl(abs(pacf) > {_TWO_SIDED_95}D / sqrt(n_days), false)"
     return lags.select(*by, "lag_days", *named(acf="acfs[lag_days]", pacf="pacfs[lag_days]", significant=significant))

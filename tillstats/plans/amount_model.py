@@ -3,10 +3,10 @@
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named, number
+from tillstats.functions.formulas import derive, named, number, text
 from tillstats.operators.regression import Collinearity, Fit, Moments, linear_prediction, moment_cells
 from tillstats.operators.selection import exact_median
 from tillstats.plans.preprocessing import prepare
@@ -70,25 +70,25 @@ class Encoding:
 
         These are null for a baseline and for an unknown channel. An unknown store is 'OTRO'.
         """
-
-        def indicator(prefix: str, level: Column, levels: list[str]) -> Column:
-            return F.when(level.isin(levels[1:]), F.concat(F.lit(prefix), level))
-
-        store = F.col(STORE).cast("string")
-        store_level = F.when(store.isin(self.store_levels), store).otherwise(OTHER_STORES)
-        return sales.withColumns(
-            {
-                DISCOUNT: F.expr(f"nvl({DISCOUNT}, {number(self.discount_fill)})"),
-                AGE: F.expr(f"nvl({AGE}, {number(self.age_fill)})"),
-                "channel_feature": indicator(_CHANNEL_PREFIX, F.col(CHANNEL), self.channel_levels),
-                "store_feature": indicator(_STORE_PREFIX, store_level, self.store_levels),
-            }
-        )
+        own_level = f"array_contains(array({', '.join(map(text, self.store_levels))}), string({STORE}))"
+        formulas = {
+            DISCOUNT: f"nvl({DISCOUNT}, {number(self.discount_fill)})",
+            AGE: f"nvl({AGE}, {number(self.age_fill)})",
+            "channel_feature": _indicator(_CHANNEL_PREFIX, CHANNEL, self.channel_levels),
+            "store_feature": _indicator(_STORE_PREFIX, "store_level", self.store_levels),
+        }
+        folded = derive(sales, store_level=f"if({own_level}, string({STORE}), {text(OTHER_STORES)})")
+        return folded.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
     def feature_matrix(self, encoded: DataFrame) -> DataFrame:
         """Encoded sales with one numeric column per feature, for tools that want the design spelled out."""
-        ones = [F.when(F.lit(name).isin(*map(F.col, CATEGORIES)), 1.0).otherwise(0.0).alias(name) for name in self.indicators]
-        return encoded.select(ROW_NO, AMOUNT, *NUMERIC_FEATURES, *ones)
+        ones = {name: f"if({text(name)} IN ({', '.join(CATEGORIES)}), 1D, 0D)" for name in self.indicators}
+        return encoded.select(ROW_NO, AMOUNT, *NUMERIC_FEATURES, *named(**ones))
+
+
+def _indicator(prefix: str, level: str, levels: list[str]) -> str:
+    others = ", ".join(map(text, levels[1:])) or "NULL"
+    return f"if({level} IN ({others}), {text(prefix)} || {level}, NULL)"
 
 
 def _design(encoding: Encoding, sales: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ class AmountModel:
     def score(self, sales: DataFrame) -> DataFrame:
         """Encode cleaned sales that have an age, and add ``fitted`` and ``residual``. Works on streams."""
         fitted = linear_prediction(self.coefficients, NUMERIC_FEATURES, CATEGORIES)
-        return _design(self.encoding, sales).withColumn("fitted", fitted).select("*", *named(residual=f"{AMOUNT} - fitted"))
+        return derive(_design(self.encoding, sales), fitted=fitted, residual=f"{AMOUNT} - fitted")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a new JSON file."""
@@ -136,7 +136,7 @@ class Training:
 
     def residuals(self) -> DataFrame:
         """The scored training sales with ``std_residual``. Residuals of a fit with an intercept have mean zero."""
-        return self.model.score(self.sales).select("*", *named(std_residual=f"residual / {number(self.fit.residual_std)}"))
+        return derive(self.model.score(self.sales), std_residual=f"residual / {number(self.fit.residual_std)}")
 
 
 def train(sales: DataFrame, encoding: Encoding, training_rows: str = "true") -> Training:
@@ -145,7 +145,7 @@ def train(sales: DataFrame, encoding: Encoding, training_rows: str = "true") ->
     Features that nearly duplicate an earlier one, judged over all sales, are dropped first.
     """
     numeric = [*NUMERIC_FEATURES, AMOUNT]
-    cells = moment_cells(_design(encoding, sales).withColumn("trains", F.expr(training_rows)), numeric, CATEGORIES, ["trains"])
+    cells = moment_cells(derive(_design(encoding, sales), trains=training_rows), numeric, CATEGORIES, ["trains"])
     dropped = Moments.from_cells(cells, numeric, encoding.indicators).collinear(encoding.features)
     for feature, (partner, abs_r) in dropped.items():
         log.warning("Dropped the feature %s: it nearly duplicates %s (|r| = %.4f)", feature, partner, abs_r)

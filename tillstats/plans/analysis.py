@@ -13,6 +13,7 @@ A later attempt reuses the stages that an earlier one finished for the same inpu
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +25,12 @@ from tillstats.plans.model_diagnostics import run_model_training
 from tillstats.plans.preprocessing import run_preprocessing
 from tillstats.plans.series import run_chain_series
 from tillstats.plans.text_report import SECTIONS, Line, report_lines
-from tillstats.session import small_frame
+from tillstats.session import concurrently, small_frame
 from tillstats.settings import DEFAULT_SEED, checked_seed
 from tillstats.sources.delimited import read_text_lines
 from tillstats.storage import files
 from tillstats.storage.results import ResultFolder
+from tillstats.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +47,11 @@ STAGES: dict[str, Stage] = {
         analysis.prepared_sales(), analysis.table("preprocess", "fills").first().discount_fill, results, analysis.seed
     ),
     "series": lambda analysis, results: run_chain_series(analysis.prepared_sales(), results),
-    "slices": lambda analysis, results: results.write("reports", report_slices(analysis.prepared_sales(), analysis.seed)),
+    "slices": lambda analysis, results: results.write(
+        "reports", report_slices(analysis.prepared_sales(), analysis.seed)
+    ),
 }
+_PREREQUISITES = ("load", "preprocess")
 
 
 class Analysis:
@@ -84,16 +89,23 @@ class Analysis:
         """A result table of a finished stage."""
         return self.results[stage].read(name)
 
-    def run(self, stages: Mapping[str, Stage] = STAGES) -> "Analysis":
-        """Make an attempt. If a stage fails, those before it are kept and reported, and the error is raised."""
+    def run(self, stages: Mapping[str, Stage] = STAGES, overlap: bool = True) -> "Analysis":
+        """Make an attempt. If a stage fails, the finished ones are kept and reported, and the error is raised.
+
+        The stages after preprocessing do not depend on each other. With ``overlap`` they run at the same
+        time, and each is given the chance to finish; without it they run in order until one fails.
+        """
         planned = [name for name in stages if name != "load" or self._needs_load]
         identity = {"input": self._input_signature(), "seed": self.seed}
         attempt = f"attempt-{len(self._attempts()) + 1:04d}"
         self._record(attempt, "plan", {**identity, "stages": planned})
         self.results = {}
+        steps = {name: partial(self._complete, attempt, name, stages[name], identity) for name in planned}
         try:
             for name in planned:
-                self._complete(attempt, name, stages[name], identity)
+                if name in _PREREQUISITES or not overlap:
+                    steps.pop(name)()
+            concurrently(self.spark, *steps.values())
         finally:
             self._write_report(attempt)
         return self
@@ -105,7 +117,8 @@ class Analysis:
             shown = self._recorded(attempt, "report").get("stages", ())
             for place, name in enumerate(self._recorded(attempt, "plan")["stages"], 1):
                 outcome = self._recorded(attempt, name)
-                rows.append((number, place, name, outcome.get("status", "not_run"), name in shown, outcome.get("prepared_rows")))
+                status = outcome.get("status", "not_run")
+                rows.append((number, place, name, status, name in shown, outcome.get("prepared_rows")))
         schema = "attempt int, stage_no int, stage string, status string, in_report boolean, prepared_rows bigint"
         return small_frame(self.spark, rows, schema)
 
@@ -121,13 +134,15 @@ class Analysis:
         log.info("Running stage %s", name)
         results = ResultFolder(self.spark, f"{self.output_dir}/{attempt}/{name}")
         try:
-            stage(self, results)
+            with scratch_scope(self.spark):
+                stage(self, results)
         except Exception as error:
             log.exception("Stage %s failed; the finished stages are kept", name)
             self._record(attempt, name, {**identity, "status": "failed", "error": repr(error)})
             raise
         self.results[name] = results
-        self._record(attempt, name, {**identity, "status": "computed", "prepared_rows": self._prepared_rows(attempt, name)})
+        prepared_rows = self._prepared_rows(attempt, name)
+        self._record(attempt, name, {**identity, "status": "computed", "prepared_rows": prepared_rows})
 
     def _prepared_rows(self, attempt: str, stage: str) -> int | None:
         if stage == "preprocess":
@@ -143,7 +158,8 @@ class Analysis:
     def _input_signature(self) -> str:
         """A digest of the input files' names, sizes and modification times; their content is not read."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.input_path)
-        return listing.selectExpr("concat_ws(':', count(*), sum(length), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+        digest = "concat_ws(':', count(*), sum(length), bit_xor(xxhash64(path, length, modificationTime)))"
+        return listing.selectExpr(digest).first()[0]
 
     def _attempts(self) -> list[str]:
         return [path.split("/")[-2] for path in files.matching(self.spark, self.output_dir, "attempt-*/plan.json")]

@@ -9,9 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import finite, named
-from tillstats.functions.text import normalize_label, parse_date, parse_local_time
-from tillstats.schema import AMOUNT, BIRTH_DATE, CHANNEL, DISCOUNT, RECEIPT, ROW_NO, SALE_COLUMNS, SKU, STORE, TIME, UNITS
+from tillstats.functions.formulas import evaluated_once, finite, named
+from tillstats.functions.parsing import normalize_label, parse_date, parse_local_time
+from tillstats.schema import (
+    AMOUNT,
+    BIRTH_DATE,
+    CHANNEL,
+    DISCOUNT,
+    RECEIPT,
+    ROW_NO,
+    SALE_COLUMNS,
+    SKU,
+    STORE,
+    TIME,
+    UNITS,
+)
 
 IS_VALID = f"({UNITS} > 0 AND {AMOUNT} > 0 AND {AMOUNT} < double('inf'))"
 FINGERPRINT = ("sale_hash_a", "sale_hash_b")
@@ -33,7 +45,9 @@ def identified(raw: DataFrame) -> DataFrame:
     two share one is about 1e-15. The hash skips nulls, so their pattern is hashed along.
     """
     nulls = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(SALE_COLUMNS))
-    hashes = [f"xxhash64({half}, {nulls}, {', '.join(SALE_COLUMNS)}) AS {name}" for half, name in enumerate(FINGERPRINT)]
+    hashes = [
+        f"xxhash64({half}, {nulls}, {', '.join(SALE_COLUMNS)}) AS {name}" for half, name in enumerate(FINGERPRINT)
+    ]
     return raw.withColumns({name: F.expr(finite(name)) for name in (DISCOUNT, AMOUNT)}).selectExpr("*", *hashes)
 
 
@@ -48,7 +62,11 @@ def copies_of_each_sale(raw: DataFrame, columns: Sequence[str]) -> GroupedData:
 
 def normalized(sales: DataFrame) -> DataFrame:
     """Read ``fecha`` as local time and ``fecha_nacimiento`` as a date, and tidy ``canal``, where present."""
-    return sales.withColumns({name: tidy(F.col(name)) for name, tidy in _NORMALIZERS.items() if name in sales.columns})
+    for name in sorted(_NORMALIZERS.keys() & sales.columns):
+        tidy = _NORMALIZERS[name](F.col(name))
+        # Filters on the channel are cheap and selective, so they are left free to move down to the scan.
+        sales = sales.withColumn(name, tidy if name == CHANNEL else evaluated_once(tidy))
+    return sales
 
 
 def cleaned_sales(raw: DataFrame, columns: Sequence[str] = SALE_COLUMNS, key: str = ROW_NO) -> DataFrame:

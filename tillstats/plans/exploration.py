@@ -1,12 +1,13 @@
 """The exploratory stage: the shape of each measure, how measures move together, and how channels differ."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import correlation_p, rejects
-from tillstats.functions.formulas import named
+from tillstats.functions.formulas import derive, stack
 from tillstats.operators.charts import density_curve, histogram
 from tillstats.operators.contingency import independence_test
 from tillstats.operators.correlation import correlations
@@ -37,37 +38,38 @@ def correlation_heat_map(pairs: DataFrame, normal: Sequence[str]) -> DataFrame:
     in the label marks a significant one.
     """
     linear = F.col("measure_a").isin(*normal) & F.col("measure_b").isin(*normal)
-    chosen = pairs.withColumn("linear", linear).selectExpr(
-        "*", "if(linear, 'Pearson', 'Spearman') AS method", "if(linear, pearson_r, spearman_rho) AS r"
+    labelled = derive(
+        pairs.withColumn("linear", linear),
+        method="if(linear, 'Pearson', 'Spearman')",
+        r="if(linear, pearson_r, spearman_rho)",
+        p_value=correlation_p("r", "n"),
+        label=f"format_number(r, 2) || if({rejects()}, '*', '')",
     )
-    labelled = chosen.withColumn("p_value", correlation_p("r", "n")).withColumn(
-        "label", F.concat(F.format_number("r", 2), F.when(rejects(), "*").otherwise(""))
+    diagonal = {"method": "'-'", "r": "1D", "p_value": "0D", "label": "'1.00'"}
+    cells = (
+        {"measure_a": a, "measure_b": b, "n": "n"} | (diagonal if a == b else {name: name for name in diagonal})
+        for a, b in product(("measure_a", "measure_b"), repeat=2)
     )
-    cells = """stack(4, measure_a, measure_b, n, method, r, p_value, label,
-                        measure_b, measure_a, n, method, r, p_value, label,
-                        measure_a, measure_a, n, '-', 1D, 0D, '1.00',
-                        measure_b, measure_b, n, '-', 1D, 0D, '1.00')
-               AS (measure_a, measure_b, n, method, r, p_value, label)"""
-    return labelled.selectExpr(cells).distinct()
+    return labelled.select(stack(cells)).distinct()
 
 
 def channel_store_association(sales: DataFrame) -> DataFrame:
     """Whether channel and store are independent, with Cramér's V as the strength of their association."""
     test = independence_test(sales, CHANNEL, STORE)
-    return test.withColumnsRenamed({"n_first": "n_channels", "n_second": "n_stores"}).withColumn("rejects", rejects())
+    return derive(test, rejects=rejects()).withColumnsRenamed({"n_first": "n_channels", "n_second": "n_stores"})
 
 
 def amount_by_channel(sales: DataFrame) -> DataFrame:
     """Whether amounts differ between channels with two sales or more. Being skewed, they are judged by ranks."""
     test = compare_samples(sales, AMOUNT, CHANNEL, min_rows=2)
-    return test.drop(SCOPE, "n_excluded").withColumn("rejects", rejects("kruskal_p"))
+    return derive(test, rejects=rejects("kruskal_p")).drop(SCOPE, "n_excluded")
 
 
 def amount_frequencies(sales: DataFrame, dimensions: Sequence[str]) -> Grouped:
     """The frequency table of amounts per ``dimension`` and ``group_value``; 'age_group' is derived from the age."""
     if AGE_GROUP in dimensions:
         groups = f"CASE WHEN {AGE} >= {SENIOR_AGE} THEN 'Senior' WHEN {AGE} < {SENIOR_AGE} THEN 'Joven' END"
-        sales = sales.select("*", *named(age_group=groups))
+        sales = derive(sales, age_group=groups)
     return frequencies(by_dimension(sales, dimensions, [AMOUNT]), AMOUNT, ["dimension", "group_value"])
 
 
@@ -90,5 +92,7 @@ def run_exploration(sales: DataFrame, results: ResultFolder) -> None:
             boxes=lambda: box_statistics(amount_frequencies(sales, [CHANNEL, STORE])),
         )
 
-    pairs, _, _ = concurrently(sales.sparkSession, lambda: correlations(sales, MEASURES), analyse_measures, analyse_groups)
+    pairs, _, _ = concurrently(
+        sales.sparkSession, lambda: correlations(sales, MEASURES), analyse_measures, analyse_groups
+    )
     results.write("correlation", correlation_heat_map(pairs, normal_measures(results.read("normality"))))

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.functions.formatting import number_text, p_value_text, percent_text, verdict_text
-from tillstats.functions.formulas import named
+from tillstats.functions.formulas import derive, named
 from tillstats.operators.bootstrap import mean_intervals, normal_reference_test
 from tillstats.operators.correlation import correlations
 from tillstats.operators.descriptive import population_statistics, sample_statistics
 from tillstats.operators.frequencies import frequencies
-from tillstats.operators.grouped import Grouped, side_by_side
+from tillstats.operators.grouped import Grouped, side_by_side, summarize
 from tillstats.operators.normality import shapiro_wilk
 from tillstats.operators.reconcile import differences
 from tillstats.operators.sampling import cut_into_slices
@@ -44,7 +44,7 @@ def _amounts_and_correlation(sales: DataFrame, by: Sequence[str]) -> tuple[Group
 def amount_statistics(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of stored sales, the distribution of the amount and its rank correlation with the discount."""
     table, pairs = _amounts_and_correlation(sales, by)
-    return side_by_side([population_statistics(table), pairs], by).withColumn("rho", F.expr(_RHO)).select(*by, *STATISTICS)
+    return derive(side_by_side([population_statistics(table), pairs], by), rho=_RHO).select(*by, *STATISTICS)
 
 
 def full_reports(sales: DataFrame, groups: DataFrame, by: Sequence[str], seed: int | Column) -> DataFrame:
@@ -61,7 +61,7 @@ def full_reports(sales: DataFrame, groups: DataFrame, by: Sequence[str], seed: i
         lambda: mean_intervals(table, seed).select(*by, "ci_low", "ci_high"),
         lambda: normal_reference_test(table, seed).select(*by, *named(reference_p="p_value")),
     )
-    reports = side_by_side([groups, pairs, *parts], by).withColumn("rho", F.expr(_RHO))
+    reports = derive(side_by_side([groups, pairs, *parts], by), rho=_RHO)
     return reports.fillna(0, ["n"]).select(*groups.columns, *REPORT_COLUMNS)
 
 
@@ -69,7 +69,7 @@ def report_slices(sales: DataFrame, seed: int = DEFAULT_SEED, slices: int = SLIC
     """The report of each of the consecutive, equal slices of stored prepared sales. Slice i has seed + i."""
     sliced = cut_into_slices(sales, ROW_NO, slices)
     every_slice = sales.sparkSession.range(0, slices, numPartitions=1).selectExpr("int(id) AS slice_no")
-    spans = sliced.groupBy("slice_no").agg(*named(first_row_no=f"min({ROW_NO})", last_row_no=f"max({ROW_NO})"))
+    spans = summarize(sliced, ["slice_no"], first_row_no=f"min({ROW_NO})", last_row_no=f"max({ROW_NO})")
     groups = side_by_side([every_slice, spans], ["slice_no"])
     return full_reports(sliced, groups, ["slice_no"], F.expr(f"{checked_seed(seed)}L + slice_no"))
 
@@ -94,7 +94,7 @@ def report_uploads(uploads: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The report of the distinct valid sales in each upload, with its number of ``rejected_lines``."""
     parsed = materialize(parse_uploads(uploads))
     sales = materialize(cleaned_sales(parsed.where("reason IS NULL"), ["file_id", AMOUNT, DISCOUNT], "line_no"))
-    rejections = parsed.groupBy("file_id").agg(*named(rejected_lines="count(reason)"))
+    rejections = summarize(parsed, ["file_id"], rejected_lines="count(reason)")
     groups = side_by_side([uploads.select("file_id", STORE, "report_day"), rejections], ["file_id"])
     return full_reports(sales, groups.fillna(0, ["rejected_lines"]), ["file_id"], seed)
 
@@ -106,17 +106,17 @@ def store_texts(sales: DataFrame) -> DataFrame:
         sales.sparkSession,
         lambda: sample_statistics(frequencies(sales, AMOUNT, [STORE])).select(STORE, "n", "median", "std"),
         lambda: stores_against_rest(sales).select(STORE, "p_value", "rejects"),
-        lambda: sales.groupBy(STORE).agg(*named(n_outliers=f"count_if({IS_OUTLIER})")),
+        lambda: summarize(sales, [STORE], n_outliers=f"count_if({IS_OUTLIER})"),
     )
-    return side_by_side(parts, [STORE]).select(
-        STORE,
-        number_text("n", 0).alias("rows_text"),
-        number_text("median").alias("median_text"),
-        number_text("std").alias("std_text"),
-        percent_text("100 * n_outliers / n").alias("outliers_text"),
-        p_value_text("p_value").alias("p_text"),
-        verdict_text("rejects").alias("verdict_text"),
+    texts = named(
+        rows_text=number_text("n", 0),
+        median_text=number_text("median"),
+        std_text=number_text("std"),
+        outliers_text=percent_text("100 * n_outliers / n"),
+        p_text=p_value_text("p_value"),
+        verdict_text=verdict_text("rejects"),
     )
+    return side_by_side(parts, [STORE]).select(STORE, *texts)
 
 
 def write_store_lines(texts: DataFrame, path: str) -> None:

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import named
+from tillstats.operators.grouped import summarize
 from tillstats.operators.reconcile import differences
 from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, cleaned_sales
 from tillstats.schema import AMOUNT, CLEAN_SALE_DDL, DAY, MESSAGE_ID, ROW_NO, SALE_COLUMNS, STORE, TIME, UNITS
 from tillstats.session import concurrently, small_frame
 from tillstats.storage import files
 from tillstats.storage.incremental import KeyedTable
-from tillstats.storage.scratch import materialize
+from tillstats.storage.scratch import materialize, scratch_scope
 
 # Totals closer than half a cent are the same.
 RECONCILE_TOLERANCE = 0.005
@@ -40,9 +41,8 @@ class SalesHistory:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._sales_path = f"{path}/sales"
-        self.daily_totals = KeyedTable(
-            spark, f"{path}/daily_totals", f"{DAY} date, history_rows bigint, inserted_rows bigint, total_amount double", [DAY]
-        )
+        totals = f"{DAY} date, history_rows bigint, inserted_rows bigint, total_amount double"
+        self.daily_totals = KeyedTable(spark, f"{path}/daily_totals", totals, [DAY])
 
     def read(self) -> DataFrame:
         """All stored sales; ``from_feed`` tells those that a merge inserted from those that were loaded."""
@@ -53,23 +53,30 @@ class SalesHistory:
 
     def load(self, raw: DataFrame) -> None:
         """Store an extract of past sales."""
-        self._insert(raw, ROW_NO, from_feed=False)
+        with scratch_scope(self.spark):
+            self._insert(raw, ROW_NO, from_feed=False)
 
     def merge(self, messages: DataFrame) -> None:
         """Insert the feed's sales that are not stored yet, each into its own day however late it is."""
-        self._insert(messages, MESSAGE_ID, from_feed=True)
+        with scratch_scope(self.spark):
+            self._insert(messages, MESSAGE_ID, from_feed=True)
 
     def _insert(self, raw: DataFrame, key: str, from_feed: bool) -> None:
         sales = cleaned_sales(raw, [*FINGERPRINT, *SALE_COLUMNS], key).drop(key)
         offered = materialize(sales.withColumns({"from_feed": F.lit(from_feed), DAY: F.to_date(TIME)}))
-        touched = on_days(days_of(offered))
-        unseen = offered.join(self.read().where(touched), list(FINGERPRINT), "left_anti")
+        # The files of this frame are listed now, so it keeps showing the table as it was before the append.
+        before = self.read().where(on_days(days_of(offered)))
+        unseen = offered.join(before, list(FINGERPRINT), "left_anti")
         # Rebalancing gives few files per day, yet lets many tasks write a day that is large.
         unseen.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(self._sales_path)
 
         # All offered days are totalled, so that a repeated merge also completes one that stopped here.
-        totals = self.read().where(touched).groupBy(DAY).agg(
-            *named(history_rows="count_if(NOT from_feed)", inserted_rows="count_if(from_feed)", total_amount=f"sum({AMOUNT})")
+        totals = summarize(
+            before.unionByName(unseen),
+            [DAY],
+            history_rows="count_if(NOT from_feed)",
+            inserted_rows="count_if(from_feed)",
+            total_amount=f"sum({AMOUNT})",
         )
         self.daily_totals.upsert(self.daily_totals.next_batch_id(), totals.subtract(self.daily_totals.read()))
 
@@ -86,4 +93,6 @@ def reconcile_with_feed(raw: DataFrame, messages: DataFrame) -> DataFrame:
     (history, history_span), (feed, feed_span) = concurrently(
         raw.sparkSession, lambda: totals_and_span(raw, ROW_NO), lambda: totals_and_span(messages, MESSAGE_ID)
     )
-    return differences(history.where(feed_span), feed.where(history_span), [STORE, DAY], ("history", "feed"), RECONCILE_TOLERANCE)
+    return differences(
+        history.where(feed_span), feed.where(history_span), [STORE, DAY], ("history", "feed"), RECONCILE_TOLERANCE
+    )

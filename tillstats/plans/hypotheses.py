@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tillstats.errors import InsufficientDataError
 from tillstats.functions.distributions import correlation_p, rejects
-from tillstats.functions.formulas import named
+from tillstats.functions.formulas import derive, named, text
 from tillstats.operators.correlation import MIN_PAIRS, correlations, line_points, simple_regression
-from tillstats.operators.grouped import SCOPE, union_all
+from tillstats.operators.grouped import SCOPE, summarize, union_all
 from tillstats.operators.outliers import box_statistics
 from tillstats.operators.ranks import compare_samples, each_against_rest, mann_whitney
 from tillstats.operators.sampling import sample_rows
@@ -49,7 +49,7 @@ _HEADLINES = {
 
 def _concluded(test: DataFrame, by: Sequence[str], enough: str = "true", lack: str = "") -> DataFrame:
     """Add the verdict. A test of the whole table is computed at once, and fails unless it had ``enough`` data."""
-    test = test.drop(SCOPE).withColumn("rejects", rejects())
+    test = derive(test.drop(SCOPE), rejects=rejects())
     if by:
         return test
     test = settled(test)
@@ -99,9 +99,9 @@ def age_test(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def store_test(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """h4, by a Kruskal-Wallis test of the stores with at least five sales."""
-    test = compare_samples(sales, AMOUNT, STORE, by, MIN_STORE_ROWS).select(
-        *by, "n", *named(stores_compared="n_groups", stores_excluded="n_excluded"), "h_statistic", *named(p_value="kruskal_p")
-    )
+    names = {"n_groups": "stores_compared", "n_excluded": "stores_excluded", "kruskal_p": "p_value"}
+    both_tests = compare_samples(sales, AMOUNT, STORE, by, MIN_STORE_ROWS)
+    test = both_tests.drop("f_statistic", "anova_p").withColumnsRenamed(names)
     test = _concluded(test, by, "stores_compared >= 2", f"h4 needs two stores with at least {MIN_STORE_ROWS} sales")
     if not by and (excluded := test.first().stores_excluded):
         log.info("h4: left out %d store(s) with under %d sales", excluded, MIN_STORE_ROWS)
@@ -114,12 +114,14 @@ def frequency_test(sales: DataFrame, by: Sequence[str] = (), among: str = "true"
     The condition ``among`` limits the sales in the mean; the frequency still counts them all. Means
     are rounded to nine decimals so that equal ones tie whatever the order of summation.
     """
-    customers = sales.where(f"{CUSTOMER} IS NOT NULL").groupBy(*by, CUSTOMER).agg(
-        *named(frequency=f"count({TIME})", mean_discount=f"round(avg(if({among}, {DISCOUNT}, NULL)), 9)")
-    )
-    test = correlations(customers, ["frequency", "mean_discount"], by, tally_first=True).select(
-        *by, *named(n_customers="n", rho="spearman_rho"), correlation_p("spearman_rho", "n").alias("p_value")
+    customers = summarize(
+        sales.where(f"{CUSTOMER} IS NOT NULL"),
+        [*by, CUSTOMER],
+        frequency=f"count({TIME})",
+        mean_discount=f"round(avg(if({among}, {DISCOUNT}, NULL)), 9)",
     )
+    pairs = correlations(customers, ["frequency", "mean_discount"], by, tally_first=True)
+    test = pairs.select(*by, *named(n_customers="n", rho="spearman_rho", p_value=correlation_p("spearman_rho", "n")))
     return _concluded(test, by, f"n_customers >= {MIN_PAIRS}", f"h5 needs at least {MIN_PAIRS} customers")
 
 
@@ -139,10 +141,13 @@ def all_tests(sales: DataFrame, by: Sequence[str] = (), among: str = "true") ->
 
 def verdicts(tests: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """One row per hypothesis with ``n``, ``statistic``, ``effect``, ``p_value`` and ``rejects``."""
-    return union_all(
-        tests[name].select(*by, *named(hypothesis=f"'{name}'", n=n, statistic=statistic, effect=effect), "p_value", "rejects")
-        for name, (n, statistic, effect) in _HEADLINES.items()
-    )
+
+    def headline(name: str) -> DataFrame:
+        n, statistic, effect = _HEADLINES[name]
+        figures = named(hypothesis=text(name), n=n, statistic=statistic, effect=effect)
+        return tests[name].select(*by, *figures, "p_value", "rejects")
+
+    return union_all(map(headline, _HEADLINES))
 
 
 def verdicts_by_month(sales: DataFrame) -> DataFrame:
@@ -155,8 +160,10 @@ def verdicts_by_month(sales: DataFrame) -> DataFrame:
 
 
 def verdicts_among(sales: DataFrame, among: str) -> DataFrame:
-    """The verdicts over the sales that meet a condition, with ``effect_all`` and ``verdict_changed`` against all sales."""
-    chosen, everything = concurrently(sales.sparkSession, lambda: all_tests(sales, among=among), lambda: all_tests(sales))
+    """The verdicts over the sales that meet a condition, set against those over all sales."""
+    chosen, everything = concurrently(
+        sales.sparkSession, lambda: all_tests(sales, among=among), lambda: all_tests(sales)
+    )
     baseline = verdicts(everything).select("hypothesis", *named(effect_all="effect", rejects_all="rejects"))
     compared = verdicts(chosen).join(baseline, "hypothesis")
     return compared.withColumn("verdict_changed", F.expr("rejects != rejects_all")).drop("rejects_all")
@@ -165,7 +172,7 @@ def verdicts_among(sales: DataFrame, among: str) -> DataFrame:
 def stores_against_rest(sales: DataFrame) -> DataFrame:
     """Which stores account for h4: each store's amounts against those of all other compared stores."""
     tests = each_against_rest(sales, AMOUNT, STORE, MIN_STORE_ROWS)
-    return tests.withColumnsRenamed({"n_a": "n_store", "n_b": "n_rest"}).withColumn("rejects", rejects())
+    return derive(tests, rejects=rejects()).withColumnsRenamed({"n_a": "n_store", "n_b": "n_rest"})
 
 
 def run_hypotheses(sales: DataFrame, results: ResultFolder, seed: int = DEFAULT_SEED) -> None:
@@ -174,7 +181,9 @@ def run_hypotheses(sales: DataFrame, results: ResultFolder, seed: int = DEFAULT_
         sales.sparkSession,
         lambda: all_tests(sales),
         lambda: results.write_all(
-            h2_scatter=lambda: sample_rows(sales.select(ROW_NO, DISCOUNT, UNITS), ROW_NO, SCATTER_SAMPLE_ROWS, seed=seed),
+            h2_scatter=lambda: sample_rows(
+                sales.select(ROW_NO, DISCOUNT, UNITS), ROW_NO, SCATTER_SAMPLE_ROWS, seed=seed
+            ),
             h3_boxes=lambda: box_statistics(amount_frequencies(sales, [AGE_GROUP])),
         ),
     )

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.errors import InsufficientDataError
-from tillstats.functions.formulas import named
+from tillstats.functions.formulas import derive, named
+from tillstats.operators.grouped import summarize
 from tillstats.plans.cleaning import IS_VALID, copies_of_each_sale
 from tillstats.schema import CHANNEL, ROW_NO, SALE_COLUMNS, STORE
-from tillstats.session import concurrently, settled
+from tillstats.session import concurrently
 from tillstats.sources.delimited import REJECTION_COLUMNS, file_layouts, parse_exports
 from tillstats.storage.results import ResultFolder
+from tillstats.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +37,7 @@ def warn_of_missing_columns(layouts: DataFrame) -> None:
 def with_outcome(parsed: DataFrame) -> DataFrame:
     """Add each parsed line's ``outcome``: 'rejected' if malformed, 'discarded' if no valid sale, else 'loaded'."""
     outcome = f"CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN {IS_VALID} THEN 'loaded' ELSE 'discarded' END"
-    return parsed.withColumn("outcome", F.expr(outcome))
+    return derive(parsed, outcome=outcome)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -50,23 +52,22 @@ def summarize_load(judged: DataFrame) -> DataFrame:
     Fails if no line was readable.
     """
     sales = copies_of_each_sale(judged, ["outcome", CHANNEL, STORE]).agg(*named(lines="count(*)"))
-    cells = sales.groupBy("outcome", CHANNEL, STORE).agg(*named(lines="sum(lines)", sales="count(*)"))
-    summary = settled(
-        cells.withColumn("loaded", F.expr("outcome = 'loaded'")).agg(
-            *named(
-                rejected_lines="sum(if(outcome = 'rejected', lines, 0))",
-                rows_read="sum(if(outcome = 'rejected', 0, lines))",
-                rows_valid="sum(if(loaded, lines, 0))",
-                pct_discarded="try_divide(100 * (rows_read - rows_valid), rows_read)",
-                duplicate_rows="sum(if(loaded, lines - sales, 0))",
-                channels=f"sort_array(collect_set(if(loaded, {CHANNEL}, NULL)))",
-                stores=f"sort_array(collect_set(if(loaded, {STORE}, NULL)))",
-            )
-        )
+    cells = summarize(sales, ["outcome", CHANNEL, STORE], lines="sum(lines)", sales="count(*)")
+    summary = summarize(
+        derive(cells, loaded="outcome = 'loaded'"),
+        [],
+        rejected_lines="sum(if(outcome = 'rejected', lines, 0))",
+        rows_read="sum(if(outcome = 'rejected', 0, lines))",
+        rows_valid="sum(if(loaded, lines, 0))",
+        pct_discarded="try_divide(100 * (rows_read - rows_valid), rows_read)",
+        duplicate_rows="sum(if(loaded, lines - sales, 0))",
+        channels=f"sort_array(collect_set(if(loaded, {CHANNEL}, NULL)))",
+        stores=f"sort_array(collect_set(if(loaded, {STORE}, NULL)))",
     )
-    if not summary.first().rows_read:
+    stored = materialize(summary)
+    if not stored.select("rows_read").first()[0]:
         raise InsufficientDataError("The input has no readable rows")
-    return summary
+    return stored
 
 
 def run_load(lines: DataFrame, results: ResultFolder) -> None:

@@ -1,16 +1,14 @@
 """How well the amount model fits and whether its assumptions hold, and the stage that trains and checks it."""
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import chi_squared_tail, f_tail, holds, student_two_sided
-from tillstats.functions.formulas import named, number
+from tillstats.functions.formulas import derive, named, number
 from tillstats.operators.charts import histogram, qq_points, scatter_grids
 from tillstats.operators.frequencies import frequencies
-from tillstats.operators.grouped import Grouped, side_by_side
+from tillstats.operators.grouped import Grouped, side_by_side, summarize
 from tillstats.operators.normality import shapiro_wilk
 from tillstats.operators.regression import Moments, added_term_test, breusch_pagan, moment_cells
 from tillstats.operators.sampling import split_train_test
@@ -27,12 +25,7 @@ RESIDUAL_CHART = {"residual_vs_fitted": ("fitted", "residual")}
 PREDICTION_CHART = {"fitted_vs_actual": (AMOUNT, "fitted")}
 ERRORS = {"mae": "avg(abs(residual))", "rmse": "sqrt(avg(residual * residual))"}
 
-
-class SpecificationTests(NamedTuple):
-    """The one-row results of the two tests that regress on the residuals."""
-
-    breusch_pagan: DataFrame
-    ramsey_reset: DataFrame
+_HOLDS_IF_TESTED = f"nvl2(p_value, {holds()}, NULL)"
 
 
 def coefficient_table(training: Training) -> DataFrame:
@@ -40,8 +33,7 @@ def coefficient_table(training: Training) -> DataFrame:
     fit = training.fit
     terms = [(term, value, fit.std_errors.get(term)) for term, value in fit.coefficients.items()]
     table = small_frame(training.sales.sparkSession, terms, "term string, coefficient double, std_error double")
-    with_t = table.select("*", *named(t_value="coefficient / std_error"))
-    return with_t.withColumn("p_value", student_two_sided("t_value", str(fit.n - fit.k)))
+    return derive(table, t_value="coefficient / std_error", p_value=student_two_sided("t_value", str(fit.n - fit.k)))
 
 
 def collinearity_table(training: Training) -> DataFrame:
@@ -59,7 +51,8 @@ def vif_table(training: Training) -> DataFrame:
     factors = training.moments.variance_inflation(training.features)
     worst_first = sorted(factors, key=lambda name: -round(factors[name] or math.inf, 6))
     ranked = [(name, factors[name], rank) for rank, name in enumerate(worst_first, 1)]
-    rating = f"CASE WHEN vif <= {MODERATE_VIF} THEN 'acceptable' WHEN vif <= {PROBLEMATIC_VIF} THEN 'moderate' ELSE 'problematic' END"
+    rating = f"""CASE WHEN vif <= {MODERATE_VIF} THEN 'acceptable'
+                      WHEN vif <= {PROBLEMATIC_VIF} THEN 'moderate' ELSE 'problematic' END"""
     table = small_frame(training.sales.sparkSession, ranked, "feature string, vif double, vif_rank int")
     return table.select("feature", "vif", *named(rating=rating), "vif_rank")
 
@@ -68,47 +61,48 @@ def fit_quality(training: Training) -> DataFrame:
     """One row with the explained variance, information criteria and errors on the training sales."""
     fit = training.fit
     figures = {"rss": fit.rss, "r2": fit.r2, "adj_r2": fit.adjusted_r2, "aic": fit.aic, "bic": fit.bic}
-    return training.residuals().agg(
-        *named(
-            n="count(*)",
-            k=str(fit.k),
-            **{name: number(value) for name, value in figures.items()},
-            rmse=number(math.sqrt(fit.rss / fit.n)),
-            mae="0D" if fit.is_exact else ERRORS["mae"],
-        )
+    return summarize(
+        training.residuals(),
+        [],
+        n="count(*)",
+        k=str(fit.k),
+        **{name: number(value) for name, value in figures.items()},
+        rmse=number(math.sqrt(fit.rss / fit.n)),
+        mae="0D" if fit.is_exact else ERRORS["mae"],
     )
 
 
-def specification_tests(training: Training) -> SpecificationTests:
-    """Breusch-Pagan for constant error variance and Ramsey's RESET for linearity, from one more pass.
-
-    A test that cannot be computed, as after an exact fit, gives nulls.
-    """
-    spark, fit = training.sales.sparkSession, training.fit
-    variance_test = linearity_test = (None, None)
-    if not fit.is_exact:
-        # Centring the fitted values spans the same extended model and keeps its equations well conditioned.
-        extra = {"residual_2": "residual * residual", "fitted_2": f"pow(fitted - {number(training.moments.mean(AMOUNT))}, 2)"}
-        numeric = [*NUMERIC_FEATURES, "residual", *extra]
-        cells = moment_cells(training.residuals().select("*", *named(**extra)), numeric, CATEGORIES)
-        moments = Moments.from_cells(cells, numeric, training.model.encoding.indicators)
-        variance_test = breusch_pagan(moments, "residual_2", training.features)
-        linearity_test = added_term_test(moments, "residual", "fitted_2", training.features)
-
-    variance = small_frame(spark, [(fit.n, fit.k - 1, *variance_test)], "n bigint, dof int, lm double, f_statistic double")
-    variance = variance.select(
-        *("n", "dof", "lm"),
-        chi_squared_tail("lm", "dof").alias("p_value"),
-        "f_statistic",
-        f_tail("f_statistic", "dof", "n - dof - 1").alias("f_p_value"),
-    )
-    linearity = small_frame(
-        spark, [(fit.n, fit.k, fit.rss, *linearity_test)], "n bigint, k int, rss double, rss_extended double, f_statistic double"
-    ).withColumn("p_value", f_tail("f_statistic", "1", "n - k - 1"))
-    return SpecificationTests(
-        variance.withColumn("homoscedastic", holds()),
-        linearity.withColumn("is_linear", F.when(F.isnotnull("p_value"), holds())),
+def residual_moments(training: Training) -> Moments | None:
+    """The moments that both tests on the residuals need, from one more pass; None after an exact fit."""
+    if training.fit.is_exact:
+        return None
+    # Centring the fitted values spans the same extended model and keeps its equations well conditioned.
+    centred = f"(fitted - {number(training.moments.mean(AMOUNT))})"
+    rows = derive(training.residuals(), residual_2="residual * residual", fitted_2=f"{centred} * {centred}")
+    numeric = [*NUMERIC_FEATURES, "residual", "residual_2", "fitted_2"]
+    return Moments.from_cells(moment_cells(rows, numeric, CATEGORIES), numeric, training.model.encoding.indicators)
+
+
+def variance_test(training: Training, moments: Moments | None) -> DataFrame:
+    """One row with the Breusch-Pagan test of constant error variance; nulls if it cannot be computed."""
+    statistics = breusch_pagan(moments, "residual_2", training.features) if moments else (None, None)
+    row = (training.fit.n, training.fit.k - 1, *statistics)
+    tested = derive(
+        small_frame(training.sales.sparkSession, [row], "n bigint, dof int, lm double, f_statistic double"),
+        p_value=chi_squared_tail("lm", "dof"),
+        f_p_value=f_tail("f_statistic", "dof", "n - dof - 1"),
+        homoscedastic=holds(),
     )
+    return tested.select("n", "dof", "lm", "p_value", "f_statistic", "f_p_value", "homoscedastic")
+
+
+def linearity_test(training: Training, moments: Moments | None) -> DataFrame:
+    """One row with Ramsey's RESET test on squared fitted values; nulls if it cannot be computed."""
+    statistics = added_term_test(moments, "residual", "fitted_2", training.features) if moments else (None, None)
+    row = (training.fit.n, training.fit.k, training.fit.rss, *statistics)
+    schema = "n bigint, k int, rss double, rss_extended double, f_statistic double"
+    test = small_frame(training.sales.sparkSession, [row], schema)
+    return derive(test, p_value=f_tail("f_statistic", "1", "n - k - 1"), is_linear=_HOLDS_IF_TESTED)
 
 
 def residual_frequencies(training: Training) -> Grouped:
@@ -118,8 +112,10 @@ def residual_frequencies(training: Training) -> Grouped:
 
 def residual_shapiro(training: Training, table: Grouped) -> DataFrame:
     """One row with the Shapiro-Wilk test of all residuals."""
-    test = shapiro_wilk(table).agg(*named(n=f"{training.fit.n}L", statistic="max(statistic)", p_value="max(p_value)"))
-    return test.withColumn("is_normal", F.when(F.isnotnull("p_value"), holds()))
+    test = summarize(
+        shapiro_wilk(table), [], n=f"{training.fit.n}L", statistic="max(statistic)", p_value="max(p_value)"
+    )
+    return derive(test, is_normal=_HOLDS_IF_TESTED)
 
 
 def residual_bins(table: Grouped) -> DataFrame:
@@ -132,7 +128,9 @@ def residual_quantiles(table: Grouped) -> DataFrame:
     return qq_points(table).drop(*table.by).withColumnRenamed("rank", "residual_rank")
 
 
-def run_model_training(sales: DataFrame, discount_fill: float | None, results: ResultFolder, seed: int = DEFAULT_SEED) -> None:
+def run_model_training(
+    sales: DataFrame, discount_fill: float | None, results: ResultFolder, seed: int = DEFAULT_SEED
+) -> None:
     """Train on a seeded 70% of the prepared sales; write the model, its diagnostics and a one-row ``summary``."""
     spark = sales.sparkSession
     split, encoding = concurrently(
@@ -150,6 +148,12 @@ def run_model_training(sales: DataFrame, discount_fill: float | None, results: R
             residual_qq=lambda: residual_quantiles(table),
         )
 
+    def check_specification() -> None:
+        moments = residual_moments(training)
+        results.write_all(
+            breusch_pagan=variance_test(training, moments), ramsey_reset=linearity_test(training, moments)
+        )
+
     def describe_fit() -> None:
         results.write_all(
             split=split.select(ROW_NO, "subset"),
@@ -162,7 +166,7 @@ def run_model_training(sales: DataFrame, discount_fill: float | None, results: R
             fitted_vs_actual=lambda: scatter_grids(held_out, PREDICTION_CHART),
         )
 
-    concurrently(spark, check_distribution, describe_fit, lambda: results.write_all(**specification_tests(training)._asdict()))
+    concurrently(spark, check_distribution, check_specification, describe_fit)
     results.write("summary", _summary(results))
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import rejects
-from tillstats.functions.formulas import named, number
+from tillstats.functions.formulas import derive, named, number, stack, text
 from tillstats.operators.descriptive import standard_scaling
 from tillstats.operators.frequencies import by_measure, frequencies
-from tillstats.operators.grouped import Grouped, union_all
+from tillstats.operators.grouped import Grouped, summarize, union_all
 from tillstats.operators.joins import attach
 from tillstats.operators.outliers import Fences, count_outliers, is_outlier
 from tillstats.operators.ranks import mann_whitney
@@ -52,6 +52,8 @@ PREPARED_COLUMNS = (*SALE_COLUMNS, *DERIVED_FROM)
 # What :func:`measure_frequencies` needs.
 MEASURE_INPUTS = (AMOUNT, UNITS, DISCOUNT, UNIT_AMOUNT, AGE, CUSTOMER, TIME)
 
+_HAS_BIRTH_DATE = f"{BIRTH_DATE} IS NOT NULL"
+_DATED_SALES = f"nvl2({CUSTOMER}, count({TIME}), NULL)"
 # Each column that may be missing: how it is treated, and the measures on which its absence is tested.
 _MISSINGNESS = {
     DISCOUNT: ("fill_median", (AMOUNT, UNITS)),
@@ -81,8 +83,7 @@ def with_age(sales: DataFrame) -> DataFrame:
 
 
 def _customer_frequencies(sales: DataFrame) -> Sized:
-    dated_sales = f"nvl2({CUSTOMER}, count({TIME}), NULL)"
-    return materialize_sized(sales.groupBy(CUSTOMER).agg(*named(**{FREQUENCY: dated_sales}, n_rows="count(*)")))
+    return materialize_sized(summarize(sales, [CUSTOMER], n_rows="count(*)", **{FREQUENCY: _DATED_SALES}))
 
 
 def _fences(sales: DataFrame, column: str) -> Fences:
@@ -100,7 +101,7 @@ def prepare(raw: DataFrame, columns: Sequence[str] = PREPARED_COLUMNS) -> Prepar
     cleaned = cleaned_sales(raw, [name for name in SALE_COLUMNS if name in inputs])
     if DISCOUNT in inputs or FREQUENCY in columns:
         cleaned = materialize(cleaned)
-    sales = cleaned.where(f"{BIRTH_DATE} IS NOT NULL")
+    sales = cleaned.where(_HAS_BIRTH_DATE)
 
     discount_fill, customers, amount_fences = concurrently(
         raw.sparkSession,
@@ -113,7 +114,7 @@ def prepare(raw: DataFrame, columns: Sequence[str] = PREPARED_COLUMNS) -> Prepar
         sales = sales.withColumn(DISCOUNT, F.expr(f"nvl({DISCOUNT}, {number(discount_fill)})"))
     if IS_OUTLIER in columns:
         fences = {AMOUNT: amount_fences, DISCOUNT: _fences(sales, DISCOUNT)}
-        sales = sales.withColumn(IS_OUTLIER, is_outlier(fences))
+        sales = sales.withColumn(IS_OUTLIER, F.expr(is_outlier(fences)))
     if UNIT_AMOUNT in columns:
         sales = with_unit_amount(sales)
     if AGE in columns:
@@ -129,21 +130,23 @@ def measure_frequencies(sales: DataFrame) -> Grouped:
     Purchase frequency is counted per customer and weighted by their sales, so it is never joined to the rows.
     """
     per_sale = [name for name in MEASURES if name in sales.columns]
-    parts = [
-        by_measure(sales, per_sale).withColumn("times", F.lit(1)),
-        small_frame(sales.sparkSession, [(name, None, 0) for name in MEASURES], "measure string, value double, times bigint"),
-    ]
+    every_measure = small_frame(
+        sales.sparkSession, [(name, None, 0) for name in MEASURES], "measure string, value double, times bigint"
+    )
+    parts = [derive(by_measure(sales, per_sale), times="1L"), every_measure]
     if FREQUENCY not in per_sale:
-        figures = named(measure=f"'{FREQUENCY}'", value=f"nvl2({CUSTOMER}, count({TIME}), NULL)", times="count(*)")
-        parts.append(sales.groupBy(CUSTOMER).agg(*figures).drop(CUSTOMER))
+        customers = summarize(sales, [CUSTOMER], measure=text(FREQUENCY), value=_DATED_SALES, times="count(*)")
+        parts.append(customers.drop(CUSTOMER))
     return frequencies(union_all(parts), "value", ["measure"], "times")
 
 
 def standardized(sales: DataFrame, scaling: DataFrame) -> DataFrame:
     """Add a ``<measure>_norm`` column per measure, given the six rows of scaling parameters."""
-    fitted = {row.measure: map(number, (row.fill_median, row.mean, row.scale)) for row in scaling.collect()}
-    formulas = {f"{name}_norm": "(nvl({}, {}) - {}) / {}".format(name, *fitted[name]) for name in MEASURES}
-    return sales.select("*", *named(**formulas))
+    scores = {
+        row.measure: f"(nvl({row.measure}, {number(row.fill_median)}) - {number(row.mean)}) / {number(row.scale)}"
+        for row in scaling.collect()
+    }
+    return derive(sales, **{f"{name}_norm": scores[name] for name in MEASURES})
 
 
 def missingness(cleaned: DataFrame, discount_fill: float | None) -> DataFrame:
@@ -152,26 +155,28 @@ def missingness(cleaned: DataFrame, discount_fill: float | None) -> DataFrame:
     If no measure differs, the values look missing completely at random (``is_mcar``), and filling or
     dropping them should bias nothing. There is no test with under five rows on either side.
     """
-    tests = [(column, measure) for column, (_, measures) in _MISSINGNESS.items() for measure in measures]
-    values = {measure: f"double({measure})" for _, measure in tests} | {DISCOUNT: f"nvl({DISCOUNT}, {number(discount_fill or 0)})"}
-    stacked = ", ".join(f"'{column}', '{measure}', {column} IS NULL, {values[measure]}" for column, measure in tests)
-    observations = cleaned.selectExpr(f"stack({len(tests)}, {stacked}) AS (missing_column, measure, is_missing, value)")
+    keys = ["missing_column", "measure", "treatment"]
+    tests = [(column, name, treatment) for column, (treatment, measures) in _MISSINGNESS.items() for name in measures]
+
+    def observation(test: tuple[str, str, str]) -> dict[str, str]:
+        column, measure, _ = test
+        value = f"nvl({measure}, {number(discount_fill or 0)})" if measure == DISCOUNT else f"double({measure})"
+        return dict(zip(keys, map(text, test))) | {"is_missing": f"{column} IS NULL", "value": value}
+
+    observations = cleaned.select(stack(map(observation, tests)))
     every_test = small_frame(cleaned.sparkSession, [(*test, None, None) for test in tests], observations.schema)
-    results = mann_whitney(observations.unionByName(every_test), "value", F.col("is_missing"), ["missing_column", "measure"])
-
-    testable = F.least("n_a", "n_b") >= MIN_ROWS_FOR_MISSINGNESS
-    treatments = " ".join(f"WHEN '{column}' THEN '{treatment}'" for column, (treatment, _) in _MISSINGNESS.items())
-    return results.select(
-        "missing_column",
-        "measure",
-        *named(n_missing="n_a", n_present="n_b"),
-        *(F.when(testable, F.col(name)).alias(name) for name in ("u", "p_value")),
-        F.when(testable, rejects()).alias("differs"),
-    ).selectExpr(
-        "*",
-        "NOT bool_or(differs) OVER (PARTITION BY missing_column) AS is_mcar",
-        f"CASE missing_column {treatments} END AS treatment",
+    results = mann_whitney(observations.unionByName(every_test), "value", F.col("is_missing"), keys)
+
+    testable = f"least(n_a, n_b) >= {MIN_ROWS_FOR_MISSINGNESS}"
+    figures = named(
+        n_missing="n_a",
+        n_present="n_b",
+        u=f"if({testable}, u, NULL)",
+        p_value=f"if({testable}, p_value, NULL)",
+        differs=f"if({testable}, {rejects()}, NULL)",
+        is_mcar=f"if({testable}, NOT bool_or({rejects()}) OVER (PARTITION BY missing_column), NULL)",
     )
+    return results.select("missing_column", "measure", *figures, "treatment")
 
 
 def outlier_report(preparation: Preparation) -> DataFrame:
@@ -182,34 +187,32 @@ def outlier_report(preparation: Preparation) -> DataFrame:
 def funnel_by_store(raw: DataFrame) -> DataFrame:
     """Per store, how many rows each rule removes, in the order the rules apply, and how many it repairs."""
     sales = copies_of_each_sale(raw, [STORE, TIME, BIRTH_DATE, UNITS, AMOUNT, DISCOUNT]).agg(*named(copies="count(*)"))
-    judged = with_age(normalized(sales)).selectExpr(
-        "*", f"nvl({IS_VALID}, false) AS valid", f"valid AND {BIRTH_DATE} IS NOT NULL AS kept"
-    )
-    return judged.groupBy(STORE).agg(
-        *named(
-            rows_read="sum(copies)",
-            duplicate_rows="sum(copies - 1)",
-            invalid_rows="count_if(NOT valid)",
-            no_birth_date="count_if(valid AND NOT kept)",
-            kept_rows="count_if(kept)",
-            discounts_filled=f"count_if(kept AND {DISCOUNT} IS NULL)",
-            undated_rows=f"count_if(kept AND {TIME} IS NULL)",
-            implausible_ages=f"count_if(kept AND {TIME} IS NOT NULL AND {AGE} IS NULL)",
-        )
+    judged = derive(with_age(normalized(sales)), valid=f"nvl({IS_VALID}, false)", kept=f"valid AND {_HAS_BIRTH_DATE}")
+    return summarize(
+        judged,
+        [STORE],
+        rows_read="sum(copies)",
+        duplicate_rows="sum(copies - 1)",
+        invalid_rows="count_if(NOT valid)",
+        no_birth_date="count_if(valid AND NOT kept)",
+        kept_rows="count_if(kept)",
+        discounts_filled=f"count_if(kept AND {DISCOUNT} IS NULL)",
+        undated_rows=f"count_if(kept AND {TIME} IS NULL)",
+        implausible_ages=f"count_if(kept AND {TIME} IS NOT NULL AND {AGE} IS NULL)",
     )
 
 
 def profile_customers(sales: DataFrame) -> DataFrame:
     """One row per customer with their purchase frequency, mean discount, spending, and first and last sale."""
-    return sales.where(f"{CUSTOMER} IS NOT NULL").groupBy(CUSTOMER).agg(
-        *named(
-            n_rows="count(*)",
-            **{FREQUENCY: f"count({TIME})"},
-            mean_discount=f"avg({DISCOUNT})",
-            total_amount=f"sum({AMOUNT})",
-            first_sale=f"min({TIME})",
-            last_sale=f"max({TIME})",
-        )
+    return summarize(
+        sales.where(f"{CUSTOMER} IS NOT NULL"),
+        [CUSTOMER],
+        n_rows="count(*)",
+        **{FREQUENCY: _DATED_SALES},
+        mean_discount=f"avg({DISCOUNT})",
+        total_amount=f"sum({AMOUNT})",
+        first_sale=f"min({TIME})",
+        last_sale=f"max({TIME})",
     )
 
 
@@ -230,7 +233,7 @@ def run_cleaning(raw: DataFrame, results: ResultFolder) -> None:
 
 
 def run_preprocessing(raw: DataFrame, results: ResultFolder) -> None:
-    """Write the prepared ``sales`` with their ``scaling``, ``missingness``, ``outliers``, ``channels`` and ``fills``."""
+    """Write the prepared ``sales`` and the small tables that say how they were prepared."""
     spark = raw.sparkSession
     preparation = prepare(raw)
 

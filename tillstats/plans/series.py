@@ -29,26 +29,21 @@ def daily_amounts(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return timeseries.daily_totals(sales, TIME, AMOUNT, by)
 
 
-def amount_series(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group with its packed, gap-filled series of daily amounts."""
-    return timeseries.packed_series(daily_amounts(sales, by), by)
-
-
-def _analysed(daily: DataFrame, by: Sequence[str]) -> DataFrame:
+def _analysed(daily: DataFrame, by: Sequence[str], partial: bool = False) -> DataFrame:
     """Every analysis of every series, computed in one pass and stored."""
     series = timeseries.packed_series(daily, by)
     return materialize(
         series.transform(timeseries.with_decomposition)
-        .transform(timeseries.with_autocorrelation)
+        .transform(timeseries.with_autocorrelation, partial)
         .transform(timeseries.with_stationarity_test)
         .transform(timeseries.with_unit_root_test)
     )
 
 
 def run_chain_series(sales: DataFrame, results: ResultFolder) -> None:
-    """Write the chain's filled ``daily`` series, its ``components``, its ``autocorrelation`` and a one-row ``summary``."""
+    """Write the chain's filled ``daily`` series, its ``components`` and ``autocorrelation``, and a ``summary``."""
     daily = materialize(daily_amounts(sales))
-    series = _analysed(daily, [SCOPE])
+    series = _analysed(daily, [SCOPE], partial=True)
     results.write_all(
         daily=timeseries.fill_gaps(daily, [SCOPE]).drop(SCOPE),
         components=timeseries.components_by_day(series, []),
@@ -59,7 +54,9 @@ def run_chain_series(sales: DataFrame, results: ResultFolder) -> None:
     if n_filled:
         log.warning("%d of %d days had no sales and were filled by interpolation", n_filled, n_days)
     if n_days - n_filled < timeseries.MIN_OBSERVED_DAYS:
-        log.warning("With sales on under %d days, the series is neither tested nor decomposed", timeseries.MIN_OBSERVED_DAYS)
+        log.warning(
+            "With sales on under %d days, the series is neither tested nor decomposed", timeseries.MIN_OBSERVED_DAYS
+        )
 
 
 def run_series_by_dimension(sales: DataFrame, dimensions: Sequence[str], results: ResultFolder) -> None:

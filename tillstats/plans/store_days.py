@@ -5,14 +5,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named
+from tillstats.functions.formulas import derive, named
 from tillstats.plans.cleaning import cleaned_sales
 from tillstats.schema import CLEAN_SALE_DDL, SALE_COLUMNS
 from tillstats.session import concurrently
 from tillstats.sources.delimited import REJECTION_DDL
 from tillstats.sources.uploads import IS_EMPTY, parse_uploads, quarantined
 from tillstats.storage.incremental import BATCH_ID, AppendTable, KeyedTable
-from tillstats.storage.scratch import materialize, materialize_sized
+from tillstats.storage.scratch import materialize, materialize_sized, scratch_scope
 
 STORE_DAY = ("report_store", "report_day")
 _FILE_DDL = "report_store bigint, report_day date, file_id bigint"
@@ -32,35 +32,36 @@ class StoreDayTable:
         self.current_files = KeyedTable(
             spark, f"{path}/current_files", f"{_FILE_DDL}, received_at timestamp_ltz, sales_batch bigint", STORE_DAY
         )
-        self.quarantine = KeyedTable(spark, f"{path}/quarantine", f"file_id bigint, {REJECTION_DDL}", ["file_id", "line_no"])
+        self.quarantine = KeyedTable(
+            spark, f"{path}/quarantine", f"file_id bigint, {REJECTION_DDL}", ["file_id", "line_no"]
+        )
 
     def apply(self, uploads: DataFrame) -> None:
         """Apply a batch of uploads. Zero-byte files, and files no newer than the current one, change nothing."""
-        sales_batch = self._sales.next_batch_id()
-        parsed, newer = concurrently(
-            self.spark,
-            lambda: materialize(parse_uploads(uploads)),
-            lambda: materialize_sized(self._newer_files(uploads).select("*", *named(sales_batch=f"{sales_batch}L"))),
-        )
-
-        def replace_days() -> None:
-            if newer.rows:
-                lines = parsed.where("reason IS NULL").join(newer.frame.select("file_id"), "file_id", "left_semi")
-                sales = cleaned_sales(lines, [*STORE_DAY, "file_id", *SALE_COLUMNS], "line_no")
-                by_day = sales.hint("rebalance", "report_day").sortWithinPartitions("report_day", "report_store")
-                self._sales.append(sales_batch, by_day)
-                self.current_files.upsert(self.current_files.next_batch_id(), newer.frame)
-
-        def set_aside() -> None:
-            self.quarantine.upsert(self.quarantine.next_batch_id(), quarantined(uploads, parsed))
-
-        concurrently(self.spark, replace_days, set_aside)
+        with scratch_scope(self.spark):
+            parsed, newer = concurrently(
+                self.spark,
+                lambda: materialize(parse_uploads(uploads)),
+                lambda: materialize_sized(self._newer_files(uploads)),
+            )
+            concurrently(
+                self.spark,
+                lambda: self._replace_days(newer.frame, parsed) if newer.rows else None,
+                lambda: self.quarantine.upsert(self.quarantine.next_batch_id(), quarantined(uploads, parsed)),
+            )
 
     def read(self) -> DataFrame:
         """The current sales. A filter on ``report_day`` skips folders, and one on ``report_store`` row groups."""
         current = self.current_files.read().withColumnRenamed("sales_batch", BATCH_ID)
         return self._sales.read().join(current, [*STORE_DAY, BATCH_ID], "left_semi").drop(BATCH_ID)
 
+    def _replace_days(self, newer: DataFrame, parsed: DataFrame) -> None:
+        lines = parsed.where("reason IS NULL").join(newer.select("file_id"), "file_id", "left_semi")
+        sales = cleaned_sales(lines, [*STORE_DAY, "file_id", *SALE_COLUMNS], "line_no")
+        batch_id = self._sales.next_batch_id()
+        self._sales.append(batch_id, sales.hint("rebalance", "report_day").sortWithinPartitions(*reversed(STORE_DAY)))
+        self.current_files.upsert(self.current_files.next_batch_id(), derive(newer, sales_batch=f"{batch_id}L"))
+
     def _newer_files(self, uploads: DataFrame) -> DataFrame:
         offered = (
             uploads.where(f"NOT {IS_EMPTY}")

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstats.functions.formatting import number_text, or_not_available, p_value_text, percent_text, verdict_text
-from tillstats.functions.text import LOCAL_ZONE
-from tillstats.schema import CHANNEL, MEASURES
+from tillstats.functions.formulas import named, text
+from tillstats.functions.parsing import LOCAL_ZONE
+from tillstats.schema import AMOUNT, CHANNEL, MEASURES
 from tillstats.session import concurrently
 from tillstats.storage.results import ResultFolder
 
@@ -20,13 +21,13 @@ VIFS_SHOWN = 5
 NO_RESULTS = "  Sin resultados: esta etapa no se completó."
 
 _MEASURE_ORDER = f"find_in_set(measure, '{','.join(MEASURES)}')"
-_CLAIMS = {
-    "h1": "El monto por la app supera al de la web",
-    "h2": "El descuento influye en las unidades",
-    "h3": "Los mayores de 60 años gastan más por venta",
-    "h4": "El monto difiere entre locales",
-    "h5": "La frecuencia de compra se asocia al descuento",
-}
+_CLAIMS = (
+    "El monto por la app supera al de la web",
+    "El descuento influye en las unidades",
+    "Desde los 60 años se gasta más por venta",
+    "El monto difiere entre locales",
+    "La frecuencia de compra se asocia al descuento",
+)
 
 
 class Line(NamedTuple):
@@ -36,18 +37,22 @@ class Line(NamedTuple):
     text: str
 
 
-def _rows(table: DataFrame, template: str, *values: Column | str, order: str | None = None) -> list[str]:
-    """One line per row of a result table whose size is fixed."""
-    lines = table.select(F.expr(order or "0").alias("place"), F.format_string(template, *values).alias("text"))
-    return [row.text for row in sorted(lines.collect())]
+def _rows(table: DataFrame, template: str, *values: str, order: str = "0") -> list[str]:
+    """One line per row of a result table whose size is fixed, sorted by the formula ``order`` and then as text."""
+    lines = table.select(*named(place=order, line=f"format_string({text(template)}, {', '.join(values)})"))
+    return [row.line for row in sorted(lines.collect())]
+
+
+def _count(formula: str) -> str:
+    return number_text(formula, 0)
 
 
-def _count(column: str) -> Column:
-    return number_text(column, 0)
+def _precise(formula: str) -> str:
+    return number_text(formula, 4)
 
 
-def _test(table: DataFrame, name: str, p_value: str, verdict: str, yes: str, no: str) -> list[str]:
-    return _rows(table, f"    {name}: p %s → %s", p_value_text(p_value), verdict_text(verdict, yes, no))
+def _finding(p_value: str, verdict: str, yes: str) -> str:
+    return f"format_string('p %s → %s', {p_value_text(p_value)}, {verdict_text(verdict, yes, f'no {yes}')})"
 
 
 def _preprocessing(results: ResultFolder) -> Iterator[str]:
@@ -56,94 +61,79 @@ def _preprocessing(results: ResultFolder) -> Iterator[str]:
     yield "  Canales principales"
     busiest = channels.dropna().orderBy(F.desc("n_rows"), CHANNEL).limit(CHANNELS_SHOWN)
     yield from _rows(busiest, "    %s: %s ventas", CHANNEL, _count("n_rows"), order="-n_rows")
+
     yield "  Valores faltantes"
-    yield from _rows(
-        missing.select("missing_column", "n_missing", "treatment", "is_mcar").distinct(),
-        "    %s: %s, %s | al azar (MCAR): %s",
-        "missing_column",
-        _count("n_missing"),
-        verdict_text("treatment = 'fill_median'", "imputados con la mediana", "filas eliminadas"),
-        verdict_text("is_mcar"),
-    )
-    yield from _rows(
-        missing,
-        "      sin %s, según %s: p %s → %s",
-        *("missing_column", "measure", p_value_text("p_value"), verdict_text("differs", "difiere", "no difiere")),
-    )
+    columns = missing.where(f"measure = '{AMOUNT}'")
+    treatment = verdict_text("treatment = 'fill_median'", "imputados con la mediana", "filas eliminadas")
+    facts = ("missing_column", _count("n_missing"), treatment, verdict_text("is_mcar"))
+    yield from _rows(columns, "    %s: %s, %s | al azar (MCAR): %s", *facts)
+    differs = _finding("p_value", "differs", "difiere")
+    yield from _rows(missing, "      sin %s, según %s: %s", "missing_column", "measure", differs)
+
     yield "  Valores atípicos (1,5 rangos intercuartílicos)"
     counted = (_count("n_outliers"), percent_text("pct_outliers"))
-    limits = (number_text("lower_limit"), number_text("upper_limit"))
-    yield from _rows(outliers.where("measure != 'any_column'"), "    %s: %s (%s) fuera de [%s; %s]", "measure", *counted, *limits)
+    fenced = ("measure", *counted, number_text("lower_limit"), number_text("upper_limit"))
+    yield from _rows(outliers.where("measure != 'any_column'"), "    %s: %s (%s) fuera de [%s; %s]", *fenced)
     yield from _rows(outliers.where("measure = 'any_column'"), "    En alguna de las dos: %s (%s)", *counted)
 
 
 def _exploration(results: ResultFolder) -> Iterator[str]:
     yield "  Estadística descriptiva"
-    yield from _rows(
-        results.read("describe"),
-        "    %s: media %s | mediana %s | desviación %s | asimetría %s | curtosis %s",
-        "measure",
-        *map(number_text, ("mean", "median", "std")),
-        *(number_text(moment, 4) for moment in ("skewness", "kurtosis")),
-        order=_MEASURE_ORDER,
-    )
+    template = "    %s: media %s | mediana %s | desviación %s | asimetría %s | curtosis %s"
+    shape = (*map(number_text, ("mean", "median", "std")), _precise("skewness"), _precise("kurtosis"))
+    yield from _rows(results.read("describe"), template, "measure", *shape, order=_MEASURE_ORDER)
+
     yield "  Normalidad"
-    yield from _rows(
-        results.read("normality"),
-        "    %s (%s): p %s → %s",
-        *("measure", "test_name", p_value_text("p_value"), verdict_text("is_normal", "normal", "no normal")),
-        order=_MEASURE_ORDER,
-    )
+    tested = ("measure", "test_name", _finding("p_value", "is_normal", "normal"))
+    yield from _rows(results.read("normality"), "    %s (%s): %s", *tested, order=_MEASURE_ORDER)
+
     yield "  Correlaciones (* significativa)"
     pairs = results.read("correlation").where("measure_a < measure_b")
     yield from _rows(pairs, "    %s y %s (%s): %s", "measure_a", "measure_b", "method", or_not_available("label"))
+
     yield "  Canales y locales"
     association = (number_text("chi2"), p_value_text("p_value"), number_text("cramers_v"))
     yield from _rows(results.read("independence"), "    Independencia: χ² %s | p %s | V de Cramér %s", *association)
-    amounts = results.read("channel_amount")
-    yield from _rows(amounts, "    Monto por canal, ANOVA: F %s | p %s", number_text("f_statistic"), p_value_text("anova_p"))
-    yield from _test(amounts, "Monto por canal, Kruskal-Wallis", "kruskal_p", "rejects", "difiere", "no difiere")
+    amounts = (number_text("f_statistic"), p_value_text("anova_p"), _finding("kruskal_p", "rejects", "difiere"))
+    template = "    Monto por canal: ANOVA F %s, p %s | Kruskal-Wallis %s"
+    yield from _rows(results.read("channel_amount"), template, *amounts)
 
 
 def _hypotheses(results: ResultFolder) -> Iterator[str]:
-    claims = F.create_map(*(F.lit(part) for claim in _CLAIMS.items() for part in claim))
-    yield from _rows(
-        results.read("verdicts"),
-        "  %s. %s: p %s | efecto %s → %s",
-        *(F.replace("hypothesis", F.lit("h"), F.lit("H")), claims[F.col("hypothesis")], p_value_text("p_value")),
-        *(number_text("effect", 4), verdict_text("rejects", "se rechaza H0", "no se rechaza H0")),
-    )
+    number = "int(substr(hypothesis, 2))"
+    claim, finding = f"elt({number}, {', '.join(map(text, _CLAIMS))})", _finding("p_value", "rejects", "se rechaza H0")
+    yield from _rows(results.read("verdicts"), "  H%d. %s: efecto %s | %s", number, claim, _precise("effect"), finding)
+
     yield "  Detalle"
     yield from _rows(results.read("h1"), "    H1 compara %s con %s", "channel_a", "channel_b")
-    yield from _rows(
-        results.read("h2"),
-        "    H2: pendiente %s | R² %s | ρ de Spearman %s%s",
-        *(number_text(figure, 4) for figure in ("slope", "r2", "rho")),
-        verdict_text("constant_units", " (las unidades son constantes)", ""),
-    )
-    stores = map(_count, ("stores_compared", "stores_excluded"))
+    line = (*map(_precise, ("slope", "r2", "rho")), verdict_text("constant_units", " (unidades constantes)", ""))
+    yield from _rows(results.read("h2"), "    H2: pendiente %s | R² %s | ρ de Spearman %s%s", *line)
+    stores = (_count("stores_compared"), _count("stores_excluded"))
     yield from _rows(results.read("h4"), "    H4 compara %s locales y excluye %s con pocas ventas", *stores)
 
 
 def _model(results: ResultFolder) -> Iterator[str]:
     summary = results.read("summary")
     yield from _rows(summary, "  Ventas: %s de entrenamiento | %s de prueba", _count("n_train"), _count("n_test"))
-    explained = (number_text("r2", 4), number_text("adj_r2", 4), number_text("aic"), number_text("bic"))
+    explained = (_precise("r2"), _precise("adj_r2"), number_text("aic"), number_text("bic"))
     yield from _rows(summary, "  R² %s | R² ajustado %s | AIC %s | BIC %s", *explained)
-    yield from _rows(summary, "  Error en prueba: RMSE %s CLP | MAE %s CLP", number_text("rmse_test"), number_text("mae_test"))
+    errors = (number_text("rmse_test"), number_text("mae_test"))
+    yield from _rows(summary, "  Error en prueba: RMSE %s CLP | MAE %s CLP", *errors)
+
     yield "  Supuestos"
-    for table, name, verdict in (
+    for table, assumption, verdict in (
         ("breusch_pagan", "Varianza constante (Breusch-Pagan)", "homoscedastic"),
         ("residual_normality", "Residuos normales (Shapiro-Wilk)", "is_normal"),
         ("ramsey_reset", "Linealidad (RESET de Ramsey)", "is_linear"),
     ):
-        yield from _test(results.read(table), name, "p_value", verdict, "se cumple", "no se cumple")
+        yield from _rows(results.read(table), f"    {assumption}: %s", _finding("p_value", verdict, "se cumple"))
+
     yield "  Variables descartadas por colinealidad"
-    dropped = results.read("collinearity").where("NOT kept")
-    twins = _rows(dropped, "    %s: |r| %s con %s", "feature", number_text("abs_r", 4), "correlated_with", order="feature_no")
-    yield from twins or ["    ninguna"]
+    dropped, twin = results.read("collinearity").where("NOT kept"), ("feature", _precise("abs_r"), "correlated_with")
+    yield from _rows(dropped, "    %s: |r| %s con %s", *twin, order="feature_no") or ["    ninguna"]
+
     yield "  Mayor inflación de varianza"
-    rating = F.expr("decode(rating, 'acceptable', 'aceptable', 'moderate', 'moderada', 'problemática')")
+    rating = "decode(rating, 'acceptable', 'aceptable', 'moderate', 'moderada', 'problemática')"
     worst = results.read("vif").where(f"vif_rank <= {VIFS_SHOWN}")
     yield from _rows(worst, "    %s: VIF %s (%s)", "feature", number_text("vif"), rating, order="vif_rank")
 
@@ -152,24 +142,20 @@ def _series(results: ResultFolder) -> Iterator[str]:
     summary = results.read("summary")
     days = (_count("n_days"), _count("n_filled"), number_text("daily_mean"))
     yield from _rows(summary, "  Días: %s, de ellos %s interpolados | media diaria %s CLP", *days)
-    strengths = map(number_text, ("trend_strength", "seasonal_strength"))
+    strengths = (number_text("trend_strength"), number_text("seasonal_strength"))
     yield from _rows(summary, "  Fuerza de la tendencia %s | de la estacionalidad semanal %s", *strengths)
-    peaks = (number_text("peak_acf", 4), _count("peak_lag"), number_text("acf_lag7", 4))
+    peaks = (_precise("peak_acf"), _count("peak_lag"), _precise("acf_lag7"))
     yield from _rows(summary, "  Autocorrelación máxima %s, con rezago %s | con rezago 7: %s", *peaks)
-    yield "  Estacionariedad"
-    for test in ("adf", "kpss"):
-        yield from _test(summary, test.upper(), f"{test}_p", f"{test}_stationary", "estacionaria", "no estacionaria")
+    findings = (_finding(f"{test}_p", f"{test}_stationary", "estacionaria") for test in ("adf", "kpss"))
+    yield from _rows(summary, "  ADF: %s | KPSS: %s", *findings)
 
 
 def _slices(results: ResultFolder) -> Iterator[str]:
     reports = results.read("reports")
     yield from _rows(reports, "  %s tramos con %s ventas", _count("count(*)"), _count("sum(n)"))
-    yield from _rows(
-        reports,
-        "    Tramo %02d: %s ventas | mediana %s | media %s | IC 95%% [%s; %s]",
-        *("slice_no", _count("n"), *map(number_text, ("median", "mean", "ci_low", "ci_high"))),
-        order="slice_no",
-    )
+    template = "    Tramo %02d: %s ventas | mediana %s | media %s | IC 95%% [%s; %s]"
+    amounts = map(number_text, ("median", "mean", "ci_low", "ci_high"))
+    yield from _rows(reports, template, "slice_no", _count("n"), *amounts, order="slice_no")
 
 
 SECTIONS: dict[str, tuple[str, Callable[[ResultFolder], Iterator[str]]]] = {
@@ -194,8 +180,8 @@ def report_lines(spark: SparkSession, stages: Mapping[str, ResultFolder], seed:
         f"Generado: {datetime.datetime.now(ZoneInfo(LOCAL_ZONE)):%d/%m/%Y %H:%M:%S}",
         f"Semilla: {seed}",
     ]
-    lines = [Line("heading", text) for text in heading]
+    lines = [Line("heading", line) for line in heading]
     bodies = concurrently(spark, *map(body, SECTIONS))
     for number, (stage, texts) in enumerate(zip(SECTIONS, bodies), 1):
-        lines += [Line(stage, text) for text in ("", f"{number}. {SECTIONS[stage][0]}", "=" * WIDTH, *texts)]
+        lines += [Line(stage, line) for line in ("", f"{number}. {SECTIONS[stage][0]}", "=" * WIDTH, *texts)]
     return lines

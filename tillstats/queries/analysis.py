@@ -5,6 +5,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstats.functions.formulas import named, stack, text
 from tillstats.operators.grouped import union_all
 from tillstats.plans.analysis import STAGES, Analysis, analyse
 from tillstats.plans.exploration import run_exploration
@@ -26,9 +27,8 @@ class _DrillFailure(RuntimeError):
 def _metrics(table: DataFrame, labels: Mapping[str, str], *columns: str, **formulas: str) -> DataFrame:
     """A result table's figures as rows of ``metric`` and ``metric_value``, after the ``labels``."""
     figures = {column: column for column in columns} | formulas
-    pairs = ", ".join(f"'{name}', double({formula})" for name, formula in figures.items())
-    leading = (f"{formula} AS {name}" for name, formula in labels.items())
-    return table.selectExpr(*leading, f"stack({len(figures)}, {pairs}) AS (metric, metric_value)")
+    rows = ({"metric": text(name), "metric_value": f"double({formula})"} for name, formula in figures.items())
+    return table.select(*named(**labels), stack(rows))
 
 
 def explore_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def explore_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
     run_exploration(materialize(inputs.prepared(spark, data_dir, CHANNEL, STORE, *MEASURES)), results)
 
     def figures(analysis: str, subject: str, *columns: str, where: str = "true") -> DataFrame:
-        return _metrics(results.read(analysis).where(where), {"analysis": f"'{analysis}'", "subject": subject}, *columns)
+        return _metrics(results.read(analysis).where(where), {"analysis": text(analysis), "subject": subject}, *columns)
 
     in_order = " < ".join(f"find_in_set({side}, '{','.join(MEASURES)}')" for side in ("measure_a", "measure_b"))
     return union_all(
@@ -51,7 +51,9 @@ def explore_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def full_analysis_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The headline figures of the whole analysis of the delimited exports, from loading to the text report.
 
     If ``data_dir`` has no table of export lines, it is read as Latin-1 text files.
@@ -61,11 +63,11 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
     run = analyse(spark, table if files.exists(spark, table) else data_dir, output_dir, seed)
 
     def figures(section: str, name: str, *columns: str, where: str = "true", **formulas: str) -> DataFrame:
-        return _metrics(run.table(section, name).where(where), {"section": f"'{section}'"}, *columns, **formulas)
+        return _metrics(run.table(section, name).where(where), {"section": text(section)}, *columns, **formulas)
 
     def total_rows(section: str, name: str, column: str) -> DataFrame:
         total = run.table(section, name).selectExpr(f"nvl(sum({column}), 0) AS n_rows")
-        return _metrics(total, {"section": f"'{section}'"}, "n_rows")
+        return _metrics(total, {"section": text(section)}, "n_rows")
 
     verdicts = run.table("hypotheses", "verdicts")
     return union_all(
@@ -84,7 +86,9 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def analysis_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def analysis_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A recovery drill: the analysis is stopped halfway through its series stage and then restarted.
 
     Returns what became of each stage in both attempts, which shows that finished work is kept and reused.
@@ -96,12 +100,16 @@ def analysis_restart(spark: SparkSession, data_dir: str, output_dir: str | None
 
     output_dir = ResultFolder.for_job(spark, "analysis_restart", output_dir).path
     with suppress(_DrillFailure):
-        Analysis(spark, SALES.path(data_dir), output_dir, seed).run(STAGES | {"series": stop_halfway})
+        Analysis(spark, SALES.path(data_dir), output_dir, seed).run(STAGES | {"series": stop_halfway}, overlap=False)
     return analyse(spark, SALES.path(data_dir), output_dir, seed).history()
 
 
-def results_text_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def results_text_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The lines of the Spanish report on the sales history. Stages already in ``output_dir`` are not run again."""
-    run = analyse(spark, SALES.path(data_dir), ResultFolder.for_job(spark, "results_text_report", output_dir).path, seed)
+    run = analyse(
+        spark, SALES.path(data_dir), ResultFolder.for_job(spark, "results_text_report", output_dir).path, seed
+    )
     numbered = [(number, *line) for number, line in enumerate(run.report, 1)]
     return small_frame(spark, numbered, "line_no int, section string, line_text string")

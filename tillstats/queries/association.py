@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstats.functions.distributions import correlation_p, rejects
+from tillstats.functions.formulas import derive
 from tillstats.operators.correlation import correlations, pearson
 from tillstats.operators.frequencies import by_measure, frequencies
 from tillstats.operators.normality import normality
@@ -30,14 +31,16 @@ def normality_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear correlation of every pair of measures, with its significance."""
     pairs = pearson(inputs.prepared(spark, data_dir, *MEASURES), MEASURES).withColumnRenamed("pearson_r", "r")
-    return pairs.withColumn("p_value", correlation_p("r", "n")).withColumn("significant", rejects())
+    return derive(pairs, p_value=correlation_p("r", "n"), significant=rejects())
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled correlation heat map: Pearson where both measures are normal, Spearman elsewhere."""
     sales = materialize(inputs.prepared(spark, data_dir, *MEASURES))
     pairs, normal = concurrently(
-        spark, lambda: correlations(sales, MEASURES), lambda: exploration.normal_measures(normality(measure_frequencies(sales)))
+        spark,
+        lambda: correlations(sales, MEASURES),
+        lambda: exploration.normal_measures(normality(measure_frequencies(sales))),
     )
     return exploration.correlation_heat_map(pairs, normal)
 
@@ -45,7 +48,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlations_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear and rank correlations of every pair of measures within each store."""
     sales = materialize(inputs.prepared(spark, data_dir, STORE, *MEASURES).where(f"{STORE} IS NOT NULL"))
-    return correlations(sales, MEASURES, [STORE]).withColumn("spearman_p", correlation_p("spearman_rho", "n"))
+    return derive(correlations(sales, MEASURES, [STORE]), spearman_p=correlation_p("spearman_rho", "n"))
 
 
 def approx_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

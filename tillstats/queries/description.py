@@ -40,8 +40,12 @@ def channel_store_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_average_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid sale's rank by amount, ties averaged, in the chain and in its store."""
     sales = inputs.valid(spark, data_dir, ROW_NO, STORE, AMOUNT)
-    in_store = with_average_rank(sales, AMOUNT, [STORE]).selectExpr(*sales.columns, f"nvl2({STORE}, average_rank, NULL) AS store_rank")
-    return with_average_rank(in_store, AMOUNT, among=sales).select(*sales.columns, "average_rank", "tie_size", "store_rank")
+    in_store = with_average_rank(sales, AMOUNT, [STORE]).selectExpr(
+        *sales.columns, f"nvl2({STORE}, average_rank, NULL) AS store_rank"
+    )
+    return with_average_rank(in_store, AMOUNT, among=sales).select(
+        *sales.columns, "average_rank", "tie_size", "store_rank"
+    )
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

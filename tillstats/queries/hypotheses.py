@@ -38,7 +38,9 @@ def frequency_discount_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypotheses.frequency_test(inputs.prepared(spark, data_dir, CUSTOMER, TIME, DISCOUNT))
 
 
-def hypothesis_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def hypothesis_suite(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The verdict and effect size of all five hypotheses, stored with their details and chart data."""
     results = ResultFolder.for_job(spark, "hypothesis_suite", output_dir)
     hypotheses.run_hypotheses(inputs.prepared(spark, data_dir, *HYPOTHESIS_INPUTS), results, seed)
@@ -52,7 +54,9 @@ def hypotheses_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hypotheses_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five verdicts with flagged outliers set aside, and whether that changes them."""
-    return hypotheses.verdicts_among(inputs.prepared(spark, data_dir, *HYPOTHESIS_INPUTS, IS_OUTLIER), f"NOT {IS_OUTLIER}")
+    return hypotheses.verdicts_among(
+        inputs.prepared(spark, data_dir, *HYPOTHESIS_INPUTS, IS_OUTLIER), f"NOT {IS_OUTLIER}"
+    )
 
 
 def sku_discount_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,9 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_files_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def store_files_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """The sales table that results from applying the store files in order of arrival, resent days replaced."""
     table = StoreDayTable(spark, ResultFolder.for_job(spark, "store_files_upsert", output_dir).path)
     for batch in arrival_batches(UPLOADS.read(spark, data_dir), batches):

@@ -59,7 +59,9 @@ def train_test_assignment(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     return split_train_test(materialize(inputs.prepared(spark, data_dir, STORE)), ROW_NO, seed)
 
 
-def amount_model_training(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def amount_model_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The fit, held-out errors and assumption checks of the model trained on 70% of the sales.
 
     Stores the split, the model, its coefficient and inflation tables, and the data of the diagnostic charts.
@@ -89,12 +91,14 @@ def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breusch_pagan_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the variance of the model's errors depends on its features."""
-    return diagnostics.specification_tests(_training(spark, data_dir)).breusch_pagan
+    training = _training(spark, data_dir)
+    return diagnostics.variance_test(training, diagnostics.residual_moments(training))
 
 
 def ramsey_reset_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether squared fitted values improve the model, which would mean that it is not linear."""
-    return diagnostics.specification_tests(_training(spark, data_dir)).ramsey_reset
+    training = _training(spark, data_dir)
+    return diagnostics.linearity_test(training, diagnostics.residual_moments(training))
 
 
 def residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +124,9 @@ def residual_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_scatter_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charts of residual against fitted and fitted against actual amounts, as counts on a grid."""
-    return scatter_grids(_training(spark, data_dir).residuals(), diagnostics.RESIDUAL_CHART | diagnostics.PREDICTION_CHART)
+    return scatter_grids(
+        _training(spark, data_dir).residuals(), diagnostics.RESIDUAL_CHART | diagnostics.PREDICTION_CHART
+    )
 
 
 def store_regressions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,9 @@ def missingness_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interquartile limits of amount and discount in the prepared sales, and how many sales pass them."""
-    return preprocessing.outlier_report(preprocessing.prepare(SALES.read(spark, data_dir), [AMOUNT, DISCOUNT, IS_OUTLIER]))
+    return preprocessing.outlier_report(
+        preprocessing.prepare(SALES.read(spark, data_dir), [AMOUNT, DISCOUNT, IS_OUTLIER])
+    )
 
 
 def scaler_parameters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,15 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstats.operators import timeseries
 from tillstats.operators.grouped import SCOPE
 from tillstats.operators.timeseries import IS_LONG_ENOUGH
-from tillstats.plans.series import amount_series, daily_amounts, run_chain_series, run_series_by_dimension
+from tillstats.plans.series import daily_amounts, run_chain_series, run_series_by_dimension
 from tillstats.queries import inputs
 from tillstats.schema import AMOUNT, CHANNEL, SKU, STORE, TIME
 from tillstats.storage.results import ResultFolder
 from tillstats.storage.scratch import materialize
 
 
+def _daily_per(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    return daily_amounts(inputs.cleaned(spark, data_dir, key, TIME, AMOUNT), [key])
+
+
 def _series_per(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    return amount_series(inputs.cleaned(spark, data_dir, key, TIME, AMOUNT), [key])
+    return timeseries.packed_series(_daily_per(spark, data_dir, key), [key])
 
 
 def daily_sales_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +43,19 @@ def all_series_analysis(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def store_daily_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales from its first day to its last, with days without sales interpolated."""
-    daily = daily_amounts(inputs.cleaned(spark, data_dir, STORE, TIME, AMOUNT), [STORE])
-    return timeseries.fill_gaps(daily, [STORE]).drop("n_rows")
+    return timeseries.fill_gaps(_daily_per(spark, data_dir, STORE), [STORE]).drop("n_rows")
 
 
 def store_adf_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The augmented Dickey-Fuller test for a unit root in each store with sales on at least 15 days."""
     tests = timeseries.with_unit_root_test(_series_per(spark, data_dir, STORE).where(IS_LONG_ENOUGH))
     return tests.selectExpr(
-        STORE, "n_days", "adf_lag AS used_lag", "adf_statistic AS statistic", "adf_p AS p_value", "adf_stationary AS stationary"
+        STORE,
+        "n_days",
+        "adf_lag AS used_lag",
+        "adf_statistic AS statistic",
+        "adf_p AS p_value",
+        "adf_stationary AS stationary",
     )
 
 
@@ -67,7 +75,8 @@ def store_stl_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.correlations_by_lag(timeseries.with_autocorrelation(_series_per(spark, data_dir, STORE)), [STORE])
+    correlated = timeseries.with_autocorrelation(_series_per(spark, data_dir, STORE), partial=True)
+    return timeseries.correlations_by_lag(correlated, [STORE])
 
 
 def store_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +91,7 @@ def store_partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFra
 
 def sku_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span and mean of each product's daily series, and how much of it is interpolated."""
-    return _series_per(spark, data_dir, SKU).drop("amounts")
+    return timeseries.gap_summary(_daily_per(spark, data_dir, SKU), [SKU])
 
 
 def sku_seasonal_strength(spark: SparkSession, data_dir: str) -> DataFrame:

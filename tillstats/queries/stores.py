@@ -41,12 +41,16 @@ def store_normal_reference_test(spark: SparkSession, data_dir: str, seed: int =
 def store_report_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each store's key figures in Chilean formats, also stored as a text report with a line per store."""
     results = ResultFolder.for_job(spark, "store_report_text", output_dir)
-    texts = results.write("texts", group_reports.store_texts(inputs.prepared(spark, data_dir, STORE, AMOUNT, IS_OUTLIER)))
+    texts = results.write(
+        "texts", group_reports.store_texts(inputs.prepared(spark, data_dir, STORE, AMOUNT, IS_OUTLIER))
+    )
     group_reports.write_store_lines(texts, results.path_of("report"))
     return texts
 
 
-def store_file_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def store_file_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Statistics, tests and a bootstrap interval for every uploaded store file, stored by report day.
 
     If ``data_dir`` has no uploads table, it is read as folders of files by store and day.
@@ -57,7 +61,9 @@ def store_file_reports(spark: SparkSession, data_dir: str, output_dir: str | Non
     return ResultFolder.for_job(spark, "store_file_reports", output_dir).write("reports", reports, ["report_day"])
 
 
-def slice_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def slice_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Statistics, tests and a bootstrap interval for each of 32 consecutive slices of the prepared sales."""
     reports = group_reports.report_slices(inputs.prepared(spark, data_dir, AMOUNT, DISCOUNT), seed)
     return ResultFolder.for_job(spark, "slice_reports", output_dir).write("reports", reports)

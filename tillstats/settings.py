@@ -32,4 +32,5 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a step whose input is small but costly, which adaptive execution would otherwise merge."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(spark.sparkContext.defaultParallelism, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))

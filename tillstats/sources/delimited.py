@@ -11,11 +11,11 @@ A parsed line has the fifteen typed sale columns, ``n_fields``, ``header_fields`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named
-from tillstats.functions.text import parse_number, strip_space
-from tillstats.operators.grouped import Grouped, keyed, tally
+from tillstats.functions.formulas import derive, evaluated_once, named, text
+from tillstats.functions.parsing import parse_number, strip_space
+from tillstats.operators.grouped import SCOPE, Grouped, as_one_group, side_by_side, summarize
 from tillstats.operators.joins import attach
-from tillstats.schema import ROW_NO, SALE_FIELDS
+from tillstats.schema import SALE_COLUMNS, SALE_FIELDS
 from tillstats.storage.scratch import Sized, materialize, materialize_sized
 
 ENCODING = "ISO-8859-1"
@@ -25,7 +25,7 @@ REJECTION_DDL = "line_no bigint, reason string, n_fields int, header_fields int,
 
 # Possessive quantifiers keep the match linear, and off the stack, on very long fields.
 _FIELD_AND_SEPARATOR = r'("(?:[^"]++|"")*+"|[^;]*+);'
-_REQUIRED = f"array({', '.join(map(repr, REQUIRED_NAMES))})"
+_REQUIRED = f"array({', '.join(map(text, REQUIRED_NAMES))})"
 _CANONICAL = "if(name = 'GÉNERO', 'GENERO', name)"
 
 
@@ -45,13 +45,13 @@ def with_layout(files: DataFrame, header: Column) -> DataFrame:
     ``positions`` of the sale columns among them, and the ``missing_columns`` and ``unexpected_columns``.
     """
     names = F.when(header != "", F.transform(split_fields(header), strip_space)).otherwise(F.array())
-    return files.withColumn("header_names", names).selectExpr(
-        "*",
-        "size(header_names) AS header_fields",
-        f"""transform({_REQUIRED}, wanted ->
-                int(array_position(transform(header_names, name -> {_CANONICAL}), wanted)) - 1) AS positions""",
-        f"array_except({_REQUIRED}, transform(header_names, name -> {_CANONICAL})) AS missing_columns",
-        f"filter(header_names, name -> NOT array_contains({_REQUIRED}, {_CANONICAL})) AS unexpected_columns",
+    canonical_names = f"transform(header_names, name -> {_CANONICAL})"
+    return derive(
+        files.withColumn("header_names", names),
+        header_fields="size(header_names)",
+        positions=f"transform({_REQUIRED}, wanted -> int(array_position({canonical_names}, wanted)) - 1)",
+        missing_columns=f"array_except({_REQUIRED}, {canonical_names})",
+        unexpected_columns=f"filter(header_names, name -> NOT array_contains({_REQUIRED}, {_CANONICAL}))",
     )
 
 
@@ -60,20 +60,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Empty fields, those missing at the end of a short line, and columns that the header lacks are null.
     """
-    # A generator keeps the optimizer from repeating the split in every filter on a parsed column.
-    split = lines.where("line_text != ''").withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-    texts = {name: f"nullif(get(fields, positions[{i}]), '')" for i, (name, _, _) in enumerate(SALE_FIELDS)}
-    numeric = {name: kind for name, kind, _ in SALE_FIELDS if kind != "string"}
-    typed = split.withColumns(
-        {name: parse_number(F.expr(text), numeric[name]) if name in numeric else F.expr(text) for name, text in texts.items()}
-    )
-    unreadable = " OR ".join(f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in numeric)
-    judged = typed.selectExpr(
-        "*",
-        "size(fields) AS n_fields",
-        f"CASE WHEN n_fields > header_fields THEN 'too_many_fields' WHEN {unreadable} THEN 'bad_number' END AS reason",
-    )
-    return judged.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)")).drop("fields", "positions")
+    split = lines.where("line_text != ''").withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
+    texts = {f"{name}_text": f"nullif(get(fields, positions[{i}]), '')" for i, name in enumerate(SALE_COLUMNS)}
+    values = {name: F.col(f"{name}_text") for name in SALE_COLUMNS}
+    numbers = {name: parse_number(values[name], kind) for name, kind, _ in SALE_FIELDS if kind != "string"}
+    typed = derive(split, n_fields="size(fields)", **texts).withColumns(values | numbers)
+
+    unreadable = " OR ".join(f"({name} IS NULL AND {name}_text IS NOT NULL)" for name in numbers)
+    reason = f"CASE WHEN n_fields > header_fields THEN 'too_many_fields' WHEN {unreadable} THEN 'bad_number' END"
+    judged = derive(typed, reason=reason).drop("fields", "positions", *texts)
+    return judged.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))
 
 
 def file_layouts(lines: DataFrame) -> Sized:
@@ -81,14 +77,14 @@ def file_layouts(lines: DataFrame) -> Sized:
 
     A file's lowest ``line_no`` is its header. ``row_offset`` turns line numbers into positions in all files.
     """
-    headers = materialize_sized(
-        lines.groupBy("file_id").agg(
-            *named(header="min_by(line_text, line_no)", header_no="min(line_no)", weight="max(line_no) - min(line_no)")
-        )
-    )
-    spans, by = keyed(headers.frame, ())
-    placed = Grouped.of(headers.derived(spans), by).accumulate("file_id").frame
-    files = placed.selectExpr("file_id", "header", "header_no", "below - header_no AS row_offset", "weight AS n_lines")
+    spans = summarize(lines, ["file_id"], header_no="min(line_no)", weight="max(line_no) - min(line_no)")
+    # Line numbers alone tell how late a header can come, which spares reading the text of all later lines.
+    latest = spans.agg(F.max("header_no")).first()[0]
+    texts = summarize(lines.where(F.col("line_no") <= latest), ["file_id"], header="min_by(line_text, line_no)")
+    headers = materialize_sized(as_one_group(side_by_side([spans, texts], ["file_id"])))
+
+    placed = Grouped.of(headers, [SCOPE]).accumulate("file_id").frame
+    files = placed.select("file_id", "header", "header_no", *named(row_offset="below - header_no", n_lines="weight"))
     return headers.derived(with_layout(files, F.col("header")))
 
 
@@ -97,7 +93,7 @@ def parse_exports(lines: DataFrame, layouts: Sized | None = None) -> DataFrame:
     layouts = layouts or file_layouts(lines)
     needed = layouts.frame.select("file_id", "header_no", "row_offset", "n_lines", "header_fields", "positions")
     body = attach(lines, layouts.derived(needed), ["file_id"], "n_lines").where("line_no > header_no")
-    return parse_lines(body.withColumn(ROW_NO, F.expr("row_offset + line_no")).drop("header_no", "row_offset"))
+    return parse_lines(derive(body, row_no="row_offset + line_no").drop("header_no", "row_offset"))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -107,21 +103,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     splits by many tasks; each numbers its own lines, and the counts of earlier splits are added afterwards.
     """
     raw = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(path)
-    landed = materialize(
-        raw.select(
-            F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "").alias("line_text"),
-            *named(file_path="_metadata.file_path", split="_metadata.file_block_start", seen="monotonically_increasing_id()"),
-        )
-    )
-    splits = materialize_sized(landed.groupBy("file_path", "split").agg(*named(weight="count(*)", first="min(seen)")))
-    paths = tally(splits.frame, ["file_path"])
-    each_once, by = keyed(paths.frame.withColumn("weight", F.lit(1)), ())
-    file_ids = Grouped.of(paths.derived(each_once), by).accumulate("file_path").frame
-    shifts = (
-        Grouped.of(splits, ["file_path"])
-        .accumulate("split")
-        .frame.selectExpr("file_path", "split", "weight", "below + 1 - first AS shift")
-        .join(file_ids.selectExpr("file_path", "below + 1 AS file_id"), "file_path")
+    line = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
+    place = named(
+        file_path="_metadata.file_path", split="_metadata.file_block_start", seen="monotonically_increasing_id()"
     )
-    numbered = attach(landed, splits.derived(shifts), ["file_path", "split"], "weight")
-    return numbered.selectExpr("file_id", "seen + shift AS line_no", "line_text", "file_path")
+    landed = materialize(raw.select(line.alias("line_text"), *place))
+
+    splits = materialize_sized(summarize(landed, ["file_path", "split"], weight="count(*)", first_seen="min(seen)"))
+    shifts = Grouped.of(splits, ["file_path"]).accumulate("split").derive(shift="below + 1 - first_seen").frame
+    paths = materialize_sized(as_one_group(summarize(splits.frame, ["file_path"], weight="1L")))
+    file_ids = Grouped.of(paths, [SCOPE]).accumulate("file_path").frame.select("file_path", *named(file_id="below + 1"))
+    lookup = shifts.select("file_path", "split", "weight", "shift").join(file_ids, "file_path")
+    numbered = attach(landed, splits.derived(lookup), ["file_path", "split"], "weight")
+    return numbered.select("file_id", *named(line_no="seen + shift"), "line_text", "file_path")

@@ -32,11 +32,15 @@ class Table:
         if files.is_file(spark, path):
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             path = f"{posixpath.dirname(path)}/{{{posixpath.basename(path)}}}"
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {
+            "maxBytesPerTrigger": MAX_BYTES_PER_BATCH
+        }
         return spark.readStream.schema(self.schema).options(**limit).parquet(path)
 
 
 SALES = Table("ventas", f"{ROW_NO} bigint, {SALE_DDL}")
 EXPORT_LINES = Table("ventas_csv", "file_id bigint, line_no bigint, line_text string")
-UPLOADS = Table("reportes_csv", "file_id bigint, local_id bigint, report_day date, received_at timestamp_ltz, file_bytes binary")
+UPLOADS = Table(
+    "reportes_csv", "file_id bigint, local_id bigint, report_day date, received_at timestamp_ltz, file_bytes binary"
+)
 FEED = Table("ventas_feed", f"{MESSAGE_ID} bigint, received_at timestamp_ltz, {SALE_DDL}")

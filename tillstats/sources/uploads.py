@@ -59,7 +59,9 @@ def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
     ``received_at`` is the modification time, and ``file_id`` a hash of store, day and file name.
     """
     contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    scanned = contents.select(*_origin("_metadata.file_path"), *named(received_at="modificationTime", file_bytes="content"))
+    scanned = contents.select(
+        *_origin("_metadata.file_path"), *named(received_at="modificationTime", file_bytes="content")
+    )
     # Spark lists zero-byte files but does not scan them, so they are taken from its listing.
     listed = spark.createDataFrame(pa.table({"path": pa.array(contents.inputFiles(), pa.string())}))
     as_empty = listed.select(*_origin("path"), *named(received_at="timestamp_seconds(0)", file_bytes="X''"))

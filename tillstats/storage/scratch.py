@@ -7,17 +7,22 @@ such a table survives the loss of executors, cuts the lineage, and is read colum
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillstats.functions.formulas import named, quoted
+from tillstats.settings import broadcast_limit
 from tillstats.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: dict[tuple[str, str], str] = {}
 _folder_lock = threading.RLock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,22 +38,35 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def _new_scratch_path(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     with _folder_lock:
         if owner not in _scratch_folders:
-            _scratch_folders[owner] = files.make_temporary_folder(spark, parent, "tillstats-scratch")
-    return f"{_scratch_folders[owner]}/{uuid.uuid4().hex}"
+            _scratch_folders[owner] = files.TemporaryFolder(spark, parent).path
+    return _scratch_folders[owner]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, on leaving, the tables materialized inside. For work that has stored its results by then."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``frame`` once and return its stored copy, which lasts until the application ends.
+    """Compute ``frame`` once and return its stored copy.
 
-    The copy belongs to the session ``reader``, by default the frame's own.
+    The copy lasts as long as the enclosing :func:`scratch_scope`, or else the application. It belongs
+    to the session ``reader``, by default the frame's own.
     """
     spark = reader or frame.sparkSession
-    path = _new_scratch_path(spark)
+    path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -66,6 +84,11 @@ class Sized:
         """The table's size in Spark's row format: a word per column, a null mask, and the texts."""
         return self.rows * 8 * (len(self.frame.columns) + 1) + self.text_bytes
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is within the session's broadcast threshold."""
+        return self.bytes <= broadcast_limit(self.frame.sparkSession)
+
     def derived(self, frame: DataFrame) -> "Sized":
         """The same bounds for a frame made from this one without adding rows or text."""
         return replace(self, frame=frame)

@@ -1,7 +1,9 @@
 """Running totals and statistics from the till feed.
 
 Every job counts each distinct valid sale once, however often and however late it arrives, so its
-result does not depend on the order of messages, on batch boundaries or on restarts.
+result does not depend on the order of messages, on batch boundaries or on restarts. The price is
+a 16-byte key per sale in the state store. A source with a watermark on ``received_at`` bounds that
+state: a sale is then forgotten after the watermark's delay, and a still later copy counts again.
 """
 
 from collections.abc import Sequence
@@ -9,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named
-from tillstats.functions.text import wall_clock
-from tillstats.operators.timeseries import fill_gaps
+from tillstats.functions.formulas import derive
+from tillstats.functions.parsing import wall_clock
+from tillstats.operators.grouped import summarize
+from tillstats.operators.timeseries import daily_totals, fill_gaps
 from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, identified, normalized, valid_sales
-from tillstats.schema import AMOUNT, CHANNEL, DAY, RECEIPT, SKU, STORE, TIME
+from tillstats.schema import AMOUNT, BIRTH_DATE, CHANNEL, DAY, RECEIPT, SKU, STORE, TIME
 from tillstats.session import concurrently
 from tillstats.storage.incremental import KeyedTable
 from tillstats.streaming.job import StreamJob
@@ -21,10 +24,16 @@ from tillstats.streaming.job import StreamJob
 GRACE_DAYS = 1
 
 
+def _first_of_each(stream: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    if "spark.watermarkDelayMs" in stream.schema["received_at"].metadata:
+        timed = stream.select(*keys, *columns, "received_at")
+        return timed.dropDuplicatesWithinWatermark(list(keys)).drop("received_at")
+    return stream.select(*keys, *columns).dropDuplicates(list(keys))
+
+
 def first_sightings(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stream of valid sales, each when it is first seen, with its fingerprint and normalised ``columns``."""
-    sales = identified(valid_sales(messages)).select(*FINGERPRINT, *columns)
-    return normalized(sales.dropDuplicates(list(FINGERPRINT)))
+    return normalized(_first_of_each(identified(valid_sales(messages)), FINGERPRINT, columns))
 
 
 class StoreMoments(StreamJob):
@@ -32,22 +41,22 @@ class StoreMoments(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        figures = "n bigint, mean double, std_pop double, skewness double, kurtosis double, minimum double, maximum double"
-        self.table = KeyedTable(spark, f"{path}/moments", f"{STORE} bigint, {figures}", [STORE])
+        figures = "mean double, std_pop double, skewness double, kurtosis double, minimum double, maximum double"
+        self.table = KeyedTable(spark, f"{path}/moments", f"{STORE} bigint, n bigint, {figures}", [STORE])
 
     def changes(self, source: DataFrame) -> DataFrame:
         varies = f"min({AMOUNT}) < max({AMOUNT})"
         sales = first_sightings(source.where(f"{STORE} IS NOT NULL"), [STORE, AMOUNT])
-        return sales.groupBy(STORE).agg(
-            *named(
-                n="count(*)",
-                mean=f"avg({AMOUNT})",
-                std_pop=f"if({varies}, stddev_pop({AMOUNT}), 0D)",
-                skewness=f"if({varies}, skewness({AMOUNT}), NULL)",
-                kurtosis=f"if({varies}, kurtosis({AMOUNT}), NULL)",
-                minimum=f"min({AMOUNT})",
-                maximum=f"max({AMOUNT})",
-            )
+        return summarize(
+            sales,
+            [STORE],
+            n="count(*)",
+            mean=f"avg({AMOUNT})",
+            std_pop=f"if({varies}, stddev_pop({AMOUNT}), 0D)",
+            skewness=f"if({varies}, skewness({AMOUNT}), NULL)",
+            kurtosis=f"if({varies}, kurtosis({AMOUNT}), NULL)",
+            minimum=f"min({AMOUNT})",
+            maximum=f"max({AMOUNT})",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,8 +75,7 @@ class ChannelSeries(StreamJob):
         self.table = KeyedTable(spark, f"{path}/series", schema, [CHANNEL, DAY])
 
     def changes(self, source: DataFrame) -> DataFrame:
-        sales = first_sightings(source, [CHANNEL, TIME, AMOUNT]).dropna(subset=[CHANNEL, TIME])
-        return sales.groupBy(CHANNEL, F.to_date(TIME).alias(DAY)).agg(*named(n_rows="count(*)", amount=f"sum({AMOUNT})"))
+        return daily_totals(first_sightings(source, [CHANNEL, TIME, AMOUNT]), TIME, AMOUNT, [CHANNEL])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.table.read(keys_of=batch.select(CHANNEL).distinct())
@@ -98,22 +106,23 @@ class StoreDailyTotals(StreamJob):
         self._late = KeyedTable(spark, f"{path}/late_sales", f"{FINGERPRINT_DDL}, {store_day}, {sale}", FINGERPRINT)
 
     def changes(self, source: DataFrame) -> DataFrame:
-        sales = normalized(identified(valid_sales(source))).dropna(subset=[STORE, TIME]).withColumn(DAY, F.to_date(TIME))
+        sales = normalized(identified(valid_sales(source)).drop(BIRTH_DATE)).dropna(subset=[STORE, TIME])
         on_time = F.datediff(F.to_date(wall_clock(F.col("received_at"))), DAY) <= GRACE_DAYS
-        facts = F.when(on_time, F.lit(["exists", "on_time"])).otherwise(F.lit(["exists"]))
-        return sales.select(*FINGERPRINT, *self._SHOWN, F.explode(facts).alias("fact")).dropDuplicates([*FINGERPRINT, "fact"])
+        facts = F.explode(F.when(on_time, F.lit(["exists", "on_time"])).otherwise(F.lit(["exists"])))
+        reported = sales.withColumn(DAY, F.to_date(TIME)).withColumn("fact", facts)
+        return _first_of_each(reported, [*FINGERPRINT, "fact"], self._SHOWN)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        moves = batch.selectExpr("*", "bigint(fact = 'on_time') AS on_time", "1 - 2 * on_time AS late")
-        increments = moves.groupBy(STORE, DAY).agg(
-            *named(
-                n_rows="sum(on_time)",
-                total_amount=f"sum(on_time * {AMOUNT})",
-                late_rows="sum(late)",
-                late_amount=f"sum(late * {AMOUNT})",
-            )
+        moves = derive(batch, on_time="if(fact = 'on_time', 1L, 0L)", late="if(fact = 'on_time', -1L, 1L)")
+        increments = summarize(
+            moves,
+            [STORE, DAY],
+            n_rows="sum(on_time)",
+            total_amount=f"sum(on_time * {AMOUNT})",
+            late_rows="sum(late)",
+            late_amount=f"sum(late * {AMOUNT})",
         )
-        shifts = moves.groupBy(*FINGERPRINT, *self._SHOWN).agg(*named(shift="sum(late)", is_late="sum(late) > 0"))
+        shifts = summarize(moves, [*FINGERPRINT, *self._SHOWN], shift="sum(late)", is_late="sum(late) > 0")
         concurrently(
             self.spark,
             lambda: self.totals.add(batch_id, increments),

@@ -7,12 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstats.storage.scratch import materialize
+from tillstats.storage.scratch import materialize, scratch_scope
 
-# No sale is too late to count, so the fingerprints of sales already seen cannot expire by watermark.
-# They are kept on disk in RocksDB, and only each batch's changes go to the checkpoint.
+# The fingerprints of all sales seen outgrow the heap. They are kept on disk in RocksDB, and only each
+# batch's changes go to the checkpoint.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -60,8 +62,9 @@ class StreamJob(ABC):
         """Follow ``source`` at an interval such as '1 minute', or else only until it has nothing new."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            # Stateful operators must run exactly once per batch, even if the tables already hold it.
-            self.store(materialize(batch, self.spark) if self.is_stateful else batch, batch_id)
+            with scratch_scope(self.spark):
+                # Stateful operators must run exactly once per batch, even if the tables already hold it.
+                self.store(materialize(batch, self.spark) if self.is_stateful else batch, batch_id)
 
         writer = (
             self.changes(source)

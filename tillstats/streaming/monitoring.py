@@ -14,7 +14,7 @@ from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, cleaned_sales
 from tillstats.plans.history import days_of, on_days
 from tillstats.plans.model_diagnostics import ERRORS
 from tillstats.plans.preprocessing import prepare, with_age
-from tillstats.schema import AMOUNT, CUSTOMER, DAY, DISCOUNT, FREQUENCY, IS_OUTLIER, RECEIPT, SKU, STORE, TIME
+from tillstats.schema import CUSTOMER, DAY, DISCOUNT, FREQUENCY, IS_OUTLIER, RECEIPT, SKU, STORE, TIME
 from tillstats.session import concurrently
 from tillstats.storage import files
 from tillstats.storage.incremental import BATCH_ID, AppendTable, KeyedTable
@@ -33,7 +33,9 @@ class OutlierAlerts(StreamJob):
         limits_file = f"{path}/quartiles.json"
         if not files.exists(self.spark, limits_file):
             files.publish_json(self.spark, limits_file, prepare(history, [IS_OUTLIER]).fences)
-        self.fences = {column: Fences(*quartiles) for column, quartiles in files.read_json(self.spark, limits_file).items()}
+        self.fences = {
+            column: Fences(*quartiles) for column, quartiles in files.read_json(self.spark, limits_file).items()
+        }
         sale = f"{TIME} timestamp_ntz, {STORE} bigint, {RECEIPT} bigint, {SKU} string"
         alert = "measure string, observed double, side string, crossed_limit double"
         self.table = AppendTable(self.spark, f"{path}/alerts", f"{sale}, {alert}")
@@ -99,12 +101,16 @@ class CustomerFrequency(StreamJob):
         self.table.add(self._HISTORY_BATCH + 1 + batch_id, self._sums(new, new_rows="count(*)"))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(CUSTOMER, FREQUENCY, "new_rows", *named(mean_discount="try_divide(discount_sum, discounts)"))
+        return self.table.read().select(
+            CUSTOMER, FREQUENCY, "new_rows", *named(mean_discount="try_divide(discount_sum, discounts)")
+        )
 
     def _start_from(self, history: DataFrame) -> None:
         cleaned = cleaned_sales(history.dropna(subset=[CUSTOMER]), [*FINGERPRINT, *self._INPUTS])
         sales = materialize(cleaned.withColumn(DAY, F.to_date(TIME)))
-        in_day_order = sales.select(self._known.columns).repartitionByRange(DAY, FINGERPRINT[0]).sortWithinPartitions(DAY)
+        in_day_order = sales.select(
+            self._known.columns
+        ).repartitionByRange(DAY, FINGERPRINT[0]).sortWithinPartitions(DAY)
         concurrently(
             self.spark,
             lambda: self._known.append(self._HISTORY_BATCH, in_day_order),
@@ -113,5 +119,9 @@ class CustomerFrequency(StreamJob):
 
     @staticmethod
     def _sums(sales: DataFrame, new_rows: str) -> DataFrame:
-        sums = {FREQUENCY: f"count({TIME})", "discounts": f"count({DISCOUNT})", "discount_sum": f"nvl(sum({DISCOUNT}), 0)"}
+        sums = {
+            FREQUENCY: f"count({TIME})",
+            "discounts": f"count({DISCOUNT})",
+            "discount_sum": f"nvl(sum({DISCOUNT}), 0)",
+        }
         return sales.groupBy(CUSTOMER).agg(*named(new_rows=new_rows, **sums))
