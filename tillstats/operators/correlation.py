@@ -6,7 +6,7 @@ rows or a constant column.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, combinations_with_replacement, starmap
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,8 @@ from tillstats.operators.grouped import Grouped, keyed, summarize, tally
 
 MIN_PAIRS = 3
 
+_PAIR = ("measure_a", "measure_b", "n")
+
 
 def _complete_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The rows that have all ``columns``, which become the doubles ``x0``, ``x1``, ..., and their group keys."""
@@ -23,24 +25,26 @@ def _complete_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -
     return keyed(rows.select(*by, *named(**numbered)).dropna(subset=list(numbered)), by)
 
 
-def _coefficient(products: str, a: int, b: int) -> str:
-    """The correlation of columns number ``a`` and ``b`` from the centred products named ``<products>_a_b``."""
-    ratio = f"try_divide({products}_{a}_{b}, sqrt({products}_{a}_{a} * {products}_{b}_{b}))"
-    defined = f"n >= {MIN_PAIRS} AND low_{a} < high_{a} AND low_{b} < high_{b}"
-    return f"if({defined}, greatest(-1D, least(1D, {ratio})), NULL)"
-
-
 def _ranges(count: int) -> dict[str, str]:
     return {f"{name}_{a}": f"{call}(x{a})" for a in range(count) for name, call in (("low", "min"), ("high", "max"))}
 
 
-def _by_pair(sums: DataFrame, columns: Sequence[str], by: Sequence[str], **products: str) -> DataFrame:
-    pairs = (
-        {"measure_a": text(first), "measure_b": text(second), "n": "n"}
-        | {name: _coefficient(prefix, a, b) for name, prefix in products.items()}
-        for (a, first), (b, second) in combinations(enumerate(columns), 2)
-    )
-    return sums.select(*by, stack(pairs))
+def _by_pair(sums: DataFrame, columns: Sequence[str], **coefficients: str) -> DataFrame:
+    """A row per pair with each coefficient, from the centred products of columns a and b named ``<kind>_a_b``."""
+
+    def pair(a: int, b: int) -> dict[str, str]:
+        figures = {"measure_a": text(columns[a]), "measure_b": text(columns[b])}
+        figures["both_vary"] = f"low_{a} < high_{a} AND low_{b} < high_{b}"
+        for kind in coefficients.values():
+            figures |= {kind: f"{kind}_{a}_{b}", f"{kind}_squares": f"{kind}_{a}_{a} * {kind}_{b}_{b}"}
+        return figures
+
+    def coefficient(kind: str) -> str:
+        ratio = f"try_divide({kind}, sqrt({kind}_squares))"
+        return f"if(n >= {MIN_PAIRS} AND both_vary, greatest(-1D, least(1D, {ratio})), NULL)"
+
+    pairs = sums.select("*", stack(starmap(pair, combinations(range(len(columns)), 2))))
+    return derive(pairs, **{name: coefficient(kind) for name, kind in coefficients.items()})
 
 
 def pearson(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +54,7 @@ def pearson(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
         for a, b in combinations_with_replacement(range(len(columns)), 2)
     }
     sums = summarize(*_complete_rows(rows, columns, by), n="count(*)", **_ranges(len(columns)), **covariances)
-    return _by_pair(sums, columns, by, pearson_r="linear")
+    return _by_pair(sums, columns, pearson_r="linear").select(*by, *_PAIR, "pearson_r")
 
 
 def _ranked_sums(rows: DataFrame, columns: Sequence[str], by: Sequence[str], tally_first: bool) -> DataFrame:
@@ -74,7 +78,8 @@ def correlations(
     and should be stored, unless ``tally_first`` is set, which pays when value combinations repeat.
     """
     sums = _ranked_sums(rows, columns, by, tally_first)
-    return _by_pair(sums, columns, by, pearson_r="linear", spearman_rho="ranked")
+    pairs = _by_pair(sums, columns, pearson_r="linear", spearman_rho="ranked")
+    return pairs.select(*by, *_PAIR, "pearson_r", "spearman_rho")
 
 
 def simple_regression(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -84,13 +89,9 @@ def simple_regression(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -
     are 0 and ``p_value`` is 1. Otherwise all figures are null where the correlation is.
     ``x_low`` and ``x_high`` give the range over which the line was fitted.
     """
-    fitted = derive(
-        _ranked_sums(rows, [x, y], by, tally_first=True),
-        r=_coefficient("linear", 0, 1),
-        rank_r=_coefficient("ranked", 0, 1),
-        constant_y="nvl(low_1 = high_1, false)",
-    )
+    fitted = _by_pair(_ranked_sums(rows, [x, y], by, tally_first=True), [x, y], r="linear", rank_r="ranked")
     figures = named(
+        constant_y="nvl(low_1 = high_1, false)",
         slope="if(constant_y, 0D, r * sqrt(try_divide(linear_1_1, linear_0_0)))",
         intercept="if(constant_y, low_1, mean_1 - slope * mean_0)",
         r2="if(constant_y, 0D, r * r)",
@@ -100,7 +101,7 @@ def simple_regression(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -
         x_low="low_0",
         x_high="high_0",
     )
-    return fitted.select(*by, "n", "constant_y", *figures)
+    return fitted.select(*by, "n", *figures)
 
 
 def line_points(lines: DataFrame, by: Sequence[str] = (), points: int = 100) -> DataFrame:

@@ -22,7 +22,7 @@ WEIGHT = "weight"
 SCOPE = "_scope"
 MAX_RANGES = 50_000
 
-_MIN_ROWS_PER_TASK = 10_000
+_SPREAD_ROWS_PER_TASK = range(5_000, 250_000)
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _THROUGH_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -64,11 +64,13 @@ def tally(rows: DataFrame, columns: Sequence[str], weight: str | None = None) ->
     return materialize_sized(summarize(rows, columns, weight=f"sum({quoted(weight)})" if weight else "count(*)"))
 
 
-def _spread(frame: DataFrame, by: list[str], rows: int) -> DataFrame:
-    """Share a modest table among tasks by its rows; by its few bytes, adaptive execution would pick one task."""
-    spark = frame.sparkSession
-    tasks = min(task_count(spark), rows // _MIN_ROWS_PER_TASK)
-    return frame.repartition(tasks, *by) if tasks > 1 and rows <= tasks * rows_per_task(spark) else frame
+def spread(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Deal a modest table out to tasks by its number of ``rows``; by its few bytes, Spark would use one or two.
+
+    A tiny table is not worth the shuffle, and a large one already has enough partitions.
+    """
+    tasks = min(task_count(frame.sparkSession), rows // _SPREAD_ROWS_PER_TASK.start)
+    return frame.repartition(tasks, *keys) if tasks > 1 and rows // tasks in _SPREAD_ROWS_PER_TASK else frame
 
 
 @dataclass(frozen=True)
@@ -86,8 +88,13 @@ class Grouped:
 
     @classmethod
     def of(cls, table: DataFrame | Sized, by: Sequence[str]) -> "Grouped":
-        """Measure and split the groups of ``table``, which should be stored because it is read again."""
+        """Measure and split the groups of ``table``, which should be stored because it is read again.
+
+        A table of unknown size that is a single group is taken to be large.
+        """
         by = list(by)
+        if by == [SCOPE] and not isinstance(table, Sized):
+            return cls(by, None, table)
         frame, rows = (table.frame, table.rows) if isinstance(table, Sized) else (table, table.count())
         spark = frame.sparkSession
         limit = rows_per_task(spark)
@@ -97,11 +104,11 @@ class Grouped:
         sizes = frame.groupBy(by).agg(*named(_rows="count(*)")).where(f"_rows > {limit}")
         hot = sizes.orderBy(F.desc("_rows"), *by).limit(MAX_HOT_KEYS).toArrow() if rows > limit else None
         if not hot:
-            return cls(by, _spread(frame, by, rows))
+            return cls(by, spread(frame, by, rows))
         hot_keys = F.broadcast(spark.createDataFrame(hot, sizes.schema).drop("_rows"))
         small, large = (join_on(frame, hot_keys, by, how) for how in ("left_anti", "left_semi"))
         large_rows = sum(hot["_rows"].to_pylist())
-        return cls(by, _spread(small, by, rows - large_rows), large, large_rows)
+        return cls(by, spread(small, by, rows - large_rows), large, large_rows)
 
     @property
     def frame(self) -> DataFrame:

@@ -89,7 +89,8 @@ def _exploration(results: ResultFolder) -> Iterator[str]:
 
     yield "  Correlaciones (* significativa)"
     pairs = results.read("correlation").where("measure_a < measure_b")
-    yield from _rows(pairs, "    %s y %s (%s): %s", "measure_a", "measure_b", "method", or_not_available("label"))
+    label = or_not_available("replace(label, '.', ',')")
+    yield from _rows(pairs, "    %s y %s (%s): %s", "measure_a", "measure_b", "method", label)
 
     yield "  Canales y locales"
     association = (number_text("chi2"), p_value_text("p_value"), number_text("cramers_v"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import derive, evaluated_once, named, text
 from tillstats.functions.parsing import parse_number, strip_space
-from tillstats.operators.grouped import SCOPE, Grouped, as_one_group, side_by_side, summarize
+from tillstats.operators.grouped import SCOPE, Grouped, as_one_group, side_by_side, spread, summarize
 from tillstats.operators.joins import attach
 from tillstats.schema import SALE_COLUMNS, SALE_FIELDS
 from tillstats.storage.scratch import Sized, materialize, materialize_sized
@@ -68,7 +68,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     unreadable = " OR ".join(f"({name} IS NULL AND {name}_text IS NOT NULL)" for name in numbers)
     reason = f"CASE WHEN n_fields > header_fields THEN 'too_many_fields' WHEN {unreadable} THEN 'bad_number' END"
-    judged = derive(typed, reason=reason).drop("fields", "positions", *texts)
+    judged = typed.withColumn("reason", evaluated_once(F.expr(reason))).drop("fields", "positions", *texts)
     return judged.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))
 
 
@@ -92,7 +92,8 @@ def parse_exports(lines: DataFrame, layouts: Sized | None = None) -> DataFrame:
     """Parse a table of lines wherever they lie, however large a file is. ``row_no`` follows the file order."""
     layouts = layouts or file_layouts(lines)
     needed = layouts.frame.select("file_id", "header_no", "row_offset", "n_lines", "header_fields", "positions")
-    body = attach(lines, layouts.derived(needed), ["file_id"], "n_lines").where("line_no > header_no")
+    dealt = spread(lines, ["file_id", "line_no"], needed.agg(F.sum("n_lines")).first()[0] or 0)
+    body = attach(dealt, layouts.derived(needed), ["file_id"], "n_lines").where("line_no > header_no")
     return parse_lines(derive(body, row_no="row_offset + line_no").drop("header_no", "row_offset"))
 
 
