@@ -458,6 +458,12 @@ def discount_units_effect(tables):
     return [_h2(tables.prepared)]
 
 
+def discount_units_line(tables):
+    line, discounts = _h2(tables.prepared), tables.prepared.porcentaje_descuento
+    for point_no, x in enumerate(np.linspace(discounts.min(), discounts.max(), 100)):
+        yield _row("point_no porcentaje_descuento fitted_units", point_no, x, line["intercept"] + line["slope"] * x)
+
+
 def senior_amount_test(tables):
     return [_h3(tables.prepared)]
 
@@ -633,6 +639,20 @@ def daily_sales_filled(tables):
     return _rows(series.filled_days(tables.prepared))
 
 
+def daily_stl_components(tables):
+    days = series.filled_days(tables.prepared)
+    parts = zip(days.sale_day, days.amount, *series.stl(days.amount.to_numpy()))
+    return [_row("sale_day amount trend seasonal residual", *day) for day in parts]
+
+
+def daily_autocorrelation(tables):
+    x = series.filled_days(tables.prepared).amount.to_numpy()
+    acf = series.autocorrelations(x)
+    for lag, value in enumerate(acf):
+        pacf = series.partial_autocorrelation(acf, lag) if lag else 1.0
+        yield _row("lag_days acf pacf significant", lag, value, pacf, abs(pacf) > 1.959964 / math.sqrt(len(x)))
+
+
 def daily_series_analysis(tables):
     return [series.summary(series.filled_days(tables.prepared))]
 

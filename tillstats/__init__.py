@@ -1,6 +1,6 @@
 """Statistical analysis of retail sales on Apache Spark.
 
-The packages build on each other in this order:
+From general to specific:
 
 - ``functions``: column expressions, and the array routines that run inside tasks.
 - ``storage``: scratch tables, result folders and incrementally maintained tables.

@@ -23,6 +23,12 @@ def discount_units_effect(spark: SparkSession, data_dir: str, output_dir: str |
     return test.drop("x_low", "x_high")
 
 
+def discount_units_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted line of units on discount at 100 evenly spaced discounts, to draw over a scatter sample."""
+    line = line_points(hypotheses.discount_test(inputs.prepared(spark, data_dir, DISCOUNT, UNITS)))
+    return line.withColumnsRenamed({"x": DISCOUNT, "y": "fitted_units"})
+
+
 def senior_amount_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether customers aged 60 or more have larger sales than younger ones."""
     return hypotheses.age_test(inputs.prepared(spark, data_dir, AGE, AMOUNT))

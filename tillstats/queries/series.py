@@ -20,10 +20,25 @@ def _series_per(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     return timeseries.packed_series(_daily_per(spark, data_dir, key), [key])
 
 
+def _chain_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(daily_amounts(inputs.prepared(spark, data_dir, TIME, AMOUNT)))
+
+
 def daily_sales_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's sales on every calendar day, with days without sales interpolated."""
-    daily = materialize(daily_amounts(inputs.prepared(spark, data_dir, TIME, AMOUNT)))
-    return timeseries.fill_gaps(daily, [SCOPE]).drop(SCOPE)
+    return timeseries.fill_gaps(_chain_days(spark, data_dir), [SCOPE]).drop(SCOPE)
+
+
+def daily_stl_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's daily sales split into trend, weekly season and remainder; none under 15 days of sales."""
+    series = timeseries.packed_series(_chain_days(spark, data_dir), [SCOPE]).where(IS_LONG_ENOUGH)
+    return timeseries.components_by_day(timeseries.with_decomposition(series), [])
+
+
+def daily_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The autocorrelation and partial autocorrelation of the chain's daily sales, for up to 30 lags."""
+    series = timeseries.packed_series(_chain_days(spark, data_dir), [SCOPE])
+    return timeseries.correlations_by_lag(timeseries.with_autocorrelation(series, partial=True), [])
 
 
 def daily_series_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
