@@ -1,16 +1,13 @@
 """The session, the data folders and the settings that the tests share."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tests import made_up
 from tests.brute_force.tables import Tables
+from tests.running import SPLIT_SETTINGS, session_settings
 from tillstats.session import build_session, small_frame
-from tillstats.settings import ROWS_PER_TASK_SETTING
-
-TINY_TASK = 40
 
 
 @pytest.fixture(scope="session")
@@ -20,26 +17,9 @@ def spark():
     return session
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change settings of the shared session for a while."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture
 def split(spark):
-    """Make small tables take the paths of huge ones: hardly any group fits a task, and no lookup is broadcast."""
-    with session_settings(spark, {ROWS_PER_TASK_SETTING: TINY_TASK, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, SPLIT_SETTINGS):
         yield
 
 

@@ -3,28 +3,33 @@
 import pytest
 
 from tests.brute_force import expected
-from tests.comparing import assert_same_rows
-from tests.conftest import session_settings
-from tillstats.cli import catalogue
-
-QUERIES = catalogue()
-RANDOM_COLUMNS = ("ci_low", "ci_high", "reference_p")
+from tests.comparing import RANDOM_COLUMNS, assert_same_rows
+from tests.running import QUERIES, SPLIT_SETTINGS, run_ahead
 
 # Between them, these use every operator that treats large groups or large lookups differently.
-SPLITTING = (
-    *("load_sales_csv", "preprocess_sales", "missingness_tests", "sku_price_outliers", "describe_amount_by_group"),
-    *("level_frequencies", "channel_store_crosstab", "amount_average_ranks", "measure_histograms", "measure_densities"),
-    *("amount_box_statistics", "correlations_by_store", "channel_amount_tests", "hypotheses_by_month"),
-    *("store_vs_rest_tests", "residual_qq_points", "store_file_reports"),
-)
+SPLITTING = """
+    load_sales_csv preprocess_sales missingness_tests sku_price_outliers describe_amount_by_group level_frequencies
+    channel_store_crosstab amount_average_ranks measure_histograms measure_densities amount_box_statistics
+    correlations_by_store channel_amount_tests hypotheses_by_month store_vs_rest_tests residual_qq_points
+    store_file_reports
+""".split()
+
+
+@pytest.fixture(scope="module")
+def in_another_zone(request, spark, odd):
+    return run_ahead(request, spark, odd.folder, {"spark.sql.session.timeZone": "Pacific/Auckland"})
+
+
+@pytest.fixture(scope="module")
+def with_split_groups(request, spark, odd):
+    return run_ahead(request, spark, odd.folder, SPLIT_SETTINGS)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(expected, name)])
-def test_matches_brute_force_in_any_time_zone(spark, odd, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_same_rows(QUERIES[name](spark, odd.folder), getattr(expected, name)(odd), RANDOM_COLUMNS)
+def test_matches_brute_force_in_any_time_zone(in_another_zone, odd, name):
+    assert_same_rows(in_another_zone[name].result(), getattr(expected, name)(odd), RANDOM_COLUMNS)
 
 
 @pytest.mark.parametrize("name", SPLITTING)
-def test_matches_brute_force_when_groups_are_split(spark, odd, split, name):
-    assert_same_rows(QUERIES[name](spark, odd.folder), getattr(expected, name)(odd), RANDOM_COLUMNS)
+def test_matches_brute_force_when_groups_are_split(with_split_groups, odd, name):
+    assert_same_rows(with_split_groups[name].result(), getattr(expected, name)(odd), RANDOM_COLUMNS)

@@ -2,12 +2,13 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import session_settings
+from tests.running import session_settings
 from tillstats.operators import grouped, joins
 from tillstats.operators.frequencies import frequencies
 from tillstats.operators.grouped import Grouped
@@ -89,8 +90,9 @@ def test_results_stay_whole_with_more_hot_keys_than_get_special_treatment(skewed
 
 def test_filters_and_projections_reach_the_scan(spark, small):
     plan = plan_of(description.approx_group_quantiles(spark, small.folder))
-    assert "GreaterThan(unidades,0)" in plan
-    assert "ReadSchema: struct<sku:string,unidades:bigint,monto_aplicado:double,local_id:bigint>" in plan
+    needed = "unidades:bigint,monto_aplicado:double"
+    assert re.findall("ReadSchema: struct<(.*)>", plan) == [needed, f"{needed},local_id:bigint", f"sku:string,{needed}"]
+    assert plan.count("GreaterThan(unidades,0)") == 3
 
 
 def test_series_take_two_shuffles_after_cleaning_and_one_python_step(spark, small):

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from tests import made_up
 from tests.brute_force import expected
 from tests.comparing import assert_same_rows, records
-from tests.conftest import session_settings
+from tests.running import session_settings
 from tillstats.errors import InsufficientDataError
 from tillstats.queries import ingest, stores
 from tillstats.sources.delimited import parse_exports, read_text_lines

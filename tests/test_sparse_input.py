@@ -5,8 +5,8 @@ import pytest
 from tests import made_up
 from tests.brute_force import expected
 from tests.brute_force.tables import Tables
-from tests.comparing import assert_same_rows
-from tests.test_queries import QUERIES, RANDOM_COLUMNS
+from tests.comparing import RANDOM_COLUMNS, assert_same_rows
+from tests.running import QUERIES, run_ahead
 from tillstats.errors import InsufficientDataError
 
 ROWS_WITHOUT_SALES = {
@@ -46,9 +46,19 @@ def uniform(tmp_path_factory):
     return Tables(made_up.write_sales(tmp_path_factory.mktemp("uniform"), sales))
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty):
+    return run_ahead(request, spark, empty)
+
+
+@pytest.fixture(scope="module")
+def on_uniform_sales(request, spark, uniform):
+    return run_ahead(request, spark, uniform.folder)
+
+
 @pytest.mark.parametrize(("name", "rows"), ROWS_WITHOUT_SALES.items())
-def test_fixed_shapes_survive_empty_tables(spark, empty, name, rows):
-    assert len(QUERIES[name](spark, empty).collect()) == rows
+def test_fixed_shapes_survive_empty_tables(on_empty_tables, name, rows):
+    assert len(on_empty_tables[name].result()) == rows
 
 
 @pytest.mark.parametrize("name", ["load_summary", "load_sales_csv", "model_coefficients"])
@@ -64,8 +74,8 @@ def test_jobs_that_need_rows_say_so(spark, empty, name):
         *("hypotheses_by_month", "store_vs_rest_tests", "store_report_text", "slice_reports", "daily_series_analysis"),
     ],
 )
-def test_constant_columns_match_brute_force(spark, uniform, name):
-    assert_same_rows(QUERIES[name](spark, uniform.folder), getattr(expected, name)(uniform), RANDOM_COLUMNS)
+def test_constant_columns_match_brute_force(on_uniform_sales, uniform, name):
+    assert_same_rows(on_uniform_sales[name].result(), getattr(expected, name)(uniform), RANDOM_COLUMNS)
 
 
 @pytest.mark.parametrize(

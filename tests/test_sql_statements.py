@@ -4,12 +4,10 @@ import duckdb
 import pytest
 
 from tests.comparing import assert_same_rows
-from tillstats.cli import catalogue
+from tests.running import QUERIES, run_ahead
 from tillstats.queries import sql
 from tillstats.sources.tables import FEED, SALES
 
-QUERIES = catalogue()
-
 
 @pytest.fixture(scope="module")
 def database(small):
@@ -19,6 +17,11 @@ def database(small):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def on_small_tables(request, spark, small):
+    return run_ahead(request, spark, small.folder)
+
+
 @pytest.mark.parametrize("name", [name for name in sql.names() if name in QUERIES])
-def test_matches_its_statement(spark, small, database, name):
-    assert_same_rows(QUERIES[name](spark, small.folder), database.sql(sql.statement(name)).to_arrow_table().to_pylist())
+def test_matches_its_statement(on_small_tables, database, name):
+    assert_same_rows(on_small_tables[name].result(), database.sql(sql.statement(name)).to_arrow_table().to_pylist())

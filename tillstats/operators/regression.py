@@ -166,7 +166,9 @@ class Moments:
         gram = self.products[np.ix_(columns, columns)]
         per_length = np.where(np.diag(gram) > 0, np.diag(gram), np.inf) ** -0.5
         scale = np.outer(per_length, per_length)
-        return columns, scale, gram * scale
+        correlations = gram * scale
+        np.fill_diagonal(correlations, per_length > 0)
+        return columns, scale, correlations
 
 
 def moment_cells(

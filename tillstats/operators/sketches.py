@@ -8,9 +8,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import finite, named, number, quoted
+from tillstats.functions.formulas import finite, named, number, quoted, text
 from tillstats.operators.correlation import correlations, pearson
-from tillstats.operators.grouped import summarize
+from tillstats.operators.grouped import summarize, union_all
 from tillstats.operators.outliers import Fences
 from tillstats.operators.selection import SortedColumn
 from tillstats.session import concurrently, small_frame
@@ -28,11 +28,19 @@ def _percentiles(value: str, fractions: Sequence[float]) -> str:
     return f"percentile_approx({finite(value)}, array({', '.join(map(number, fractions))}), {QUANTILE_ACCURACY})"
 
 
-def estimate_percentiles(rows: DataFrame, value: str, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per group, the exact number ``n`` of finite values and an estimate ``p<percent>`` of each percentile."""
-    estimates = _percentiles(value, [percent / 100 for percent in percents])
-    sketched = summarize(rows, by, n=f"count({finite(value)})", estimates=estimates)
-    return sketched.select(*by, "n", *named(**{f"p{p}": f"double(estimates[{i}])" for i, p in enumerate(percents)}))
+def estimate_percentiles(rows: DataFrame, value: str, dimensions: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """The exact number ``n`` of finite values and an estimate ``p<percent>`` of each percentile.
+
+    There is a row per ``dimension`` and non-null ``group_value``, and one for 'all'. Each dimension is
+    aggregated by itself, because sketching many groups sorts the rows, which is fast only on one plain key.
+    """
+    sketch = {"n": f"count({finite(value)})", "estimates": _percentiles(value, [p / 100 for p in percents])}
+    parts = [summarize(rows, [], dimension="'all'", group_value="'all'", **sketch)]
+    for name in dimensions:
+        level = {"dimension": text(name), "group_value": f"string({quoted(name)})"}
+        parts.append(summarize(rows.dropna(subset=[name]), [name], **level, **sketch).drop(name))
+    estimates = named(**{f"p{percent}": f"double(estimates[{i}])" for i, percent in enumerate(percents)})
+    return union_all(parts).select("dimension", "group_value", "n", *estimates)
 
 
 def estimate_fences(rows: DataFrame, columns: Sequence[str]) -> dict[str, Fences]:

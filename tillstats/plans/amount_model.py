@@ -135,8 +135,14 @@ class Training:
         return [name for name in self.model.encoding.features if name not in self.dropped]
 
     def residuals(self) -> DataFrame:
-        """The scored training sales with ``std_residual``. Residuals of a fit with an intercept have mean zero."""
-        return derive(self.model.score(self.sales), std_residual=f"residual / {number(self.fit.residual_std)}")
+        """The scored training sales with ``std_residual``.
+
+        A fit with an intercept leaves residuals with mean zero. Those of an exact fit are rounding noise, given as 0.
+        """
+        scored = self.model.score(self.sales)
+        if self.fit.is_exact:
+            scored = scored.withColumn("residual", F.lit(0.0))
+        return derive(scored, std_residual=f"residual / {number(self.fit.residual_std)}")
 
 
 def train(sales: DataFrame, encoding: Encoding, training_rows: str = "true") -> Training:

@@ -75,11 +75,14 @@ def report_slices(sales: DataFrame, seed: int = DEFAULT_SEED, slices: int = SLIC
 
 
 def slice_agreement(sales: DataFrame, partitions: tuple[int, int], seed: int = DEFAULT_SEED) -> DataFrame:
-    """Report the slices from two partitionings of the sales, and say for each whether the reports agree."""
+    """Report the slices with two numbers of partitions, and say for each whether the reports agree."""
 
     def reports_from(count: int) -> DataFrame:
-        spread = materialize(sales.select(ROW_NO, AMOUNT, DISCOUNT).repartition(count, ROW_NO))
-        return materialize(report_slices(spread, seed))
+        session = sales.sparkSession.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", count)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        copy = materialize(sales.select(ROW_NO, AMOUNT, DISCOUNT).repartition(count, ROW_NO), session)
+        return materialize(report_slices(copy, seed), sales.sparkSession)
 
     first, second = concurrently(sales.sparkSession, *(partial(reports_from, count) for count in partitions))
     found = differences(first, second, ["slice_no"], absolute=RUN_TOLERANCE, relative=RUN_TOLERANCE)

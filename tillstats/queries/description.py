@@ -7,7 +7,6 @@ from tillstats.operators import sketches
 from tillstats.operators.charts import density_curve, histogram
 from tillstats.operators.contingency import crosstab
 from tillstats.operators.descriptive import ranked_levels, sample_statistics
-from tillstats.operators.frequencies import by_dimension
 from tillstats.operators.outliers import box_statistics, count_outliers
 from tillstats.operators.ranks import with_average_rank
 from tillstats.plans.exploration import AGE_GROUP, amount_frequencies
@@ -66,9 +65,8 @@ def amount_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_group_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount percentiles of the valid sales, within 0.1% in rank, for the chain and every store and product."""
-    sales = inputs.valid(spark, data_dir, STORE, SKU, AMOUNT).withColumn("all", F.lit("all"))
-    groups = by_dimension(sales, ["all", STORE, SKU], [AMOUNT])
-    return sketches.estimate_percentiles(groups, AMOUNT, ["dimension", "group_value"], [5, 25, 50, 75, 95])
+    sales = inputs.valid(spark, data_dir, STORE, SKU, AMOUNT)
+    return sketches.estimate_percentiles(sales, AMOUNT, [STORE, SKU], [5, 25, 50, 75, 95])
 
 
 def approx_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder with checkpoint and tables, and batches that can be replayed."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_start_lock = threading.Lock()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
@@ -73,7 +76,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(handle)
         )
-        with _state_on_disk(self.spark):
+        with _start_lock, _state_on_disk(self.spark):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
