@@ -55,6 +55,20 @@ def test_the_report_shows_stored_figures_in_chilean_format(spark, odd, drilled):
     assert lines == (drilled[0] / REPORT_FILE).read_text("utf-8").splitlines()
 
 
+def test_command_line_reports_stored_stages_without_running_any(odd, drilled, capsys):
+    before = sorted(drilled[0].iterdir())
+    for seed, missing in (("42", 0), ("43", 6)):
+        cli.main(["report", SALES.path(odd.folder), str(drilled[0]), "--seed", seed])
+        assert capsys.readouterr().out.count(NO_RESULTS) == missing
+    assert sorted(drilled[0].iterdir()) == before
+
+
+def test_a_stage_without_enough_data_does_not_stop_the_others(spark, tmp_path):
+    report = analysis.results_text_report(spark, made_up.write_sales(tmp_path, [made_up.sale()])).collect()
+    assert [row.section for row in report if row.line_text == NO_RESULTS] == ["hypotheses"]
+    assert not [row for row in report if "null" in row.line_text]
+
+
 def test_every_chart_has_its_table(spark, drilled):
     charts = {
         "attempt-0001/explore": ["histograms", "densities", "boxes", "correlation"],

@@ -78,3 +78,16 @@ def test_a_running_job_follows_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert job.read().first().n == 2
+
+
+@pytest.mark.parametrize(("kind", "keys_per_sale"), [(StoreMoments, 1), (StoreDailyTotals, 2)])
+def test_a_watermark_lets_old_sales_leave_the_state(spark, tmp_path, kind, keys_per_sale):
+    job = kind(spark, f"{tmp_path}/job")
+    for number, day in enumerate([0, 0, 100]):
+        sale = made_up.sale(fecha=f"{made_up.instant(day):%Y-%m-%d} 12:00:00")
+        message = {"message_id": number, "received_at": made_up.instant(day + 1), **sale}
+        made_up.write_table(tmp_path, FEED.name, [message], f"part-{number}")
+        query = job.start(FEED.stream(spark, str(tmp_path)).withWatermark("received_at", "30 days"))
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[-1].numRowsTotal == keys_per_sale
+    assert sum(row.n if kind is StoreMoments else row.n_rows for row in job.read().collect()) == 2

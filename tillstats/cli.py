@@ -6,9 +6,9 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillstats.plans.analysis import analyse
+from tillstats.plans.analysis import Analysis
 from tillstats.queries import (
     analysis,
     association,
@@ -51,9 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    whole = commands.add_parser("analyse", parents=[common], help="run, or finish, the whole analysis")
-    whole.add_argument("input", help="a delimited file, a folder of them, or a .parquet table")
-    whole.add_argument("output_dir", help="the folder for the results and the report")
+    for command, purpose in (("analyse", "run, or finish, the whole analysis"), ("report", "report its stored stages")):
+        whole = commands.add_parser(command, parents=[common], help=purpose)
+        whole.add_argument("input", help="a delimited file, a folder of them, or a .parquet table")
+        whole.add_argument("output_dir", help="the folder for the results and the report")
 
     single = commands.add_parser("query", parents=[common], help="run one query")
     single.add_argument("name", choices=catalogue(), metavar="name", help="see the list command")
@@ -63,6 +64,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    query = catalogue()[options.name]
+    accepted = inspect.signature(query).parameters.keys() & {"seed", "output_dir"}
+    result = query(spark, options.data_dir, **{name: getattr(options, name) for name in accepted})
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out a command line."""
     options = _parser().parse_args(arguments)
@@ -74,14 +85,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillstats").setLevel(logging.INFO)
     spark = build_session(options.master)
-    if options.command == "analyse":
-        print("\n".join(line.text for line in analyse(spark, options.input, options.output_dir, options.seed).report))
-        return
-
-    query = catalogue()[options.name]
-    accepted = inspect.signature(query).parameters.keys() & {"seed", "output_dir"}
-    result = query(spark, options.data_dir, **{name: getattr(options, name) for name in accepted})
-    if options.save:
-        result.write.parquet(options.save)
+    if options.command == "query":
+        _run_query(spark, options)
     else:
-        result.show(truncate=False)
+        run = Analysis(spark, options.input, options.output_dir, options.seed)
+        lines = run.run().report if options.command == "analyse" else run.stored_report()
+        print("\n".join(line.text for line in lines))

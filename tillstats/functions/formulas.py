@@ -1,6 +1,7 @@
 """Helpers for stating statistics as SQL formulas, which read like the mathematics they implement."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,8 @@ def number(value: float | None) -> str:
 
 
 def text(value: str) -> str:
-    """A Python string as a SQL string."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL string. Braces are escaped too, because Spark expands ``${...}`` in formulas."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
 
 
 def polynomial(x: str, coefficients: Sequence[float]) -> str:
@@ -55,5 +56,5 @@ def finite(name: str) -> str:
 
 
 def evaluated_once(column: Column) -> Column:
-    """A costly column behind a generator, so that the optimizer does not copy it into each filter on it."""
+    """A costly column behind a generator, so that the optimizer does not copy it into each filter or lambda."""
     return F.explode(F.array(column))

@@ -96,7 +96,7 @@ class Analysis:
         time, and each is given the chance to finish; without it they run in order until one fails.
         """
         planned = [name for name in stages if name != "load" or self._needs_load]
-        identity = {"input": self._input_signature(), "seed": self.seed}
+        identity = self._identity()
         attempt = f"attempt-{len(self._attempts()) + 1:04d}"
         self._record(attempt, "plan", {**identity, "stages": planned})
         self.results = {}
@@ -122,17 +122,29 @@ class Analysis:
         schema = "attempt int, stage_no int, stage string, status string, in_report boolean, prepared_rows bigint"
         return small_frame(self.spark, rows, schema)
 
+    def stored_report(self) -> list[Line]:
+        """The report on whichever stages have been finished for this input and seed. No stage is run."""
+        identity = self._identity()
+        attempts = {name: self._finished_in(name, identity) for name in SECTIONS}
+        folders = {name: self._folder(attempt, name) for name, attempt in attempts.items() if attempt}
+        return report_lines(self.spark, folders, self.seed)
+
+    def _folder(self, attempt: str, stage: str) -> ResultFolder:
+        return ResultFolder(self.spark, f"{self.output_dir}/{attempt}/{stage}")
+
+    def _finished_in(self, stage: str, identity: dict) -> str | None:
+        wanted = {**identity, "status": "computed"}.items()
+        return next((attempt for attempt in self._attempts() if wanted <= self._recorded(attempt, stage).items()), None)
+
     def _complete(self, attempt: str, name: str, stage: Stage, identity: dict) -> None:
-        for earlier in self._attempts():
-            outcome = self._recorded(earlier, name)
-            if outcome.get("status") == "computed" and identity.items() <= outcome.items():
-                log.info("Reusing stage %s of %s", name, earlier)
-                self.results[name] = ResultFolder(self.spark, f"{self.output_dir}/{earlier}/{name}")
-                self._record(attempt, name, {**outcome, "status": "reused", "results_in": earlier})
-                return
+        if earlier := self._finished_in(name, identity):
+            log.info("Reusing stage %s of %s", name, earlier)
+            self.results[name] = self._folder(earlier, name)
+            self._record(attempt, name, {**self._recorded(earlier, name), "status": "reused", "results_in": earlier})
+            return
 
         log.info("Running stage %s", name)
-        results = ResultFolder(self.spark, f"{self.output_dir}/{attempt}/{name}")
+        results = self._folder(attempt, name)
         try:
             with scratch_scope(self.spark):
                 stage(self, results)
@@ -155,11 +167,11 @@ class Analysis:
         files.write_text(self.spark, f"{self.output_dir}/{REPORT_FILE}", "\n".join(texts) + "\n")
         self._record(attempt, "report", {"stages": [name for name in SECTIONS if name in self.results], "lines": texts})
 
-    def _input_signature(self) -> str:
-        """A digest of the input files' names, sizes and modification times; their content is not read."""
+    def _identity(self) -> dict:
+        """The seed, and a digest of the input files' names, sizes and modification times; their content is not read."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.input_path)
         digest = "concat_ws(':', count(*), sum(length), bit_xor(xxhash64(path, length, modificationTime)))"
-        return listing.selectExpr(digest).first()[0]
+        return {"input": listing.selectExpr(digest).first()[0], "seed": self.seed}
 
     def _attempts(self) -> list[str]:
         return [path.split("/")[-2] for path in files.matching(self.spark, self.output_dir, "attempt-*/plan.json")]

@@ -18,6 +18,7 @@ from tillstats.storage.scratch import materialize, scratch_scope
 
 # Totals closer than half a cent are the same.
 RECONCILE_TOLERANCE = 0.005
+_UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def days_of(sales: DataFrame) -> list[datetime.date | None]:
@@ -25,12 +26,6 @@ def days_of(sales: DataFrame) -> list[datetime.date | None]:
     return [row[DAY] for row in sales.select(DAY).distinct().collect()]
 
 
-def on_days(days: Sequence[datetime.date | None]) -> Column:
-    """A filter for these sale days that a scan can use to skip all others."""
-    dates = ", ".join(f"DATE '{day.isoformat()}'" for day in days if day is not None)
-    return F.expr(f"{DAY} IN ({dates or 'NULL'})" + (f" OR {DAY} IS NULL" if None in days else ""))
-
-
 class SalesHistory:
     """Distinct valid sales in a plain Parquet table by sale day, with a table of ``daily_totals``.
 
@@ -44,12 +39,19 @@ class SalesHistory:
         totals = f"{DAY} date, history_rows bigint, inserted_rows bigint, total_amount double"
         self.daily_totals = KeyedTable(spark, f"{path}/daily_totals", totals, [DAY])
 
-    def read(self) -> DataFrame:
-        """All stored sales; ``from_feed`` tells those that a merge inserted from those that were loaded."""
+    def read(self, days: Sequence[datetime.date | None] | None = None) -> DataFrame:
+        """The stored sales; with ``days``, only the folders of those days are listed and read.
+
+        ``from_feed`` tells the sales that a merge inserted from those that were loaded.
+        """
+        folders = files.matching(self.spark, self._sales_path, f"{DAY}=*")
+        if days is not None:
+            wanted = {str(day or _UNDATED_FOLDER) for day in days}
+            folders = [folder for folder in folders if folder.rpartition("=")[2] in wanted]
         schema = f"{FINGERPRINT_DDL}, {CLEAN_SALE_DDL}, from_feed boolean, {DAY} date"
-        if not files.exists(self.spark, self._sales_path):
+        if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self._sales_path)
+        return self.spark.read.schema(schema).option("basePath", self._sales_path).parquet(*folders)
 
     def load(self, raw: DataFrame) -> None:
         """Store an extract of past sales."""
@@ -65,7 +67,7 @@ class SalesHistory:
         sales = cleaned_sales(raw, [*FINGERPRINT, *SALE_COLUMNS], key).drop(key)
         offered = materialize(sales.withColumns({"from_feed": F.lit(from_feed), DAY: F.to_date(TIME)}))
         # The files of this frame are listed now, so it keeps showing the table as it was before the append.
-        before = self.read().where(on_days(days_of(offered)))
+        before = self.read(days_of(offered))
         unseen = offered.join(before, list(FINGERPRINT), "left_anti")
         # Rebalancing gives few files per day, yet lets many tasks write a day that is large.
         unseen.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(self._sales_path)

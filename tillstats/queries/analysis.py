@@ -5,6 +5,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstats.errors import InsufficientDataError
 from tillstats.functions.formulas import named, stack, text
 from tillstats.operators.grouped import union_all
 from tillstats.plans.analysis import STAGES, Analysis, analyse
@@ -107,9 +108,13 @@ def analysis_restart(
 def results_text_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The lines of the Spanish report on the sales history. Stages already in ``output_dir`` are not run again."""
-    run = analyse(
-        spark, SALES.path(data_dir), ResultFolder.for_job(spark, "results_text_report", output_dir).path, seed
-    )
+    """The lines of the Spanish report on the sales history.
+
+    Stages already in ``output_dir`` are not run again. One that the data cannot support is shown as missing.
+    """
+    output_dir = ResultFolder.for_job(spark, "results_text_report", output_dir).path
+    run = Analysis(spark, SALES.path(data_dir), output_dir, seed)
+    with suppress(InsufficientDataError):
+        run.run()
     numbered = [(number, *line) for number, line in enumerate(run.report, 1)]
     return small_frame(spark, numbered, "line_no int, section string, line_text string")

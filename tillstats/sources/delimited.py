@@ -26,7 +26,6 @@ REJECTION_DDL = "line_no bigint, reason string, n_fields int, header_fields int,
 # Possessive quantifiers keep the match linear, and off the stack, on very long fields.
 _FIELD_AND_SEPARATOR = r'("(?:[^"]++|"")*+"|[^;]*+);'
 _REQUIRED = f"array({', '.join(map(text, REQUIRED_NAMES))})"
-_CANONICAL = "if(name = 'GÉNERO', 'GENERO', name)"
 
 
 def split_fields(line: Column) -> Column:
@@ -41,17 +40,23 @@ def split_fields(line: Column) -> Column:
 
 
 def with_layout(files: DataFrame, header: Column) -> DataFrame:
-    """Add what a file's ``header`` line says: its ``header_names``, their number ``header_fields``, the
-    ``positions`` of the sale columns among them, and the ``missing_columns`` and ``unexpected_columns``.
+    """Add what a file's ``header`` line says.
+
+    That is its ``header_names``, their number ``header_fields``, the ``positions`` of the sale columns
+    among them, and the ``missing_columns`` and ``unexpected_columns``.
     """
-    names = F.when(header != "", F.transform(split_fields(header), strip_space)).otherwise(F.array())
-    canonical_names = f"transform(header_names, name -> {_CANONICAL})"
+
+    def canonical(field: Column) -> Column:
+        name = strip_space(field)
+        return F.when(name == "GÉNERO", "GENERO").otherwise(name)
+
+    names = F.when(header != "", F.transform(split_fields(header), canonical)).otherwise(F.array())
     return derive(
-        files.withColumn("header_names", names),
+        files.withColumn("header_names", evaluated_once(names)),
         header_fields="size(header_names)",
-        positions=f"transform({_REQUIRED}, wanted -> int(array_position({canonical_names}, wanted)) - 1)",
-        missing_columns=f"array_except({_REQUIRED}, {canonical_names})",
-        unexpected_columns=f"filter(header_names, name -> NOT array_contains({_REQUIRED}, {_CANONICAL}))",
+        positions=f"transform({_REQUIRED}, name -> int(array_position(header_names, name)) - 1)",
+        missing_columns=f"array_except({_REQUIRED}, header_names)",
+        unexpected_columns=f"filter(header_names, name -> NOT array_contains({_REQUIRED}, name))",
     )
 
 

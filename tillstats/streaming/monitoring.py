@@ -11,7 +11,7 @@ from tillstats.functions.formulas import named
 from tillstats.operators.outliers import Fences, crossings, is_outlier
 from tillstats.plans.amount_model import MODEL_FILE, SCORING_INPUTS, saved_model
 from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, cleaned_sales
-from tillstats.plans.history import days_of, on_days
+from tillstats.plans.history import days_of
 from tillstats.plans.model_diagnostics import ERRORS
 from tillstats.plans.preprocessing import prepare, with_age
 from tillstats.schema import CUSTOMER, DAY, DISCOUNT, FREQUENCY, IS_OUTLIER, RECEIPT, SKU, STORE, TIME
@@ -23,6 +23,13 @@ from tillstats.streaming.feed import first_sightings
 from tillstats.streaming.job import StreamJob
 
 
+def _on_the_days_of(sales: DataFrame) -> str:
+    """A filter for the days of these sales, which a scan can use to skip all others."""
+    days = days_of(sales)
+    dates = ", ".join(f"DATE '{day}'" for day in days if day is not None)
+    return f"{DAY} IN ({dates or 'NULL'})" + (f" OR {DAY} IS NULL" if None in days else "")
+
+
 class OutlierAlerts(StreamJob):
     """An alert for each live sale and measure that lies outside the history's outlier limits."""
 
@@ -97,7 +104,7 @@ class CustomerFrequency(StreamJob):
         return first_sightings(source.dropna(subset=[CUSTOMER]), self._INPUTS).withColumn(DAY, F.to_date(TIME))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.join(self._known.read().where(on_days(days_of(batch))), list(FINGERPRINT), "left_anti")
+        new = batch.join(self._known.read().where(_on_the_days_of(batch)), list(FINGERPRINT), "left_anti")
         self.table.add(self._HISTORY_BATCH + 1 + batch_id, self._sums(new, new_rows="count(*)"))
 
     def read(self) -> DataFrame:
@@ -108,9 +115,8 @@ class CustomerFrequency(StreamJob):
     def _start_from(self, history: DataFrame) -> None:
         cleaned = cleaned_sales(history.dropna(subset=[CUSTOMER]), [*FINGERPRINT, *self._INPUTS])
         sales = materialize(cleaned.withColumn(DAY, F.to_date(TIME)))
-        in_day_order = sales.select(
-            self._known.columns
-        ).repartitionByRange(DAY, FINGERPRINT[0]).sortWithinPartitions(DAY)
+        keys = sales.select(self._known.columns)
+        in_day_order = keys.repartitionByRange(DAY, FINGERPRINT[0]).sortWithinPartitions(DAY)
         concurrently(
             self.spark,
             lambda: self._known.append(self._HISTORY_BATCH, in_day_order),
