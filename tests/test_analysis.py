@@ -65,7 +65,8 @@ def test_command_line_reports_stored_stages_without_running_any(odd, drilled, ca
 
 def test_a_stage_without_enough_data_does_not_stop_the_others(spark, tmp_path):
     report = analysis.results_text_report(spark, made_up.write_sales(tmp_path, [made_up.sale()])).collect()
-    assert [row.section for row in report if row.line_text == NO_RESULTS] == ["hypotheses"]
+    # A single sale has nothing to be compared with, and 70% of it rounds down to no training rows.
+    assert [row.section for row in report if row.line_text == NO_RESULTS] == ["hypotheses", "model"]
     assert not [row for row in report if "null" in row.line_text]
 
 

@@ -8,8 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import made_up
-from tests.brute_force import expected
-from tests.brute_force import series as textbook
+from tests.brute_force import expected, series as textbook
 from tests.brute_force.tables import Tables
 from tests.comparing import assert_same_rows
 from tillstats.functions import series as numerics

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillstats.functions.distributions import normal_density, normal_quantile
 from tillstats.functions.formulas import derive, named, number, quoted, stack, text
-from tillstats.operators.frequencies import HAS_VALUE, SQUARED_DEVIATIONS, quantile
-from tillstats.operators.grouped import Grouped
+from tillstats.operators.frequencies import HAS_VALUE, SQUARED_DEVIATIONS, FrequencyTable, quantile
 
 MAX_BINS = 10_000
 # A value this many bin widths below an edge counts as on it, so that decimal data bin as they read.
@@ -20,7 +19,7 @@ def _bin_number(value: str, low: str, width: str, bins: str | int) -> str:
     return f"int(if({width} > 0, least(floor(({value} - {low}) / {width} + {_EDGE_MARGIN}), {bins} - 1), 0))"
 
 
-def histogram(table: Grouped, bins: int | None = None) -> DataFrame:
+def histogram(table: FrequencyTable, bins: int | None = None) -> DataFrame:
     """Equal-width bins over each group of a frequency table, empty ones included, with its mean and median.
 
     Without ``bins``, the finer of the Sturges and Freedman-Diaconis rules decides, up to ``MAX_BINS``.
@@ -50,7 +49,7 @@ def histogram(table: Grouped, bins: int | None = None) -> DataFrame:
     )
 
 
-def density_curve(table: Grouped, points: int = 200) -> DataFrame:
+def density_curve(table: FrequencyTable, points: int = 200) -> DataFrame:
     """The Gaussian kernel density of each group, with Scott's bandwidth, from its minimum to its maximum.
 
     Each distinct value goes only to the points within its reach. Groups of equal values have no curve.
@@ -75,7 +74,7 @@ def density_curve(table: Grouped, points: int = 200) -> DataFrame:
     return placed.agg("point_no", x="max(x)", bandwidth="max(bandwidth)", density=density)
 
 
-def qq_points(table: Grouped, points: int = 1000) -> DataFrame:
+def qq_points(table: FrequencyTable, points: int = 1000) -> DataFrame:
     """Up to ``points`` evenly spaced exact order statistics of each group, both extremes included.
 
     ``sample_quantile`` is the value at ``rank``; ``normal_quantile`` is the standard one at rank/(n + 1).

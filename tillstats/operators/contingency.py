@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from tillstats.functions.distributions import chi_squared_tail
 from tillstats.functions.formulas import derive, named
-from tillstats.operators.grouped import WEIGHT, Grouped, keyed, summarize, tally
+from tillstats.operators.aggregation import WEIGHT, keyed, summarize, tally
+from tillstats.operators.grouped import Grouped
 from tillstats.operators.joins import attach
 from tillstats.storage.scratch import Sized, materialize_sized
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from tillstats.functions.distributions import correlation_p
 from tillstats.functions.formulas import derive, named, quoted, stack, text
-from tillstats.operators.grouped import Grouped, keyed, summarize, tally
+from tillstats.operators.aggregation import keyed, summarize, tally
+from tillstats.operators.grouped import Grouped
 
 MIN_PAIRS = 3
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillstats.functions.formulas import derive, finite, named, quoted, stack, text
-from tillstats.operators.frequencies import quantile
-from tillstats.operators.grouped import Grouped, summarize, tally
+from tillstats.operators.aggregation import summarize, tally
+from tillstats.operators.frequencies import FrequencyTable, quantile
+from tillstats.operators.grouped import Grouped
 from tillstats.session import small_frame
 
 _SAMPLE_COLUMNS = (
@@ -14,7 +15,7 @@ _SAMPLE_COLUMNS = (
 )
 
 
-def _moments(table: Grouped) -> DataFrame:
+def _moments(table: FrequencyTable) -> DataFrame:
     return table.derive(deviation="value - mean", square="deviation * deviation").agg(
         n="max(n)",
         n_missing="sum(missing)",
@@ -29,7 +30,7 @@ def _moments(table: Grouped) -> DataFrame:
     )
 
 
-def sample_statistics(table: Grouped) -> DataFrame:
+def sample_statistics(table: FrequencyTable) -> DataFrame:
     """Describe each group of a frequency table as a sample.
 
     ``std`` divides by n - 1; ``skewness`` and excess ``kurtosis`` are the bias-corrected G1 and G2,
@@ -47,7 +48,7 @@ def sample_statistics(table: Grouped) -> DataFrame:
     return described.select(*table.by, *_SAMPLE_COLUMNS)
 
 
-def population_statistics(table: Grouped) -> DataFrame:
+def population_statistics(table: FrequencyTable) -> DataFrame:
     """Describe each group of a frequency table by its plain central moments.
 
     ``skewness`` and excess ``kurtosis`` are null where all values are equal.
@@ -56,7 +57,7 @@ def population_statistics(table: Grouped) -> DataFrame:
     return _moments(table).select(*table.by, "n", "mean", "median", *shape, "p5", "p95")
 
 
-def standard_scaling(table: Grouped) -> DataFrame:
+def standard_scaling(table: FrequencyTable) -> DataFrame:
     """What standardises each group of a frequency table: ``(nvl(x, fill_median) - mean) / scale``.
 
     ``mean`` and ``scale``, the population deviation, are those after the ``n_filled`` missing values

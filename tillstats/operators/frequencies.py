@@ -7,6 +7,8 @@ The rows are read once and collapse, before any shuffle, to one row per group an
 - ``missing``: how many rows lack a value, on the row of the null value; else 0.
 - ``below``: how many of the group's values are smaller.
 - ``n``, ``mean``, ``minimum``, ``maximum``: of all the group's values.
+
+Without group keys the whole table is one group, and results carry the constant key ``_scope``.
 """
 
 from collections.abc import Sequence
@@ -14,14 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillstats.functions.formulas import named, number, quoted, stack, text
-from tillstats.operators.grouped import Grouped, keyed, summarize
+from tillstats.operators.aggregation import keyed, summarize
+from tillstats.operators.grouped import Grouped
 from tillstats.storage.scratch import materialize_sized
 
+FrequencyTable = Grouped
+
 HAS_VALUE = "weight > 0"
 SQUARED_DEVIATIONS = "sum(weight * (value - mean) * (value - mean))"
 
 
-def frequencies(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> Grouped:
+def frequencies(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> FrequencyTable:
     """The frequency table of column ``value`` per group. A row counts ``weight`` times, or once."""
     rows, by = keyed(rows, by)
     values = rows.select(*by, *named(value=f"double({quoted(value)})", times=quoted(weight) if weight else "1L"))

@@ -5,7 +5,7 @@ fit a task get ordinary windows, at the cost of one shuffle. The others never me
 their totals come from partial aggregation and their order from range partitioning.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import derive, named, quoted
+from tillstats.operators.aggregation import SCOPE, WEIGHT, spread, summarize, tally, union_all
 from tillstats.operators.joins import MAX_HOT_KEYS, attach, join_on
 from tillstats.session import concurrently, settled
 from tillstats.settings import rows_per_task, task_count
-from tillstats.storage.scratch import Sized, materialize, materialize_sized
+from tillstats.storage.scratch import Sized, materialize
 
-WEIGHT = "weight"
-SCOPE = "_scope"
 MAX_RANGES = 50_000
 
-_SPREAD_ROWS_PER_TASK = range(5_000, 250_000)
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _THROUGH_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -31,48 +29,6 @@ _TIES = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
 Step = Callable[[DataFrame], DataFrame]
 
 
-def as_one_group(frame: DataFrame) -> DataFrame:
-    """``frame`` with the constant key ``_scope``, so that code written for groups serves the whole table too."""
-    return frame.withColumn(SCOPE, F.lit(0))
-
-
-def keyed(frame: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
-    """``frame`` and its group keys. Without keys it is one group."""
-    return (frame, list(by)) if by else (as_one_group(frame), [SCOPE])
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def summarize(frame: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """One row of ``aggregates`` per group. The whole table, taken as one group, has its row even when empty."""
-    if list(by) == [SCOPE]:
-        return as_one_group(frame.agg(*named(**aggregates)))
-    return frame.groupBy(*by).agg(*named(**aggregates))
-
-
-def side_by_side(frames: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
-    """The full outer join, in a single shuffle, of tables that have at most one row per group."""
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-    return summarize(stacked, by, **{name: f"max({quoted(name)})" for name in stacked.columns if name not in by})
-
-
-def tally(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> Sized:
-    """The distinct combinations of ``columns``, stored, with the number of rows of each as ``weight``."""
-    return materialize_sized(summarize(rows, columns, weight=f"sum({quoted(weight)})" if weight else "count(*)"))
-
-
-def spread(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
-    """Deal a modest table out to tasks by its number of ``rows``; by its few bytes, Spark would use one or two.
-
-    A tiny table is not worth the shuffle, and a large one already has enough partitions.
-    """
-    tasks = min(task_count(frame.sparkSession), rows // _SPREAD_ROWS_PER_TASK.start)
-    return frame.repartition(tasks, *keys) if tasks > 1 and rows // tasks in _SPREAD_ROWS_PER_TASK else frame
-
-
 @dataclass(frozen=True)
 class Grouped:
     """A table split into the rows of its ``small`` groups and of its ``large`` ones.
@@ -101,7 +57,7 @@ class Grouped:
         if by == [SCOPE]:
             return cls(by, frame) if rows <= limit else cls(by, None, frame, rows)
 
-        sizes = frame.groupBy(by).agg(*named(_rows="count(*)")).where(f"_rows > {limit}")
+        sizes = summarize(frame, by, _rows="count(*)").where(f"_rows > {limit}")
         hot = sizes.orderBy(F.desc("_rows"), *by).limit(MAX_HOT_KEYS).toArrow() if rows > limit else None
         if not hot:
             return cls(by, spread(frame, by, rows))
@@ -177,8 +133,9 @@ class Grouped:
         )
 
     def _over(self, order: Sequence[str] = (), frame: str = "", within: Sequence[str] = ()) -> str:
-        keys, ordering = (", ".join(map(quoted, columns)) for columns in ([*self.by, *within], order))
-        return f"OVER (PARTITION BY {keys} {ordering and f'ORDER BY {ordering}'} {frame})"
+        partition = "PARTITION BY " + ", ".join(map(quoted, [*self.by, *within]))
+        ordering = "ORDER BY " + ", ".join(map(quoted, order)) if order else ""
+        return f"OVER ({partition} {ordering} {frame})"
 
     def _running(self, order: Sequence[str], totals: Mapping[str, str]) -> dict[str, str]:
         below = f"sum(weight) {self._over(order, _SO_FAR)} - weight"
@@ -188,10 +145,9 @@ class Grouped:
         spark = side.sparkSession
         count = min(max(self.large_rows // rows_per_task(spark), 2 * task_count(spark)), MAX_RANGES)
         numbered = side.repartitionByRange(count, *self.by, *order).withColumn("range_no", F.spark_partition_id())
+        in_range = self._over(order, _SO_FAR, within=["range_no"])
         # Range boundaries come from a sample, so the ranges are stored before anything is derived from them.
-        ranged = materialize(
-            derive(numbered, _within=f"sum(weight) {self._over(order, _SO_FAR, ['range_no'])} - weight")
-        )
+        ranged = materialize(derive(numbered, _within=f"sum(weight) {in_range} - weight"))
 
         # Ranges are consecutive, so this has at most one row per large group plus one per range.
         keys = [*self.by, "range_no"]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from tillstats.functions.distributions import holds, kolmogorov_tail, normal_density, normal_quantile, normal_tail
 from tillstats.functions.formulas import derive, named, polynomial, text
-from tillstats.operators.frequencies import HAS_VALUE, SQUARED_DEVIATIONS
-from tillstats.operators.grouped import Grouped, union_all
+from tillstats.operators.aggregation import union_all
+from tillstats.operators.frequencies import HAS_VALUE, SQUARED_DEVIATIONS, FrequencyTable
 
 MIN_VALUES = 3
 KOLMOGOROV_FROM = 5000
@@ -24,7 +24,7 @@ _LARGE_LOG_STD = (-0.4803, -0.082676, 0.0030302)
 _RUN_END = 128
 
 
-def _with_normal_scores(table: Grouped) -> Grouped:
+def _with_normal_scores(table: FrequencyTable) -> FrequencyTable:
     """Expand each value into its ranks, each with Blom's normal ``score``.
 
     A value that fills a third of the table must not become as many rows in one task. The middle of a
@@ -44,7 +44,7 @@ def _with_normal_scores(table: Grouped) -> Grouped:
     )
 
 
-def shapiro_wilk(table: Grouped) -> DataFrame:
+def shapiro_wilk(table: FrequencyTable) -> DataFrame:
     """W as ``statistic``, with Royston's weights and ``p_value``, for each group that has values.
 
     Both are null for under three values or equal ones. Above 5,000 values the p-value is only a guide.
@@ -86,7 +86,7 @@ def shapiro_wilk(table: Grouped) -> DataFrame:
     return tested.select(*table.by, "n", "statistic", "p_value")
 
 
-def kolmogorov_smirnov(table: Grouped) -> DataFrame:
+def kolmogorov_smirnov(table: FrequencyTable) -> DataFrame:
     """D as ``statistic``: the largest distance to the normal distribution with the group's mean and deviation.
 
     ``p_value`` is the asymptotic one, not corrected for the fitted parameters. Both are null for equal values.
@@ -100,7 +100,7 @@ def kolmogorov_smirnov(table: Grouped) -> DataFrame:
     return derive(distances, p_value=kolmogorov_tail("statistic * sqrt(n)"))
 
 
-def normality(table: Grouped) -> DataFrame:
+def normality(table: FrequencyTable) -> DataFrame:
     """Test each group with the test that suits its size, named in ``test_name``.
 
     Under three values there is no test ('N/A') and no verdict; equal values are not normal.

@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillstats.functions.formulas import derive, finite, number, quoted, stack, text
-from tillstats.operators.frequencies import HAS_VALUE, frequencies, quantile
-from tillstats.operators.grouped import Grouped
+from tillstats.operators.frequencies import HAS_VALUE, FrequencyTable, frequencies, quantile
 from tillstats.operators.joins import attach
 from tillstats.storage.scratch import materialize_sized
 
@@ -95,7 +94,7 @@ def group_outliers(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return derive(attach(rows, limits, by, "_load"), side=_side(quoted(value))).where("side IS NOT NULL")
 
 
-def box_statistics(table: Grouped) -> DataFrame:
+def box_statistics(table: FrequencyTable) -> DataFrame:
     """Box-plot figures for each group of a frequency table.
 
     The whiskers end at the farthest values that are not outliers, but never inside the box.

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 
 from tillstats.functions.distributions import chi_squared_tail, f_tail, normal_tail
 from tillstats.functions.formulas import derive, named, quoted
+from tillstats.operators.aggregation import SCOPE, keyed, summarize, tally
 from tillstats.operators.frequencies import frequencies
-from tillstats.operators.grouped import SCOPE, Grouped, keyed, summarize, tally
+from tillstats.operators.grouped import Grouped
 from tillstats.operators.joins import attach
 from tillstats.storage.scratch import materialize_sized
 

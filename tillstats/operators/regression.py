@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 
 from tillstats.errors import InsufficientDataError
 from tillstats.functions.formulas import derive, number, quoted, text
-from tillstats.operators.grouped import summarize
+from tillstats.operators.aggregation import summarize
 
 INTERCEPT = "const"
 COLLINEAR = 0.999

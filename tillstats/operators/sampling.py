@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import derive, named, number, quoted
-from tillstats.operators.grouped import summarize
+from tillstats.operators.aggregation import summarize
 from tillstats.operators.joins import attach
 from tillstats.operators.selection import SortedColumn
 from tillstats.settings import DEFAULT_SEED, checked_seed

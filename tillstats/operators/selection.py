@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named, number, quoted
+from tillstats.functions.formulas import number, quoted
+from tillstats.operators.aggregation import summarize
 
 _BINS = 1024
 # Below the logarithm of any positive double.
@@ -55,9 +56,8 @@ class SortedColumn:
         kind = "bigint" if dict(rows.dtypes)[column].endswith("int") else "double"
         values = rows.selectExpr(f"{kind}({quoted(column)}) AS value")
         self._values = values.where("abs(double(value)) < double('inf')")
-        self._bins = self._count(
-            f"(0L, floor(nvl(sign(value) * (ln(abs(double(value))) - {_LOWEST_LOG}) * {_BINS}, 0)))"
-        )
+        signed_log = f"nvl(sign(value) * (ln(abs(double(value))) - {_LOWEST_LOG}), 0)"
+        self._bins = self._count(f"(0L, floor({signed_log} * {_BINS}))")
         self.size = self._bins[-1].last + 1 if self._bins else 0
 
     def values_at(self, positions: Iterable[int]) -> dict[int, float]:
@@ -104,15 +104,10 @@ class SortedColumn:
 
     def _count(self, bin_formula: str) -> list[Bin]:
         """Count the values by a formula that gives (first position of the enclosing bin, part number)."""
-        counted = (
-            self._values.withColumn("bin", F.expr(bin_formula).cast("struct<start: bigint, part: bigint>"))
-            .where("bin IS NOT NULL")
-            .groupBy("bin.start", "bin.part")
-            .agg(*named(size="count(*)", low="min(value)", high="max(value)"))
-            .toArrow()
-        )
+        binned = self._values.select("value", F.expr(f"inline(array({bin_formula})) AS (start, part)"))
+        counted = summarize(binned.dropna(), ["start", "part"], size="count(*)", low="min(value)", high="max(value)")
         bins, filled = [], {}
-        for start, _, size, low, high in sorted(zip(*counted.to_pydict().values())):
+        for start, _, size, low, high in sorted(zip(*counted.toArrow().to_pydict().values())):
             first = filled.get(start, start)
             filled[start] = first + size
             bins.append(Bin(first, first + size - 1, low, high))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import finite, named, number, quoted, text
+from tillstats.operators.aggregation import summarize, union_all
 from tillstats.operators.correlation import correlations, pearson
-from tillstats.operators.grouped import summarize, union_all
 from tillstats.operators.outliers import Fences
 from tillstats.operators.selection import SortedColumn
 from tillstats.session import concurrently, small_frame

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstats.functions import series as numerics
 from tillstats.functions.distributions import holds, normal_tail, rejects
 from tillstats.functions.formulas import derive, evaluated_once, named, number, polynomial, quoted
-from tillstats.operators.grouped import summarize
+from tillstats.operators.aggregation import summarize
 from tillstats.schema import DAY
 from tillstats.settings import task_count
 

@@ -38,18 +38,24 @@ REPORT_FILE = "resultados.txt"
 
 Stage = Callable[["Analysis", ResultFolder], object]
 
+
+def _model_stage(analysis: "Analysis", results: ResultFolder) -> None:
+    discount_fill = analysis.table("preprocess", "fills").first().discount_fill
+    run_model_training(analysis.prepared_sales(), discount_fill, results, analysis.seed)
+
+
+def _slices_stage(analysis: "Analysis", results: ResultFolder) -> None:
+    results.write("reports", report_slices(analysis.prepared_sales(), analysis.seed))
+
+
 STAGES: dict[str, Stage] = {
     "load": lambda analysis, results: run_load(analysis.lines(), results),
     "preprocess": lambda analysis, results: run_preprocessing(analysis.raw_sales(), results),
     "explore": lambda analysis, results: run_exploration(analysis.prepared_sales(), results),
     "hypotheses": lambda analysis, results: run_hypotheses(analysis.prepared_sales(), results, analysis.seed),
-    "model": lambda analysis, results: run_model_training(
-        analysis.prepared_sales(), analysis.table("preprocess", "fills").first().discount_fill, results, analysis.seed
-    ),
+    "model": _model_stage,
     "series": lambda analysis, results: run_chain_series(analysis.prepared_sales(), results),
-    "slices": lambda analysis, results: results.write(
-        "reports", report_slices(analysis.prepared_sales(), analysis.seed)
-    ),
+    "slices": _slices_stage,
 }
 _PREREQUISITES = ("load", "preprocess")
 

@@ -6,11 +6,12 @@ where null equals null and NaN and the infinities count as null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import evaluated_once, finite, named
 from tillstats.functions.parsing import normalize_label, parse_date, parse_local_time
+from tillstats.operators.aggregation import summarize
 from tillstats.schema import (
     AMOUNT,
     BIRTH_DATE,
@@ -24,6 +25,8 @@ from tillstats.schema import (
     TIME,
     UNITS,
 )
+from tillstats.session import small_frame
+from tillstats.storage.results import ResultFolder
 
 IS_VALID = f"({UNITS} > 0 AND {AMOUNT} > 0 AND {AMOUNT} < double('inf'))"
 FINGERPRINT = ("sale_hash_a", "sale_hash_b")
@@ -51,13 +54,14 @@ def identified(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: F.expr(finite(name)) for name in (DISCOUNT, AMOUNT)}).selectExpr("*", *hashes)
 
 
-def copies_of_each_sale(raw: DataFrame, columns: Sequence[str]) -> GroupedData:
-    """The rows grouped by sale, with ``columns`` available as keys. Other columns there narrow the groups.
+def distinct_sales(raw: DataFrame, columns: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """One row per sale with ``columns`` and with ``aggregates`` over its copies.
 
+    A column that is no sale column, such as a file's id, keeps copies with different values apart.
     Copies are merged before the shuffle, so even a sale that fills much of the table weighs little.
     """
     identity = () if set(columns) >= set(SALE_COLUMNS) else FINGERPRINT
-    return identified(raw).groupBy(*dict.fromkeys([*identity, *columns]))
+    return summarize(identified(raw), list(dict.fromkeys([*identity, *columns])), **aggregates)
 
 
 def normalized(sales: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def normalized(sales: DataFrame) -> DataFrame:
 
 def cleaned_sales(raw: DataFrame, columns: Sequence[str] = SALE_COLUMNS, key: str = ROW_NO) -> DataFrame:
     """One normalised row per distinct valid sale, with ``columns`` and the lowest ``key`` of its copies."""
-    first_copies = copies_of_each_sale(valid_sales(raw), columns).agg(*named(**{key: f"min({key})"}))
+    first_copies = distinct_sales(valid_sales(raw), columns, **{key: f"min({key})"})
     return normalized(first_copies.select(key, *columns))
 
 
@@ -79,4 +83,20 @@ def repeated_sales(raw: DataFrame) -> DataFrame:
     """One row per sale, valid or not, that was recorded more than once, with where its copies are."""
     shown = (RECEIPT, STORE, SKU, AMOUNT)
     copies = {"first_row_no": f"min({ROW_NO})", "last_row_no": f"max({ROW_NO})", "extra_copies": "count(*) - 1"}
-    return copies_of_each_sale(raw, shown).agg(*named(**copies)).where("extra_copies > 0").select(*copies, *shown)
+    return distinct_sales(raw, shown, **copies).where("extra_copies > 0").select(*copies, *shown)
+
+
+def run_cleaning(raw: DataFrame, results: ResultFolder) -> None:
+    """Write the cleaned ``sales``, and the ``counts`` of rows read, repeated, invalid and kept, from one pass."""
+    sales = distinct_sales(raw, SALE_COLUMNS, row_no=f"min({ROW_NO})", copies="count(*)")
+    counts = {
+        "rows_read": "nvl(sum(copies), 0)",
+        "duplicate_rows": "nvl(sum(copies - 1), 0)",
+        "invalid_rows": f"count(*) - count_if({IS_VALID})",
+        "kept_rows": f"count_if({IS_VALID})",
+    }
+    observation = Observation()
+    observed = sales.observe(observation, *named(**counts))
+    results.write("sales", normalized(valid_sales(observed).select(ROW_NO, *SALE_COLUMNS)))
+    schema = ", ".join(f"{name} bigint" for name in counts)
+    results.write("counts", small_frame(raw.sparkSession, [[observation.get[name] for name in counts]], schema))

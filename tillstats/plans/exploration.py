@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import correlation_p, rejects
 from tillstats.functions.formulas import derive, stack
+from tillstats.operators.aggregation import SCOPE
 from tillstats.operators.charts import density_curve, histogram
 from tillstats.operators.contingency import independence_test
 from tillstats.operators.correlation import correlations
 from tillstats.operators.descriptive import sample_statistics
-from tillstats.operators.frequencies import by_dimension, frequencies
-from tillstats.operators.grouped import SCOPE, Grouped
+from tillstats.operators.frequencies import FrequencyTable, by_dimension, frequencies
 from tillstats.operators.normality import normality
 from tillstats.operators.outliers import box_statistics
 from tillstats.operators.ranks import compare_samples
@@ -65,7 +65,7 @@ def amount_by_channel(sales: DataFrame) -> DataFrame:
     return derive(test, rejects=rejects("kruskal_p")).drop(SCOPE, "n_excluded")
 
 
-def amount_frequencies(sales: DataFrame, dimensions: Sequence[str]) -> Grouped:
+def amount_frequencies(sales: DataFrame, dimensions: Sequence[str]) -> FrequencyTable:
     """The frequency table of amounts per ``dimension`` and ``group_value``; 'age_group' is derived from the age."""
     if AGE_GROUP in dimensions:
         groups = f"CASE WHEN {AGE} >= {SENIOR_AGE} THEN 'Senior' WHEN {AGE} < {SENIOR_AGE} THEN 'Joven' END"

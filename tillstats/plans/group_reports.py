@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillstats.functions.formatting import number_text, p_value_text, percent_text, verdict_text
 from tillstats.functions.formulas import derive, named
+from tillstats.operators.aggregation import side_by_side, summarize
 from tillstats.operators.bootstrap import mean_intervals, normal_reference_test
 from tillstats.operators.correlation import correlations
 from tillstats.operators.descriptive import population_statistics, sample_statistics
-from tillstats.operators.frequencies import frequencies
-from tillstats.operators.grouped import Grouped, side_by_side, summarize
+from tillstats.operators.frequencies import FrequencyTable, frequencies
 from tillstats.operators.normality import shapiro_wilk
 from tillstats.operators.reconcile import differences
 from tillstats.operators.sampling import cut_into_slices
@@ -34,7 +34,7 @@ RUN_TOLERANCE = 1e-9
 _RHO = "CASE WHEN n_pairs > 3 THEN spearman_rho WHEN n > 0 THEN 0D END"
 
 
-def _amounts_and_correlation(sales: DataFrame, by: Sequence[str]) -> tuple[Grouped, DataFrame]:
+def _amounts_and_correlation(sales: DataFrame, by: Sequence[str]) -> tuple[FrequencyTable, DataFrame]:
     table, pairs = concurrently(
         sales.sparkSession, lambda: frequencies(sales, AMOUNT, by), lambda: correlations(sales, [AMOUNT, DISCOUNT], by)
     )
@@ -86,10 +86,11 @@ def slice_agreement(sales: DataFrame, partitions: tuple[int, int], seed: int = D
 
     first, second = concurrently(sales.sparkSession, *(partial(reports_from, count) for count in partitions))
     found = differences(first, second, ["slice_no"], absolute=RUN_TOLERANCE, relative=RUN_TOLERANCE)
-    return (
-        first.join(found, "slice_no", "left")
-        .groupBy("slice_no", "n")
-        .agg(*named(agrees="count(field_name) = 0", differing_fields="sort_array(collect_list(field_name))"))
+    return summarize(
+        first.join(found, "slice_no", "left"),
+        ["slice_no", "n"],
+        agrees="count(field_name) = 0",
+        differing_fields="sort_array(collect_list(field_name))",
     )
 
 

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named
-from tillstats.operators.grouped import summarize
+from tillstats.operators.aggregation import summarize
 from tillstats.operators.reconcile import differences
 from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, cleaned_sales
 from tillstats.schema import AMOUNT, CLEAN_SALE_DDL, DAY, MESSAGE_ID, ROW_NO, SALE_COLUMNS, STORE, TIME, UNITS
@@ -88,8 +87,8 @@ def reconcile_with_feed(raw: DataFrame, messages: DataFrame) -> DataFrame:
 
     def totals_and_span(source: DataFrame, key: str) -> tuple[DataFrame, Column]:
         sales = cleaned_sales(source, [TIME, STORE, UNITS, AMOUNT], key).withColumn(DAY, F.to_date(TIME))
-        figures = named(n_rows="count(*)", total_units=f"sum(double({UNITS}))", total_amount=f"sum({AMOUNT})")
-        totals = materialize(sales.groupBy(STORE, DAY).agg(*figures)).dropna(subset=[STORE, DAY])
+        figures = {"n_rows": "count(*)", "total_units": f"sum(double({UNITS}))", "total_amount": f"sum({AMOUNT})"}
+        totals = materialize(summarize(sales, [STORE, DAY], **figures)).dropna(subset=[STORE, DAY])
         return totals, F.col(DAY).between(*totals.agg(F.min(DAY), F.max(DAY)).first())
 
     (history, history_span), (feed, feed_span) = concurrently(

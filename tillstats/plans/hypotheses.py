@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tillstats.errors import InsufficientDataError
 from tillstats.functions.distributions import correlation_p, rejects
 from tillstats.functions.formulas import derive, named, text
+from tillstats.operators.aggregation import SCOPE, summarize, union_all
 from tillstats.operators.correlation import MIN_PAIRS, correlations, line_points, simple_regression
-from tillstats.operators.grouped import SCOPE, summarize, union_all
 from tillstats.operators.outliers import box_statistics
 from tillstats.operators.ranks import compare_samples, each_against_rest, mann_whitney
 from tillstats.operators.sampling import sample_rows

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.errors import InsufficientDataError
-from tillstats.functions.formulas import derive, named
-from tillstats.operators.grouped import summarize
-from tillstats.plans.cleaning import IS_VALID, copies_of_each_sale
+from tillstats.functions.formulas import derive
+from tillstats.operators.aggregation import summarize
+from tillstats.plans.cleaning import IS_VALID, distinct_sales
 from tillstats.schema import CHANNEL, ROW_NO, SALE_COLUMNS, STORE
 from tillstats.session import concurrently
 from tillstats.sources.delimited import REJECTION_COLUMNS, file_layouts, parse_exports
@@ -22,8 +22,8 @@ MAX_HEADER_WARNINGS = 20
 
 def warn_of_missing_columns(layouts: DataFrame) -> None:
     """Log the most common headers that lack required columns, with the names found in their place."""
-    incomplete = layouts.where("size(missing_columns) > 0").groupBy("missing_columns", "header_names")
-    counted = incomplete.agg(*named(n_files="count(*)", example="min(file_id)"))
+    incomplete = layouts.where("size(missing_columns) > 0")
+    counted = summarize(incomplete, ["missing_columns", "header_names"], n_files="count(*)", example="min(file_id)")
     for header in counted.orderBy(F.desc("n_files"), "example").take(MAX_HEADER_WARNINGS):
         log.warning(
             "%d file(s), such as file %d, lack the columns %s; found %s",
@@ -51,7 +51,7 @@ def summarize_load(judged: DataFrame) -> DataFrame:
 
     Fails if no line was readable.
     """
-    sales = copies_of_each_sale(judged, ["outcome", CHANNEL, STORE]).agg(*named(lines="count(*)"))
+    sales = distinct_sales(judged, ["outcome", CHANNEL, STORE], lines="count(*)")
     cells = summarize(sales, ["outcome", CHANNEL, STORE], lines="sum(lines)", sales="count(*)")
     summary = summarize(
         derive(cells, loaded="outcome = 'loaded'"),

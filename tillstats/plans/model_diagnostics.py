@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillstats.functions.distributions import chi_squared_tail, f_tail, holds, student_two_sided
 from tillstats.functions.formulas import derive, named, number
+from tillstats.operators.aggregation import side_by_side, summarize
 from tillstats.operators.charts import histogram, qq_points, scatter_grids
-from tillstats.operators.frequencies import frequencies
-from tillstats.operators.grouped import Grouped, side_by_side, summarize
+from tillstats.operators.frequencies import FrequencyTable, frequencies
 from tillstats.operators.normality import shapiro_wilk
 from tillstats.operators.regression import Moments, added_term_test, breusch_pagan, moment_cells
 from tillstats.operators.sampling import split_train_test
@@ -105,12 +105,12 @@ def linearity_test(training: Training, moments: Moments | None) -> DataFrame:
     return derive(test, p_value=f_tail("f_statistic", "1", "n - k - 1"), is_linear=_HOLDS_IF_TESTED)
 
 
-def residual_frequencies(training: Training) -> Grouped:
+def residual_frequencies(training: Training) -> FrequencyTable:
     """The frequency table of the standardised residuals; after an exact fit it has no values."""
     return frequencies(training.residuals(), "std_residual")
 
 
-def residual_shapiro(training: Training, table: Grouped) -> DataFrame:
+def residual_shapiro(training: Training, table: FrequencyTable) -> DataFrame:
     """One row with the Shapiro-Wilk test of all residuals."""
     test = summarize(
         shapiro_wilk(table), [], n=f"{training.fit.n}L", statistic="max(statistic)", p_value="max(p_value)"
@@ -118,12 +118,12 @@ def residual_shapiro(training: Training, table: Grouped) -> DataFrame:
     return derive(test, is_normal=_HOLDS_IF_TESTED)
 
 
-def residual_bins(table: Grouped) -> DataFrame:
+def residual_bins(table: FrequencyTable) -> DataFrame:
     """The histogram of the standardised residuals."""
     return histogram(table, RESIDUAL_BINS).select("bin_no", "bin_low", "bin_high", "n_rows")
 
 
-def residual_quantiles(table: Grouped) -> DataFrame:
+def residual_quantiles(table: FrequencyTable) -> DataFrame:
     """The points of the Q-Q chart of the standardised residuals."""
     return qq_points(table).drop(*table.by).withColumnRenamed("rank", "residual_rank")
 

@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import rejects
 from tillstats.functions.formulas import derive, named, number, stack, text
+from tillstats.operators.aggregation import summarize, union_all
 from tillstats.operators.descriptive import standard_scaling
-from tillstats.operators.frequencies import by_measure, frequencies
-from tillstats.operators.grouped import Grouped, summarize, union_all
+from tillstats.operators.frequencies import FrequencyTable, by_measure, frequencies
 from tillstats.operators.joins import attach
 from tillstats.operators.outliers import Fences, count_outliers, is_outlier
 from tillstats.operators.ranks import mann_whitney
 from tillstats.operators.selection import exact_median, exact_quantiles
-from tillstats.plans.cleaning import IS_VALID, cleaned_sales, copies_of_each_sale, normalized, valid_sales
+from tillstats.plans.cleaning import IS_VALID, cleaned_sales, distinct_sales, normalized
 from tillstats.schema import (
     AGE,
     AMOUNT,
@@ -30,8 +30,8 @@ from tillstats.schema import (
     SALE_COLUMNS,
     STORE,
     TIME,
-    UNIT_AMOUNT,
     UNITS,
+    UNIT_AMOUNT,
 )
 from tillstats.session import concurrently, small_frame
 from tillstats.storage.results import ResultFolder
@@ -73,7 +73,7 @@ class Preparation:
 
 def with_unit_amount(sales: DataFrame) -> DataFrame:
     """Add the amount per unit."""
-    return sales.withColumn(UNIT_AMOUNT, F.expr(f"if({UNITS} > 0, {AMOUNT} / {UNITS}, NULL)"))
+    return sales.withColumn(UNIT_AMOUNT, F.when(F.col(UNITS) > 0, F.col(AMOUNT) / F.col(UNITS)))
 
 
 def with_age(sales: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def prepare(raw: DataFrame, columns: Sequence[str] = PREPARED_COLUMNS) -> Prepar
     return Preparation(sales.select(ROW_NO, *columns), cleaned, discount_fill, fences)
 
 
-def measure_frequencies(sales: DataFrame) -> Grouped:
+def measure_frequencies(sales: DataFrame) -> FrequencyTable:
     """The frequency table of the six measures, by ``measure``, from prepared sales with ``MEASURE_INPUTS``.
 
     Purchase frequency is counted per customer and weighted by their sales, so it is never joined to the rows.
@@ -186,7 +186,7 @@ def outlier_report(preparation: Preparation) -> DataFrame:
 
 def funnel_by_store(raw: DataFrame) -> DataFrame:
     """Per store, how many rows each rule removes, in the order the rules apply, and how many it repairs."""
-    sales = copies_of_each_sale(raw, [STORE, TIME, BIRTH_DATE, UNITS, AMOUNT, DISCOUNT]).agg(*named(copies="count(*)"))
+    sales = distinct_sales(raw, [STORE, TIME, BIRTH_DATE, UNITS, AMOUNT, DISCOUNT], copies="count(*)")
     judged = derive(with_age(normalized(sales)), valid=f"nvl({IS_VALID}, false)", kept=f"valid AND {_HAS_BIRTH_DATE}")
     return summarize(
         judged,
@@ -216,22 +216,6 @@ def profile_customers(sales: DataFrame) -> DataFrame:
     )
 
 
-def run_cleaning(raw: DataFrame, results: ResultFolder) -> None:
-    """Write the cleaned ``sales``, and the ``counts`` of rows read, repeated, invalid and kept, from one pass."""
-    sales = copies_of_each_sale(raw, SALE_COLUMNS).agg(*named(row_no=f"min({ROW_NO})", copies="count(*)"))
-    counts = {
-        "rows_read": "nvl(sum(copies), 0)",
-        "duplicate_rows": "nvl(sum(copies - 1), 0)",
-        "invalid_rows": f"count(*) - count_if({IS_VALID})",
-        "kept_rows": f"count_if({IS_VALID})",
-    }
-    observation = Observation()
-    observed = sales.observe(observation, *named(**counts))
-    results.write("sales", normalized(valid_sales(observed).select(ROW_NO, *SALE_COLUMNS)))
-    schema = ", ".join(f"{name} bigint" for name in counts)
-    results.write("counts", small_frame(raw.sparkSession, [[observation.get[name] for name in counts]], schema))
-
-
 def run_preprocessing(raw: DataFrame, results: ResultFolder) -> None:
     """Write the prepared ``sales`` and the small tables that say how they were prepared."""
     spark = raw.sparkSession
@@ -245,6 +229,6 @@ def run_preprocessing(raw: DataFrame, results: ResultFolder) -> None:
         sales=scaled_sales,
         missingness=lambda: missingness(preparation.cleaned, preparation.discount_fill),
         outliers=lambda: outlier_report(preparation),
-        channels=lambda: preparation.sales.groupBy(CHANNEL).agg(*named(n_rows="count(*)")),
+        channels=lambda: summarize(preparation.sales, [CHANNEL], n_rows="count(*)"),
         fills=lambda: small_frame(spark, [(preparation.discount_fill,)], "discount_fill double"),
     )

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillstats.operators import timeseries
+from tillstats.operators.aggregation import SCOPE, keyed, side_by_side
 from tillstats.operators.frequencies import by_dimension
-from tillstats.operators.grouped import SCOPE, keyed, side_by_side
 from tillstats.schema import AMOUNT, TIME
 from tillstats.storage.results import ResultFolder
 from tillstats.storage.scratch import materialize

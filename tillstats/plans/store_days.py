@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import derive, named
+from tillstats.operators.aggregation import summarize
 from tillstats.plans.cleaning import cleaned_sales
 from tillstats.schema import CLEAN_SALE_DDL, SALE_COLUMNS
 from tillstats.session import concurrently
@@ -63,12 +64,8 @@ class StoreDayTable:
         self.current_files.upsert(self.current_files.next_batch_id(), derive(newer, sales_batch=f"{batch_id}L"))
 
     def _newer_files(self, uploads: DataFrame) -> DataFrame:
-        offered = (
-            uploads.where(f"NOT {IS_EMPTY}")
-            .withColumnRenamed("local_id", "report_store")
-            .groupBy(*STORE_DAY)
-            .agg(*named(offered="max(struct(received_at, file_id))"))
-        )
+        accepted = uploads.where(f"NOT {IS_EMPTY}").withColumnRenamed("local_id", "report_store")
+        offered = summarize(accepted, STORE_DAY, offered="max(struct(received_at, file_id))")
         held = self.current_files.read().select(*STORE_DAY, *named(held="struct(received_at, file_id)"))
         newer = offered.join(held, list(STORE_DAY), "left").where("held IS NULL OR offered > held")
         return newer.select(*STORE_DAY, "offered.*")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstats.errors import InsufficientDataError
 from tillstats.functions.formulas import named, stack, text
-from tillstats.operators.grouped import union_all
+from tillstats.operators.aggregation import union_all
 from tillstats.plans.analysis import STAGES, Analysis, analyse
 from tillstats.plans.exploration import run_exploration
 from tillstats.plans.series import daily_amounts

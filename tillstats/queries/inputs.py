@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstats.operators.grouped import Grouped
+from tillstats.operators.frequencies import FrequencyTable
 from tillstats.plans.cleaning import cleaned_sales, valid_sales
 from tillstats.plans.preprocessing import MEASURE_INPUTS, measure_frequencies, prepare
 from tillstats.sources.tables import SALES
@@ -23,6 +23,6 @@ def prepared(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return prepare(SALES.read(spark, data_dir), columns).sales
 
 
-def measures(spark: SparkSession, data_dir: str) -> Grouped:
+def measures(spark: SparkSession, data_dir: str) -> FrequencyTable:
     """The frequency table of the six measures of the prepared sales."""
     return measure_frequencies(prepared(spark, data_dir, *MEASURE_INPUTS))

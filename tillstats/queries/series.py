@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstats.operators import timeseries
-from tillstats.operators.grouped import SCOPE
+from tillstats.operators.aggregation import SCOPE
 from tillstats.operators.timeseries import IS_LONG_ENOUGH
 from tillstats.plans.series import daily_amounts, run_chain_series, run_series_by_dimension
 from tillstats.queries import inputs

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstats.operators.bootstrap import mean_intervals, normal_reference_test
-from tillstats.operators.frequencies import frequencies
-from tillstats.operators.grouped import Grouped
+from tillstats.operators.frequencies import FrequencyTable, frequencies
 from tillstats.operators.sampling import sample_rows
 from tillstats.plans import group_reports
 from tillstats.queries import inputs
 from tillstats.schema import AMOUNT, DISCOUNT, IS_OUTLIER, ROW_NO, STORE, UNITS
-from tillstats.settings import DEFAULT_SEED, task_count
+from tillstats.settings import DEFAULT_SEED
 from tillstats.sources.tables import UPLOADS
 from tillstats.sources.uploads import read_upload_folders
 from tillstats.storage import files
@@ -18,7 +17,7 @@ from tillstats.storage.results import ResultFolder
 _HAS_STORE = f"{STORE} IS NOT NULL"
 
 
-def _cleaned_amounts(spark: SparkSession, data_dir: str) -> Grouped:
+def _cleaned_amounts(spark: SparkSession, data_dir: str) -> FrequencyTable:
     return frequencies(inputs.cleaned(spark, data_dir, STORE, AMOUNT).where(_HAS_STORE), AMOUNT, [STORE])
 
 
@@ -71,8 +70,9 @@ def slice_reports(
 
 def slice_consistency(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Whether each slice's report comes out the same at two degrees of parallelism, and which fields differ."""
-    partitions = (task_count(spark), 2 * task_count(spark) + 1)
-    return group_reports.slice_agreement(inputs.prepared(spark, data_dir, AMOUNT, DISCOUNT), partitions, seed)
+    sales = inputs.prepared(spark, data_dir, AMOUNT, DISCOUNT)
+    cores = spark.sparkContext.defaultParallelism
+    return group_reports.slice_agreement(sales, (cores, cores + cores // 2 + 1), seed)
 
 
 def seeded_sample(spark: SparkSession, data_dir: str, size: int = 2000, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import derive, evaluated_once, named, text
 from tillstats.functions.parsing import parse_number, strip_space
-from tillstats.operators.grouped import SCOPE, Grouped, as_one_group, side_by_side, spread, summarize
+from tillstats.operators.aggregation import SCOPE, as_one_group, side_by_side, spread, summarize
+from tillstats.operators.grouped import Grouped
 from tillstats.operators.joins import attach
 from tillstats.schema import SALE_COLUMNS, SALE_FIELDS
 from tillstats.storage.scratch import Sized, materialize, materialize_sized

@@ -102,7 +102,7 @@ class KeyedTable(_BatchFolders):
         versions = self._read(commits)
         if keys_of is not None:
             shared = [key for key in self.keys if key in keys_of.columns]
-            versions = join_on(versions, keys_of.select(shared), shared, "left_semi")
+            versions = join_on(versions, keys_of.select(shared).distinct(), shared, "left_semi")
         return self._latest(versions) if len(commits) > 1 else versions.drop(BATCH_ID)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:

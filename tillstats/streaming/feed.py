@@ -6,14 +6,15 @@ a 16-byte key per sale in the state store. A source with a watermark on ``receiv
 state: a sale is then forgotten after the watermark's delay, and a still later copy counts again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import derive
 from tillstats.functions.parsing import wall_clock
-from tillstats.operators.grouped import summarize
+from tillstats.operators.aggregation import summarize
 from tillstats.operators.timeseries import daily_totals, fill_gaps
 from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, identified, normalized, valid_sales
 from tillstats.schema import AMOUNT, BIRTH_DATE, CHANNEL, DAY, RECEIPT, SKU, STORE, TIME
@@ -24,16 +25,27 @@ from tillstats.streaming.job import StreamJob
 GRACE_DAYS = 1
 
 
-def _first_of_each(stream: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    if "spark.watermarkDelayMs" in stream.schema["received_at"].metadata:
-        timed = stream.select(*keys, *columns, "received_at")
-        return timed.dropDuplicatesWithinWatermark(list(keys)).drop("received_at")
-    return stream.select(*keys, *columns).dropDuplicates(list(keys))
+def _first_of_each(stream: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:
+    """The ``keys`` and ``columns`` of the first message with each key.
+
+    Spark's deduplication sends all copies of a key to one task. Copies that lie near each other are
+    therefore dropped before the shuffle, so a till that repeats one sale endlessly stalls nothing.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    needed = stream.select(*keys, *columns, "received_at")
+    thinned = needed.mapInArrow(without_nearby_copies, needed.schema)
+    expires = "spark.watermarkDelayMs" in needed.schema["received_at"].metadata
+    first = thinned.dropDuplicatesWithinWatermark(keys) if expires else thinned.dropDuplicates(keys)
+    return first.drop("received_at")
 
 
 def first_sightings(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stream of valid sales, each when it is first seen, with its fingerprint and normalised ``columns``."""
-    return normalized(_first_of_each(identified(valid_sales(messages)), FINGERPRINT, columns))
+    return normalized(_first_of_each(identified(valid_sales(messages)), list(FINGERPRINT), columns))
 
 
 class StoreMoments(StreamJob):
@@ -78,7 +90,7 @@ class ChannelSeries(StreamJob):
         return daily_totals(first_sightings(source, [CHANNEL, TIME, AMOUNT]), TIME, AMOUNT, [CHANNEL])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read(keys_of=batch.select(CHANNEL).distinct())
+        stored = self.table.read(keys_of=batch.select(CHANNEL))
         unchanged = stored.where("NOT is_filled").join(batch, [CHANNEL, DAY], "left_anti").drop("is_filled")
         self.table.upsert(batch_id, fill_gaps(unchanged.unionByName(batch), [CHANNEL]).subtract(stored))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import named
+from tillstats.operators.aggregation import summarize
 from tillstats.operators.outliers import Fences, crossings, is_outlier
 from tillstats.plans.amount_model import MODEL_FILE, SCORING_INPUTS, saved_model
 from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, cleaned_sales
@@ -40,9 +41,8 @@ class OutlierAlerts(StreamJob):
         limits_file = f"{path}/quartiles.json"
         if not files.exists(self.spark, limits_file):
             files.publish_json(self.spark, limits_file, prepare(history, [IS_OUTLIER]).fences)
-        self.fences = {
-            column: Fences(*quartiles) for column, quartiles in files.read_json(self.spark, limits_file).items()
-        }
+        stored = files.read_json(self.spark, limits_file)
+        self.fences = {column: Fences(*quartiles) for column, quartiles in stored.items()}
         sale = f"{TIME} timestamp_ntz, {STORE} bigint, {RECEIPT} bigint, {SKU} string"
         alert = "measure string, observed double, side string, crossed_limit double"
         self.table = AppendTable(self.spark, f"{path}/alerts", f"{sale}, {alert}")
@@ -70,8 +70,8 @@ class ModelErrors(StreamJob):
 
     def changes(self, source: DataFrame) -> DataFrame:
         sales = with_age(first_sightings(source, SCORING_INPUTS).dropna(subset=[TIME]))
-        by_day = self.model.score(sales).groupBy(F.to_date(TIME).alias(DAY))
-        return by_day.agg(*named(n="count(*)", mean_residual="avg(residual)", **ERRORS))
+        scored = self.model.score(sales).withColumn(DAY, F.to_date(TIME))
+        return summarize(scored, [DAY], n="count(*)", mean_residual="avg(residual)", **ERRORS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch_id, batch)
@@ -125,9 +125,11 @@ class CustomerFrequency(StreamJob):
 
     @staticmethod
     def _sums(sales: DataFrame, new_rows: str) -> DataFrame:
-        sums = {
-            FREQUENCY: f"count({TIME})",
-            "discounts": f"count({DISCOUNT})",
-            "discount_sum": f"nvl(sum({DISCOUNT}), 0)",
-        }
-        return sales.groupBy(CUSTOMER).agg(*named(new_rows=new_rows, **sums))
+        return summarize(
+            sales,
+            [CUSTOMER],
+            **{FREQUENCY: f"count({TIME})"},
+            new_rows=new_rows,
+            discounts=f"count({DISCOUNT})",
+            discount_sum=f"nvl(sum({DISCOUNT}), 0)",
+        )

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstats.functions.formulas import named
-from tillstats.operators.grouped import side_by_side
+from tillstats.operators.aggregation import side_by_side, summarize
 from tillstats.plans.cleaning import cleaned_sales
 from tillstats.schema import AMOUNT, STORE
 from tillstats.session import concurrently
@@ -38,17 +37,13 @@ class StoreFileTotals(StreamJob):
         sales = cleaned_sales(parsed.where("reason IS NULL"), ["file_id", AMOUNT], "line_no")
         per_file = [
             batch.where(f"NOT {IS_EMPTY}").selectExpr("file_id", *self.table.keys, "received_at", "1L AS n_uploads"),
-            sales.groupBy("file_id").agg(*named(n_rows="count(*)", total_amount=f"sum({AMOUNT})")),
-            parsed.groupBy("file_id").agg(*named(rejected_lines="count(reason)")),
+            summarize(sales, ["file_id"], n_rows="count(*)", total_amount=f"sum({AMOUNT})"),
+            summarize(parsed, ["file_id"], rejected_lines="count(reason)"),
         ]
         arrived = side_by_side(per_file, ["file_id"]).fillna(0, ["n_rows", "total_amount", "rejected_lines"])
         current = "max(struct(received_at, file_id, n_rows, total_amount, rejected_lines))"
-        merged = (
-            arrived.unionByName(self.table.read(keys_of=batch))
-            .groupBy(self.table.keys)
-            .agg(*named(n_uploads="sum(n_uploads)", current=current))
-            .select("*", "current.*")
-        )
+        versions = arrived.unionByName(self.table.read(keys_of=batch))
+        merged = summarize(versions, self.table.keys, n_uploads="sum(n_uploads)", file=current).select("*", "file.*")
         concurrently(
             self.spark,
             lambda: self.quarantine.append(batch_id, quarantined(batch, parsed)),
