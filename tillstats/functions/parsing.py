@@ -11,7 +11,8 @@ _DATE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
 _DATE_ONLY = _DATE + r"\z"
 _DATE_AND_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:[+-]\d\d:\d\d|Z|)\z"
 _LENGTH_WITHOUT_ZONE = len("yyyy-MM-dd HH:mm:ss")
-_OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The code points that Unicode counts as white space.
+_SPACES = (*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _JAVA_ONLY_NUMBER = r"[xX]|[\d.][dDfF]"
 
 
@@ -41,7 +42,7 @@ def parse_number(text: Column, kind: str) -> Column:
 
 def strip_space(text: Column) -> Column:
     """``text`` without outer Unicode white space, tabs and no-break spaces included."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit("".join(map(chr, _SPACES))))
 
 
 def normalize_label(text: Column) -> Column:

@@ -23,14 +23,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def attach(rows: DataFrame, lookup: Sized, keys: Sequence[str], load: str) -> DataFrame:
+def attach(rows: DataFrame, lookup: Sized, keys: Sequence[str], load: str, row_key: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to ``rows``.
 
     The lookup's column ``load`` says how many rows have the key, and is not passed on. A lookup
     whose measured size is under the session's broadcast threshold is broadcast. A larger one is
     joined by a shuffle in which each heavy key is salted over as many tasks as its load needs.
-    The salt is a hash of the row, so a task that is run again sends its rows to the same place;
-    rows must therefore be distinct to spread evenly.
+    The salt is a hash of ``row_key``, by default the whole row, so a task that is run again sends its
+    rows to the same place; rows must differ there to spread evenly.
     """
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.frame.drop(load)), keys, "left")
@@ -41,7 +41,7 @@ def attach(rows: DataFrame, lookup: Sized, keys: Sequence[str], load: str) -> Da
     salts = _SALTS_PER_TASK * F.least(F.ceil(F.col(load) / limit), F.lit(task_count(spark)))
     hot_keys = F.broadcast(heaviest.select(*keys, salts.alias("_salts")))
 
-    salt = F.nvl(F.pmod(F.xxhash64(*rows.columns), "_salts"), F.lit(0))
+    salt = F.nvl(F.pmod(F.xxhash64(*(row_key or rows.columns)), "_salts"), F.lit(0))
     salted = join_on(rows, hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
     every_salt = F.expr("explode(sequence(0L, nvl(_salts, 1) - 1))")
     copies = join_on(lookup.frame, hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_salts", load)

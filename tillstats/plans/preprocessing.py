@@ -86,6 +86,10 @@ def _customer_frequencies(sales: DataFrame) -> Sized:
     return materialize_sized(summarize(sales, [CUSTOMER], n_rows="count(*)", **{FREQUENCY: _DATED_SALES}))
 
 
+def _with_frequency(sales: DataFrame, customers: Sized) -> DataFrame:
+    return attach(sales, customers, [CUSTOMER], "n_rows", [ROW_NO])
+
+
 def _fences(sales: DataFrame, column: str) -> Fences:
     return Fences(*exact_quantiles(sales, column, [0.25, 0.75]))
 
@@ -120,7 +124,7 @@ def prepare(raw: DataFrame, columns: Sequence[str] = PREPARED_COLUMNS) -> Prepar
     if AGE in columns:
         sales = with_age(sales)
     if FREQUENCY in columns:
-        sales = attach(sales, customers, [CUSTOMER], "n_rows")
+        sales = _with_frequency(sales, customers)
     return Preparation(sales.select(ROW_NO, *columns), cleaned, discount_fill, fences)
 
 
@@ -219,11 +223,16 @@ def profile_customers(sales: DataFrame) -> DataFrame:
 def run_preprocessing(raw: DataFrame, results: ResultFolder) -> None:
     """Write the prepared ``sales`` and the small tables that say how they were prepared."""
     spark = raw.sparkSession
-    preparation = prepare(raw)
+    # The purchase frequency may take a shuffle of all rows, so it is joined only for the final write.
+    preparation = prepare(raw, [name for name in PREPARED_COLUMNS if name != FREQUENCY])
 
     def scaled_sales() -> DataFrame:
-        scaling = results.write("scaling", standard_scaling(measure_frequencies(preparation.sales)))
-        return standardized(preparation.sales, scaling)
+        customers, scaling = concurrently(
+            spark,
+            lambda: _customer_frequencies(preparation.sales),
+            lambda: results.write("scaling", standard_scaling(measure_frequencies(preparation.sales))),
+        )
+        return standardized(_with_frequency(preparation.sales, customers).select(ROW_NO, *PREPARED_COLUMNS), scaling)
 
     results.write_all(
         sales=scaled_sales,

@@ -29,6 +29,12 @@ _FIELD_AND_SEPARATOR = r'("(?:[^"]++|"")*+"|[^;]*+);'
 _REQUIRED = f"array({', '.join(map(text, REQUIRED_NAMES))})"
 
 
+def decoded_line(raw: Column) -> Column:
+    """The text of a line whose Latin-1 bytes were cut at LF, without the CR of a CRLF ending."""
+    line = F.decode(raw.cast("binary"), ENCODING)
+    return F.when(raw.endswith("\r"), F.left(line, F.octet_length(raw) - 1)).otherwise(line)
+
+
 def split_fields(line: Column) -> Column:
     """A line's fields, unquoted. A semicolon inside double quotes does not separate."""
 
@@ -99,7 +105,7 @@ def parse_exports(lines: DataFrame, layouts: Sized | None = None) -> DataFrame:
     layouts = layouts or file_layouts(lines)
     needed = layouts.frame.select("file_id", "header_no", "row_offset", "n_lines", "header_fields", "positions")
     dealt = spread(lines, ["file_id", "line_no"], needed.agg(F.sum("n_lines")).first()[0] or 0)
-    body = attach(dealt, layouts.derived(needed), ["file_id"], "n_lines").where("line_no > header_no")
+    body = attach(dealt, layouts.derived(needed), ["file_id"], "n_lines", ["line_no"]).where("line_no > header_no")
     return parse_lines(derive(body, row_no="row_offset + line_no").drop("header_no", "row_offset"))
 
 
@@ -110,16 +116,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     splits by many tasks; each numbers its own lines, and the counts of earlier splits are added afterwards.
     """
     raw = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(path)
-    line = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
     place = named(
         file_path="_metadata.file_path", split="_metadata.file_block_start", seen="monotonically_increasing_id()"
     )
-    landed = materialize(raw.select(line.alias("line_text"), *place))
+    landed = materialize(raw.select(decoded_line(F.col("value")).alias("line_text"), *place))
 
     splits = materialize_sized(summarize(landed, ["file_path", "split"], weight="count(*)", first_seen="min(seen)"))
     shifts = Grouped.of(splits, ["file_path"]).accumulate("split").derive(shift="below + 1 - first_seen").frame
     paths = materialize_sized(as_one_group(summarize(splits.frame, ["file_path"], weight="1L")))
     file_ids = Grouped.of(paths, [SCOPE]).accumulate("file_path").frame.select("file_path", *named(file_id="below + 1"))
     lookup = shifts.select("file_path", "split", "weight", "shift").join(file_ids, "file_path")
-    numbered = attach(landed, splits.derived(lookup), ["file_path", "split"], "weight")
+    numbered = attach(landed, splits.derived(lookup), ["file_path", "split"], "weight", ["seen"])
     return numbered.select("file_id", *named(line_no="seen + shift"), "line_text", "file_path")

@@ -4,8 +4,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import named
-from tillstats.sources.delimited import ENCODING, REJECTION_COLUMNS, parse_lines, with_layout
+from tillstats.functions.formulas import evaluated_once, named
+from tillstats.sources.delimited import ENCODING, REJECTION_COLUMNS, decoded_line, parse_lines, with_layout
 
 IS_EMPTY = "octet_length(file_bytes) = 0"
 LINES_PER_BLOCK = 1000
@@ -13,13 +13,11 @@ LINES_PER_BLOCK = 1000
 _STORE_DAY_FILE = r"/(?:local_id=)?(-?\d+)/(?:report_day=)?(\d{4}-\d\d-\d\d)/([^/]+)$"
 
 
-def _lines(limit: int = -1) -> Column:
-    return F.split(F.decode("file_bytes", ENCODING), r"\r?\n", limit)
-
-
 def with_header_layout(uploads: DataFrame) -> DataFrame:
-    """Add the layout of each upload's first line."""
-    return with_layout(uploads.withColumn("header", _lines(limit=2)[0]), F.col("header")).drop("header")
+    """Add the layout of each upload's first line, which is cut out before anything is decoded."""
+    first_line = F.substring_index(F.col("file_bytes").cast("string"), "\n", 1)
+    headed = uploads.withColumn("header", evaluated_once(decoded_line(first_line)))
+    return with_layout(headed, F.col("header")).drop("header")
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -30,7 +28,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     lines = with_header_layout(uploads).select(
         *("file_id", "report_day", "header_fields", "positions"),
         *named(report_store="local_id"),
-        F.posexplode(_lines()).alias("line_no", "line_text"),
+        F.posexplode(F.split(F.decode("file_bytes", ENCODING), r"\r?\n")).alias("line_no", "line_text"),
     )
     body = lines.where("line_no > 0").withColumn("line_no", F.expr("line_no + 1L"))
     return parse_lines(body.repartition("file_id", F.expr(f"line_no div {LINES_PER_BLOCK}")))
