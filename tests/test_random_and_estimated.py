@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import expected, formulas
 from tests.comparing import assert_same_rows, records
+from tests.running import session_settings
 from tillstats.operators import sampling, sketches
 from tillstats.operators.bootstrap import mean_intervals, normal_reference_test
 from tillstats.operators.frequencies import frequencies
 from tillstats.queries import description, model, stores
+from tillstats.settings import ROWS_PER_TASK_SETTING
 
 
 def assert_bootstrap_interval(found, amounts):
@@ -207,3 +209,12 @@ def test_coarse_ranks_estimate_spearman_on_awkward_columns(spark):
     for row in found:
         assert row.n == 60_000
         assert row.rho == pytest.approx(formulas.spearman(exact[row.measure_a], exact[row.measure_b]), abs=0.002)
+
+
+def test_normal_comparison_is_the_same_however_its_table_is_partitioned(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id % 50) AS g", "double(id * id % 100003) AS x")
+    dealt_out = records(normal_reference_test(frequencies(rows, "x", ["g"])))
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: 5000}):
+        assert_same_rows(normal_reference_test(frequencies(rows, "x", ["g"])), dealt_out)
+    alone = normal_reference_test(frequencies(rows.where("g = 7"), "x", ["g"]))
+    assert_same_rows(alone, [row for row in dealt_out if row["g"] == 7])

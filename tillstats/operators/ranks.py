@@ -77,14 +77,18 @@ def mann_whitney(
     weighed = observations.select(
         *by, "in_a", *named(value=f"if({takes_part}, value, 0)", times=f"if({takes_part}, times, 0)")
     )
-    ranked = Grouped.of(tally(weighed, [*by, "in_a", "value"], "times"), by).rank("value")
-    sums = ranked.agg(
+    return mann_whitney_of_counts(Grouped.of(tally(weighed, [*by, "in_a", "value"], "times"), by), alternative)
+
+
+def mann_whitney_of_counts(counts: Grouped, alternative: Alternative = "two-sided") -> DataFrame:
+    """:func:`mann_whitney` for rows that are tallied already, as ``in_a``, ``value`` and ``weight``."""
+    sums = counts.rank("value").agg(
         n_a="sum(if(in_a, weight, 0))",
         n_b="sum(if(in_a, 0, weight))",
         rank_sum="sum(if(in_a, weight * value_rank, 0))",
         rank_squares="sum(weight * value_rank * value_rank)",
     )
-    return _with_u_test(sums, alternative).select(*by, "n_a", "n_b", "u", "effect", "p_value")
+    return _with_u_test(sums, alternative).select(*counts.by, "n_a", "n_b", "u", "effect", "p_value")
 
 
 def _sample_sums(rows: DataFrame, value: str, sample: str, by: list[str], min_rows: int) -> DataFrame:
