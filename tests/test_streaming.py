@@ -48,6 +48,7 @@ def test_order_batches_and_a_crash_do_not_matter(spark, odd, tmp_path, kind, tab
         kind(history.limit(0) if needs_history else spark, f"{tmp_path}/job").catch_up(source), wanted(odd)
     )
     assert not spark.streams.active
+    assert any((tmp_path / "job/checkpoint").rglob("*.changelog")) == kind.is_stateful
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 

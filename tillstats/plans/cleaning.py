@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import evaluated_once, finite, named
+from tillstats.functions.formulas import derive, evaluated_once, finite, named
 from tillstats.functions.parsing import normalize_label, parse_date, parse_local_time
 from tillstats.operators.aggregation import summarize
 from tillstats.schema import (
@@ -48,10 +48,8 @@ def identified(raw: DataFrame) -> DataFrame:
     two share one is about 1e-15. The hash skips nulls, so their pattern is hashed along.
     """
     nulls = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(SALE_COLUMNS))
-    hashes = [
-        f"xxhash64({half}, {nulls}, {', '.join(SALE_COLUMNS)}) AS {name}" for half, name in enumerate(FINGERPRINT)
-    ]
-    return raw.withColumns({name: F.expr(finite(name)) for name in (DISCOUNT, AMOUNT)}).selectExpr("*", *hashes)
+    hashes = {name: f"xxhash64({half}, {nulls}, {', '.join(SALE_COLUMNS)})" for half, name in enumerate(FINGERPRINT)}
+    return derive(raw.withColumns({name: F.expr(finite(name)) for name in (DISCOUNT, AMOUNT)}), **hashes)
 
 
 def distinct_sales(raw: DataFrame, columns: Sequence[str], /, **aggregates: str) -> DataFrame:

@@ -40,9 +40,8 @@ def store_normal_reference_test(spark: SparkSession, data_dir: str, seed: int =
 def store_report_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each store's key figures in Chilean formats, also stored as a text report with a line per store."""
     results = ResultFolder.for_job(spark, "store_report_text", output_dir)
-    texts = results.write(
-        "texts", group_reports.store_texts(inputs.prepared(spark, data_dir, STORE, AMOUNT, IS_OUTLIER))
-    )
+    sales = inputs.prepared(spark, data_dir, STORE, AMOUNT, IS_OUTLIER)
+    texts = results.write("texts", group_reports.store_texts(sales))
     group_reports.write_store_lines(texts, results.path_of("report"))
     return texts
 
