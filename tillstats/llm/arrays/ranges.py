@@ -29,6 +29,11 @@ def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
     return expand(bounds[:-1], np.maximum(np.diff(bounds) - width + 1, 0))
 
 
+def owners_at(bounds: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Like :func:`owners` for only some indices."""
+    return np.searchsorted(bounds, indices, "right") - 1
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs, in any of the columns, from the row before it."""
     heads = np.ones(len(columns[0]), bool)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillstats.llm.arrays.ranges import bounds_of, merged, owners
+from tillstats.llm.arrays.ranges import bounds_of, covered, merged, owners
 from tillstats.llm.arrays.texts import list_array, struct_array
 
 
@@ -14,6 +14,12 @@ def list_owners(column: pa.ListArray) -> np.ndarray:
     return owners(bounds_of(column.value_lengths().fill_null(0).to_numpy()))
 
 
+def claims(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, witnesses: pa.Array | None = None) -> pa.RecordBatch:
+    """Rows for :func:`tillstats.llm.frames.upheld`."""
+    witnesses = pa.nulls(len(starts), pa.binary()) if witnesses is None else witnesses
+    return pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends, "witness": witnesses})
+
+
 @dataclass(frozen=True)
 class Spans:
     """Half-open ranges, each counted from the start of the text numbered ``owner``."""
@@ -38,6 +44,14 @@ class Spans:
         starts, ends = merged(base + self.starts, base + self.ends)
         return Spans(starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
 
+    def widened(self, extra: int) -> "Spans":
+        """The spans with ``extra`` added to their ends."""
+        return Spans(self.owner, self.starts, self.ends + extra)
+
+    def mask(self, bounds: np.ndarray) -> np.ndarray:
+        """Whether a span covers each item of a sequence in which text ``i`` begins at ``bounds[i]``."""
+        return covered(*self.placed(bounds), bounds[-1])
+
     def placed(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends in a sequence in which text ``i`` begins at ``bounds[i]``."""
         return bounds[self.owner] + self.starts, bounds[self.owner] + self.ends

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillstats.llm.arrays.hashing import hash_ranges
-from tillstats.llm.arrays.ranges import count_between, owners
+from tillstats.llm.arrays.ranges import bounds_of, count_between, covered, expand, owners
 
 # Small enough for a slice's working arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -60,6 +60,24 @@ class Tokens:
         """How many of the ``chosen`` tokens each text has."""
         return count_between(chosen, self.bounds)
 
+    def joined(self, chosen: np.ndarray, separator: bytes) -> pa.Array:
+        """Each text's ``chosen`` tokens with a one-byte separator between them, as a binary array."""
+        data, starts, ends = self._ended_by(separator), self.starts[chosen], self.ends[chosen] + 1
+        bounds = bounds_of(self.count(chosen))
+        ends[bounds[1:][np.diff(bounds) > 0] - 1] -= 1
+        return binary_array(data[covered(starts, ends, len(data))], bounds_of(ends - starts)[bounds])
+
+    def spelt(self, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Ranges of tokens, each token followed by exactly one space, as a binary array."""
+        data, offsets = self._ended_by(b" "), bounds_of(self.lengths + 1)
+        spaced = data[covered(self.starts, self.ends + 1, len(data))]
+        return excerpts(spaced, offsets[firsts], offsets[ends] - offsets[firsts])
+
+    def _ended_by(self, separator: bytes) -> np.ndarray:
+        data = np.frombuffer(self.raw, np.uint8).copy()
+        data[self.ends] = ord(separator)
+        return data
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -127,6 +145,11 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of ranges of ``data``, which may overlap, as a binary array."""
+    return binary_array(data[expand(starts, lengths)], bounds_of(lengths) * data.itemsize)
+
+
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """``values`` cut into lists at ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

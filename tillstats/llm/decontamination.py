@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.llm.arrays.automaton import Automaton
-from tillstats.llm.arrays.ranges import covered
+from tillstats.llm.arrays.ranges import covered, owners_at
 from tillstats.llm.arrays.spans import Spans, list_owners
 from tillstats.llm.arrays.texts import ALPHANUMERIC, Texts, list_array, slices, struct_array
 from tillstats.llm.frames import SPANS, store, texts_of, total_length, unused_name, with_findings
@@ -47,7 +47,7 @@ def _parts(benchmark: DataFrame, max_chars: int) -> Iterator[Items]:
 def _scan_slice(texts: Texts, earlier: Spans, automaton: Automaton, item_ids: pa.Array) -> pa.Array:
     words = texts.lower().words(ALPHANUMERIC)
     starts, ends, states = automaton.occurrences(words)
-    owner = np.searchsorted(words.bounds, starts, "right") - 1
+    owner = owners_at(words.bounds, starts)
     spans = (earlier + Spans(owner, starts - words.bounds[owner], ends - words.bounds[owner])).merged()
 
     visits = np.unique(owner << 32 | states)

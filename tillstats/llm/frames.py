@@ -1,14 +1,18 @@
 """DataFrame steps that the operators share."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstats.storage.scratch import Sized, materialize, materialize_sized
 
+log = logging.getLogger(__name__)
+
 SPANS = "array<struct<start: bigint, end: bigint>>"
+CLAIMS = "doc_id bigint, start bigint, end bigint, witness binary"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,6 +27,19 @@ def identified(documents: DataFrame) -> DataFrame:
     return texts_of(documents).where("doc_id IS NOT NULL")
 
 
+def one_per_id(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row for each id: of several, that with the greatest text. Rows without an id stay.
+
+    Only the ids are read to find out whether any repeats.
+    """
+    known, row = documents.where("doc_id IS NOT NULL"), F.struct("*")
+    if known.select("doc_id").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return documents
+    log.warning("Some documents share a doc_id; one row of each is used")
+    chosen = known.groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row"))
+    return chosen.select("row.*").union(documents.where("doc_id IS NULL"))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``frame`` has it."""
     taken = {column.lower() for column in frame.columns}
@@ -38,6 +55,23 @@ def with_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame,
     return documents.join(packed, F.col("doc_id") == F.col(name)["doc_id"], "left"), name
 
 
+def spans_per_document(spans: DataFrame, *fields: str) -> DataFrame:
+    """Rows of ``doc_id``, ``start``, ``end`` and any other ``fields``, gathered into one array ``spans``."""
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", *fields)).alias("spans"))
+
+
+def upheld(claims: DataFrame, *order: str) -> DataFrame:
+    """The spans that repeat something earlier in ``order``, from what the shards of an index claim.
+
+    A shard that has seen the earlier occurrence gives no ``witness``. If the other occurrences may lie in other
+    shards, it reports only its own first, with a witness of the content. Few rows therefore share a witness,
+    however common the content.
+    """
+    certain = F.col("witness").isNull()
+    rivals = Window.partitionBy("witness", F.when(certain, F.hash("doc_id", "start"))).orderBy(*order)
+    return claims.withColumn("rank", F.rank().over(rivals)).where(certain | (F.col("rank") > 1)).drop("witness", "rank")
+
+
 def total_length(spans: Column) -> Column:
     """The summed length of an array of spans."""
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])

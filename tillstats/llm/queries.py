@@ -4,10 +4,18 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``conversations``.
 row per document, conversation or packed piece, in which digests stand for the texts that the operators return.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstats.llm import decontamination, licenses, quality, toxicity
+from tillstats.llm import decontamination, licenses, packing, quality, toxicity
+from tillstats.llm.near_duplicates import Similarity, near_duplicate_groups
+from tillstats.llm.repeated_bytes import remove_repeated_bytes
+from tillstats.llm.repeated_lines import find_repeated_lines
+from tillstats.llm.repeated_words import remove_repeated_words
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +23,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The path of the byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic. The labels of a fifth, marked ``held_out``, are not learned."""
     documents = table(spark, data_dir, "documents")
@@ -54,3 +67,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed and the learned quality rules keep it."""
     documents = table(spark, data_dir, "documents")
     return quality.assess(documents, quality.fit_rules(documents, table(spark, data_dir, "labels")))
+
+
+def repeated_byte_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string is kept only where it first stands."""
+    return remove_repeated_bytes(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def repeated_word_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every run of 13 words is kept only in the first document that has it."""
+    return remove_repeated_words(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_words, 256) AS kept_sha256"
+    )
+
+
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that stand earlier in the corpus, and where they were."""
+    return find_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by three-word shingles and a similarity of 85%."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"), Similarity(shingle_words=3, percent=85))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies once all are packed into sequences of 1,024 tokens."""
+    documents = table(spark, data_dir, "documents")
+    return packing.pieces_of(packing.pack(documents, tokenizer_path or default_tokenizer())).drop("token_ids")
