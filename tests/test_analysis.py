@@ -9,7 +9,8 @@ from tests import made_up
 from tests.brute_force import expected
 from tests.comparing import assert_same_rows
 from tillstats import cli
-from tillstats.plans.analysis import REPORT_FILE, Analysis
+from tillstats.errors import InsufficientDataError
+from tillstats.plans.analysis import REPORT_FILE, STAGES, Analysis
 from tillstats.plans.text_report import NO_RESULTS, SECTIONS
 from tillstats.queries import analysis, series, stores
 from tillstats.sources.tables import SALES
@@ -38,7 +39,8 @@ def test_a_restarted_run_ends_with_the_results_of_an_undisturbed_one(spark, odd,
 
 
 def test_the_partial_report_gives_way_to_the_complete_one(drilled):
-    partial = json.loads((drilled[0] / "attempt-0001/report.json").read_text("utf-8"))["lines"]
+    stored = (drilled[0] / "attempt-0001/report.jsonl").read_text("utf-8").splitlines()
+    partial = [json.loads(line)["line_text"] for line in stored]
     complete = (drilled[0] / REPORT_FILE).read_text("utf-8").splitlines()
     assert ("Informe parcial" in partial, partial.count(NO_RESULTS)) == (True, 2)
     assert ("Informe completo" in complete, complete.count(NO_RESULTS)) == (True, 0)
@@ -70,6 +72,32 @@ def test_a_stage_without_enough_data_does_not_stop_the_others(spark, tmp_path):
     assert not [row for row in report if "null" in row.line_text]
 
 
+def test_a_crash_is_not_hidden_by_a_stage_that_lacks_data(spark, tmp_path, monkeypatch):
+    def failing(error):
+        def stage(*_):
+            raise error
+
+        return stage
+
+    for name in list(SECTIONS)[1:]:
+        monkeypatch.setitem(STAGES, name, failing(OSError("disk") if name == "series" else InsufficientDataError(name)))
+    sales = [made_up.sale(canal=f"C{number:02d}", boleta=copy) for number in range(30) for copy in range(number + 1)]
+    with pytest.raises(OSError, match="disk"):
+        analysis.results_text_report(spark, made_up.write_sales(tmp_path, sales), f"{tmp_path}/out")
+
+    lines = (tmp_path / "out" / REPORT_FILE).read_text("utf-8").splitlines()
+    first = lines.index("  Canales") + 1
+    assert lines[first : first + 30] == [f"    C{number:02d}: {number + 1} ventas" for number in reversed(range(30))]
+
+
+def test_stages_and_attempts_record_their_seconds(drilled):
+    seconds = {
+        name: json.loads((drilled[0] / f"attempt-0001/{name}.json").read_text("utf-8"))["seconds"]
+        for name in ("preprocess", "explore", "series", "report")
+    }
+    assert 0 < min(seconds.values()) and seconds.pop("report") > sum(seconds.values())
+
+
 def test_every_chart_has_its_table(spark, drilled):
     charts = {
         "attempt-0001/explore": ["histograms", "densities", "boxes", "correlation"],

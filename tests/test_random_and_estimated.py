@@ -195,6 +195,17 @@ def test_estimated_distinct_counts_are_close(spark, request, tables):
     assert not found
 
 
+def test_estimated_distinct_counts_depend_only_on_the_set_of_values(spark):
+    rows = spark.range(0, 120_000, numPartitions=1).selectExpr("int(log2(id + 1)) AS g", "id * 7 AS x")
+
+    def estimates(frame):
+        return {row.g: row.distinct for row in sketches.estimate_distinct(frame, "g", {"distinct": "x"}).collect()}
+
+    once = estimates(rows)
+    assert once == estimates(rows.union(rows)) == estimates(rows.repartition(13)) == estimates(rows.sort(F.desc("x")))
+    assert once == pytest.approx({None: 120_000, **dict(rows.groupBy("g").count().collect())}, rel=0.05, abs=2)
+
+
 def test_coarse_ranks_estimate_spearman_on_awkward_columns(spark):
     rows = spark.range(60_000).select(
         F.expr("double(id)").alias("even"),

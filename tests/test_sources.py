@@ -8,8 +8,8 @@ from tests.brute_force import expected
 from tests.comparing import assert_same_rows, records
 from tests.running import session_settings
 from tillstats.errors import InsufficientDataError
-from tillstats.queries import ingest, stores
-from tillstats.sources.delimited import parse_exports, read_text_lines
+from tillstats.queries import analysis, ingest, stores
+from tillstats.sources.delimited import Exports
 from tillstats.sources.uploads import read_upload_folders
 
 
@@ -30,7 +30,10 @@ def test_a_file_read_in_many_splits_keeps_its_line_order(spark, tmp_path, either
         lines = [made_up.HEADER, *(made_up.line_of(made_up.sale(boleta=receipt)) for receipt in receipts)]
         (tmp_path / name).write_bytes("\r\n".join(lines).encode("latin-1"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        parsed = parse_exports(read_text_lines(spark, str(tmp_path))).orderBy("row_no").collect()
+        exports = Exports.of_files(spark, str(tmp_path))
+    # The lines are parsed under other settings than they were counted under, and straight from the files.
+    assert sum(path.endswith(".csv") for path in exports.lines.inputFiles()) == 2
+    parsed = exports.parse().orderBy("row_no").collect()
     assert [(row.row_no, row.boleta) for row in parsed] == [(i + 1, i) for i in range(3010)]
     assert [(row.file_id, row.line_no) for row in parsed[2999:3001]] == [(1, 3001), (2, 2)]
     assert {(row.apellidos, row.genero) for row in parsed} == {("Ñúñez", 1)}
@@ -56,7 +59,7 @@ def test_store_folders_give_one_report_per_file_however_bad(spark, tmp_path):
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(content)
 
-    uploads = records(read_upload_folders(spark, f"{tmp_path}/in"))
+    uploads = records(read_upload_folders(spark, f"{tmp_path}/in")[0])
     assert sorted(upload["file_bytes"] for upload in uploads) == sorted(list(contents.values())[:3])
     reports = stores.store_file_reports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert sorted((row.local_id, row.report_day.day, row.n) for row in reports.collect()) == [
@@ -69,3 +72,47 @@ def test_store_folders_give_one_report_per_file_however_bad(spark, tmp_path):
     made_up.write_table(tmp_path / "alone", "reportes_csv", [made_up.upload(1, good)])
     alone = stores.store_file_reports(spark, f"{tmp_path}/alone")
     assert_same_rows(reports.where("n > 0"), alone, unchecked=["file_id", "local_id", "report_day"])
+
+
+def test_every_incomplete_header_is_stored_and_logged(spark, tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    for number in range(30):
+        (tmp_path / f"in/{number}.csv").write_text(f"UNIDADES;MONTO APLICADO;EXTRA {number}\n1;100;x")
+    assert ingest.load_sales_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 30
+    stored = spark.read.parquet(f"{tmp_path}/out/incomplete_files").collect()
+    assert {(row.file_path.rpartition("/")[2], row.header_names[2]) for row in stored} == {
+        (f"{number}.csv", f"EXTRA {number}") for number in range(30)
+    }
+    assert all(f"'EXTRA {number}']" in caplog.text for number in range(30))
+    assert "30 file(s) with 30 different header(s)" in caplog.text
+
+
+def test_every_file_under_the_upload_root_is_read_or_quarantined(spark, tmp_path, caplog):
+    content = f"{made_up.HEADER}\n{made_up.line_of(made_up.sale())}".encode("latin-1")
+    read = ["7/2025-02-10/a.csv", "9/2025-02-10/c.csv", "9/2025-02-10/resent/c.csv"]
+    misplaced = ["8/20250210/b.csv", "8/2025-02-30/d.csv", "empty.csv"]
+    for name in read + misplaced:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(b"" if name == "empty.csv" else content)
+
+    reports = stores.store_file_reports(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    assert sorted((row.local_id, row.n) for row in reports) == [(7, 1), (9, 1), (9, 1)]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert {row.file_path.partition("/in/")[2] for row in quarantine} == set(misplaced)
+    assert "3 file(s) lie in no store's day folder" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        *(ingest.load_sales_csv, ingest.load_summary, ingest.csv_rejected_lines),
+        *(analysis.full_analysis_run, stores.store_file_reports),
+    ],
+)
+def test_a_folder_without_the_input_is_refused(spark, tmp_path, query):
+    with pytest.raises(FileNotFoundError, match="holds Parquet tables, but not"):
+        query(spark, made_up.write_sales(tmp_path / "tables", [made_up.sale()]))
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other/notes.txt").write_text("not;an;export\n1;2;3")
+    with pytest.raises(InsufficientDataError, match="No file"):
+        query(spark, f"{tmp_path}/other")

@@ -89,5 +89,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _run_query(spark, options)
     else:
         run = Analysis(spark, options.input, options.output_dir, options.seed)
-        lines = run.run().report if options.command == "analyse" else run.stored_report()
-        print("\n".join(line.text for line in lines))
+        if options.command == "analyse":
+            lines = (row.line_text for row in run.run().report.toLocalIterator())
+        else:
+            lines = (line.text for line in run.stored_report())
+        for line in lines:
+            print(line)

@@ -53,7 +53,8 @@ def estimate_distinct(rows: DataFrame, group: str, columns: Mapping[str, str]) -
     """Exact ``n_rows`` and estimated distinct non-null values of ``columns``, given by result name.
 
     There is one row per non-null ``group``, and one with a null group for the whole table. That one
-    merges the sketches of the groups, so each input row is sketched once.
+    merges the sketches of the groups, so each input row is sketched once. An estimate depends only on
+    the set of values, not on their order, repeats or partitioning.
     """
     sketches = {
         name: f"hll_sketch_agg(nvl2({quoted(column)}, xxhash64({quoted(column)}), NULL), {DISTINCT_REGISTER_BITS})"
@@ -63,7 +64,10 @@ def estimate_distinct(rows: DataFrame, group: str, columns: Mapping[str, str]) -
     no_rows = small_frame(rows.sparkSession, [(0,)], "n_rows bigint")
     per_group = summarize(rows, [group], n_rows="count(*)", **sketches).unionByName(no_rows, allowMissingColumns=True)
     own_and_total = F.expr(f"explode(nvl2({key}, array({key}, NULL), array({key})))")
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({quoted(name)}))" for name in columns}
+    # A sketch that was never merged with a full one estimates from the order in which its registers filled.
+    # Its union with itself has the same registers, and estimates from those alone.
+    merged = {name: f"hll_union_agg({quoted(name)})" for name in columns}
+    estimates = {name: f"hll_sketch_estimate(hll_union({sketch}, {sketch}))" for name, sketch in merged.items()}
     return summarize(per_group.withColumn(group, own_and_total), [group], n_rows="sum(n_rows)", **estimates)
 
 

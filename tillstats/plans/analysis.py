@@ -5,14 +5,17 @@ Every run into an output folder is a numbered attempt::
     resultados.txt               the report of the latest attempt
     attempt-0001/plan.json       the stages that the attempt set out to run
     attempt-0001/<stage>/        a stage's result tables
-    attempt-0001/<stage>.json    its outcome, written only after all its tables
-    attempt-0001/report.json     the attempt's report, and the stages that it shows
+    attempt-0001/<stage>.json    its outcome and seconds, written only after all its tables
+    attempt-0001/report.jsonl    the numbered lines of the attempt's report
+    attempt-0001/report.json     the stages that the report shows, and the attempt's seconds
 
 A later attempt reuses the stages that an earlier one finished for the same input and seed.
 """
 
+import json
 import logging
-from collections.abc import Callable, Mapping
+import time
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +30,7 @@ from tillstats.plans.series import run_chain_series
 from tillstats.plans.text_report import SECTIONS, Line, report_lines
 from tillstats.session import concurrently, small_frame
 from tillstats.settings import DEFAULT_SEED, checked_seed
-from tillstats.sources.delimited import read_text_lines
+from tillstats.sources.delimited import Exports
 from tillstats.storage import files
 from tillstats.storage.results import ResultFolder
 from tillstats.storage.scratch import scratch_scope
@@ -49,7 +52,7 @@ def _slices_stage(analysis: "Analysis", results: ResultFolder) -> None:
 
 
 STAGES: dict[str, Stage] = {
-    "load": lambda analysis, results: run_load(analysis.lines(), results),
+    "load": lambda analysis, results: run_load(analysis.exports(), results),
     "preprocess": lambda analysis, results: run_preprocessing(analysis.raw_sales(), results),
     "explore": lambda analysis, results: run_exploration(analysis.prepared_sales(), results),
     "hypotheses": lambda analysis, results: run_hypotheses(analysis.prepared_sales(), results, analysis.seed),
@@ -60,11 +63,16 @@ STAGES: dict[str, Stage] = {
 _PREREQUISITES = ("load", "preprocess")
 
 
+def _since(started: float) -> dict[str, float]:
+    return {"seconds": round(time.monotonic() - started, 3)}
+
+
 class Analysis:
     """The analysis of one input into one output folder.
 
     ``input_path`` is a Latin-1 delimited file or a folder of them. A path that ends in ``.parquet``
     is a table instead: either of such files' lines, or of typed sales, which need no load stage.
+    After an attempt, ``report`` has its lines: ``line_no``, ``section`` and ``line_text``.
     """
 
     def __init__(self, spark: SparkSession, input_path: str, output_dir: str, seed: int = DEFAULT_SEED):
@@ -77,11 +85,11 @@ class Analysis:
         self._table = spark.read.parquet(self.input_path) if self.input_path.endswith(".parquet") else None
         self._needs_load = self._table is None or "line_text" in self._table.columns
         self.results: dict[str, ResultFolder] = {}
-        self.report: list[Line] = []
+        self.report: DataFrame | None = None
 
-    def lines(self) -> DataFrame:
-        """The input as a table of text lines."""
-        return read_text_lines(self.spark, self.input_path) if self._table is None else self._table
+    def exports(self) -> Exports:
+        """The input as delimited files."""
+        return Exports.of_files(self.spark, self.input_path) if self._table is None else Exports.of_table(self._table)
 
     def raw_sales(self) -> DataFrame:
         """The typed sales before cleaning."""
@@ -102,7 +110,7 @@ class Analysis:
         time, and each is given the chance to finish; without it they run in order until one fails.
         """
         planned = [name for name in stages if name != "load" or self._needs_load]
-        identity = self._identity()
+        identity, started = self._identity(), time.monotonic()
         attempt = f"attempt-{len(self._attempts()) + 1:04d}"
         self._record(attempt, "plan", {**identity, "stages": planned})
         self.results = {}
@@ -113,7 +121,7 @@ class Analysis:
                     steps.pop(name)()
             concurrently(self.spark, *steps.values())
         finally:
-            self._write_report(attempt)
+            self._write_report(attempt, started)
         return self
 
     def history(self) -> DataFrame:
@@ -128,7 +136,7 @@ class Analysis:
         schema = "attempt int, stage_no int, stage string, status string, in_report boolean, prepared_rows bigint"
         return small_frame(self.spark, rows, schema)
 
-    def stored_report(self) -> list[Line]:
+    def stored_report(self) -> Iterator[Line]:
         """The report on whichever stages have been finished for this input and seed. No stage is run."""
         identity = self._identity()
         attempts = {name: self._finished_in(name, identity) for name in SECTIONS}
@@ -150,28 +158,36 @@ class Analysis:
             return
 
         log.info("Running stage %s", name)
-        results = self._folder(attempt, name)
+        results, started = self._folder(attempt, name), time.monotonic()
         try:
             with scratch_scope(self.spark):
                 stage(self, results)
         except Exception as error:
             log.exception("Stage %s failed; the finished stages are kept", name)
-            self._record(attempt, name, {**identity, "status": "failed", "error": repr(error)})
+            self._record(attempt, name, {**identity, "status": "failed", "error": repr(error), **_since(started)})
             raise
         self.results[name] = results
-        prepared_rows = self._prepared_rows(attempt, name)
-        self._record(attempt, name, {**identity, "status": "computed", "prepared_rows": prepared_rows})
+        outcome = {"status": "computed", "prepared_rows": self._prepared_rows(attempt, name), **_since(started)}
+        self._record(attempt, name, {**identity, **outcome})
+        log.info("Stage %s took %.1f s", name, outcome["seconds"])
 
     def _prepared_rows(self, attempt: str, stage: str) -> int | None:
         if stage == "preprocess":
             return self.prepared_sales().count()
         return self._recorded(attempt, "preprocess").get("prepared_rows")
 
-    def _write_report(self, attempt: str) -> None:
-        self.report = report_lines(self.spark, self.results, self.seed)
-        texts = [line.text for line in self.report]
-        files.write_text(self.spark, f"{self.output_dir}/{REPORT_FILE}", "\n".join(texts) + "\n")
-        self._record(attempt, "report", {"stages": [name for name in SECTIONS if name in self.results], "lines": texts})
+    def _write_report(self, attempt: str, started: float) -> None:
+        path = f"{self.output_dir}/{attempt}/report.jsonl"
+        numbered = enumerate(report_lines(self.spark, self.results, self.seed), 1)
+        records = ({"line_no": number, "section": line.section, "line_text": line.text} for number, line in numbered)
+        files.write_lines(self.spark, path, map(json.dumps, records))
+        stored = self.spark.read.schema("line_no int, section string, line_text string").json(files.escape_glob(path))
+        self.report = stored.orderBy("line_no")
+        texts = (row.line_text for row in self.report.toLocalIterator())
+        files.write_lines(self.spark, f"{self.output_dir}/{REPORT_FILE}", texts)
+        summary = {"stages": [name for name in SECTIONS if name in self.results], **_since(started)}
+        self._record(attempt, "report", summary)
+        log.info("The attempt took %.1f s", summary["seconds"])
 
     def _identity(self) -> dict:
         """The seed, and a digest of the input files' names, sizes and modification times; their content is not read."""

@@ -11,20 +11,28 @@ from tillstats.operators.aggregation import summarize
 from tillstats.plans.cleaning import IS_VALID, distinct_sales
 from tillstats.schema import CHANNEL, ROW_NO, SALE_COLUMNS, STORE
 from tillstats.session import concurrently
-from tillstats.sources.delimited import REJECTION_COLUMNS, file_layouts, parse_exports
+from tillstats.sources.delimited import REJECTION_COLUMNS, Exports
 from tillstats.storage.results import ResultFolder
 from tillstats.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_HEADER_WARNINGS = 20
 
+def _file_columns(frame: DataFrame) -> list[str]:
+    return [name for name in ("file_id", "file_path") if name in frame.columns]
 
-def warn_of_missing_columns(layouts: DataFrame) -> None:
-    """Log the most common headers that lack required columns, with the names found in their place."""
-    incomplete = layouts.where("size(missing_columns) > 0")
+
+def incomplete_files(layouts: DataFrame) -> DataFrame:
+    """Every file whose header lacks required columns, with those and the names that it has."""
+    return layouts.where("size(missing_columns) > 0").select(*_file_columns(layouts), "missing_columns", "header_names")
+
+
+def warn_of_missing_columns(incomplete: DataFrame) -> None:
+    """Log each distinct header of :func:`incomplete_files`, and then the totals."""
     counted = summarize(incomplete, ["missing_columns", "header_names"], n_files="count(*)", example="min(file_id)")
-    for header in counted.orderBy(F.desc("n_files"), "example").take(MAX_HEADER_WARNINGS):
+    n_files = n_headers = 0
+    for header in counted.toLocalIterator():
+        n_files, n_headers = n_files + header.n_files, n_headers + 1
         log.warning(
             "%d file(s), such as file %d, lack the columns %s; found %s",
             header.n_files,
@@ -32,6 +40,8 @@ def warn_of_missing_columns(layouts: DataFrame) -> None:
             header.missing_columns,
             header.header_names,
         )
+    if n_files:
+        log.warning("In all, %d file(s) with %d different header(s) are incomplete", n_files, n_headers)
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:
@@ -42,8 +52,7 @@ def with_outcome(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The malformed lines as written, with their place and the reason."""
-    place = [name for name in ("file_id", "file_path") if name in parsed.columns]
-    return parsed.where("reason IS NOT NULL").select(*place, *REJECTION_COLUMNS)
+    return parsed.where("reason IS NOT NULL").select(*_file_columns(parsed), *REJECTION_COLUMNS)
 
 
 def summarize_load(judged: DataFrame) -> DataFrame:
@@ -70,13 +79,12 @@ def summarize_load(judged: DataFrame) -> DataFrame:
     return stored
 
 
-def run_load(lines: DataFrame, results: ResultFolder) -> None:
-    """Parse the lines once, and write ``lines`` (by outcome), ``quarantine`` and ``summary``."""
-    layouts = file_layouts(lines)
+def run_load(exports: Exports, results: ResultFolder) -> None:
+    """Parse the lines once, and write ``lines`` (by outcome), ``incomplete_files``, ``quarantine`` and ``summary``."""
     judged, _ = concurrently(
-        lines.sparkSession,
-        lambda: results.write("lines", with_outcome(parse_exports(lines, layouts)), partition_by=["outcome"]),
-        lambda: warn_of_missing_columns(layouts.frame),
+        results.spark,
+        lambda: results.write("lines", with_outcome(exports.parse()), partition_by=["outcome"]),
+        lambda: warn_of_missing_columns(results.write("incomplete_files", incomplete_files(exports.layouts.frame))),
     )
     results.write_all(
         quarantine=lambda: rejected_lines(judged.where("outcome = 'rejected'")),

@@ -16,7 +16,6 @@ from tillstats.session import concurrently
 from tillstats.storage.results import ResultFolder
 
 WIDTH = 78
-CHANNELS_SHOWN = 20
 VIFS_SHOWN = 5
 NO_RESULTS = "  Sin resultados: esta etapa no se completó."
 
@@ -37,6 +36,10 @@ class Line(NamedTuple):
     text: str
 
 
+# A line, or a sorted table of any number of them.
+Part = str | DataFrame
+
+
 def _rows(table: DataFrame, template: str, *values: str, order: str = "0") -> list[str]:
     """One line per row of a result table whose size is fixed, sorted by the formula ``order`` and then as text."""
     lines = table.select(*named(place=order, line=f"format_string({text(template)}, {', '.join(values)})"))
@@ -55,12 +58,12 @@ def _finding(p_value: str, verdict: str, yes: str) -> str:
     return f"format_string('p %s → %s', {p_value_text(p_value)}, {verdict_text(verdict, yes, f'no {yes}')})"
 
 
-def _preprocessing(results: ResultFolder) -> Iterator[str]:
+def _preprocessing(results: ResultFolder) -> Iterator[Part]:
     channels, missing, outliers = map(results.read, ("channels", "missingness", "outliers"))
     yield from _rows(channels, "  Ventas preparadas: %s", _count("nvl(sum(n_rows), 0)"))
-    yield "  Canales principales"
-    busiest = channels.dropna().orderBy(F.desc("n_rows"), CHANNEL).limit(CHANNELS_SHOWN)
-    yield from _rows(busiest, "    %s: %s ventas", CHANNEL, _count("n_rows"), order="-n_rows")
+    yield "  Canales"
+    busiest_first = channels.dropna().orderBy(F.desc("n_rows"), CHANNEL)
+    yield busiest_first.selectExpr(f"format_string('    %s: %s ventas', {CHANNEL}, {_count('n_rows')})")
 
     yield "  Valores faltantes"
     columns = missing.where(f"measure = '{AMOUNT}'")
@@ -159,7 +162,7 @@ def _slices(results: ResultFolder) -> Iterator[str]:
     yield from _rows(reports, template, "slice_no", _count("n"), *amounts, order="slice_no")
 
 
-SECTIONS: dict[str, tuple[str, Callable[[ResultFolder], Iterator[str]]]] = {
+SECTIONS: dict[str, tuple[str, Callable[[ResultFolder], Iterator[Part]]]] = {
     "preprocess": ("PREPROCESAMIENTO", _preprocessing),
     "explore": ("ANÁLISIS EXPLORATORIO", _exploration),
     "hypotheses": ("PRUEBAS DE HIPÓTESIS", _hypotheses),
@@ -169,10 +172,10 @@ SECTIONS: dict[str, tuple[str, Callable[[ResultFolder], Iterator[str]]]] = {
 }
 
 
-def report_lines(spark: SparkSession, stages: Mapping[str, ResultFolder], seed: int) -> list[Line]:
-    """The report. All six sections appear; that of a stage which is not in ``stages`` says so."""
+def report_lines(spark: SparkSession, stages: Mapping[str, ResultFolder], seed: int) -> Iterator[Line]:
+    """The report, line by line. All six sections appear; that of a stage which is not in ``stages`` says so."""
 
-    def body(stage: str) -> Callable[[], list[str]]:
+    def body(stage: str) -> Callable[[], list[Part]]:
         return lambda: list(SECTIONS[stage][1](stages[stage])) if stage in stages else [NO_RESULTS]
 
     heading = [
@@ -181,8 +184,9 @@ def report_lines(spark: SparkSession, stages: Mapping[str, ResultFolder], seed:
         f"Generado: {datetime.datetime.now(ZoneInfo(LOCAL_ZONE)):%d/%m/%Y %H:%M:%S}",
         f"Semilla: {seed}",
     ]
-    lines = [Line("heading", line) for line in heading]
+    yield from (Line("heading", line) for line in heading)
     bodies = concurrently(spark, *map(body, SECTIONS))
-    for number, (stage, texts) in enumerate(zip(SECTIONS, bodies), 1):
-        lines += [Line(stage, line) for line in ("", f"{number}. {SECTIONS[stage][0]}", "=" * WIDTH, *texts)]
-    return lines
+    for number, (stage, parts) in enumerate(zip(SECTIONS, bodies), 1):
+        for part in ("", f"{number}. {SECTIONS[stage][0]}", "=" * WIDTH, *parts):
+            texts = [part] if isinstance(part, str) else (row[0] for row in part.toLocalIterator())
+            yield from (Line(stage, line) for line in texts)

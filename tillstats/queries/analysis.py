@@ -13,10 +13,8 @@ from tillstats.plans.exploration import run_exploration
 from tillstats.plans.series import daily_amounts
 from tillstats.queries import inputs
 from tillstats.schema import AMOUNT, CHANNEL, MEASURES, STORE
-from tillstats.session import small_frame
 from tillstats.settings import DEFAULT_SEED
 from tillstats.sources.tables import EXPORT_LINES, SALES
-from tillstats.storage import files
 from tillstats.storage.results import ResultFolder
 from tillstats.storage.scratch import materialize
 
@@ -57,11 +55,11 @@ def full_analysis_run(
 ) -> DataFrame:
     """The headline figures of the whole analysis of the delimited exports, from loading to the text report.
 
-    If ``data_dir`` has no table of export lines, it is read as Latin-1 text files.
+    If ``data_dir`` holds no tables, it is read as Latin-1 text files.
     """
-    table = EXPORT_LINES.path(data_dir)
+    source = EXPORT_LINES.path(data_dir) if EXPORT_LINES.is_in(spark, data_dir) else data_dir
     output_dir = ResultFolder.for_job(spark, "full_analysis_run", output_dir).path
-    run = analyse(spark, table if files.exists(spark, table) else data_dir, output_dir, seed)
+    run = analyse(spark, source, output_dir, seed)
 
     def figures(section: str, name: str, *columns: str, where: str = "true", **formulas: str) -> DataFrame:
         return _metrics(run.table(section, name).where(where), {"section": text(section)}, *columns, **formulas)
@@ -110,11 +108,11 @@ def results_text_report(
 ) -> DataFrame:
     """The lines of the Spanish report on the sales history.
 
-    Stages already in ``output_dir`` are not run again. One that the data cannot support is shown as missing.
+    Stages already in ``output_dir`` are not run again. One that the data cannot support is shown as missing;
+    any other failure is raised.
     """
     output_dir = ResultFolder.for_job(spark, "results_text_report", output_dir).path
     run = Analysis(spark, SALES.path(data_dir), output_dir, seed)
     with suppress(InsufficientDataError):
         run.run()
-    numbered = [(number, *line) for number, line in enumerate(run.report, 1)]
-    return small_frame(spark, numbered, "line_no int, section string, line_text string")
+    return run.report

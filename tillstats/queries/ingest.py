@@ -9,41 +9,40 @@ from tillstats.plans import loading
 from tillstats.plans.history import SalesHistory, reconcile_with_feed
 from tillstats.plans.store_days import StoreDayTable, arrival_batches
 from tillstats.schema import ROW_NO, STORE
-from tillstats.sources.delimited import parse_exports, read_text_lines
+from tillstats.sources.delimited import Exports
 from tillstats.sources.tables import EXPORT_LINES, FEED, SALES, UPLOADS
 from tillstats.sources.uploads import IS_EMPTY, with_header_layout
-from tillstats.storage import files
 from tillstats.storage.results import ResultFolder
 from tillstats.storage.scratch import materialize, materialize_sized
 
 log = logging.getLogger(__name__)
 
 
-def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of export lines in ``data_dir`` or, if it has none, the Latin-1 text files at that path."""
-    if files.exists(spark, EXPORT_LINES.path(data_dir)):
-        return EXPORT_LINES.read(spark, data_dir)
-    return read_text_lines(spark, data_dir)
+def _exports(spark: SparkSession, data_dir: str) -> Exports:
+    """The table of export lines in ``data_dir`` or, if that holds no tables, its Latin-1 text files."""
+    if EXPORT_LINES.is_in(spark, data_dir):
+        return Exports.of_table(EXPORT_LINES.read(spark, data_dir))
+    return Exports.of_files(spark, data_dir)
 
 
 def load_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The valid sales in the delimited exports, typed but otherwise as written.
 
-    Stores them with the counts of the load, and sets malformed lines aside.
+    Stores them with the counts of the load and the files that lack columns, and sets malformed lines aside.
     """
     results = ResultFolder.for_job(spark, "load_sales_csv", output_dir)
-    loading.run_load(_export_lines(spark, data_dir), results)
+    loading.run_load(_exports(spark, data_dir), results)
     return loading.loaded_sales(results).drop(ROW_NO)
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load of the exports would reject, discard and keep, with the repeats, channels and stores found."""
-    return loading.summarize_load(loading.with_outcome(parse_exports(_export_lines(spark, data_dir))))
+    return loading.summarize_load(loading.with_outcome(_exports(spark, data_dir).parse()))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The export lines with too many fields or an unreadable number, stored so that they can be repaired."""
-    rejected = loading.rejected_lines(parse_exports(_export_lines(spark, data_dir)))
+    rejected = loading.rejected_lines(_exports(spark, data_dir).parse())
     return ResultFolder.for_job(spark, "csv_rejected_lines", output_dir).write("quarantine", rejected)
 
 
@@ -51,7 +50,7 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and unexpected columns of every uploaded store file. Incomplete files are also logged."""
     layouts = with_header_layout(UPLOADS.read(spark, data_dir)).select("*", *named(is_empty=IS_EMPTY))
     audit = materialize(layouts.drop("file_bytes", "positions"))
-    loading.warn_of_missing_columns(audit)
+    loading.warn_of_missing_columns(loading.incomplete_files(audit))
     return audit.selectExpr(
         *("file_id", STORE, "is_empty", "header_fields AS n_columns", "missing_columns", "unexpected_columns"),
         "size(missing_columns) = 0 AS is_complete",

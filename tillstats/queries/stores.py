@@ -1,7 +1,10 @@
 """Reports per store, per uploaded file and per slice of the sales, and repeatable samples."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstats.errors import InsufficientDataError
 from tillstats.operators.bootstrap import mean_intervals, normal_reference_test
 from tillstats.operators.frequencies import FrequencyTable, frequencies
 from tillstats.operators.sampling import sample_rows
@@ -11,9 +14,10 @@ from tillstats.schema import AMOUNT, DISCOUNT, IS_OUTLIER, ROW_NO, STORE, UNITS
 from tillstats.settings import DEFAULT_SEED
 from tillstats.sources.tables import UPLOADS
 from tillstats.sources.uploads import read_upload_folders
-from tillstats.storage import files
 from tillstats.storage.results import ResultFolder
 
+log = logging.getLogger(__name__)
+
 _HAS_STORE = f"{STORE} IS NOT NULL"
 
 
@@ -21,6 +25,17 @@ def _cleaned_amounts(spark: SparkSession, data_dir: str) -> FrequencyTable:
     return frequencies(inputs.cleaned(spark, data_dir, STORE, AMOUNT).where(_HAS_STORE), AMOUNT, [STORE])
 
 
+def _uploads(data_dir: str, results: ResultFolder) -> DataFrame:
+    if UPLOADS.is_in(results.spark, data_dir):
+        return UPLOADS.read(results.spark, data_dir)
+    uploads, misplaced = read_upload_folders(results.spark, data_dir)
+    if count := results.write("quarantine", misplaced).count():
+        log.warning("%d file(s) lie in no store's day folder; see %s", count, results.path_of("quarantine"))
+    if uploads.isEmpty():
+        raise InsufficientDataError(f"No file under {data_dir} lies in a store's day folder")
+    return uploads
+
+
 def store_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's distribution of amounts, and their rank correlation with the discount."""
     sales = inputs.prepared(spark, data_dir, STORE, AMOUNT, DISCOUNT).where(_HAS_STORE)
@@ -51,12 +66,12 @@ def store_file_reports(
 ) -> DataFrame:
     """Statistics, tests and a bootstrap interval for every uploaded store file, stored by report day.
 
-    If ``data_dir`` has no uploads table, it is read as folders of files by store and day.
+    If ``data_dir`` holds no tables, it is read as folders of files by store and day. Files outside such folders
+    are counted, and listed in the table ``quarantine``.
     """
-    has_table = files.exists(spark, UPLOADS.path(data_dir))
-    uploads = UPLOADS.read(spark, data_dir) if has_table else read_upload_folders(spark, data_dir)
-    reports = group_reports.report_uploads(uploads, seed).hint("rebalance", "report_day")
-    return ResultFolder.for_job(spark, "store_file_reports", output_dir).write("reports", reports, ["report_day"])
+    results = ResultFolder.for_job(spark, "store_file_reports", output_dir)
+    reports = group_reports.report_uploads(_uploads(data_dir, results), seed).hint("rebalance", "report_day")
+    return results.write("reports", reports, ["report_day"])
 
 
 def slice_reports(

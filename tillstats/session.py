@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstats.errors import InsufficientDataError
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,15 +31,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A new session on the same cluster, with the current settings of ``spark`` and these on top."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order.
 
-    Every action is waited for; the first failure, in argument order, is then raised.
+    Every action is waited for. The first failure is then raised, with notes of the others. A lack of data,
+    which callers may put up with, is raised only if nothing else went wrong.
     """
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    if failures := [error for future in futures if (error := future.exception())]:
+        gravest, *others = sorted(failures, key=lambda error: isinstance(error, InsufficientDataError))
+        for other in others:
+            gravest.add_note(f"Another action failed too: {other!r}")
+        raise gravest
     return [future.result() for future in futures]
 
 

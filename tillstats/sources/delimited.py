@@ -8,16 +8,20 @@ A parsed line has the fifteen typed sale columns, ``n_fields``, ``header_fields`
 ('too_many_fields' or 'bad_number') if it is rejected. Only rejected lines keep their ``line_text``.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstats.errors import InsufficientDataError
 from tillstats.functions.formulas import derive, evaluated_once, named, text
 from tillstats.functions.parsing import parse_number, strip_space
 from tillstats.operators.aggregation import SCOPE, as_one_group, side_by_side, spread, summarize
 from tillstats.operators.grouped import Grouped
 from tillstats.operators.joins import attach
 from tillstats.schema import SALE_COLUMNS, SALE_FIELDS
-from tillstats.storage.scratch import Sized, materialize, materialize_sized
+from tillstats.session import derived_session
+from tillstats.storage.scratch import Sized, materialize_sized
 
 ENCODING = "ISO-8859-1"
 REQUIRED_NAMES = tuple(header for _, _, header in SALE_FIELDS)
@@ -84,47 +88,67 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return judged.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))
 
 
-def file_layouts(lines: DataFrame) -> Sized:
-    """One row per file of a table of lines (``file_id``, ``line_no``, ``line_text``), with its layout.
+@dataclass(frozen=True)
+class Exports:
+    """Export files as ``lines`` (``file_id``, ``line_no``, ``line_text``), with each file's row in ``layouts``.
 
     A file's lowest ``line_no`` is its header. ``row_offset`` turns line numbers into positions in all files.
+    Files of which none has any sale column are refused.
     """
-    spans = summarize(lines, ["file_id"], header_no="min(line_no)", weight="max(line_no) - min(line_no)")
-    # Line numbers alone tell how late a header can come, which spares reading the text of all later lines.
-    latest = spans.agg(F.max("header_no")).first()[0]
-    texts = summarize(lines.where(F.col("line_no") <= latest), ["file_id"], header="min_by(line_text, line_no)")
-    headers = materialize_sized(as_one_group(side_by_side([spans, texts], ["file_id"])))
-
-    placed = Grouped.of(headers, [SCOPE]).accumulate("file_id").frame
-    files = placed.select("file_id", "header", "header_no", *named(row_offset="below - header_no", n_lines="weight"))
-    return headers.derived(with_layout(files, F.col("header")))
-
-
-def parse_exports(lines: DataFrame, layouts: Sized | None = None) -> DataFrame:
-    """Parse a table of lines wherever they lie, however large a file is. ``row_no`` follows the file order."""
-    layouts = layouts or file_layouts(lines)
-    needed = layouts.frame.select("file_id", "header_no", "row_offset", "n_lines", "header_fields", "positions")
-    dealt = spread(lines, ["file_id", "line_no"], needed.agg(F.sum("n_lines")).first()[0] or 0)
-    body = attach(dealt, layouts.derived(needed), ["file_id"], "n_lines", ["line_no"]).where("line_no > header_no")
-    return parse_lines(derive(body, row_no="row_offset + line_no").drop("header_no", "row_offset"))
 
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The Latin-1 text files under ``path`` as a table of lines, with their ``file_path``.
-
-    Files are numbered from 1 in path order and lines from 1 in file order. A large file is read in
-    splits by many tasks; each numbers its own lines, and the counts of earlier splits are added afterwards.
-    """
-    raw = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(path)
-    place = named(
-        file_path="_metadata.file_path", split="_metadata.file_block_start", seen="monotonically_increasing_id()"
-    )
-    landed = materialize(raw.select(decoded_line(F.col("value")).alias("line_text"), *place))
-
-    splits = materialize_sized(summarize(landed, ["file_path", "split"], weight="count(*)", first_seen="min(seen)"))
-    shifts = Grouped.of(splits, ["file_path"]).accumulate("split").derive(shift="below + 1 - first_seen").frame
-    paths = materialize_sized(as_one_group(summarize(splits.frame, ["file_path"], weight="1L")))
-    file_ids = Grouped.of(paths, [SCOPE]).accumulate("file_path").frame.select("file_path", *named(file_id="below + 1"))
-    lookup = shifts.select("file_path", "split", "weight", "shift").join(file_ids, "file_path")
-    numbered = attach(landed, splits.derived(lookup), ["file_path", "split"], "weight", ["seen"])
-    return numbered.select("file_id", *named(line_no="seen + shift"), "line_text", "file_path")
+    lines: DataFrame
+    layouts: Sized
+
+    @classmethod
+    def of_table(cls, lines: DataFrame) -> "Exports":
+        """From a table of lines."""
+        spans = summarize(lines, ["file_id"], header_no="min(line_no)", weight="max(line_no) - min(line_no)")
+        # Line numbers alone tell how late a header can come, which spares reading the text of all later lines.
+        latest, total = spans.agg(F.max("header_no"), F.sum("weight")).first()
+        texts = summarize(lines.where(F.col("line_no") <= latest), ["file_id"], header="min_by(line_text, line_no)")
+        headers = materialize_sized(as_one_group(side_by_side([spans, texts], ["file_id"])))
+        return cls(spread(lines, ["file_id", "line_no"], total or 0), _layouts(headers))
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, path: str) -> "Exports":
+        """From the Latin-1 text files under ``path``, which also gives lines and layouts a ``file_path``.
+
+        Files are numbered from 1 in path order and lines from 1 in file order. A first scan only counts the lines
+        of each split and picks the headers. The text is then parsed as it is read, and never copied.
+        """
+        # Both scans must cut the files alike, even if executors come or go between them.
+        steady = derived_session(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism})
+        place = named(
+            file_path="_metadata.file_path", split="_metadata.file_block_start", seen="monotonically_increasing_id()"
+        )
+        raw = steady.read.options(lineSep="\n", recursiveFileLookup=True).text(path).select("value", *place)
+
+        keys, first_line = ["file_path", "split"], "min_by(if(split = 0, value, NULL), seen)"
+        counted = summarize(raw, keys, weight="count(*)", first_seen="min(seen)", header=first_line)
+        splits = materialize_sized(counted.withColumn("header", decoded_line(F.col("header"))))
+        per_file = summarize(splits.frame, ["file_path"], header="max(header)", lines="sum(weight)", weight="1L")
+        numbered = Grouped.of(splits.derived(as_one_group(per_file)), [SCOPE]).accumulate("file_path").frame
+        figures = named(file_id="below + 1", header_no="1L", weight="lines - 1")
+        headers = materialize_sized(numbered.select(SCOPE, "file_path", "header", *figures))
+
+        shifts = Grouped.of(splits, ["file_path"]).accumulate("split").derive(shift="below + 1 - first_seen").frame
+        lookup = shifts.select(*keys, "weight", "shift").join(headers.frame.select("file_path", "file_id"), "file_path")
+        placed = derive(attach(raw, splits.derived(lookup), keys, "weight", ["seen"]), line_no="seen + shift")
+        lines = placed.select("file_id", "line_no", decoded_line(F.col("value")).alias("line_text"), "file_path")
+        return cls(lines, _layouts(headers))
+
+    def parse(self) -> DataFrame:
+        """Parse the lines wherever they lie, however large a file is. ``row_no`` follows the file order."""
+        needed = self.layouts.frame.select("file_id", "header_no", "row_offset", "n_lines", "header_fields", "positions")
+        lines = attach(self.lines, self.layouts.derived(needed), ["file_id"], "n_lines", ["line_no"])
+        body = derive(lines.where("line_no > header_no"), row_no="row_offset + line_no")
+        return parse_lines(body.drop("header_no", "row_offset"))
+
+
+def _layouts(headers: Sized) -> Sized:
+    """From one row per file with its ``header``, that line's number, and the further lines as ``weight``."""
+    fewest_missing = with_layout(headers.frame, F.col("header")).agg(F.min(F.size("missing_columns"))).first()[0]
+    if fewest_missing == len(REQUIRED_NAMES):
+        raise InsufficientDataError("No file of the input has any sale column in its header")
+    placed = Grouped.of(headers, [SCOPE]).accumulate("file_id").derive(row_offset="below - header_no", n_lines="weight")
+    return headers.derived(with_layout(placed.frame.drop(SCOPE, "weight", "below", "n"), F.col("header")))

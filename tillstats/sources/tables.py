@@ -22,6 +22,14 @@ class Table:
         """Where the table lives."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
+    def is_in(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether ``data_dir`` has the table rather than raw files. Fails for a folder of only other tables."""
+        if files.exists(spark, self.path(data_dir)):
+            return True
+        if files.matching(spark, str(data_dir).rstrip("/"), "*.parquet"):
+            raise FileNotFoundError(f"{data_dir} holds Parquet tables, but not {self.name}")
+        return False
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All its rows."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))

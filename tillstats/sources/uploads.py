@@ -1,16 +1,16 @@
 """The daily report files that stores upload, each a row with its whole content in ``file_bytes``."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import evaluated_once, named
 from tillstats.sources.delimited import ENCODING, REJECTION_COLUMNS, decoded_line, parse_lines, with_layout
+from tillstats.storage import files
 
 IS_EMPTY = "octet_length(file_bytes) = 0"
 LINES_PER_BLOCK = 1000
 
-_STORE_DAY_FILE = r"/(?:local_id=)?(-?\d+)/(?:report_day=)?(\d{4}-\d\d-\d\d)/([^/]+)$"
+_STORE_DAY_FILE = r"^.*/(?:local_id=)?(-?\d+)/(?:report_day=)?(\d{4}-\d\d-\d\d)/(.+)$"
 
 
 def with_header_layout(uploads: DataFrame) -> DataFrame:
@@ -50,17 +50,20 @@ def _origin(path: str) -> list[Column]:
     ]
 
 
-def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files under ``<root>/<store>/<yyyy-MM-dd>/`` in the shape of the uploads table.
+def read_upload_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The files at any depth under ``<store>/<yyyy-MM-dd>/`` in the shape of the uploads table, and all others.
 
-    Folders may also be named ``local_id=<store>`` and ``report_day=<day>``; files elsewhere are ignored.
-    ``received_at`` is the modification time, and ``file_id`` a hash of store, day and file name.
+    Folders may also be named ``local_id=<store>`` and ``report_day=<day>``. ``received_at`` is the modification
+    time, and ``file_id`` a hash of store, day and the rest of the path. The other files belong to no store day,
+    and are given by ``file_path`` and ``reason``. As always in Spark, names that start with . or _ are hidden.
     """
     contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     scanned = contents.select(
         *_origin("_metadata.file_path"), *named(received_at="modificationTime", file_bytes="content")
     )
     # Spark lists zero-byte files but does not scan them, so they are taken from its listing.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(contents.inputFiles(), pa.string())}))
-    as_empty = listed.select(*_origin("path"), *named(received_at="timestamp_seconds(0)", file_bytes="X''"))
-    return scanned.unionByName(as_empty.join(scanned, "file_id", "left_anti")).dropna(subset=["local_id", "report_day"])
+    listed = files.listing(contents).select("file_path", *_origin("file_path"))
+    as_empty = listed.select("*", *named(received_at="timestamp_seconds(0)", file_bytes="X''")).drop("file_path")
+    is_placed = F.expr("local_id IS NOT NULL AND report_day IS NOT NULL")
+    uploads = scanned.unionByName(as_empty.join(scanned, "file_id", "left_anti")).where(is_placed)
+    return uploads, listed.where(~is_placed).select("file_path", *named(reason="'no_store_day_folder'"))

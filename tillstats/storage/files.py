@@ -3,9 +3,14 @@
 import json
 import re
 import uuid
+from collections.abc import Iterable
+from itertools import batched
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_LINES_PER_WRITE = 1000
+_PATHS_PER_TASK = 5000
 
 
 def _locate(spark: SparkSession, path: str):
@@ -36,6 +41,14 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def listing(frame: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file that ``frame`` reads. Spark's own listing is dealt to tasks where it lies."""
+    spark, paths = frame.sparkSession, frame._jdf.inputFiles()
+    dealt = spark._jsc.parallelize(spark._jvm.java.util.Arrays.asList(paths), len(paths) // _PATHS_PER_TASK + 1)
+    table = spark._jsparkSession.createDataset(dealt.rdd(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("file_path")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent``. It is removed on request, or else when the application ends."""
 
@@ -51,12 +64,13 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Set the content of a small UTF-8 file."""
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Set the content of a UTF-8 file, holding only a few lines at a time."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode("utf-8"))
+        for some in batched(lines, _LINES_PER_WRITE):
+            stream.write("".join(f"{line}\n" for line in some).encode("utf-8"))
     finally:
         stream.close()
 
@@ -76,7 +90,7 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     if exists(spark, path):
         raise FileExistsError(path)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
-    write_text(spark, draft, json.dumps(content, ensure_ascii=False, indent=2))
+    write_lines(spark, draft, [json.dumps(content, ensure_ascii=False, indent=2)])
     system, location = _locate(spark, path)
     if not system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"Could not publish {path}")
