@@ -49,7 +49,9 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
     return between[np.linspace(0, len(between) - 1, _BINS).round().astype(int)]
 
 
-def _grow(bins: np.ndarray, edges: np.ndarray, slope: np.ndarray, curvature: np.ndarray, depth: int, rate: float) -> Tree:
+def _grow(
+    bins: np.ndarray, edges: np.ndarray, slope: np.ndarray, curvature: np.ndarray, depth: int, rate: float
+) -> Tree:
     """One Newton step. The splits of a level are read off histograms of the loss's two derivatives."""
     node, each = np.zeros(len(slope), np.int64), np.arange(len(slope))
     features, thresholds = [], []

@@ -100,6 +100,8 @@ def learn_rules(
         matched = left & _matches(conditions, examples)
         if target[matched].mean() < min_precision:
             break
-        rules.append(Rule(tuple(conditions), int(target[matched].sum()), int((~target[matched]).sum())))
+        # A later test of the same feature and side is stricter, and makes the earlier one idle.
+        strictest = {(test.feature, test.above): test for test in conditions}
+        rules.append(Rule(tuple(strictest.values()), int(target[matched].sum()), int((~target[matched]).sum())))
         left &= ~matched
     return rules

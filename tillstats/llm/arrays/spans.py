@@ -14,7 +14,9 @@ def list_owners(column: pa.ListArray) -> np.ndarray:
     return owners(bounds_of(column.value_lengths().fill_null(0).to_numpy()))
 
 
-def claims(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, witnesses: pa.Array | None = None) -> pa.RecordBatch:
+def claims(
+    doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, witnesses: pa.Array | None = None
+) -> pa.RecordBatch:
     """Rows for :func:`tillstats.llm.frames.upheld`."""
     witnesses = pa.nulls(len(starts), pa.binary()) if witnesses is None else witnesses
     return pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends, "witness": witnesses})

@@ -48,7 +48,8 @@ def unescape(text: Column) -> Column:
 def text_parts(text: Column) -> Column:
     """A plain message as a list of one text part."""
     given = {"type": F.lit("text"), "text": text}
-    return F.array(F.struct(*(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())))
+    fields = (given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
+    return F.array(F.struct(*fields))
 
 
 def _fragment(kind: str, text: Column, uri: Column | None = None, tokens: Column | int = 0) -> Column:

@@ -19,7 +19,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with null texts made empty."""
-    return documents.select(F.col("doc_id").cast("bigint"), F.nvl(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return documents.selectExpr("bigint(doc_id) AS doc_id", "nvl(string(text), '') AS text")
 
 
 def identified(documents: DataFrame) -> DataFrame:

@@ -55,15 +55,15 @@ MAX_BROADCAST_CHARS = 1_000_000
 
 _WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 _BLOCK_END = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*+\n)"
-# The Kelvin sign and the dotted capital I: the only other characters whose lower case has an ASCII letter.
-_ASCII_LOOKALIKES = "Kİ"
+# Apart from A to Z, the only characters whose lower case has an ASCII letter.
+_ASCII_LOOKALIKES = "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 
 Templates = Sequence[tuple[str, str]]
 
 
 def _words(text: Column) -> Column:
     for character in _ASCII_LOOKALIKES:
-        text = F.replace(text, F.lit(character), F.lit("�"))
+        text = F.replace(text, F.lit(character), F.lit("\N{REPLACEMENT CHARACTER}"))
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 

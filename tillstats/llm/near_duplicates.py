@@ -137,7 +137,8 @@ def _tiles_across_slices(members: DataFrame, components: DataFrame, similarity:
     as_member = "transform(sequence(0, stray_blocks - 1), row -> row * blocks + pmod(xxhash64(doc_id), blocks))"
     as_stray = "transform(sequence(0, blocks - 1), column -> pmod(xxhash64(doc_id), stray_blocks) * blocks + column)"
     unsettled = attach(labelled, store_sized(stars), ["hub"], "n", ["doc_id"]).where("main IS NOT NULL")
-    return unsettled.selectExpr("*", f"explode(array_union({as_member}, if(label = main, array(), {as_stray}))) AS tile")
+    tiles = f"if(label = main, {as_member}, array_union({as_member}, {as_stray}))"
+    return unsettled.selectExpr("*", f"explode({tiles}) AS tile")
 
 
 def _components(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:

@@ -69,8 +69,8 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
                 yield from _shard_claims(batch[rows], window)
 
     copies, contested = sift(texts, Cutter(_bytes_of, window, anchor=(window + 2) // 3, within_documents=True))
-    located = texts.selectExpr("doc_id", "binary(text) AS bytes").join(spans_per_document(contested, "anchor"), "doc_id")
-    located = located.selectExpr("doc_id", "bytes", "inline(spans)")
+    encoded = texts.selectExpr("doc_id", "binary(text) AS bytes")
+    located = encoded.join(spans_per_document(contested, "anchor"), "doc_id").selectExpr("*", "inline(spans)")
     body = F.expr(f"substring(bytes, start + 1, end - start + {window - 1}) AS body")
     pieces = store(located.select("anchor", "doc_id", "start", body))
     order = ["anchor", "doc_id", "start"]

@@ -131,9 +131,9 @@ def _later_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFra
 
     suffix_array = entries.frame.repartitionByRange(*key).sortWithinPartitions(*key)
     within_intervals = upheld(suffix_array.mapInArrow(_interval_claims, CLAIMS), "doc_id", "start")
-    firsts = entries.derived(entries.frame.selectExpr(*key, "copies", "doc_id AS first_doc", "line_nos[0] AS first_line"))
+    firsts = entries.frame.selectExpr(*key, "copies", "doc_id AS first_doc", "line_nos[0] AS first_line")
     whole = suffixes.selectExpr(*key, "doc_id", "line_nos[0] AS start", "array_max(line_nos) + 1 AS end")
-    collapsed = attach(whole, firsts, key, "copies").where("doc_id != first_doc OR start != first_line")
+    collapsed = attach(whole, entries.derived(firsts), key, "copies").where("doc_id != first_doc OR start != first_line")
     return store(spans_per_document(within_intervals.union(collapsed.select("doc_id", "start", "end"))))
 
 

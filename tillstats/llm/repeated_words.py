@@ -49,7 +49,8 @@ def _piece_bodies(texts: DataFrame, contested: DataFrame, window: int) -> DataFr
                 doc_ids, bodies = batch["doc_id"][rows].take(spans.owner), words.spelt(*spans.placed(words.bounds))
                 yield pa.record_batch({"doc_id": doc_ids, "start": spans.starts, "body": bodies})
 
-    return texts.join(spans_per_document(contested), "doc_id").mapInArrow(cut, "doc_id bigint, start bigint, body binary")
+    located = texts.join(spans_per_document(contested), "doc_id")
+    return located.mapInArrow(cut, "doc_id bigint, start bigint, body binary")
 
 
 def _prefixes_to_split(pieces: DataFrame, window: int, group_suffixes: int) -> pd.Index:
@@ -159,7 +160,8 @@ def remove_repeated_words(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     """
 
     def cut(column: pa.Array, windows: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut_words(texts, Spans.of(windows[rows]), min_words) for rows, texts in slices(column)])
+        parts = [_cut_words(texts, Spans.of(windows[rows]), min_words) for rows, texts in slices(column)]
+        return pa.concat_arrays(parts)
 
     corpus = one_per_id(texts_of(documents))
     marked = corpus.join(spans_per_document(_repeated_windows(corpus, min_words)), "doc_id", "left")

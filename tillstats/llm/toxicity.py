@@ -143,7 +143,8 @@ def _induce_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     # A term is kept if it could enter the loosest lexicon once one clean document is left out.
     leaning = totals.where("toxic >= 2 AND toxic >= clean - 1")
     table = leaning.orderBy(F.expr("clean - toxic"), "term").limit(max_terms).toArrow()
-    return Lexicon(pd.Index(table["term"].to_numpy()), table["toxic"].to_numpy(), table["clean"].to_numpy(), toxic_share)
+    terms, toxic, clean = (column.to_numpy() for column in table.columns)
+    return Lexicon(pd.Index(terms), toxic, clean, toxic_share)
 
 
 @dataclass(frozen=True)
