@@ -121,9 +121,10 @@ class Model:
         self.candidates = [*self.fills, *self.indicators]
 
         everything, self.dropped = self.features(prepared), {}
-        for later in self.candidates:
-            for earlier in self.candidates[: self.candidates.index(later)]:
-                r = abs(formulas.pearson(everything[earlier], everything[later]) or 0)
+        varying = list(everything.columns[everything.nunique() > 1])
+        closeness = np.abs(np.atleast_2d(np.corrcoef(everything[varying].to_numpy(float).T)))
+        for place, later in enumerate(varying):
+            for earlier, r in zip(varying, closeness[place, :place]):
                 if r >= 0.999 and earlier not in self.dropped and later not in self.dropped:
                     self.dropped[later] = (earlier, r)
         self.kept = [name for name in self.candidates if name not in self.dropped]
@@ -142,7 +143,7 @@ class Model:
     def features(self, sales):
         channels, stores = self.levels(sales)
         ones = {name: ((channels == name) | (stores == name)) * 1.0 for name in self.indicators}
-        return sales[list(self.fills)].fillna(self.fills).assign(**ones)
+        return pd.DataFrame(dict(sales[list(self.fills)].fillna(self.fills)) | ones)
 
     def design_of(self, sales):
         return np.column_stack([np.ones(len(sales)), self.features(sales)[self.kept]])

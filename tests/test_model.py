@@ -10,7 +10,7 @@ import pytest
 
 from tests import made_up
 from tests.brute_force import expected
-from tests.brute_force.tables import Model
+from tests.brute_force.tables import Model, Tables
 from tests.comparing import assert_same_rows
 from tillstats.plans import model_diagnostics as diagnostics
 from tillstats.plans.amount_model import AmountModel, train_on_history
@@ -50,8 +50,10 @@ def test_training_figures_follow_from_the_written_split(spark, small, tmp_path):
     }
     assert_same_rows([summary.asDict()], [wanted])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/coefficients"), expected.model_coefficients(refit))
-    assert list(AmountModel.load(spark, f"{tmp_path}/model.json").coefficients.values()) == pytest.approx(
-        refit.model.coefficients
+    saved = AmountModel.load(spark, f"{tmp_path}/model.json")
+    channels = dict(saved.channel_terms.frame.where("distinct_level").select("level", "coefficient").collect())
+    assert saved.coefficients | channels == pytest.approx(
+        dict(zip(["const", *refit.model.kept], refit.model.coefficients))
     )
     charted = [
         pd.read_parquet(tmp_path / chart).n_rows.sum()
@@ -111,6 +113,61 @@ def test_jointly_dependent_features_still_get_a_least_squares_solution(trained_o
     assert [name for name, vif in factors.items() if vif] == ["porcentaje_descuento"]
 
 
+def test_channels_that_mirror_the_discount_or_each_other_are_dropped(trained_on, tmp_path):
+    chance = random.Random(3)
+    training = trained_on(
+        3000,
+        canal=lambda i: ["POS", "WEB"][i % 2] if i else "APP",
+        porcentaje_descuento=lambda i: chance.random(),
+        monto_aplicado=lambda i: chance.uniform(1, 1000),
+    )
+    tables = Tables(str(tmp_path))
+    assert list(training.dropped) == ["CANAL_WEB"]
+    assert_same_rows(diagnostics.collinearity_table(training), expected.collinear_features(tables))
+    assert_same_rows(diagnostics.fit_quality(training), expected.model_fit_quality(tables))
+
+    training = trained_on(40, canal=lambda i: "ABCD"[i % 4], porcentaje_descuento=lambda i: 0.5 * (i % 4 == 2))
+    assert training.dropped == {"CANAL_C": ("porcentaje_descuento", pytest.approx(1))}
+
+
+@pytest.fixture(scope="module")
+def many_channels(tmp_path_factory):
+    """A history with 1,200 spellings of the channel, and a feed with some more."""
+    chance, folder = random.Random(5), tmp_path_factory.mktemp("channels")
+    sales = [made_up.random_sale(chance) | {"canal": f"CANAL {i % 1200}"} for i in range(2700)]
+    feed = [made_up.random_sale(chance) | {"canal": f"canal {1100 + i}"} for i in range(200)]
+    messages = [{"message_id": i, "received_at": made_up.instant(70), **sale} for i, sale in enumerate(feed)]
+    made_up.write_table(folder, "ventas_feed", messages)
+    return Tables(made_up.write_sales(folder, sales))
+
+
+def test_the_model_takes_any_number_of_channels(spark, many_channels, split):
+    training = train_on_history(SALES.read(spark, many_channels.folder))
+    assert training.fit.k > 1200 and len(training.fit.coefficients) < 15
+    assert_same_rows(diagnostics.coefficient_table(training), expected.model_coefficients(many_channels))
+    assert_same_rows(diagnostics.collinearity_table(training), expected.collinear_features(many_channels))
+
+    wanted = many_channels.model
+    factors = dict(zip(wanted.kept, np.diag(np.linalg.inv(np.corrcoef(wanted.design[:, 1:].T)))))
+    ranked = diagnostics.vif_table(training).orderBy("vif_rank").collect()
+    assert {row.feature: row.vif for row in ranked} == pytest.approx(factors)
+    assert [row.feature for row in ranked] == sorted(factors, key=lambda name: -round(factors[name], 6))
+    assert [row.vif_rank for row in ranked] == list(range(1, len(factors) + 1))
+
+
+def test_features_take_any_number_of_channels(spark, many_channels):
+    assert_same_rows(model.model_features(spark, many_channels.folder), expected.model_features(many_channels))
+
+
+def test_one_saved_model_scores_two_feeds(spark, many_channels, tmp_path):
+    saved, wanted = f"{tmp_path}/models/amount.json", list(expected.score_new_sales(many_channels))
+    assert_same_rows(model.score_new_sales(spark, many_channels.folder, f"{tmp_path}/first", saved), wanted)
+    # The second folder has no history, so the model cannot have been fitted again.
+    made_up.write_table(tmp_path / "later", "ventas_feed", many_channels.rows("ventas_feed")[50:150])
+    later = model.score_new_sales(spark, f"{tmp_path}/later", f"{tmp_path}/second", saved)
+    assert_same_rows(later, [row for row in wanted if 50 <= row["message_id"] < 150])
+
+
 def test_a_single_sale_predicts_itself(trained_on):
     training = trained_on(1, fecha=lambda i: None)
     assert training.residuals().select("fitted", "residual", "std_residual").collect() == [(1000, 0, None)]

@@ -7,14 +7,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.brute_force import expected, formulas
-from tests.comparing import assert_same_rows, records
+from tests.comparing import RANDOM_COLUMNS, assert_same_rows, records
 from tests.running import session_settings
 from tillstats.operators import sampling, sketches
 from tillstats.operators.bootstrap import mean_intervals, normal_reference_test
 from tillstats.operators.frequencies import frequencies
+from tillstats.plans import group_reports
 from tillstats.queries import description, model, stores
 from tillstats.settings import ROWS_PER_TASK_SETTING
+from tillstats.sources.tables import SALES, UPLOADS
 
 
 def assert_bootstrap_interval(found, amounts):
@@ -26,6 +29,21 @@ def assert_bootstrap_interval(found, amounts):
         assert low * (1 - 1e-12) <= end <= high * (1 + 1e-12)
 
 
+def assert_reference_p(found, amounts):
+    """The p-value is that of a whole number of pairs, with an effect within 2/sqrt(draws) of its expectation."""
+    if amounts.nunique() == 1:
+        assert found["reference_p"] == 1
+        return
+    n, m = len(amounts), min(1000, len(amounts))
+    expectation = ((amounts - amounts.mean()) / amounts.std(ddof=0)).map(formulas.NORMAL.cdf).mean()
+    ties = sum(t**3 - t for t in amounts.value_counts())
+    spread = math.sqrt(n * m / 12 * (n + m + 1 - ties / (n + m) / (n + m - 1)))
+    excess = 0.5 - spread * formulas.NORMAL.inv_cdf(found["reference_p"] / 2)
+    assert abs(excess / n / m - abs(expectation - 0.5)) <= 2 / math.sqrt(m)
+    pairs = n * m / 2 + excess
+    assert found["reference_p"] == 1 or pairs == pytest.approx(round(pairs), abs=1e-3)
+
+
 def assert_rank_error(estimate, values, fraction):
     ordered, n = np.sort(values), len(values)
     low, high = max(1, math.floor((fraction - 0.001) * n)), min(n, math.ceil((fraction + 0.001) * n) + 1)
@@ -145,7 +163,41 @@ def test_slice_reports_have_valid_intervals(spark, odd):
     found = sorted(records(stores.slice_reports(spark, odd.folder)), key=lambda row: row["slice_no"])
     for row, sales in zip(found, expected.slices_of(odd), strict=True):
         assert_bootstrap_interval(row, sales.monto_aplicado)
-        assert 0 <= row["reference_p"] <= 1
+        assert_reference_p(row, sales.monto_aplicado)
+
+
+def test_file_reports_have_valid_intervals(spark, odd):
+    found = {row["file_id"]: row for row in records(stores.store_file_reports(spark, odd.folder))}
+    for upload in odd.uploads:
+        row, amounts = found[upload["file_id"]], upload["sales"].monto_aplicado
+        if len(amounts):
+            assert_bootstrap_interval(row, amounts)
+            assert_reference_p(row, amounts)
+        else:
+            assert [row[name] for name in RANDOM_COLUMNS] == [None] * 3
+
+
+def test_both_kinds_of_report_tell_skewed_amounts_from_even_ones(spark, frame):
+    even, skewed = pd.Series(np.arange(1.0, 1501)), pd.Series([100.0] * 1350 + [9000.0] * 150)
+    sales = [made_up.sale(boleta=i, monto_aplicado=amount) for i, amount in enumerate([*even, *skewed])]
+    files = ["\n".join([made_up.HEADER, *map(made_up.line_of, part)]) for part in (sales[:1500], sales[1500:])]
+    uploads = frame([made_up.upload(number, content).values() for number, content in enumerate(files)], UPLOADS.schema)
+    prepared = frame([(i, *sale.values()) for i, sale in enumerate(sales)], SALES.schema)
+    for reports in (group_reports.report_uploads(uploads), group_reports.report_slices(prepared, slices=2)):
+        found = records(reports.orderBy(reports.columns[0]))
+        for row, amounts in zip(found, (even, skewed), strict=True):
+            assert_bootstrap_interval(row, amounts)
+            assert_reference_p(row, amounts)
+        assert found[0]["reference_p"] > 0.01 > found[1]["reference_p"]
+
+
+def test_a_planted_difference_between_runs_is_named(frame, caplog):
+    schema = "slice_no int, n bigint, mean double, ci_low double"
+    first = frame([(0, 5, 1.0, 0.5), (1, 5, 2.0, 1.5), (2, 0, None, None)], schema)
+    second = frame([(0, 5, 1.0 + 1e-12, 0.5), (1, 5, 2.001, None), (2, 0, None, None)], schema)
+    found = sorted(group_reports.compare_slice_reports(first, second).collect())
+    assert found == [(0, 5, True, []), (1, 5, False, ["ci_low", "mean"]), (2, 0, True, [])]
+    assert "differ on slice 1 in ['ci_low', 'mean']" in caplog.text and "slice 0" not in caplog.text
 
 
 def test_slice_reports_agree_at_any_parallelism(spark, odd):

@@ -79,6 +79,13 @@ def test_only_hot_groups_are_cut_into_ranges_and_no_range_is_large(skewed, split
     assert table.small.count() == 2000
 
 
+def test_a_group_just_over_the_limit_gets_two_ranges_at_any_number_of_partitions(spark, split):
+    rows = materialize_sized(spark.range(41).selectExpr("0 AS key", "id", "1L AS weight"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        ranges = Grouped.of(rows, ["key"]).accumulate("id").large.select("range_no").collect()
+    assert len(set(ranges)) == 2
+
+
 def test_results_stay_whole_with_more_hot_keys_than_get_special_treatment(skewed, split, monkeypatch):
     monkeypatch.setattr(grouped, "MAX_HOT_KEYS", 1)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)

@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pandas as pd
 
 from tests.brute_force import expected
@@ -22,7 +23,13 @@ def test_preprocessing_stores_how_the_sales_were_prepared(spark, odd, tmp_path):
 def test_features_are_stored_as_numbers_with_their_encoding(spark, odd, tmp_path):
     model.model_features(spark, odd.folder, str(tmp_path))
     stored = pd.read_parquet(tmp_path / "features").sort_values("row_no", ignore_index=True)
-    pd.testing.assert_frame_equal(stored.drop(columns=["row_no", "monto_aplicado"]), odd.model.features(odd.prepared))
+    wanted = odd.model.features(odd.prepared)
+    spelled_out = np.zeros(wanted.shape)
+    for row, indices, values in zip(spelled_out, stored["indices"], stored["values"], strict=True):
+        row[indices] = values
+    np.testing.assert_allclose(spelled_out, wanted)
+    channels = pd.read_parquet(tmp_path / "channel_levels").sort_values("level_no")
+    assert list(channels.canal) == sorted(odd.prepared.canal.dropna().unique())
     encoding = json.loads((tmp_path / "encoding.json").read_text("utf-8"))
     assert [encoding["discount_fill"], encoding["age_fill"]] == list(odd.model.fills.values())
     assert encoding["store_levels"] == sorted([*map(str, odd.model.top_stores), "OTRO"])

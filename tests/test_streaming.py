@@ -9,8 +9,8 @@ from tests import made_up
 from tests.brute_force import expected
 from tests.comparing import assert_same_rows
 from tillstats.sources.tables import FEED, SALES, UPLOADS
+from tillstats.storage.incremental import KeyedTable
 from tillstats.streaming.feed import ChannelSeries, StoreDailyTotals, StoreMoments
-from tillstats.streaming.job import STATE_SETTINGS
 from tillstats.streaming.monitoring import CustomerFrequency, ModelErrors, OutlierAlerts
 from tillstats.streaming.uploads import StoreFileTotals
 
@@ -48,8 +48,7 @@ def test_order_batches_and_a_crash_do_not_matter(spark, odd, tmp_path, kind, tab
         kind(history.limit(0) if needs_history else spark, f"{tmp_path}/job").catch_up(source), wanted(odd)
     )
     assert not spark.streams.active
-    assert any((tmp_path / "job/checkpoint").rglob("*.changelog")) == kind.is_stateful
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert not (tmp_path / "job/checkpoint/state").exists()
 
 
 def test_a_sale_stops_being_late_when_an_earlier_copy_turns_up(spark, tmp_path):
@@ -81,14 +80,38 @@ def test_a_running_job_follows_new_files(spark, tmp_path):
     assert job.read().first().n == 2
 
 
-@pytest.mark.parametrize(("kind", "keys_per_sale"), [(StoreMoments, 1), (StoreDailyTotals, 2)])
-def test_a_watermark_lets_old_sales_leave_the_state(spark, tmp_path, kind, keys_per_sale):
-    job = kind(spark, f"{tmp_path}/job")
-    for number, day in enumerate([0, 0, 100]):
-        sale = made_up.sale(fecha=f"{made_up.instant(day):%Y-%m-%d} 12:00:00")
-        message = {"message_id": number, "received_at": made_up.instant(day + 1), **sale}
-        made_up.write_table(tmp_path, FEED.name, [message], f"part-{number}")
-        query = job.start(FEED.stream(spark, str(tmp_path)).withWatermark("received_at", "30 days"))
-        query.awaitTermination()
-    assert query.lastProgress.stateOperators[-1].numRowsTotal == keys_per_sale
-    assert sum(row.n if kind is StoreMoments else row.n_rows for row in job.read().collect()) == 2
+def messages_of(frame, sales):
+    return frame([(number, made_up.instant(400), *sale.values()) for number, sale in enumerate(sales)], FEED.schema)
+
+
+def test_a_crash_between_the_totals_and_the_fingerprints_counts_nothing_twice(spark, frame, tmp_path, monkeypatch):
+    def crash(*_):
+        raise ConnectionError("simulated crash")
+
+    job, sales = StoreMoments(spark, str(tmp_path)), [made_up.sale(monto_aplicado=1.0 + i) for i in range(6)]
+    job.store(messages_of(frame, sales[:3]), 0)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(job.seen, "upsert", crash)
+        job.store(messages_of(frame, sales[2:5]), 1)
+    job.store(messages_of(frame, sales[2:5]), 1)
+    job.store(messages_of(frame, sales), 2)
+    assert job.read().select("n", "mean").collect() == [(6, 3.5)]
+
+
+def test_a_small_batch_reads_only_its_days_and_buckets(spark, frame, tmp_path, monkeypatch):
+    sales = [
+        made_up.sale(fecha=f"{made_up.instant(i % 20):%Y-%m-%d} 12:00:00", codigo_cliente=f"c{i}") for i in range(2000)
+    ]
+    job = CustomerFrequency(SALES.read(spark, made_up.write_sales(tmp_path, sales)), f"{tmp_path}/job", buckets=20)
+    rows_read, read = [], KeyedTable._read
+
+    def counting(table, folders):
+        rows_read.append(read(table, folders).count())
+        return read(table, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_read", counting)
+        # A copy that comes over a year late, and a new sale of the same day and customer.
+        job.store(messages_of(frame, [sales[0], sales[0] | {"boleta": 7}]), 0)
+    assert rows_read == [100, pytest.approx(100, abs=40)]
+    assert job.read().where("new_rows > 0").drop("mean_discount").collect() == [("c0", 2, 1)]

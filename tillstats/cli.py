@@ -60,13 +60,14 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("name", choices=catalogue(), metavar="name", help="see the list command")
     single.add_argument("data_dir", help="the folder that holds the tables")
     single.add_argument("--output-dir", help="the folder for what the query itself stores")
+    single.add_argument("--model-path", help="the saved model to score with; it is fitted if it is not there")
     single.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of showing it")
     return parser
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = catalogue()[options.name]
-    accepted = inspect.signature(query).parameters.keys() & {"seed", "output_dir"}
+    accepted = inspect.signature(query).parameters.keys() & {"seed", "output_dir", "model_path"}
     result = query(spark, options.data_dir, **{name: getattr(options, name) for name in accepted})
     if options.save:
         result.write.parquet(options.save)

@@ -33,6 +33,14 @@ _QUANTILE_FAR_TAIL = (
      7.8686913114561326e-4, 1.8463183175100547e-5, 1.4215117583164459e-7, 2.0442631033899398e-15),
 )
 
+# Numerator and denominator coefficients, lowest power first, of the normal tail (Hart 1968, approximation 5666).
+_TAIL = (
+    (220.206867912376, 221.213596169931, 112.079291497871, 33.912866078383,
+     6.37396220353165, 0.700383064443688, 0.0352624965998911),
+    (440.413735824752, 793.826512519948, 637.333633378831, 296.564248779674,
+     86.7807322029461, 16.064177579207, 1.75566716318264, 0.0883883476483184),
+)
+
 
 def _special(owner: str, method: str, *arguments: str) -> str:
     values = [f"double({argument})" for argument in arguments]
@@ -45,6 +53,21 @@ def normal_tail(z: str) -> str:
     return f"({_special('Erf', 'erfc', f'({z}) / sqrt(2)')} / 2)"
 
 
+def normal_below(z: str, name: str) -> dict[str, str]:
+    """Formulas for ``derive`` that add ``name``, the standard normal probability below ``z``, and two working columns.
+
+    This is plain arithmetic, for use on many rows. Its absolute error is about 1e-15; p-values, which need
+    relative precision far out, use :func:`normal_tail`.
+    """
+    distance, tail = f"{name}_distance", f"{name}_tail"
+    numerator, denominator = (polynomial(distance, coefficients) for coefficients in _TAIL)
+    return {
+        distance: f"if(abs({z}) > 40, 40D, abs(double({z})))",
+        tail: f"exp(-{distance} * {distance} / 2) * {numerator} / {denominator}",
+        name: f"if({z} > 0, 1 - {tail}, {tail})",
+    }
+
+
 def chi_squared_tail(statistic: str, dof: str) -> str:
     """The chi-squared probability above ``statistic``."""
     tail = _special("Gamma", "regularizedGammaQ", f"({dof}) / 2", f"({statistic}) / 2")

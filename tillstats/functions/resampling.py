@@ -19,6 +19,9 @@ def _lookup(run) -> Callable[[np.ndarray], np.ndarray]:
     ends = run.below + np.cumsum(run.weights)
     if ends[-1] - run.below == run.n <= _MAX_EXPANDED_VALUES:
         return np.repeat(run.amounts, run.weights).__getitem__
+    if ends[-1] - run.below <= _MAX_EXPANDED_VALUES:
+        padded = np.pad(np.repeat(run.amounts, run.weights), 1)
+        return lambda positions: padded.take(positions - (run.below - 1), mode="clip")
 
     def search(positions: np.ndarray) -> np.ndarray:
         inside, values = (positions >= run.below) & (positions < ends[-1]), np.zeros(positions.shape)

@@ -1,6 +1,6 @@
 """The small tables behind charts: histograms, density curves, Q-Q points and scatter grids."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -97,13 +97,18 @@ def qq_points(table: FrequencyTable, points: int = 1000) -> DataFrame:
     return chosen.frame.select(*table.by, "point_no", "rank", "normal_quantile", *named(sample_quantile="value"))
 
 
-def scatter_grids(rows: DataFrame, charts: Mapping[str, tuple[str, str]], bins: int = 50) -> DataFrame:
+def scatter_grids(
+    rows: DataFrame,
+    charts: Mapping[str, tuple[str, str]],
+    bins: int = 50,
+    ends: Mapping[str, Sequence[float | None]] | None = None,
+) -> DataFrame:
     """Reduce scatter charts, each named with its x and y columns, to counts in the non-empty cells of a grid.
 
-    ``rows`` is read twice: for the ends of the axes, and for the counts.
+    Unless ``ends`` gives the lowest and highest value of each column, ``rows`` is first read to find them.
     """
     values = {column: f"double({quoted(column)})" for axes in charts.values() for column in axes}
-    ends = rows.agg(*named(**{column: f"array(min({x}), max({x}))" for column, x in values.items()})).first()
+    ends = ends or rows.agg(*named(**{column: f"array(min({x}), max({x}))" for column, x in values.items()})).first()
 
     def axis(name: str, column: str) -> dict[str, str]:
         low, high = map(number, ends[column])

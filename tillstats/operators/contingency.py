@@ -12,9 +12,9 @@ from tillstats.storage.scratch import Sized, materialize_sized
 _EXPECTED = "double(first_total) * second_total / n"
 
 
-def _cells_and_levels(rows: DataFrame, first: str, second: str) -> tuple[Sized, Sized]:
+def _cells_and_levels(rows: DataFrame, first: str, second: str, weight: str | None = None) -> tuple[Sized, Sized]:
     """The non-empty cells, and the numbered levels of ``first`` with their totals and the grand total ``n``."""
-    cells = tally(rows.dropna(subset=[first, second]), [first, second])
+    cells = tally(rows.dropna(subset=[first, second]), [first, second], weight)
     levels, by = keyed(summarize(cells.frame, [first], first_total="sum(weight)", weight="1L"))
     margin = materialize_sized(levels)
     numbered = Grouped.of(margin, by).accumulate(first, total="sum(first_total)").frame
@@ -38,12 +38,13 @@ def crosstab(rows: DataFrame, first: str, second: str) -> DataFrame:
     return grid.join(cells.frame, [first, second], "left").select(first, second, *figures)
 
 
-def independence_test(rows: DataFrame, first: str, second: str) -> DataFrame:
+def independence_test(rows: DataFrame, first: str, second: str, weight: str | None = None) -> DataFrame:
     """One row with ``chi2``, its ``p_value`` and Cramér's V; a two-by-two table gets Yates's correction.
 
     Empty cells are never formed: together they contribute the expected count that the others leave over.
+    A row counts ``weight`` times, or once.
     """
-    cells, levels = _cells_and_levels(rows, first, second)
+    cells, levels = _cells_and_levels(rows, first, second, weight)
     with_second = Grouped.of(cells, [second]).annotate(second_total="sum(weight)").frame
     with_both = attach(with_second, levels.derived(derive(levels.frame, _load="first_total")), [first], "_load")
     per_level = summarize(

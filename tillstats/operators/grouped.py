@@ -5,6 +5,7 @@ fit a task get ordinary windows, at the cost of one shuffle. The others never me
 their totals come from partial aggregation and their order from range partitioning.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -12,10 +13,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import derive, named, quoted
-from tillstats.operators.aggregation import SCOPE, WEIGHT, spread, summarize, tally, union_all
-from tillstats.operators.joins import MAX_HOT_KEYS, attach, join_on
-from tillstats.session import concurrently, settled
+from tillstats.functions.formulas import derive, named, quoted, stack, text
+from tillstats.operators.aggregation import SCOPE, WEIGHT, as_one_group, spread, summarize, tally, union_all
+from tillstats.operators.joins import MAX_HOT_KEYS, attach, join_few, key_hash
+from tillstats.session import concurrently, settled, small_frame
 from tillstats.settings import rows_per_task, task_count
 from tillstats.storage.scratch import Sized, materialize
 
@@ -34,7 +35,7 @@ class Grouped:
     """A table split into the rows of its ``small`` groups and of its ``large`` ones.
 
     A side is None when it is known to be empty. There are at most ``MAX_HOT_KEYS`` large groups,
-    so a table with one row for each of them can be broadcast.
+    so a few numbers for each of them can be broadcast.
     """
 
     by: list[str]
@@ -51,26 +52,36 @@ class Grouped:
         by = list(by)
         if by == [SCOPE] and not isinstance(table, Sized):
             return cls(by, None, table)
-        frame, rows = (table.frame, table.rows) if isinstance(table, Sized) else (table, table.count())
+        frame, rows = (table.frame, table.rows) if isinstance(table, Sized) else (table, math.inf)
         spark = frame.sparkSession
         limit = rows_per_task(spark)
         if by == [SCOPE]:
             return cls(by, frame) if rows <= limit else cls(by, None, frame, rows)
-
-        sizes = summarize(frame, by, _rows="count(*)").where(f"_rows > {limit}")
-        hot = sizes.orderBy(F.desc("_rows"), *by).limit(MAX_HOT_KEYS).toArrow() if rows > limit else None
-        if not hot:
+        if rows <= limit:
             return cls(by, spread(frame, by, rows))
-        hot_keys = F.broadcast(spark.createDataFrame(hot, sizes.schema).drop("_rows"))
-        small, large = (join_on(frame, hot_keys, by, how) for how in ("left_anti", "left_semi"))
-        large_rows = sum(hot["_rows"].to_pylist())
-        return cls(by, spread(small, by, rows - large_rows), large, large_rows)
+
+        # All small groups are counted together, under null.
+        sizes = frame.groupBy(key_hash(by).alias("_key")).count()
+        sizes = sizes.groupBy(F.expr(f"if(count > {limit}, _key, NULL) AS _hot")).agg(F.sum("count").alias("_rows"))
+        found = dict(sizes.orderBy(F.isnotnull("_hot"), F.desc("_rows"), "_hot").take(MAX_HOT_KEYS + 1))
+        small_rows = found.pop(None, 0)
+        if not found:
+            return cls(by, spread(frame, by, small_rows))
+        hot_keys = F.broadcast(small_frame(spark, zip(found), "_hot bigint"))
+        small, large = (frame.join(hot_keys, key_hash(by) == F.col("_hot"), how) for how in ("left_anti", "left_semi"))
+        return cls(by, spread(small, by, small_rows), large, sum(found.values()))
 
     @property
     def frame(self) -> DataFrame:
         """All rows."""
         return self.combine(lambda side: side.drop("range_no"))
 
+    @property
+    def ranges(self) -> int:
+        """The tasks that the large groups fill. Only if their size is unknown do the session's partitions decide."""
+        spark = self.large.sparkSession
+        return min(math.ceil(self.large_rows / rows_per_task(spark)) or task_count(spark), MAX_RANGES)
+
     def map(self, step: Step, for_large: Step | None = None) -> "Grouped":
         """Transform both sides with ``step``, or the large side with ``for_large`` if that is given."""
         return replace(
@@ -103,7 +114,7 @@ class Grouped:
             return derive(side, **{name: f"{call} {self._over()}" for name, call in aggregates.items()})
 
         def by_broadcast(side: DataFrame) -> DataFrame:
-            return join_on(side, F.broadcast(side.groupBy(self.by).agg(*named(**aggregates))), self.by)
+            return join_few(side, side.groupBy(self.by).agg(*named(**aggregates)), self.by)
 
         return self.map(by_window, by_broadcast)
 
@@ -142,19 +153,17 @@ class Grouped:
         return {"below": below} | {name: f"{call} {self._over(order, _WHOLE)}" for name, call in totals.items()}
 
     def _accumulate_in_ranges(self, side: DataFrame, order: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
-        spark = side.sparkSession
-        count = min(max(self.large_rows // rows_per_task(spark), 2 * task_count(spark)), MAX_RANGES)
-        numbered = side.repartitionByRange(count, *self.by, *order).withColumn("range_no", F.spark_partition_id())
+        placed = side.repartitionByRange(self.ranges, *self.by, *order).withColumn("range_no", F.spark_partition_id())
         in_range = self._over(order, _SO_FAR, within=["range_no"])
         # Range boundaries come from a sample, so the ranges are stored before anything is derived from them.
-        ranged = materialize(derive(numbered, _within=f"sum(weight) {in_range} - weight"))
+        ranged = materialize(derive(placed, _within=f"sum(weight) {in_range} - weight"))
 
         # Ranges are consecutive, so this has at most one row per large group plus one per range.
         keys = [*self.by, "range_no"]
         per_range = summarize(ranged, keys, weight="sum(weight)", **totals)
         merged = {name: f"{call.split('(')[0]}({name})" for name, call in totals.items()}
         starts = settled(per_range.select(*keys, *named(**self._running(["range_no"], merged))))
-        return join_on(ranged, F.broadcast(starts), keys).withColumn("below", F.expr("below + _within")).drop("_within")
+        return join_few(ranged, starts, keys).withColumn("below", F.expr("below + _within")).drop("_within")
 
     def _rank_by_window(self, side: DataFrame, column: str) -> DataFrame:
         through, ties, whole = (self._over([column], frame) for frame in (_THROUGH_TIES, _TIES, _WHOLE))
@@ -164,17 +173,37 @@ class Grouped:
         }
         return derive(side.drop("n"), n=f"sum(weight) {whole}", **figures)
 
-    def _rank_lookup(self, side: DataFrame, column: str) -> Sized:
-        values = tally(side, [*self.by, column], WEIGHT)
+    def _rank_lookup(self, values: Sized, column: str) -> Sized:
         ordered = Grouped.of(values, self.by).accumulate(column, total=f"sum({column} * weight)").frame
         figures = {f"{column}_rank": "below + (weight - n) / 2", f"{column}_mean": "try_divide(total, n)"}
         return values.derived(ordered.select(*self.by, column, "n", *named(_load=WEIGHT, **figures)))
 
+    def _value_tallies(self, side: DataFrame, columns: Sequence[str]) -> list[Sized]:
+        """The weights of each column's values, all from one scan."""
+        if len(columns) == 1:
+            return [tally(side, [*self.by, *columns], WEIGHT)]
+        stacked = side.select(*self.by, WEIGHT, stack({"_column": text(name), "_value": name} for name in columns))
+        values = tally(stacked, [*self.by, "_column", "_value"], WEIGHT)
+        sizes = dict(values.frame.groupBy("_column").count().collect())
+
+        def own(name: str) -> DataFrame:
+            return values.frame.where(F.col("_column") == name).drop("_column").withColumnRenamed("_value", name)
+
+        return [replace(values, frame=own(name), rows=sizes.get(name, 0)) for name in columns]
+
     def _rank_by_lookup(self, side: DataFrame, columns: Sequence[str]) -> DataFrame:
-        lookups = concurrently(side.sparkSession, *(partial(self._rank_lookup, side, column) for column in columns))
+        tallies = zip(self._value_tallies(side, columns), columns)
+        lookups = concurrently(side.sparkSession, *(partial(self._rank_lookup, *each) for each in tallies))
         if not all(lookup.fits_broadcast for lookup in lookups):
             # A salted join cannot spread equal rows, so they are merged first.
             side = summarize(side, [name for name in side.columns if name != WEIGHT], weight="sum(weight)")
         for column, lookup in zip(columns, lookups):
             side = attach(side.drop("n"), lookup, [*self.by, column], "_load")
         return side
+
+
+def numbered(table: Sized, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``, each row's place from 1 by the columns ``order``, however many rows there are."""
+    counted = table.derived(as_one_group(derive(table.frame, weight="1L")))
+    placed = Grouped.of(counted, [SCOPE]).accumulate(*order).frame
+    return placed.select(*table.frame.columns, *named(**{name: "below + 1"}))

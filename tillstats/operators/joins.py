@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import quoted
 from tillstats.settings import rows_per_task, task_count
 from tillstats.storage.scratch import Sized
 
-# Only the heaviest keys get special treatment, which bounds what is broadcast about them.
+# Only the heaviest keys get special treatment, and only their hashes are broadcast, which bounds the bytes.
 # Any other key holds at most 1/MAX_HOT_KEYS of the rows and is handled by a plain shuffle.
 MAX_HOT_KEYS = 100_000
 # Salts land on tasks by hash, so it takes several per task to load them evenly.
@@ -23,6 +23,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def key_hash(keys: Sequence[str | Column], variant: int = 0) -> Column:
+    """A 64-bit hash of ``keys`` that, unlike Spark's own, also tells which of them are null."""
+    return F.xxhash64(F.lit(variant), *map(F.isnull, keys), *keys)
+
+
+def join_few(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add numeric ``figures`` of a bounded number of keys. A 128-bit hash is broadcast in place of each key."""
+    hashes = {f"_key_{variant}": key_hash(keys, variant) for variant in (0, 1)}
+    keyless = F.broadcast(figures.withColumns(hashes).drop(*keys))
+    return rows.withColumns(hashes).join(keyless, list(hashes)).drop(*hashes)
+
+
 def attach(rows: DataFrame, lookup: Sized, keys: Sequence[str], load: str, row_key: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to ``rows``.
 
@@ -39,10 +51,13 @@ def attach(rows: DataFrame, lookup: Sized, keys: Sequence[str], load: str, row_k
     limit = rows_per_task(spark)
     heaviest = lookup.frame.where(F.col(load) > limit).orderBy(F.desc(load), *keys).limit(MAX_HOT_KEYS)
     salts = _SALTS_PER_TASK * F.least(F.ceil(F.col(load) / limit), F.lit(task_count(spark)))
-    hot_keys = F.broadcast(heaviest.select(*keys, salts.alias("_salts")))
+    hashed = key_hash([F.col(quoted(key)).cast(lookup.frame.schema[key].dataType) for key in keys])
+    hot_keys = F.broadcast(heaviest.groupBy(hashed.alias("_hot")).agg(F.max(salts).alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hot", hashed).join(hot_keys, "_hot", "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
-    salt = F.nvl(F.pmod(F.xxhash64(*(row_key or rows.columns)), "_salts"), F.lit(0))
-    salted = join_on(rows, hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
-    every_salt = F.expr("explode(sequence(0L, nvl(_salts, 1) - 1))")
-    copies = join_on(lookup.frame, hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_salts", load)
-    return join_on(salted, copies, [*keys, "_salt"], "left").drop("_salt")
+    one_salt = F.nvl(F.pmod(F.xxhash64(*(row_key or rows.columns)), "_salts"), F.lit(0))
+    copies = salted(lookup.frame.drop(load), F.expr("explode(sequence(0L, nvl(_salts, 1) - 1))"))
+    return join_on(salted(rows, one_salt), copies, [*keys, "_salt"], "left").drop("_salt")

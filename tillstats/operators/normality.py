@@ -2,13 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from tillstats.functions.distributions import holds, kolmogorov_tail, normal_density, normal_quantile, normal_tail
+from tillstats.functions.distributions import (
+    holds,
+    kolmogorov_tail,
+    normal_below,
+    normal_density,
+    normal_quantile,
+    normal_tail,
+)
 from tillstats.functions.formulas import derive, named, polynomial, text
 from tillstats.operators.aggregation import union_all
 from tillstats.operators.frequencies import HAS_VALUE, SQUARED_DEVIATIONS, FrequencyTable
 
 MIN_VALUES = 3
 KOLMOGOROV_FROM = 5000
+# From here on Royston's polynomial for the mean of ln(1 - W) rises again, until at last any sample passes.
+SHAPIRO_MEANINGLESS_FROM = 9_000_000
 
 # Polynomial coefficients, lowest power first, from Royston (1995), algorithm AS R94: the corrections
 # of the two outermost weights, and the normalising transformation of W up to and above 11 values.
@@ -47,7 +56,8 @@ def _with_normal_scores(table: FrequencyTable) -> FrequencyTable:
 def shapiro_wilk(table: FrequencyTable) -> DataFrame:
     """W as ``statistic``, with Royston's weights and ``p_value``, for each group that has values.
 
-    Both are null for under three values or equal ones. Above 5,000 values the p-value is only a guide.
+    Both are null for under three values or equal ones. Above 5,000 values the p-value is only a guide, and from
+    ``SHAPIRO_MEANINGLESS_FROM`` not even that.
     """
     sums = _with_normal_scores(table.where(HAS_VALUE)).agg(
         n="max(n)",
@@ -94,7 +104,7 @@ def kolmogorov_smirnov(table: FrequencyTable) -> DataFrame:
     distances = (
         table.where(HAS_VALUE)
         .annotate(squares=SQUARED_DEVIATIONS)
-        .derive(z="try_divide(value - mean, sqrt(try_divide(squares, n - 1)))", expected=normal_tail("-z"))
+        .derive(z="try_divide(value - mean, sqrt(try_divide(squares, n - 1)))", **normal_below("z", "expected"))
         .agg(n="max(n)", statistic="max(greatest(expected - below / n, (below + weight) / n - expected))")
     )
     return derive(distances, p_value=kolmogorov_tail("statistic * sqrt(n)"))

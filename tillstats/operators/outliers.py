@@ -48,11 +48,8 @@ def is_outlier(fences: Mapping[str, Fences]) -> str:
     return "(" + " OR ".join(f"{limits.side(column)} IS NOT NULL" for column, limits in fences.items()) + ")"
 
 
-def count_outliers(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
-    """Limits and exact counts per fenced ``measure``, and for 'any_column', in one pass.
-
-    ``n`` counts a measure's finite values; ``pct_outliers`` relates to all rows.
-    """
+def outlier_counts(fences: Mapping[str, Fences]) -> str:
+    """The aggregate formula for the rows of :func:`count_outliers`, as an array."""
 
     def line(measure: str, counted: str, limits: Fences, outlying: str) -> dict[str, str]:
         return {
@@ -67,7 +64,17 @@ def count_outliers(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
         }
 
     lines = [line(column, finite(column), limits, is_outlier({column: limits})) for column, limits in fences.items()]
-    return rows.agg(stack([*lines, line("any_column", "*", Fences(None, None), is_outlier(fences))]))
+    lines.append(line("any_column", "*", Fences(None, None), is_outlier(fences)))
+    fields = (", ".join(f"{formula} AS {name}" for name, formula in each.items()) for each in lines)
+    return f"array({', '.join(f'struct({each})' for each in fields)})"
+
+
+def count_outliers(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
+    """Limits and exact counts per fenced ``measure``, and for 'any_column', in one pass.
+
+    ``n`` counts a measure's finite values; ``pct_outliers`` relates to all rows.
+    """
+    return rows.selectExpr(f"inline({outlier_counts(fences)})")
 
 
 def crossings(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:

@@ -91,14 +91,15 @@ def mann_whitney_of_counts(counts: Grouped, alternative: Alternative = "two-side
     return _with_u_test(sums, alternative).select(*counts.by, "n_a", "n_b", "u", "effect", "p_value")
 
 
-def _sample_sums(rows: DataFrame, value: str, sample: str, by: list[str], min_rows: int) -> DataFrame:
+def _sample_sums(
+    rows: DataFrame, value: str, sample: str, by: list[str], min_rows: int, weight: str | None = None
+) -> DataFrame:
     """Sums of centred values and ranks per sample. Samples that are null or too small weigh nothing."""
-    observations = rows.select(*by, *named(sample=quoted(sample), value=f"double({quoted(value)})"))
-    cells = tally(observations.where("value IS NOT NULL"), observations.columns)
+    figures = named(sample=quoted(sample), value=f"double({quoted(value)})", times=quoted(weight) if weight else "1L")
+    keys = [*by, "sample", "value"]
+    cells = tally(rows.select(*by, *figures).where("value IS NOT NULL"), keys, "times")
     sized = Grouped.of(cells, [*by, "sample"]).annotate(sample_rows="sum(weight)").frame
-    weighed = sized.select(
-        *observations.columns, *named(weight=f"if(sample IS NOT NULL AND sample_rows >= {min_rows}, weight, 0)")
-    )
+    weighed = sized.select(*keys, *named(weight=f"if(sample IS NOT NULL AND sample_rows >= {min_rows}, weight, 0)"))
     ranked = Grouped.of(cells.derived(weighed), by).rank("value")
     return ranked.agg(
         "sample",
@@ -112,17 +113,20 @@ def _sample_sums(rows: DataFrame, value: str, sample: str, by: list[str], min_ro
     )
 
 
-def compare_samples(rows: DataFrame, value: str, sample: str, by: Sequence[str] = (), min_rows: int = 1) -> DataFrame:
+def compare_samples(
+    rows: DataFrame, value: str, sample: str, by: Sequence[str] = (), min_rows: int = 1, weight: str | None = None
+) -> DataFrame:
     """Test whether ``value`` differs between the levels of ``sample``, by variance and by ranks.
 
     Null levels are ignored. Levels with under ``min_rows`` rows are left out before ranking and
     counted in ``n_excluded``; ``n_groups`` levels with ``n`` rows remain. The statistics are null
     with fewer than two levels, F also without variation inside them, and H without any variation.
+    A row counts ``weight`` times, or once.
     """
     rows, by = keyed(rows, by)
     explained = "try_divide(deviation_sum * deviation_sum, size)"
     totals = summarize(
-        _sample_sums(rows, value, sample, by, min_rows),
+        _sample_sums(rows, value, sample, by, min_rows, weight),
         by,
         n="nvl(sum(size), 0)",
         n_groups="count_if(size > 0)",

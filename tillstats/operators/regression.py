@@ -1,46 +1,52 @@
 """Ordinary least squares from aggregated moments, with the usual diagnostics.
 
 Categorical features are never expanded into columns. A row names its active indicator in one text
-column per category; Spark aggregates the few numeric columns per combination of indicators, and the
-full cross-product matrix follows from those cells. The cost per row is thus independent of the number
-of levels, and one pass serves the fit, the collinearity screen and the variance inflation factors.
+column per category, and Spark aggregates the few numeric columns per combination. The cost per row is thus
+independent of the number of levels, and one pass serves the fit, the collinearity screen and the variance
+inflation factors.
+
+One category, the *levels*, may be of any size. Its indicators exclude each other, so centring the other
+columns within levels removes them from the equations (Frisch-Waugh-Lovell). Only the small system that is
+left is solved in one process; each level's term then follows from its own means, in Spark.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillstats.errors import InsufficientDataError
-from tillstats.functions.formulas import derive, number, quoted, text
+from tillstats.functions.formulas import derive, named, number, quoted, text
 from tillstats.operators.aggregation import summarize
+from tillstats.storage.scratch import materialize
 
 INTERCEPT = "const"
 COLLINEAR = 0.999
-MAX_CELLS = 25_000
 # A share of variance below this is rounding noise: the fit is exact, or the column depends on the others.
 NOISE = 1e-12
+# A feature with more than this part in a direction without variance is a combination of the others.
+_FLAT = 1e-8
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A least-squares fit with an intercept. ``std_errors`` is empty where they are undefined."""
+    """A least-squares fit of ``n`` rows on ``k`` terms, the intercept and the levels included.
+
+    ``coefficients`` has all terms but the levels. ``std_errors`` lacks those that are undefined.
+    """
 
     n: int
+    k: int
     coefficients: dict[str, float]
     std_errors: dict[str, float]
     rss: float
     tss: float
 
-    @property
-    def k(self) -> int:
-        """The number of terms, the intercept included."""
-        return len(self.coefficients)
-
     @property
     def is_exact(self) -> bool:
         """Whether the fit leaves no residuals."""
@@ -84,125 +90,268 @@ class Collinearity(NamedTuple):
     abs_r: float
 
 
+def _array(values: np.ndarray) -> str:
+    return f"array({', '.join(map(_array if values.ndim > 1 else number, values))})"
+
+
+def _dot(first: str, second: str) -> str:
+    return f"aggregate(zip_with({first}, {second}, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+
+
+def _squared_length(matrix: np.ndarray, vector: str) -> str:
+    """The formula of the squared length of ``matrix`` times an array column."""
+    if not matrix.size:
+        return "0D"
+    return f"aggregate({_array(matrix)}, 0D, (squares, line) -> squares + pow({_dot('line', vector)}, 2))"
+
+
 @dataclass(frozen=True)
-class Moments:
-    """The row count, means and centred cross products of the columns and indicators in ``names``."""
+class Cells:
+    """A stored table of the moments of ``names``, numeric columns and indicators, per ``level`` and indicator.
 
+    Means are kept as ``offsets`` from ``origin``, the overall means, so that sums of their products cancel little.
+    A cell has ``n_rows`` rows, of which ``n`` count. The null level is the baseline, and so is any other whose
+    cells are not ``distinct_level``.
+    """
+
+    frame: DataFrame
     names: list[str]
+    origin: np.ndarray
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str],
+        level: str,
+        category: str,
+        indicators: Sequence[str],
+        by: Sequence[str] = (),
+    ) -> "Cells":
+        """Aggregate the non-null ``numeric`` columns. ``indicators`` are the values of ``category`` that are terms."""
+
+        def each(call: str) -> str:
+            figures = [f"double({call}({quoted(name)}))" for name in numeric]
+            flags = [f"double({quoted(category)} <=> {text(name)})" for name in indicators]
+            return f"array({', '.join(figures + flags)})"
+
+        names, columns = [*numeric, *indicators], list(map(quoted, numeric))
+        triangle = (", ".join(f"covar_pop({a}, {b})" for a in columns[: j + 1]) for j, b in enumerate(columns))
+        cells = summarize(
+            derive(rows, level=quoted(level)),
+            [*by, "level", category],
+            n_rows="count(*)",
+            means=each("avg"),
+            lows=each("min"),
+            highs=each("max"),
+            covariances=f"array({', '.join(f'array({line})' for line in triangle)})",
+        )
+        overall = Observation()
+        means = named(**{f"mean_{i}": f"nvl(sum(n_rows * means[{i}]) / sum(n_rows), 0)" for i in range(len(names))})
+        stored = materialize(cells.observe(overall, *means))
+        origin = np.array([overall.get[f"mean_{i}"] for i in range(len(names))])
+        offsets = f"zip_with(means, {_array(origin)}, (mean, origin) -> mean - origin)"
+        return cls(derive(stored, n="n_rows", offsets=offsets, distinct_level="level IS NOT NULL"), names, origin)
+
+    def counting(self, condition: str) -> "Cells":
+        """The cells, of which only those count whose ``by`` columns meet ``condition``."""
+        return replace(self, frame=self.frame.withColumn("n", F.expr(f"if({condition}, n, 0)")))
+
+    def pooling(self, levels: Sequence[str]) -> "Cells":
+        """The cells with a few ``levels`` made part of the baseline."""
+        distinct = F.col("distinct_level") & ~F.col("level").isin(*levels)
+        return replace(self, frame=self.frame.withColumn("distinct_level", distinct))
+
+
+class _System(NamedTuple):
+    """Some features' products within levels, scaled by ``per_length`` and taken apart.
+
+    ``root.T @ root`` is their pseudo-inverse, and the rows of ``flat`` are the directions without variance.
+    """
+
+    columns: list[int]
+    per_length: np.ndarray
+    root: np.ndarray
+    flat: np.ndarray
+
+    @property
+    def inverse(self) -> np.ndarray:
+        """The pseudo-inverse in the features' own units."""
+        return (self.root * self.per_length).T @ (self.root * self.per_length)
+
+
+@dataclass(frozen=True)
+class Moments:
+    """The centred cross products of some cells: ``products`` overall and ``within`` levels.
+
+    ``n`` and ``offsets`` describe all counted rows, and their ``baseline`` twins those of the baseline.
+    ``levels`` is the number of other levels.
+    """
+
+    cells: Cells
+    levels: int
     n: int
-    means: np.ndarray
+    offsets: np.ndarray
+    baseline_n: int
+    baseline_offsets: np.ndarray
     products: np.ndarray
+    within: np.ndarray
 
     @classmethod
-    def from_cells(cls, cells: Sequence[Row], numeric: Sequence[str], indicators: Sequence[str]) -> "Moments":
-        """Merge cells of :func:`moment_cells`. Indicators that are not listed count as the baseline."""
-        if not cells:
+    def of(cls, cells: Cells) -> "Moments":
+        """Merge cells. One row for each pair of columns is collected, however many levels there are."""
+        size = len(cells.names)
+        pairs = derive(derive(cells.frame, j=f"explode(sequence(0, {size - 1}))"), i="explode(sequence(0, j))")
+        per_level = summarize(
+            derive(pairs, own_level="if(distinct_level, level, NULL)", x="offsets[i]", y="offsets[j]"),
+            ["own_level", "i", "j"],
+            size="sum(n)",
+            sum_x="sum(n * x)",
+            sum_y="sum(n * y)",
+            sum_xy="sum(n * (x * y + nvl(get(get(covariances, j), i), 0)))",
+            low="min(if(n > 0, lows[j], NULL))",
+            high="max(if(n > 0, highs[j], NULL))",
+        )
+        totals = summarize(
+            per_level,
+            ["i", "j"],
+            levels="count(own_level)",
+            n="sum(size)",
+            total="sum(sum_y)",
+            baseline_n="sum(nvl2(own_level, 0, size))",
+            baseline_total="sum(nvl2(own_level, 0, sum_y))",
+            product="sum(sum_xy) - try_divide(sum(sum_x) * sum(sum_y), sum(size))",
+            within="sum(sum_xy - try_divide(sum_x * sum_y, size))",
+            varies="min(low) < max(high)",
+        ).collect()
+        own = sorted(row for row in totals if row.i == row.j)
+        if not own or not own[0].n:
             raise InsufficientDataError("There are no rows to fit a model on")
-        names, width = [*numeric, *indicators], len(numeric)
-        place = {name: width + i for i, name in enumerate(indicators)}
-        centres = np.zeros((len(cells), len(names)))
-        for centre, cell in zip(centres, cells):
-            centre[:width] = cell.means
-            centre[[place[name] for name in cell.active if name in place]] = 1
-        sizes = np.array([cell.n for cell in cells], dtype=float)
-        means = sizes @ centres / sizes.sum()
-        products = (centres - means).T * sizes @ (centres - means)
-
-        within = np.zeros((width, width))
-        within[np.triu_indices(width)] = sizes @ np.array([cell.covariances for cell in cells])
-        products[:width, :width] += within + np.triu(within, 1).T
-        constant = np.flatnonzero(np.min([c.lows for c in cells], axis=0) == np.max([c.highs for c in cells], axis=0))
-        products[constant, :] = products[:, constant] = 0
-        return cls(names, sum(cell.n for cell in cells), means, products)
+
+        products, within = np.zeros((2, size, size))
+        for row in totals:
+            if own[row.i].varies and own[row.j].varies:
+                products[row.i, row.j] = products[row.j, row.i] = row.product
+                within[row.i, row.j] = within[row.j, row.i] = row.within
+        levels, n, baseline_n = own[0].levels, own[0].n, own[0].baseline_n
+        offsets = np.array([row.total for row in own]) / n
+        baseline = np.array([row.baseline_total for row in own]) / baseline_n if baseline_n else offsets
+        return cls(cells, levels, n, offsets, baseline_n, baseline, products, within)
 
     def mean(self, name: str) -> float:
         """The mean of one column."""
-        return float(self.means[self.names.index(name)])
+        return float((self.cells.origin + self.offsets)[self.cells.names.index(name)])
 
     def product(self, first: str, second: str) -> float:
         """The sum of products of two columns' deviations from their means."""
-        return float(self.products[self.names.index(first), self.names.index(second)])
+        return float(self.products[self.cells.names.index(first), self.cells.names.index(second)])
 
     def fit(self, target: str, features: Sequence[str]) -> Fit:
-        """Fit ``target`` on ``features``. Linearly dependent features get the shortest standardised solution."""
-        columns, scale, correlations = self._standardized(features)
-        inverse = np.linalg.pinv(correlations, rcond=NOISE, hermitian=True) * scale
-        y = self.names.index(target)
-        slopes, centre = inverse @ self.products[columns, y], self.means[columns]
+        """Fit ``target`` on ``features`` and the levels. Dependent features get the shortest standardised slopes."""
+        system, y = self._system(features), self.cells.names.index(target)
+        inverse, baseline = system.inverse, self.cells.origin + self.baseline_offsets
+        slopes, centre = inverse @ self.within[system.columns, y], baseline[system.columns]
         tss = float(self.products[y, y])
-        rss = min(tss - float(slopes @ self.products[columns, y]), tss)
+        rss = min(float(self.within[y, y] - slopes @ self.within[system.columns, y]), tss)
         rss = rss if rss > NOISE * tss else 0.0
 
         terms = [INTERCEPT, *features]
-        coefficients = dict(zip(terms, [float(self.means[y] - slopes @ centre), *slopes.tolist()]))
-        dof = self.n - len(terms)
-        factors = [1 / self.n + centre @ inverse @ centre, *np.diag(inverse)] if dof > 0 else []
-        errors = {term: math.sqrt(factor * rss / dof) for term, factor in zip(terms, factors) if factor * rss > 0}
-        return Fit(self.n, coefficients, errors, rss, tss)
-
-    def collinear(self, features: Sequence[str]) -> dict[str, Collinearity]:
-        """The features to drop: each correlates at ``COLLINEAR`` or more with an earlier one that stays."""
-        closeness, dropped = np.minimum(np.abs(self._standardized(features)[2]), 1), {}
-        for later, earlier in np.argwhere(np.tril(closeness, -1) >= COLLINEAR):
-            if features[earlier] not in dropped:
-                dropped.setdefault(features[later], Collinearity(features[earlier], float(closeness[later, earlier])))
-        return dropped
+        coefficients = dict(zip(terms, [float(baseline[y] - slopes @ centre), *slopes.tolist()]))
+        k = len(terms) + self.levels
+        at_baseline = 1 / self.baseline_n + centre @ inverse @ centre if self.baseline_n else 0
+        variances = np.array([at_baseline, *np.diag(inverse)]) * rss / (self.n - k) if self.n > k else []
+        errors = {term: math.sqrt(variance) for term, variance in zip(terms, variances) if variance > 0}
+        return Fit(self.n, k, coefficients, errors, rss, tss)
 
-    def variance_inflation(self, features: Sequence[str]) -> dict[str, float | None]:
-        """1/(1 - R2) of each feature on the others; None if it is constant or an exact combination of them.
+    def level_terms(self, target: str, features: Sequence[str]) -> DataFrame:
+        """Every ``level`` with its ``n_rows`` and its ``coefficient``, ``std_error`` and ``vif`` in :meth:`fit`.
 
-        The factors are the diagonal of the inverse correlation matrix. A feature has none if it takes
-        part in a direction without variance.
+        A level that is not ``distinct_level`` or has no counted rows gets the coefficient 0 and nulls.
+        """
+        system, fit = self._system(features), self.fit(target, features)
+        weights = np.array([*(-fit.coefficients[name] for name in features), 1])
+        gaps, is_term = f"slice(gaps, 1, {len(features)})", "distinct_level AND n > 0"
+        error_variance = fit.rss / (fit.n - fit.k) if fit.n > fit.k and not fit.is_exact else None
+        from_baseline = number(1 / self.baseline_n if self.baseline_n else None)
+        from_slopes, in_flat = (_squared_length(part * system.per_length, gaps) for part in (system.root, system.flat))
+        terms = derive(
+            self._level_gaps([*features, target], self.baseline_offsets),
+            factor=f"if({is_term}, 1 / n + {from_baseline} + {from_slopes}, NULL)",
+            is_dependent=f"squares * {in_flat} > {number(_FLAT**2)}",
+        )
+        figures = named(
+            coefficient=f"if({is_term}, {_dot(_array(weights), 'gaps')}, 0D)",
+            std_error=f"sqrt(factor * {number(error_variance)})",
+            vif="if(factor IS NULL OR is_dependent, NULL, greatest(factor * squares, 1D))",
+        )
+        return terms.select("level", "n_rows", "distinct_level", *figures)
+
+    def collinear(self, before: Sequence[str], after: Sequence[str]) -> dict[str, Collinearity]:
+        """The features to drop: each correlates at ``COLLINEAR`` or more with an earlier one that stays.
+
+        The order is ``before``, the levels by name, ``after``. No more than two levels can be that close to a
+        column, and two levels only to each other if they are the largest. So few have to be looked at.
         """
-        variances, directions = np.linalg.eigh(self._standardized(features)[2])
-        flat = variances <= NOISE * variances.max()
-        factors = np.maximum((directions[:, ~flat] ** 2 / variances[~flat]).sum(axis=1), 1)
-        dependent = np.linalg.norm(directions[:, flat], axis=1) > 1e-8
+        features = [*before, *after]
+        system = self._system(features)
+        nearest = f"array_max(zip_with(gaps, {_array(system.per_length)}, (gap, scale) -> abs(gap * scale)))"
+        is_close = F.expr(f"n * {nearest} >= {COLLINEAR**2}D * sqrt(squares)")
+        levels = self._level_gaps(features, self.offsets).where("distinct_level")
+        suspects = sorted(levels.orderBy(is_close.desc(), F.desc("n"), "level").take(2 * len(features) + 2))
+
+        sizes = np.array([level.n for level in suspects], float)
+        across = np.array([level.gaps for level in suspects]).reshape(-1, len(features)) * sizes[:, None]
+        among = np.diag(sizes) - np.outer(sizes, sizes) / self.n
+        products = np.block([[self.products[np.ix_(system.columns, system.columns)], across.T], [across, among]])
+        closeness = np.minimum(np.abs(products) * np.outer(*[_per_length(products)] * 2), 1)
+        place = {name: i for i, name in enumerate([*features, *(level.level for level in suspects)])}
+
+        kept, dropped = [], {}
+        for name in [*before, *(level.level for level in suspects), *after]:
+            twins = (Collinearity(earlier, float(closeness[place[name], place[earlier]])) for earlier in kept)
+            if twin := next((twin for twin in twins if twin.abs_r >= COLLINEAR), None):
+                dropped[name] = twin
+            else:
+                kept.append(name)
+        return dropped
+
+    def variance_inflation(self, features: Sequence[str]) -> dict[str, float | None]:
+        """1/(1 - R2) of each feature on the others and the levels; None if it is constant or their combination."""
+        system = self._system(features)
+        factors, dependent = np.maximum((system.root**2).sum(0), 1), np.linalg.norm(system.flat, axis=0) > _FLAT
         return {name: None if lost else float(factor) for name, factor, lost in zip(features, factors, dependent)}
 
-    def _standardized(self, features: Sequence[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """The features' places, the factors that turn their products into correlations, and these; 0 if constant."""
-        columns = [self.names.index(name) for name in features]
-        gram = self.products[np.ix_(columns, columns)]
-        per_length = np.where(np.diag(gram) > 0, np.diag(gram), np.inf) ** -0.5
-        scale = np.outer(per_length, per_length)
-        correlations = gram * scale
-        np.fill_diagonal(correlations, per_length > 0)
-        return columns, scale, correlations
-
-
-def moment_cells(
-    rows: DataFrame, numeric: Sequence[str], categories: Sequence[str], by: Sequence[str] = ()
-) -> list[Row]:
-    """The moments of the non-null ``numeric`` columns per combination of ``categories`` and ``by``."""
-
-    def each(call: str) -> str:
-        return f"array({', '.join(f'double({call}({quoted(name)}))' for name in numeric)})"
-
-    pairs = combinations_with_replacement(map(quoted, numeric), 2)
-    cells = summarize(
-        rows,
-        [*by, *categories],
-        active=f"array({', '.join(map(quoted, categories))})",
-        n="count(*)",
-        means=each("avg"),
-        lows=each("min"),
-        highs=each("max"),
-        covariances=f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})",
-    )
-    collected = cells.orderBy(*by, "active").take(MAX_CELLS + 1)
-    if len(collected) > MAX_CELLS:
-        raise ValueError(f"{list(categories)} have over {MAX_CELLS} combinations; fold rare levels before fitting")
-    return collected
+    def _system(self, features: Sequence[str]) -> _System:
+        columns = [self.cells.names.index(name) for name in features]
+        overall, within = (matrix[np.ix_(columns, columns)] for matrix in (self.products, self.within))
+        per_length = _per_length(overall)
+        shares = within * np.outer(per_length, per_length)
+        np.fill_diagonal(shares, np.diag(within) / np.where(per_length > 0, np.diag(overall), np.inf))
+        variances, directions = np.linalg.eigh(shares)
+        flat = variances <= NOISE
+        return _System(columns, per_length, (directions[:, ~flat] / np.sqrt(variances[~flat])).T, directions[:, flat].T)
+
+    def _level_gaps(self, names: Sequence[str], offsets: np.ndarray) -> DataFrame:
+        """Per level: how far its means of ``names`` lie above ``offsets``, and its indicator's centred ``squares``."""
+        columns = map(self.cells.names.index, names)
+        gaps = ", ".join(f"try_divide(sum(n * offsets[{i}]), sum(n)) - {number(offsets[i])}" for i in columns)
+        keys = ["level", "distinct_level"]
+        levels = summarize(self.cells.frame, keys, n_rows="sum(n_rows)", n="sum(n)", gaps=f"array({gaps})")
+        return derive(levels, squares=f"n * (1 - n / {self.n})")
+
+
+def _per_length(products: np.ndarray) -> np.ndarray:
+    """The factors that turn cross products into correlations; 0 for a constant column."""
+    return np.where(np.diag(products) > 0, np.diag(products), np.inf) ** -0.5
 
 
-def linear_prediction(coefficients: Mapping[str, float], numeric: Sequence[str], categories: Sequence[str]) -> str:
-    """The formula of a model's prediction. Features and indicators without a coefficient add nothing."""
+def linear_prediction(coefficients: Mapping[str, float], numeric: Sequence[str], category: str) -> str:
+    """The formula of a prediction, apart from the level's term. What has no coefficient adds nothing."""
     terms = [number(coefficients[INTERCEPT])]
     terms += [f"{number(coefficients[name])} * {quoted(name)}" for name in numeric if name in coefficients]
     if indicators := [name for name in coefficients if name not in (INTERCEPT, *numeric)]:
         effects = ", ".join(f"{text(name)}, {number(coefficients[name])}" for name in indicators)
-        terms += [f"nvl(try_element_at(map({effects}), {quoted(category)}), 0D)" for category in categories]
+        terms.append(f"nvl(try_element_at(map({effects}), {quoted(category)}), 0D)")
     return " + ".join(terms)
 
 

@@ -8,6 +8,7 @@ hash. The input is read more than once and should be stored.
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,12 +29,15 @@ def _ticket(key: str, seed: int) -> str:
     return f"xxhash64({checked_seed(seed)}L, bigint({quoted(key)}))"
 
 
-def sample_rows(rows: DataFrame, key: str, size: int, by: Sequence[str] = (), seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_rows(
+    rows: DataFrame, key: str, size: int, by: Sequence[str] = (), seed: int = DEFAULT_SEED, total: int | None = None
+) -> DataFrame:
     """A uniform sample without replacement of exactly min(``size``, ``group_rows``) rows of each group.
 
     The sample is the rows with the lowest hashes. Only rows whose hash is low enough to have a
     realistic chance are shuffled, about ``size`` per group however large it is. The outcome is then
     counted, and in the unlikely case that a group came up short the bar is lowered and the draw repeated.
+    Without groups, a known ``total`` of rows spares counting them.
     """
     ticketed = derive(rows, _ticket=_ticket(key, seed))
     if by:
@@ -41,7 +45,7 @@ def sample_rows(rows: DataFrame, key: str, size: int, by: Sequence[str] = (), se
         wanted = groups.frame.selectExpr(f"nvl(sum(least(group_rows, {size})), 0)").first()[0]
         ticketed = attach(ticketed, groups, by, "_load")
     else:
-        total = rows.count()
+        total = rows.count() if total is None else total
         wanted, ticketed = min(size, total), derive(ticketed, group_rows=f"{total}L")
 
     def lowest(candidates: DataFrame) -> DataFrame:
@@ -68,14 +72,16 @@ def split_train_test(rows: DataFrame, key: str, seed: int = DEFAULT_SEED, share:
     return derive(rows, subset=f"if({trains}, 'train', 'test')")
 
 
-def cut_into_slices(rows: DataFrame, key: str, slices: int) -> DataFrame:
+def cut_into_slices(rows: DataFrame, key: str, slices: int) -> tuple[DataFrame, list[tuple[int, int]]]:
     """Add ``slice_no``, from 0, for consecutive slices in ``key`` order whose sizes differ by at most one.
 
-    Larger slices come first. Only the keys at the cuts are looked up; the rows are not sorted.
+    Also gives the first and last key of each slice that has rows. Larger slices come first. Only the keys at
+    the cuts are looked up; the rows are not sorted.
     """
     keys = SortedColumn(rows, key)
     size, larger = divmod(keys.size, slices)
-    starts = [start for i in range(1, slices) if (start := i * size + min(i, larger)) < keys.size]
-    cuts = sorted(keys.values_at(starts).values())
-    branches = " ".join(f"WHEN {quoted(key)} < {cut}L THEN {place}" for place, cut in enumerate(cuts))
-    return derive(rows, slice_no=f"CASE {branches} ELSE {len(cuts)} END" if cuts else "0")
+    starts = sorted({i * size + min(i, larger) for i in range(slices + 1)})
+    found = keys.values_at(place for start, end in pairwise(starts) for place in (start, end - 1))
+    spans = [(found[start], found[end - 1]) for start, end in pairwise(starts)]
+    branches = " ".join(f"WHEN {quoted(key)} <= {last}L THEN {place}" for place, (_, last) in enumerate(spans))
+    return derive(rows, slice_no=f"CASE {branches} END" if spans else "0"), spans

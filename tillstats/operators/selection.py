@@ -8,18 +8,21 @@ the executors, and their number does not depend on the number of rows.
 
 import math
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import number, quoted
+from tillstats.functions.formulas import number, quoted, stack
 from tillstats.operators.aggregation import summarize
 
 _BINS = 1024
 # Below the logarithm of any positive double.
 _LOWEST_LOG = -746
+_LOG_BIN = f"floor(nvl(sign(value) * (ln(abs(double(value))) - {_LOWEST_LOG}), 0) * {_BINS})"
+_IS_FINITE = "abs(double(value)) < double('inf')"
 
 
 class Bin(NamedTuple):
@@ -46,20 +49,36 @@ class Bin(NamedTuple):
         return f"WHEN value BETWEEN {low} AND {high} THEN ({self.first}L, {part})"
 
 
+def _count(values: DataFrame, bin_formula: str) -> dict[int, list[Bin]]:
+    """Count values by a formula that gives a key and a part number. The positions of each key start at 0."""
+    binned = values.select("value", F.expr(f"inline(array({bin_formula})) AS (key, part)"))
+    counted = summarize(binned.dropna(), ["key", "part"], size="count(*)", low="min(value)", high="max(value)")
+    bins = defaultdict(list)
+    for key, _, size, low, high in sorted(zip(*counted.toArrow().to_pydict().values())):
+        first = bins[key][-1].last + 1 if bins[key] else 0
+        bins[key].append(Bin(first, first + size - 1, low, high))
+    return bins
+
+
 class SortedColumn:
     """The finite values of a numeric column, addressed by their position in ascending order, from 0.
 
     ``rows`` is scanned once per pass, so it should be a stored table.
     """
 
-    def __init__(self, rows: DataFrame, column: str):
+    def __init__(self, rows: DataFrame, column: str, first_pass: list[Bin] | None = None):
         kind = "bigint" if dict(rows.dtypes)[column].endswith("int") else "double"
-        values = rows.selectExpr(f"{kind}({quoted(column)}) AS value")
-        self._values = values.where("abs(double(value)) < double('inf')")
-        signed_log = f"nvl(sign(value) * (ln(abs(double(value))) - {_LOWEST_LOG}), 0)"
-        self._bins = self._count(f"(0L, floor({signed_log} * {_BINS}))")
+        self._values = rows.selectExpr(f"{kind}({quoted(column)}) AS value").where(_IS_FINITE)
+        self._bins = _count(self._values, f"(0, {_LOG_BIN})")[0] if first_pass is None else first_pass
         self.size = self._bins[-1].last + 1 if self._bins else 0
 
+    @classmethod
+    def each(cls, rows: DataFrame) -> list["SortedColumn"]:
+        """All columns of a table of doubles, with one first pass for all of them."""
+        values = rows.select(stack({"place": str(i), "value": quoted(name)} for i, name in enumerate(rows.columns)))
+        bins = _count(values.where(_IS_FINITE), f"(place, {_LOG_BIN})")
+        return [cls(rows, name, bins[place]) for place, name in enumerate(rows.columns)]
+
     def values_at(self, positions: Iterable[int]) -> dict[int, float]:
         """The exact value at each position."""
         wanted, found, bins = set(positions), {}, self._bins
@@ -100,18 +119,12 @@ class SortedColumn:
         return merged
 
     def _subdivide(self, bins: Iterable[Bin]) -> list[Bin]:
-        return self._count(f"CASE {' '.join(each.subdivision() for each in sorted(bins))} END")
-
-    def _count(self, bin_formula: str) -> list[Bin]:
-        """Count the values by a formula that gives (first position of the enclosing bin, part number)."""
-        binned = self._values.select("value", F.expr(f"inline(array({bin_formula})) AS (start, part)"))
-        counted = summarize(binned.dropna(), ["start", "part"], size="count(*)", low="min(value)", high="max(value)")
-        bins, filled = [], {}
-        for start, _, size, low, high in sorted(zip(*counted.toArrow().to_pydict().values())):
-            first = filled.get(start, start)
-            filled[start] = first + size
-            bins.append(Bin(first, first + size - 1, low, high))
-        return bins
+        counted = _count(self._values, f"CASE {' '.join(each.subdivision() for each in sorted(bins))} END")
+        return [
+            part._replace(first=start + part.first, last=start + part.last)
+            for start, parts in counted.items()
+            for part in parts
+        ]
 
 
 def exact_quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[float | None]:

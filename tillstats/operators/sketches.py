@@ -79,13 +79,11 @@ def estimate_rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataF
     keep their exact rank.
     """
     rows = rows.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in columns)).dropna()
-    if rows.count() <= EXACT_RANK_ROWS:
+    ordered = SortedColumn.each(rows)
+    if ordered[0].size <= EXACT_RANK_ROWS:
         return correlations(rows, columns).selectExpr("measure_a", "measure_b", "n", "spearman_rho AS rho")
 
-    def classes_of(column: str) -> list:
-        return SortedColumn(rows, column).classes(RANK_RESOLUTION)
-
-    classes = concurrently(rows.sparkSession, *(partial(classes_of, column) for column in columns))
+    classes = concurrently(rows.sparkSession, *(partial(column.classes, RANK_RESOLUTION) for column in ordered))
     classified = Bucketizer(
         splitsArray=[[-math.inf, *(each.low for each in found), math.inf] for found in classes],
         inputCols=list(columns),

@@ -1,18 +1,28 @@
-"""The linear model of a sale's amount on its discount, the customer's age, its channel and its store."""
+"""The linear model of a sale's amount on its discount, the customer's age, its channel and its store.
+
+The channel is free text and may have any number of levels, so their terms are kept in a table.
+"""
 
 import logging
-from dataclasses import asdict, dataclass
+import posixpath
+import uuid
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import derive, named, number, text
-from tillstats.operators.regression import Collinearity, Fit, Moments, linear_prediction, moment_cells
+from tillstats.operators.aggregation import WEIGHT, summarize, tally
+from tillstats.operators.grouped import numbered
+from tillstats.operators.joins import attach
+from tillstats.operators.regression import Cells, Collinearity, Fit, Moments, linear_prediction
 from tillstats.operators.selection import exact_median
 from tillstats.plans.preprocessing import prepare
 from tillstats.schema import AGE, AMOUNT, BIRTH_DATE, CHANNEL, DISCOUNT, ROW_NO, STORE, TIME
 from tillstats.session import concurrently
 from tillstats.storage import files
+from tillstats.storage.scratch import Sized, materialize_sized
 
 log = logging.getLogger(__name__)
 
@@ -20,10 +30,9 @@ MODEL_FILE = "model.json"
 MODEL_INPUTS = (AMOUNT, DISCOUNT, AGE, CHANNEL, STORE)
 SCORING_INPUTS = (AMOUNT, DISCOUNT, TIME, BIRTH_DATE, CHANNEL, STORE)
 NUMERIC_FEATURES = (DISCOUNT, AGE)
-CATEGORIES = ("channel_feature", "store_feature")
+CHANNEL_FEATURE, STORE_FEATURE = CATEGORIES = ("channel_feature", "store_feature")
 TOP_STORES = 10
 OTHER_STORES = "OTRO"
-MAX_CHANNELS = 1000
 
 _CHANNEL_PREFIX = "CANAL_"
 _STORE_PREFIX = "LOCAL_"
@@ -31,64 +40,82 @@ _STORE_PREFIX = "LOCAL_"
 
 @dataclass(frozen=True)
 class Encoding:
-    """What turns a sale into features: fill values, and the sorted levels, of which the first is the baseline."""
+    """What turns a sale into features. Of the sorted channels and store levels, the first is the baseline."""
 
     discount_fill: float | None
     age_fill: float | None
-    channel_levels: list[str]
+    baseline_channel: str | None
     store_levels: list[str]
 
     @classmethod
-    def learn(cls, sales: DataFrame, discount_fill: float | None) -> "Encoding":
-        """Learn from stored prepared sales. All but the ten busiest stores share the level 'OTRO'."""
-        busiest_first = (F.isnull(STORE), F.desc("count"), STORE)
-        age_fill, channels, stores = concurrently(
-            sales.sparkSession,
-            lambda: exact_median(sales, AGE),
-            lambda: sales.select(CHANNEL).dropna().distinct().orderBy(CHANNEL).take(MAX_CHANNELS + 1),
-            lambda: sales.groupBy(STORE).count().orderBy(*busiest_first).take(TOP_STORES + 1),
+    def of(cls, counts: DataFrame, discount_fill: float | None, age_fill: float | None) -> "Encoding":
+        """From the ``weight`` of channels and stores. All but the ten busiest stores share the level 'OTRO'."""
+        busiest_first = (F.isnull(STORE), F.desc(WEIGHT), STORE)
+        baseline, stores = concurrently(
+            counts.sparkSession,
+            lambda: counts.select(CHANNEL).dropna().distinct().orderBy(CHANNEL).first(),
+            lambda: summarize(counts, [STORE], weight="sum(weight)").orderBy(*busiest_first).take(TOP_STORES + 1),
         )
-        if len(channels) > MAX_CHANNELS:
-            raise ValueError(f"The sales have over {MAX_CHANNELS} channels, each of which would be a model term")
         own_levels = [str(row[STORE]) for row in stores[:TOP_STORES] if row[STORE] is not None]
         shared_level = [OTHER_STORES] if len(stores) > len(own_levels) else []
-        return cls(discount_fill, age_fill, [row[CHANNEL] for row in channels], sorted(own_levels + shared_level))
+        return cls(discount_fill, age_fill, baseline and baseline[CHANNEL], sorted(own_levels + shared_level))
 
-    @property
-    def indicators(self) -> list[str]:
-        """The names of the 0/1 features: one per level that is not a baseline."""
-        channels = [_CHANNEL_PREFIX + level for level in self.channel_levels[1:]]
-        return channels + [_STORE_PREFIX + level for level in self.store_levels[1:]]
+    @classmethod
+    def learn(cls, sales: DataFrame, discount_fill: float | None) -> "Encoding":
+        """Learn from stored prepared sales."""
+        levels, age_fill = concurrently(
+            sales.sparkSession,
+            lambda: cls.of(derive(sales, weight="1L"), discount_fill, None),
+            lambda: exact_median(sales, AGE),
+        )
+        return replace(levels, age_fill=age_fill)
 
     @property
-    def features(self) -> list[str]:
-        """All feature names, in order."""
-        return [*NUMERIC_FEATURES, *self.indicators]
+    def store_features(self) -> list[str]:
+        """The names of the stores' 0/1 features: one per level that is not the baseline."""
+        return [_STORE_PREFIX + level for level in self.store_levels[1:]]
 
     def encode(self, sales: DataFrame) -> DataFrame:
         """Fill discount and age, and name the row's indicators in ``channel_feature`` and ``store_feature``.
 
-        These are null for a baseline and for an unknown channel. An unknown store is 'OTRO'.
+        These are null for a baseline and for a null channel. An unknown store is 'OTRO'.
         """
         own_level = f"array_contains(array({', '.join(map(text, self.store_levels))}), string({STORE}))"
-        formulas = {
-            DISCOUNT: f"nvl({DISCOUNT}, {number(self.discount_fill)})",
-            AGE: f"nvl({AGE}, {number(self.age_fill)})",
-            "channel_feature": _indicator(_CHANNEL_PREFIX, CHANNEL, self.channel_levels),
-            "store_feature": _indicator(_STORE_PREFIX, "store_level", self.store_levels),
+        has_feature = f"store_level IN ({', '.join(map(text, self.store_levels[1:])) or 'NULL'})"
+        is_baseline = F.col(CHANNEL).eqNullSafe(F.lit(self.baseline_channel))
+        features = {
+            DISCOUNT: F.expr(f"nvl({DISCOUNT}, {number(self.discount_fill)})"),
+            AGE: F.expr(f"nvl({AGE}, {number(self.age_fill)})"),
+            CHANNEL_FEATURE: F.when(~is_baseline, F.concat(F.lit(_CHANNEL_PREFIX), CHANNEL)),
+            STORE_FEATURE: F.expr(f"if({has_feature}, {text(_STORE_PREFIX)} || store_level, NULL)"),
         }
         folded = derive(sales, store_level=f"if({own_level}, string({STORE}), {text(OTHER_STORES)})")
-        return folded.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+        return folded.withColumns(features)
+
+    def feature_matrix(self, encoded: DataFrame, channels: Sized) -> DataFrame:
+        """Encoded sales as sparse rows: the ``values`` of the features at ``indices``, counted from 0 in order.
 
-    def feature_matrix(self, encoded: DataFrame) -> DataFrame:
-        """Encoded sales with one numeric column per feature, for tools that want the design spelled out."""
-        ones = {name: f"if({text(name)} IN ({', '.join(CATEGORIES)}), 1D, 0D)" for name in self.indicators}
-        return encoded.select(ROW_NO, AMOUNT, *NUMERIC_FEATURES, *named(**ones))
+        ``channels`` is the table of :func:`channel_levels`.
+        """
+        first_channel = len(NUMERIC_FEATURES)
+        first_store = first_channel + max(channels.frame.dropna().count() - 1, 0)
+        stores = f"cast(array({', '.join(map(text, self.store_features))}) AS array<string>)"
+        ones = (
+            f"nvl2({CHANNEL_FEATURE}, {first_channel} + level_no - 2, NULL)",
+            f"{first_store} + array_position({stores}, {STORE_FEATURE}) - 1",
+        )
+        sparse = named(
+            indices=f"concat(sequence(0L, {first_channel - 1}), array_compact(array({', '.join(ones)})))",
+            values=f"concat(array({', '.join(NUMERIC_FEATURES)}), array_repeat(1D, size(indices) - {first_channel}))",
+        )
+        return attach(encoded, channels, [CHANNEL], "n_rows", [ROW_NO]).select(ROW_NO, AMOUNT, *sparse)
 
 
-def _indicator(prefix: str, level: str, levels: list[str]) -> str:
-    others = ", ".join(map(text, levels[1:])) or "NULL"
-    return f"if({level} IN ({others}), {text(prefix)} || {level}, NULL)"
+def channel_levels(sales: DataFrame) -> Sized:
+    """Each channel's ``n_rows`` and its ``level_no`` from 1 in sorted order. Any null channel comes last."""
+    counts = tally(sales, [CHANNEL])
+    levels = counts.derived(counts.frame.select(CHANNEL, *named(n_rows=WEIGHT, is_null=f"{CHANNEL} IS NULL")))
+    return counts.derived(numbered(levels, ["is_null", CHANNEL], "level_no").drop("is_null"))
 
 
 def _design(encoding: Encoding, sales: DataFrame) -> DataFrame:
@@ -98,50 +125,56 @@ def _design(encoding: Encoding, sales: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AmountModel:
-    """All that is needed to score a sale."""
+    """All that is needed to score a sale. ``channel_terms`` is a table of :meth:`Moments.level_terms`."""
 
     encoding: Encoding
     coefficients: dict[str, float]
+    channel_terms: Sized
 
     def score(self, sales: DataFrame) -> DataFrame:
-        """Encode cleaned sales that have an age, and add ``fitted`` and ``residual``. Works on streams."""
-        fitted = linear_prediction(self.coefficients, NUMERIC_FEATURES, CATEGORIES)
-        return derive(_design(self.encoding, sales), fitted=fitted, residual=f"{AMOUNT} - fitted")
+        """Encode cleaned sales that have an age, and add ``fitted`` and ``residual``. A new channel adds nothing."""
+        effects = self.channel_terms.frame.select("n_rows", *named(**{CHANNEL_FEATURE: "level"}, _effect="coefficient"))
+        design = attach(_design(self.encoding, sales), self.channel_terms.derived(effects), [CHANNEL_FEATURE], "n_rows")
+        fitted = f"{linear_prediction(self.coefficients, NUMERIC_FEATURES, STORE_FEATURE)} + nvl(_effect, 0D)"
+        return derive(design, fitted=fitted, residual=f"{AMOUNT} - fitted").drop("_effect")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a new JSON file."""
-        files.publish_json(spark, path, asdict(self))
+        """Store the model as a new JSON file, which names the table of channel terms that is put beside it."""
+        terms, table = self.channel_terms, f"{path}.channels-{uuid.uuid4().hex}"
+        terms.frame.write.parquet(table)
+        channels = {"table": posixpath.basename(table), "rows": terms.rows, "text_bytes": terms.text_bytes}
+        content = {"encoding": asdict(self.encoding), "coefficients": self.coefficients, "channels": channels}
+        files.publish_json(spark, path, content)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AmountModel":
         """Read a stored model."""
         stored = files.read_json(spark, path)
-        return cls(Encoding(**stored["encoding"]), stored["coefficients"])
+        terms = spark.read.parquet(posixpath.join(posixpath.dirname(path), stored["channels"].pop("table")))
+        return cls(Encoding(**stored["encoding"]), stored["coefficients"], Sized(terms, **stored["channels"]))
 
 
 @dataclass(frozen=True)
 class Training:
-    """A model with the evidence from fitting it: the sales it was fitted on and their moments."""
+    """A model with the evidence from fitting it: the ``scored`` sales it was fitted on, and their moments."""
 
     model: AmountModel
     fit: Fit
     moments: Moments
     dropped: dict[str, Collinearity]
-    sales: DataFrame
+    scored: DataFrame
 
     @property
     def features(self) -> list[str]:
-        """The features in the model, in order."""
-        return [name for name in self.model.encoding.features if name not in self.dropped]
+        """The features in the model other than channels, in order."""
+        return list(self.fit.coefficients)[1:]
 
     def residuals(self) -> DataFrame:
         """The scored training sales with ``std_residual``.
 
         A fit with an intercept leaves residuals with mean zero. Those of an exact fit are rounding noise, given as 0.
         """
-        scored = self.model.score(self.sales)
-        if self.fit.is_exact:
-            scored = scored.withColumn("residual", F.lit(0.0))
+        scored = self.scored.withColumn("residual", F.lit(0.0)) if self.fit.is_exact else self.scored
         return derive(scored, std_residual=f"residual / {number(self.fit.residual_std)}")
 
 
@@ -150,15 +183,19 @@ def train(sales: DataFrame, encoding: Encoding, training_rows: str = "true") ->
 
     Features that nearly duplicate an earlier one, judged over all sales, are dropped first.
     """
-    numeric = [*NUMERIC_FEATURES, AMOUNT]
-    cells = moment_cells(derive(_design(encoding, sales), trains=training_rows), numeric, CATEGORIES, ["trains"])
-    dropped = Moments.from_cells(cells, numeric, encoding.indicators).collinear(encoding.features)
+    design = derive(_design(encoding, sales), trains=training_rows)
+    cells = Cells.of(design, [*NUMERIC_FEATURES, AMOUNT], *CATEGORIES, encoding.store_features, by=["trains"])
+    moments = Moments.of(cells)
+    dropped = moments.collinear(NUMERIC_FEATURES, encoding.store_features)
     for feature, (partner, abs_r) in dropped.items():
         log.warning("Dropped the feature %s: it nearly duplicates %s (|r| = %.4f)", feature, partner, abs_r)
 
-    moments = Moments.from_cells([cell for cell in cells if cell.trains], numeric, encoding.indicators)
-    fit = moments.fit(AMOUNT, [name for name in encoding.features if name not in dropped])
-    return Training(AmountModel(encoding, fit.coefficients), fit, moments, dropped, sales.where(training_rows))
+    if dropped or training_rows != "true":
+        moments = Moments.of(cells.counting("trains").pooling(list(dropped)))
+    features = [name for name in (*NUMERIC_FEATURES, *encoding.store_features) if name not in dropped]
+    fit = moments.fit(AMOUNT, features)
+    model = AmountModel(encoding, fit.coefficients, materialize_sized(moments.level_terms(AMOUNT, features)))
+    return Training(model, fit, moments, dropped, model.score(sales.where(training_rows)))
 
 
 def train_on_history(raw: DataFrame) -> Training:
@@ -167,9 +204,8 @@ def train_on_history(raw: DataFrame) -> Training:
     return train(preparation.sales, Encoding.learn(preparation.sales, preparation.discount_fill))
 
 
-def saved_model(raw: DataFrame, path: str) -> AmountModel:
-    """The model stored at ``path``. If there is none yet, it is first fitted on ``raw`` and stored."""
-    spark = raw.sparkSession
+def saved_model(spark: SparkSession, path: str, history: Callable[[], DataFrame]) -> AmountModel:
+    """The model stored at ``path``. Only if there is none yet is the raw ``history`` opened, to fit and store one."""
     if not files.exists(spark, path):
-        train_on_history(raw).model.save(spark, path)
+        train_on_history(history()).model.save(spark, path)
     return AmountModel.load(spark, path)

@@ -20,6 +20,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstats.plans.amount_model import Encoding
 from tillstats.plans.exploration import run_exploration
 from tillstats.plans.group_reports import report_slices
 from tillstats.plans.hypotheses import run_hypotheses
@@ -28,6 +29,7 @@ from tillstats.plans.model_diagnostics import run_model_training
 from tillstats.plans.preprocessing import run_preprocessing
 from tillstats.plans.series import run_chain_series
 from tillstats.plans.text_report import SECTIONS, Line, report_lines
+from tillstats.schema import AGE
 from tillstats.session import concurrently, small_frame
 from tillstats.settings import DEFAULT_SEED, checked_seed
 from tillstats.sources.delimited import Exports
@@ -42,9 +44,20 @@ REPORT_FILE = "resultados.txt"
 Stage = Callable[["Analysis", ResultFolder], object]
 
 
+def _explore_stage(analysis: "Analysis", results: ResultFolder) -> None:
+    measures = analysis.table("preprocess", "measure_counts")
+    run_exploration(analysis.prepared_sales(), measures, analysis.amount_counts(), results)
+
+
+def _hypotheses_stage(analysis: "Analysis", results: ResultFolder) -> None:
+    run_hypotheses(analysis.prepared_sales(), analysis.amount_counts(), results, analysis.seed)
+
+
 def _model_stage(analysis: "Analysis", results: ResultFolder) -> None:
     discount_fill = analysis.table("preprocess", "fills").first().discount_fill
-    run_model_training(analysis.prepared_sales(), discount_fill, results, analysis.seed)
+    age_fill = analysis.table("preprocess", "scaling").where(f"measure = '{AGE}'").first().fill_median
+    encoding = Encoding.of(analysis.amount_counts(), discount_fill, age_fill)
+    run_model_training(analysis.prepared_sales(), encoding, results, analysis.seed)
 
 
 def _slices_stage(analysis: "Analysis", results: ResultFolder) -> None:
@@ -54,8 +67,8 @@ def _slices_stage(analysis: "Analysis", results: ResultFolder) -> None:
 STAGES: dict[str, Stage] = {
     "load": lambda analysis, results: run_load(analysis.exports(), results),
     "preprocess": lambda analysis, results: run_preprocessing(analysis.raw_sales(), results),
-    "explore": lambda analysis, results: run_exploration(analysis.prepared_sales(), results),
-    "hypotheses": lambda analysis, results: run_hypotheses(analysis.prepared_sales(), results, analysis.seed),
+    "explore": _explore_stage,
+    "hypotheses": _hypotheses_stage,
     "model": _model_stage,
     "series": lambda analysis, results: run_chain_series(analysis.prepared_sales(), results),
     "slices": _slices_stage,
@@ -99,6 +112,10 @@ class Analysis:
         """The stored analysis table."""
         return self.table("preprocess", "sales")
 
+    def amount_counts(self) -> DataFrame:
+        """The stored tally of the prepared sales by channel, store, age group and amount."""
+        return self.table("preprocess", "amount_counts")
+
     def table(self, stage: str, name: str) -> DataFrame:
         """A result table of a finished stage."""
         return self.results[stage].read(name)
@@ -173,7 +190,7 @@ class Analysis:
 
     def _prepared_rows(self, attempt: str, stage: str) -> int | None:
         if stage == "preprocess":
-            return self.prepared_sales().count()
+            return self.table("preprocess", "channels").selectExpr("nvl(sum(n_rows), 0)").first()[0]
         return self._recorded(attempt, "preprocess").get("prepared_rows")
 
     def _write_report(self, attempt: str, started: float) -> None:

@@ -4,7 +4,8 @@ A sale has no key. Two rows are the same sale if they agree in all fifteen colum
 where null equals null and NaN and the infinities count as null.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from tillstats.schema import (
 from tillstats.session import small_frame
 from tillstats.storage.results import ResultFolder
 
+log = logging.getLogger(__name__)
+
 IS_VALID = f"({UNITS} > 0 AND {AMOUNT} > 0 AND {AMOUNT} < double('inf'))"
 FINGERPRINT = ("sale_hash_a", "sale_hash_b")
 FINGERPRINT_DDL = ", ".join(f"{name} bigint" for name in FINGERPRINT)
@@ -84,8 +87,8 @@ def repeated_sales(raw: DataFrame) -> DataFrame:
     return distinct_sales(raw, shown, **copies).where("extra_copies > 0").select(*copies, *shown)
 
 
-def run_cleaning(raw: DataFrame, results: ResultFolder) -> None:
-    """Write the cleaned ``sales``, and the ``counts`` of rows read, repeated, invalid and kept, from one pass."""
+def clean_and_count(raw: DataFrame, store: Callable[[DataFrame], DataFrame], results: ResultFolder) -> DataFrame:
+    """``store`` the cleaned sales. Log and write the ``counts`` of rows read, repeated, invalid and kept on the way."""
     sales = distinct_sales(raw, SALE_COLUMNS, row_no=f"min({ROW_NO})", copies="count(*)")
     counts = {
         "rows_read": "nvl(sum(copies), 0)",
@@ -95,6 +98,8 @@ def run_cleaning(raw: DataFrame, results: ResultFolder) -> None:
     }
     observation = Observation()
     observed = sales.observe(observation, *named(**counts))
-    results.write("sales", normalized(valid_sales(observed).select(ROW_NO, *SALE_COLUMNS)))
+    stored = store(normalized(valid_sales(observed).select(ROW_NO, *SALE_COLUMNS)))
+    log.info("Cleaning: %s", observation.get)
     schema = ", ".join(f"{name} bigint" for name in counts)
     results.write("counts", small_frame(raw.sparkSession, [[observation.get[name] for name in counts]], schema))
+    return stored

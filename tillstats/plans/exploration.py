@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import correlation_p, rejects
 from tillstats.functions.formulas import derive, stack
-from tillstats.operators.aggregation import SCOPE
+from tillstats.operators.aggregation import SCOPE, WEIGHT
 from tillstats.operators.charts import density_curve, histogram
 from tillstats.operators.contingency import independence_test
 from tillstats.operators.correlation import correlations
@@ -18,13 +18,10 @@ from tillstats.operators.normality import normality
 from tillstats.operators.outliers import box_statistics
 from tillstats.operators.ranks import compare_samples
 from tillstats.plans.preprocessing import measure_frequencies
-from tillstats.schema import AGE, AMOUNT, CHANNEL, MEASURES, STORE
+from tillstats.schema import AMOUNT, CHANNEL, MEASURES, STORE
 from tillstats.session import concurrently
 from tillstats.storage.results import ResultFolder
 
-SENIOR_AGE = 60
-AGE_GROUP = "age_group"
-
 
 def normal_measures(verdicts: DataFrame) -> list[str]:
     """The measures that the six rows of normality verdicts find normal."""
@@ -53,31 +50,32 @@ def correlation_heat_map(pairs: DataFrame, normal: Sequence[str]) -> DataFrame:
     return labelled.select(stack(cells)).distinct()
 
 
-def channel_store_association(sales: DataFrame) -> DataFrame:
+def channel_store_association(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Whether channel and store are independent, with Cramér's V as the strength of their association."""
-    test = independence_test(sales, CHANNEL, STORE)
+    test = independence_test(sales, CHANNEL, STORE, weight)
     return derive(test, rejects=rejects()).withColumnsRenamed({"n_first": "n_channels", "n_second": "n_stores"})
 
 
-def amount_by_channel(sales: DataFrame) -> DataFrame:
+def amount_by_channel(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """Whether amounts differ between channels with two sales or more. Being skewed, they are judged by ranks."""
-    test = compare_samples(sales, AMOUNT, CHANNEL, min_rows=2)
+    test = compare_samples(sales, AMOUNT, CHANNEL, min_rows=2, weight=weight)
     return derive(test, rejects=rejects("kruskal_p")).drop(SCOPE, "n_excluded")
 
 
-def amount_frequencies(sales: DataFrame, dimensions: Sequence[str]) -> FrequencyTable:
-    """The frequency table of amounts per ``dimension`` and ``group_value``; 'age_group' is derived from the age."""
-    if AGE_GROUP in dimensions:
-        groups = f"CASE WHEN {AGE} >= {SENIOR_AGE} THEN 'Senior' WHEN {AGE} < {SENIOR_AGE} THEN 'Joven' END"
-        sales = derive(sales, age_group=groups)
-    return frequencies(by_dimension(sales, dimensions, [AMOUNT]), AMOUNT, ["dimension", "group_value"])
+def amount_frequencies(sales: DataFrame, dimensions: Sequence[str], weight: str | None = None) -> FrequencyTable:
+    """The frequency table of amounts per ``dimension`` and ``group_value``. A row counts ``weight`` times, or once."""
+    amounts = by_dimension(sales, dimensions, [AMOUNT, weight] if weight else [AMOUNT])
+    return frequencies(amounts, AMOUNT, ["dimension", "group_value"], weight)
+
 
+def run_exploration(sales: DataFrame, measures: DataFrame, amounts: DataFrame, results: ResultFolder) -> None:
+    """Write each analysis of the prepared sales, and the tables behind their charts.
 
-def run_exploration(sales: DataFrame, results: ResultFolder) -> None:
-    """Write each analysis of the prepared sales, and the tables behind their charts."""
+    Only the correlations read the sales. All else comes from their ``measure_values`` and stored ``amount_counts``.
+    """
 
     def analyse_measures() -> None:
-        table = measure_frequencies(sales)
+        table = measure_frequencies(measures)
         results.write_all(
             describe=lambda: sample_statistics(table),
             normality=lambda: normality(table),
@@ -87,9 +85,9 @@ def run_exploration(sales: DataFrame, results: ResultFolder) -> None:
 
     def analyse_groups() -> None:
         results.write_all(
-            independence=lambda: channel_store_association(sales),
-            channel_amount=lambda: amount_by_channel(sales),
-            boxes=lambda: box_statistics(amount_frequencies(sales, [CHANNEL, STORE])),
+            independence=lambda: channel_store_association(amounts, WEIGHT),
+            channel_amount=lambda: amount_by_channel(amounts, WEIGHT),
+            boxes=lambda: box_statistics(amount_frequencies(amounts, [CHANNEL, STORE], WEIGHT)),
         )
 
     pairs, _, _ = concurrently(

@@ -1,7 +1,9 @@
 """A statistical report of the amounts in each store, uploaded file or slice of the sales."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +21,13 @@ from tillstats.operators.sampling import cut_into_slices
 from tillstats.plans.cleaning import cleaned_sales
 from tillstats.plans.hypotheses import stores_against_rest
 from tillstats.schema import AMOUNT, DISCOUNT, IS_OUTLIER, ROW_NO, STORE
-from tillstats.session import concurrently
-from tillstats.settings import DEFAULT_SEED, checked_seed
+from tillstats.session import concurrently, derived_session, settled, small_frame
+from tillstats.settings import DEFAULT_SEED, checked_seed, task_count
 from tillstats.sources.uploads import parse_uploads
 from tillstats.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 SLICES = 32
 STATISTICS = ("n", "mean", "median", "std_pop", "skewness", "kurtosis", "p5", "p95", "rho")
 REPORT_COLUMNS = (*STATISTICS, "shapiro_p", "ci_low", "ci_high", "reference_p")
@@ -67,31 +71,33 @@ def full_reports(sales: DataFrame, groups: DataFrame, by: Sequence[str], seed: i
 
 def report_slices(sales: DataFrame, seed: int = DEFAULT_SEED, slices: int = SLICES) -> DataFrame:
     """The report of each of the consecutive, equal slices of stored prepared sales. Slice i has seed + i."""
-    sliced = cut_into_slices(sales, ROW_NO, slices)
-    every_slice = sales.sparkSession.range(0, slices, numPartitions=1).selectExpr("int(id) AS slice_no")
-    spans = summarize(sliced, ["slice_no"], first_row_no=f"min({ROW_NO})", last_row_no=f"max({ROW_NO})")
-    groups = side_by_side([every_slice, spans], ["slice_no"])
+    sliced, spans = cut_into_slices(sales, ROW_NO, slices)
+    every_slice = [(number, *span) for number, span in zip_longest(range(slices), spans, fillvalue=(None, None))]
+    groups = small_frame(sales.sparkSession, every_slice, "slice_no int, first_row_no bigint, last_row_no bigint")
     return full_reports(sliced, groups, ["slice_no"], F.expr(f"{checked_seed(seed)}L + slice_no"))
 
 
-def slice_agreement(sales: DataFrame, partitions: tuple[int, int], seed: int = DEFAULT_SEED) -> DataFrame:
-    """Report the slices with two numbers of partitions, and say for each whether the reports agree."""
+def compare_slice_reports(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Whether two runs agree on each slice, and the fields in which they differ. Such slices are also logged."""
+    found = differences(first, second, ["slice_no"], absolute=RUN_TOLERANCE, relative=RUN_TOLERANCE)
+    verdicts = {"agrees": "count(field_name) = 0", "differing_fields": "sort_array(collect_list(field_name))"}
+    agreement = settled(summarize(first.join(found, "slice_no", "left"), ["slice_no", "n"], **verdicts))
+    for row in agreement.where("NOT agrees").collect():
+        log.warning("The two runs differ on slice %d in %s", row.slice_no, row.differing_fields)
+    return agreement
+
+
+def slice_agreement(sales: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Report the slices with the session's number of partitions and with half as many again, and compare."""
+    spark = sales.sparkSession
 
     def reports_from(count: int) -> DataFrame:
-        session = sales.sparkSession.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", count)
-        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-        copy = materialize(sales.select(ROW_NO, AMOUNT, DISCOUNT).repartition(count, ROW_NO), session)
-        return materialize(report_slices(copy, seed), sales.sparkSession)
+        fixed = {"spark.sql.shuffle.partitions": count, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        dealt = sales.select(ROW_NO, AMOUNT, DISCOUNT).repartition(count, ROW_NO)
+        return materialize(report_slices(materialize(dealt, derived_session(spark, fixed)), seed), spark)
 
-    first, second = concurrently(sales.sparkSession, *(partial(reports_from, count) for count in partitions))
-    found = differences(first, second, ["slice_no"], absolute=RUN_TOLERANCE, relative=RUN_TOLERANCE)
-    return summarize(
-        first.join(found, "slice_no", "left"),
-        ["slice_no", "n"],
-        agrees="count(field_name) = 0",
-        differing_fields="sort_array(collect_list(field_name))",
-    )
+    counts = task_count(spark), task_count(spark) * 3 // 2 + 1
+    return compare_slice_reports(*concurrently(spark, *(partial(reports_from, count) for count in counts)))
 
 
 def report_uploads(uploads: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -20,7 +20,7 @@ RECONCILE_TOLERANCE = 0.005
 _UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def days_of(sales: DataFrame) -> list[datetime.date | None]:
+def _days_of(sales: DataFrame) -> list[datetime.date | None]:
     """The distinct sale days, which the calendar bounds; None stands for undated sales."""
     return [row[DAY] for row in sales.select(DAY).distinct().collect()]
 
@@ -36,7 +36,7 @@ class SalesHistory:
         self.spark = spark
         self._sales_path = f"{path}/sales"
         totals = f"{DAY} date, history_rows bigint, inserted_rows bigint, total_amount double"
-        self.daily_totals = KeyedTable(spark, f"{path}/daily_totals", totals, [DAY])
+        self.daily_totals = KeyedTable(spark, f"{path}/daily_totals", totals, [DAY], f"year({DAY})")
 
     def read(self, days: Sequence[datetime.date | None] | None = None) -> DataFrame:
         """The stored sales; with ``days``, only the folders of those days are listed and read.
@@ -64,16 +64,18 @@ class SalesHistory:
 
     def _insert(self, raw: DataFrame, key: str, from_feed: bool) -> None:
         sales = cleaned_sales(raw, [*FINGERPRINT, *SALE_COLUMNS], key).drop(key)
-        offered = materialize(sales.withColumns({"from_feed": F.lit(from_feed), DAY: F.to_date(TIME)}))
-        # The files of this frame are listed now, so it keeps showing the table as it was before the append.
-        before = self.read(days_of(offered))
-        unseen = offered.join(before, list(FINGERPRINT), "left_anti")
+        offered, days = sales.withColumns({"from_feed": F.lit(from_feed), DAY: F.to_date(TIME)}), None
+        # An empty history takes all sales as they come, so they need not be stored and looked up first.
+        if files.matching(self.spark, self._sales_path, f"{DAY}=*"):
+            offered = materialize(offered)
+            days = _days_of(offered)
+            offered = offered.join(self.read(days), list(FINGERPRINT), "left_anti")
         # Rebalancing gives few files per day, yet lets many tasks write a day that is large.
-        unseen.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(self._sales_path)
+        offered.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(self._sales_path)
 
         # All offered days are totalled, so that a repeated merge also completes one that stopped here.
         totals = summarize(
-            before.unionByName(unseen),
+            self.read(days),
             [DAY],
             history_rows="count_if(NOT from_feed)",
             inserted_rows="count_if(from_feed)",

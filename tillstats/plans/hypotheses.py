@@ -8,6 +8,7 @@
 
 With millions of sales nearly any difference is significant, so every verdict comes with an effect size.
 Over the whole table, a test that lacks data fails. Per group (``by``), it gives nulls instead.
+The tests of amounts also take tallied sales, whose rows each count ``weight`` times.
 """
 
 import logging
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from tillstats.errors import InsufficientDataError
 from tillstats.functions.distributions import correlation_p, rejects
 from tillstats.functions.formulas import derive, named, text
-from tillstats.operators.aggregation import SCOPE, summarize, union_all
+from tillstats.operators.aggregation import SCOPE, WEIGHT, summarize, union_all
 from tillstats.operators.correlation import MIN_PAIRS, correlations, line_points, simple_regression
 from tillstats.operators.outliers import box_statistics
 from tillstats.operators.ranks import compare_samples, each_against_rest, mann_whitney
 from tillstats.operators.sampling import sample_rows
-from tillstats.plans.exploration import AGE_GROUP, SENIOR_AGE, amount_frequencies
+from tillstats.plans.exploration import amount_frequencies
+from tillstats.plans.preprocessing import AGE_GROUP, with_age_group
 from tillstats.schema import AGE, AMOUNT, CHANNEL, CUSTOMER, DISCOUNT, ROW_NO, STORE, TIME, UNITS
 from tillstats.session import concurrently, settled
 from tillstats.settings import DEFAULT_SEED
@@ -58,27 +60,27 @@ def _concluded(test: DataFrame, by: Sequence[str], enough: str = "true", lack: s
     return test
 
 
-def _compare_channels(sales: DataFrame, channels: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _compare_channels(sales: DataFrame, channels: Sequence[str], by: Sequence[str], weight: str | None) -> DataFrame:
     in_first = F.when(F.col(CHANNEL).isin(*channels), F.col(CHANNEL) == channels[0])
-    test = mann_whitney(sales, AMOUNT, in_first, by, "greater")
+    test = mann_whitney(sales, AMOUNT, in_first, by, "greater", weight)
     labels = [F.lit(channel).alias(name) for name, channel in zip(("channel_a", "channel_b"), channels)]
     named_test = test.select(*by, *labels, "n_a", "n_b", "u", "effect", "p_value")
     return _concluded(named_test, by, "u IS NOT NULL", "h1 needs sales in two channels")
 
 
-def channel_test(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def channel_test(sales: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """h1, by a one-sided Mann-Whitney test.
 
     If the whole table lacks app or web sales, its first two channels in code-point order stand in.
     """
     try:
-        return _compare_channels(sales, COMPARED_CHANNELS, by)
+        return _compare_channels(sales, COMPARED_CHANNELS, by, weight)
     except InsufficientDataError:
         stand_ins = [row[0] for row in sales.select(CHANNEL).dropna().distinct().orderBy(CHANNEL).take(2)]
         if len(stand_ins) < 2:
             raise
     log.warning("h1: channels %s stand in for %s, of which one has no sales", stand_ins, list(COMPARED_CHANNELS))
-    return _compare_channels(sales, stand_ins, by)
+    return _compare_channels(sales, stand_ins, by, weight)
 
 
 def discount_test(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -90,17 +92,17 @@ def discount_test(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return test
 
 
-def age_test(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """h3, by a one-sided Mann-Whitney test. Each sale counts, not each customer."""
-    test = mann_whitney(sales, AMOUNT, F.col(AGE) >= SENIOR_AGE, by, "greater")
+def age_test(sales: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """h3, by a one-sided Mann-Whitney test of sales with an age group. Each sale counts, not each customer."""
+    test = mann_whitney(sales, AMOUNT, F.col(AGE_GROUP) == "Senior", by, "greater", weight)
     renamed = test.withColumnsRenamed({"n_a": "n_senior", "n_b": "n_young"})
     return _concluded(renamed, by, "u IS NOT NULL", "h3 needs sales to both senior and younger customers")
 
 
-def store_test(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def store_test(sales: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """h4, by a Kruskal-Wallis test of the stores with at least five sales."""
     names = {"n_groups": "stores_compared", "n_excluded": "stores_excluded", "kruskal_p": "p_value"}
-    both_tests = compare_samples(sales, AMOUNT, STORE, by, MIN_STORE_ROWS)
+    both_tests = compare_samples(sales, AMOUNT, STORE, by, MIN_STORE_ROWS, weight)
     test = both_tests.drop("f_statistic", "anova_p").withColumnsRenamed(names)
     test = _concluded(test, by, "stores_compared >= 2", f"h4 needs two stores with at least {MIN_STORE_ROWS} sales")
     if not by and (excluded := test.first().stores_excluded):
@@ -125,15 +127,22 @@ def frequency_test(sales: DataFrame, by: Sequence[str] = (), among: str = "true"
     return _concluded(test, by, f"n_customers >= {MIN_PAIRS}", f"h5 needs at least {MIN_PAIRS} customers")
 
 
-def all_tests(sales: DataFrame, by: Sequence[str] = (), among: str = "true") -> dict[str, DataFrame]:
-    """The full result of each hypothesis over the stored ``sales`` that meet the condition ``among``."""
+def all_tests(
+    sales: DataFrame, by: Sequence[str] = (), among: str = "true", amounts: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The full result of each hypothesis over the stored ``sales`` that meet the condition ``among``.
+
+    If their ``amount_counts`` are given, three of the tests read those instead.
+    """
     chosen = sales.where(among)
+    if amounts is None:
+        amounts = derive(with_age_group(chosen), weight="1L")
     tests = concurrently(
         sales.sparkSession,
-        lambda: channel_test(chosen, by),
+        lambda: channel_test(amounts, by, WEIGHT),
         lambda: discount_test(chosen, by),
-        lambda: age_test(chosen, by),
-        lambda: store_test(chosen, by),
+        lambda: age_test(amounts, by, WEIGHT),
+        lambda: store_test(amounts, by, WEIGHT),
         lambda: frequency_test(sales, by, among),
     )
     return dict(zip(_HEADLINES, tests))
@@ -175,22 +184,27 @@ def stores_against_rest(sales: DataFrame) -> DataFrame:
     return derive(tests, rejects=rejects()).withColumnsRenamed({"n_a": "n_store", "n_b": "n_rest"})
 
 
-def run_hypotheses(sales: DataFrame, results: ResultFolder, seed: int = DEFAULT_SEED) -> None:
-    """Write the ``verdicts``, the full results ``h1`` to ``h5``, and the tables behind their charts."""
+def run_hypotheses(sales: DataFrame, amounts: DataFrame, results: ResultFolder, seed: int = DEFAULT_SEED) -> None:
+    """Write the ``verdicts``, the full results ``h1`` to ``h5``, and the tables behind their charts.
+
+    ``amounts`` are the stored ``amount_counts`` of the sales.
+    """
+
+    def scatter_sample() -> DataFrame:
+        total = amounts.selectExpr("nvl(sum(weight), 0)").first()[0]
+        return sample_rows(sales.select(ROW_NO, DISCOUNT, UNITS), ROW_NO, SCATTER_SAMPLE_ROWS, seed=seed, total=total)
+
     tests, _ = concurrently(
         sales.sparkSession,
-        lambda: all_tests(sales),
+        lambda: all_tests(sales, amounts=amounts),
         lambda: results.write_all(
-            h2_scatter=lambda: sample_rows(
-                sales.select(ROW_NO, DISCOUNT, UNITS), ROW_NO, SCATTER_SAMPLE_ROWS, seed=seed
-            ),
-            h3_boxes=lambda: box_statistics(amount_frequencies(sales, [AGE_GROUP])),
+            h2_scatter=scatter_sample, h3_boxes=lambda: box_statistics(amount_frequencies(amounts, [AGE_GROUP], WEIGHT))
         ),
     )
-    compared = sales.where(F.col(CHANNEL).isin(*tests["h1"].select("channel_a", "channel_b").first()))
+    compared = amounts.where(F.col(CHANNEL).isin(*tests["h1"].select("channel_a", "channel_b").first()))
     results.write_all(
         verdicts=verdicts(tests),
-        h1_boxes=lambda: box_statistics(amount_frequencies(compared, [CHANNEL])),
+        h1_boxes=lambda: box_statistics(amount_frequencies(compared, [CHANNEL], WEIGHT)),
         h2_line=line_points(tests["h2"]),
         **tests,
     )

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstats.errors import InsufficientDataError
 from tillstats.functions.formulas import derive

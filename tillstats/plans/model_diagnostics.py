@@ -1,75 +1,105 @@
 """How well the amount model fits and whether its assumptions hold, and the stage that trains and checks it."""
 
+import logging
 import math
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import chi_squared_tail, f_tail, holds, student_two_sided
 from tillstats.functions.formulas import derive, named, number
 from tillstats.operators.aggregation import side_by_side, summarize
 from tillstats.operators.charts import histogram, qq_points, scatter_grids
 from tillstats.operators.frequencies import FrequencyTable, frequencies
-from tillstats.operators.normality import shapiro_wilk
-from tillstats.operators.regression import Moments, added_term_test, breusch_pagan, moment_cells
+from tillstats.operators.grouped import numbered
+from tillstats.operators.normality import SHAPIRO_MEANINGLESS_FROM, shapiro_wilk
+from tillstats.operators.regression import Cells, Moments, added_term_test, breusch_pagan
 from tillstats.operators.sampling import split_train_test
 from tillstats.plans.amount_model import CATEGORIES, MODEL_FILE, NUMERIC_FEATURES, Encoding, Training, train
 from tillstats.schema import AMOUNT, ROW_NO
-from tillstats.session import concurrently, small_frame
+from tillstats.session import concurrently, settled, small_frame
 from tillstats.settings import DEFAULT_SEED
 from tillstats.storage.results import ResultFolder
 
+log = logging.getLogger(__name__)
+
 MODERATE_VIF = 5
 PROBLEMATIC_VIF = 10
 RESIDUAL_BINS = 50
 RESIDUAL_CHART = {"residual_vs_fitted": ("fitted", "residual")}
 PREDICTION_CHART = {"fitted_vs_actual": (AMOUNT, "fitted")}
-ERRORS = {"mae": "avg(abs(residual))", "rmse": "sqrt(avg(residual * residual))"}
 
 _HOLDS_IF_TESTED = f"nvl2(p_value, {holds()}, NULL)"
+_TRAINS = "subset = 'train'"
+# The training stage charts residuals of the training sales and predictions of the held-out ones.
+_AXES = {
+    "train_fitted": f"if({_TRAINS}, fitted, NULL)",
+    "train_residual": f"if({_TRAINS}, residual, NULL)",
+    "test_actual": f"if({_TRAINS}, NULL, {AMOUNT})",
+    "test_fitted": f"if({_TRAINS}, NULL, fitted)",
+}
+_STAGE_CHARTS = {
+    "residual_vs_fitted": ("train_fitted", "train_residual"),
+    "fitted_vs_actual": ("test_actual", "test_fitted"),
+}
+
+
+def _channel_terms(training: Training) -> DataFrame:
+    return training.model.channel_terms.frame.where("distinct_level")
+
+
+def _numbered_features(training: Training, features: DataFrame, name: str, first: Sequence[str] = ()) -> DataFrame:
+    """Number rows by the columns ``first`` and then in feature order. Channels sort before stores by their names."""
+    place = f"nvl(nullif(find_in_set(feature, '{','.join(NUMERIC_FEATURES)}'), 0), {len(NUMERIC_FEATURES) + 1})"
+    terms = training.model.channel_terms
+    others = len(training.features) + len(training.dropped)
+    placed = replace(terms, frame=derive(features, _place=place), rows=terms.rows + others)
+    return numbered(placed, [*first, "_place", "feature"], name).withColumn(name, F.col(name).cast("int"))
 
 
 def coefficient_table(training: Training) -> DataFrame:
     """Each term's estimate with its classical standard error, t-value and two-sided p-value."""
     fit = training.fit
     terms = [(term, value, fit.std_errors.get(term)) for term, value in fit.coefficients.items()]
-    table = small_frame(training.sales.sparkSession, terms, "term string, coefficient double, std_error double")
+    table = small_frame(training.scored.sparkSession, terms, "term string, coefficient double, std_error double")
+    table = table.union(_channel_terms(training).select("level", "coefficient", "std_error"))
     return derive(table, t_value="coefficient / std_error", p_value=student_two_sided("t_value", str(fit.n - fit.k)))
 
 
 def collinearity_table(training: Training) -> DataFrame:
     """Every candidate feature, whether it was kept, and otherwise the earlier one that it duplicates."""
-    features = [
-        (place, name, name not in training.dropped, *training.dropped.get(name, (None, None)))
-        for place, name in enumerate(training.model.encoding.features, 1)
-    ]
-    schema = "feature_no int, feature string, kept boolean, correlated_with string, abs_r double"
-    return small_frame(training.sales.sparkSession, features, schema)
+    rows = [(name, *training.dropped.get(name, (None, None))) for name in (*training.features, *training.dropped)]
+    table = small_frame(training.scored.sparkSession, rows, "feature string, correlated_with string, abs_r double")
+    table = table.unionByName(_channel_terms(training).selectExpr("level AS feature"), allowMissingColumns=True)
+    return _numbered_features(training, table, "feature_no").selectExpr(
+        "feature_no", "feature", "abs_r IS NULL AS kept", "correlated_with", "abs_r"
+    )
 
 
 def vif_table(training: Training) -> DataFrame:
     """The kept features ranked by variance inflation, worst first, with a rating."""
     factors = training.moments.variance_inflation(training.features)
-    worst_first = sorted(factors, key=lambda name: -round(factors[name] or math.inf, 6))
-    ranked = [(name, factors[name], rank) for rank, name in enumerate(worst_first, 1)]
+    table = small_frame(training.scored.sparkSession, factors.items(), "feature string, vif double")
+    table = derive(table.union(_channel_terms(training).select("level", "vif")), _mildness="-round(vif, 6)")
     rating = f"""CASE WHEN vif <= {MODERATE_VIF} THEN 'acceptable'
                       WHEN vif <= {PROBLEMATIC_VIF} THEN 'moderate' ELSE 'problematic' END"""
-    table = small_frame(training.sales.sparkSession, ranked, "feature string, vif double, vif_rank int")
-    return table.select("feature", "vif", *named(rating=rating), "vif_rank")
+    ranked = _numbered_features(training, table, "vif_rank", first=["_mildness"])
+    return ranked.select("feature", "vif", *named(rating=rating), "vif_rank")
+
 
+def fit_quality(training: Training, mae: float | None = None) -> DataFrame:
+    """One row with the explained variance, information criteria and errors on the training sales.
 
-def fit_quality(training: Training) -> DataFrame:
-    """One row with the explained variance, information criteria and errors on the training sales."""
+    They are read once more for the mean absolute error, unless it is given.
+    """
     fit = training.fit
-    figures = {"rss": fit.rss, "r2": fit.r2, "adj_r2": fit.adjusted_r2, "aic": fit.aic, "bic": fit.bic}
-    return summarize(
-        training.residuals(),
-        [],
-        n="count(*)",
-        k=str(fit.k),
-        **{name: number(value) for name, value in figures.items()},
-        rmse=number(math.sqrt(fit.rss / fit.n)),
-        mae="0D" if fit.is_exact else ERRORS["mae"],
-    )
+    if mae is None:
+        mae = training.residuals().selectExpr("avg(abs(residual))").first()[0]
+    row = (fit.n, fit.k, fit.rss, fit.r2, fit.adjusted_r2, fit.aic, fit.bic, math.sqrt(fit.rss / fit.n), mae)
+    schema = "n bigint, k int, rss double, r2 double, adj_r2 double, aic double, bic double, rmse double, mae double"
+    return small_frame(training.scored.sparkSession, [row], schema)
 
 
 def residual_moments(training: Training) -> Moments | None:
@@ -80,7 +110,8 @@ def residual_moments(training: Training) -> Moments | None:
     centred = f"(fitted - {number(training.moments.mean(AMOUNT))})"
     rows = derive(training.residuals(), residual_2="residual * residual", fitted_2=f"{centred} * {centred}")
     numeric = [*NUMERIC_FEATURES, "residual", "residual_2", "fitted_2"]
-    return Moments.from_cells(moment_cells(rows, numeric, CATEGORIES), numeric, training.model.encoding.indicators)
+    cells = Cells.of(rows, numeric, *CATEGORIES, training.model.encoding.store_features)
+    return Moments.of(cells.pooling(list(training.dropped)))
 
 
 def variance_test(training: Training, moments: Moments | None) -> DataFrame:
@@ -88,7 +119,7 @@ def variance_test(training: Training, moments: Moments | None) -> DataFrame:
     statistics = breusch_pagan(moments, "residual_2", training.features) if moments else (None, None)
     row = (training.fit.n, training.fit.k - 1, *statistics)
     tested = derive(
-        small_frame(training.sales.sparkSession, [row], "n bigint, dof int, lm double, f_statistic double"),
+        small_frame(training.scored.sparkSession, [row], "n bigint, dof int, lm double, f_statistic double"),
         p_value=chi_squared_tail("lm", "dof"),
         f_p_value=f_tail("f_statistic", "dof", "n - dof - 1"),
         homoscedastic=holds(),
@@ -101,7 +132,7 @@ def linearity_test(training: Training, moments: Moments | None) -> DataFrame:
     statistics = added_term_test(moments, "residual", "fitted_2", training.features) if moments else (None, None)
     row = (training.fit.n, training.fit.k, training.fit.rss, *statistics)
     schema = "n bigint, k int, rss double, rss_extended double, f_statistic double"
-    test = small_frame(training.sales.sparkSession, [row], schema)
+    test = small_frame(training.scored.sparkSession, [row], schema)
     return derive(test, p_value=f_tail("f_statistic", "1", "n - k - 1"), is_linear=_HOLDS_IF_TESTED)
 
 
@@ -112,6 +143,8 @@ def residual_frequencies(training: Training) -> FrequencyTable:
 
 def residual_shapiro(training: Training, table: FrequencyTable) -> DataFrame:
     """One row with the Shapiro-Wilk test of all residuals."""
+    if training.fit.n >= SHAPIRO_MEANINGLESS_FROM:
+        log.warning("The Shapiro-Wilk p-value means nothing for %d residuals; judge them by W", training.fit.n)
     test = summarize(
         shapiro_wilk(table), [], n=f"{training.fit.n}L", statistic="max(statistic)", p_value="max(p_value)"
     )
@@ -128,17 +161,28 @@ def residual_quantiles(table: FrequencyTable) -> DataFrame:
     return qq_points(table).drop(*table.by).withColumnRenamed("rank", "residual_rank")
 
 
-def run_model_training(
-    sales: DataFrame, discount_fill: float | None, results: ResultFolder, seed: int = DEFAULT_SEED
-) -> None:
-    """Train on a seeded 70% of the prepared sales; write the model, its diagnostics and a one-row ``summary``."""
-    spark = sales.sparkSession
-    split, encoding = concurrently(
-        spark, lambda: split_train_test(sales, ROW_NO, seed), lambda: Encoding.learn(sales, discount_fill)
+def _store_scored(training: Training, split: DataFrame, results: ResultFolder) -> tuple[DataFrame, dict]:
+    """Score all sales once and write them as ``split``, measuring errors and chart axes on the way."""
+    scored = training.model.score(split).select(ROW_NO, "subset", AMOUNT, *NUMERIC_FEATURES, *CATEGORIES, "fitted")
+    fitted_error = "0D" if training.fit.is_exact else f"{AMOUNT} - fitted"
+    scored = derive(scored, residual=f"if({_TRAINS}, {fitted_error}, {AMOUNT} - fitted)")
+    figures = named(
+        mae_train=f"avg(abs({_AXES['train_residual']}))",
+        n_test=f"count_if(NOT {_TRAINS})",
+        rmse_test=f"sqrt(avg(if({_TRAINS}, NULL, residual * residual)))",
+        mae_test=f"avg(if({_TRAINS}, NULL, abs(residual)))",
+        **{axis: f"array(min({value}), max({value}))" for axis, value in _AXES.items()},
     )
-    training = train(split, encoding, "subset = 'train'")
-    training.model.save(spark, results.path_of(MODEL_FILE))
-    held_out = training.model.score(split.where("subset = 'test'"))
+    measured = Observation()
+    return results.write("split", scored.observe(measured, *figures)), measured.get
+
+
+def run_model_training(sales: DataFrame, encoding: Encoding, results: ResultFolder, seed: int = DEFAULT_SEED) -> None:
+    """Train on a seeded 70% of the prepared sales; write the model, its diagnostics and a one-row ``summary``."""
+    spark, split = sales.sparkSession, split_train_test(sales, ROW_NO, seed)
+    training = train(split, encoding, _TRAINS)
+    scored, measured = _store_scored(training, split, results)
+    training = replace(training, scored=scored.where(_TRAINS))
 
     def check_distribution() -> None:
         table = residual_frequencies(training)
@@ -154,19 +198,22 @@ def run_model_training(
             breusch_pagan=variance_test(training, moments), ramsey_reset=linearity_test(training, moments)
         )
 
+    def chart() -> None:
+        grids = settled(scatter_grids(derive(scored, **_AXES), _STAGE_CHARTS, ends=measured))
+        results.write_all(**{name: grids.where(F.col("chart") == name).coalesce(1) for name in _STAGE_CHARTS})
+
     def describe_fit() -> None:
+        errors = [measured[name] for name in ("n_test", "rmse_test", "mae_test")]
+        training.model.save(spark, results.path_of(MODEL_FILE))
         results.write_all(
-            split=split.select(ROW_NO, "subset"),
             coefficients=lambda: coefficient_table(training),
             collinearity=lambda: collinearity_table(training),
             vif=lambda: vif_table(training),
-            fit_quality=lambda: fit_quality(training),
-            test_errors=held_out.agg(*named(n_test="count(*)", rmse_test=ERRORS["rmse"], mae_test=ERRORS["mae"])),
-            residual_vs_fitted=lambda: scatter_grids(training.residuals(), RESIDUAL_CHART),
-            fitted_vs_actual=lambda: scatter_grids(held_out, PREDICTION_CHART),
+            fit_quality=fit_quality(training, measured["mae_train"]),
+            test_errors=small_frame(spark, [errors], "n_test bigint, rmse_test double, mae_test double"),
         )
 
-    concurrently(spark, check_distribution, check_specification, describe_fit)
+    concurrently(spark, check_distribution, check_specification, chart, describe_fit)
     results.write("summary", _summary(results))
 
 

@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstats.functions.distributions import rejects
 from tillstats.functions.formulas import derive, named, number, stack, text
-from tillstats.operators.aggregation import summarize, union_all
+from tillstats.operators.aggregation import WEIGHT, summarize, union_all
 from tillstats.operators.descriptive import standard_scaling
-from tillstats.operators.frequencies import FrequencyTable, by_measure, frequencies
+from tillstats.operators.frequencies import FrequencyTable, by_measure, frequencies, quantile
 from tillstats.operators.joins import attach
-from tillstats.operators.outliers import Fences, count_outliers, is_outlier
+from tillstats.operators.outliers import Fences, count_outliers, is_outlier, outlier_counts
 from tillstats.operators.ranks import mann_whitney
 from tillstats.operators.selection import exact_median, exact_quantiles
-from tillstats.plans.cleaning import IS_VALID, cleaned_sales, distinct_sales, normalized
+from tillstats.plans.cleaning import IS_VALID, clean_and_count, cleaned_sales, distinct_sales, normalized
 from tillstats.schema import (
     AGE,
     AMOUNT,
@@ -39,6 +39,8 @@ from tillstats.storage.scratch import Sized, materialize, materialize_sized
 
 DAYS_PER_YEAR = 365.25
 MAX_AGE = 120
+SENIOR_AGE = 60
+AGE_GROUP = "age_group"
 MIN_ROWS_FOR_MISSINGNESS = 5
 
 # The derived columns, in the order of the prepared table, with the sale columns that they need.
@@ -49,7 +51,7 @@ DERIVED_FROM = {
     IS_OUTLIER: (AMOUNT, DISCOUNT),
 }
 PREPARED_COLUMNS = (*SALE_COLUMNS, *DERIVED_FROM)
-# What :func:`measure_frequencies` needs.
+# What :func:`measure_values` needs.
 MEASURE_INPUTS = (AMOUNT, UNITS, DISCOUNT, UNIT_AMOUNT, AGE, CUSTOMER, TIME)
 
 _HAS_BIRTH_DATE = f"{BIRTH_DATE} IS NOT NULL"
@@ -82,8 +84,19 @@ def with_age(sales: DataFrame) -> DataFrame:
     return sales.withColumn(AGE, F.expr(f"if({years} BETWEEN 0 AND {MAX_AGE}, abs({years}), NULL)"))
 
 
-def _customer_frequencies(sales: DataFrame) -> Sized:
-    return materialize_sized(summarize(sales, [CUSTOMER], n_rows="count(*)", **{FREQUENCY: _DATED_SALES}))
+def with_age_group(sales: DataFrame) -> DataFrame:
+    """Add ``age_group``: 'Senior' from 60 years, 'Joven' below, and null without an age."""
+    groups = f"CASE WHEN {AGE} >= {SENIOR_AGE} THEN 'Senior' WHEN {AGE} < {SENIOR_AGE} THEN 'Joven' END"
+    return derive(sales, **{AGE_GROUP: groups})
+
+
+def amount_counts(sales: DataFrame) -> DataFrame:
+    """The ``weight`` of each amount by channel, store and age group: all that comparing their amounts takes."""
+    return summarize(with_age_group(sales), [CHANNEL, STORE, AGE_GROUP, AMOUNT], weight="count(*)")
+
+
+def _count_customers(sales: DataFrame) -> DataFrame:
+    return summarize(sales, [CUSTOMER], n_rows="count(*)", **{FREQUENCY: _DATED_SALES})
 
 
 def _with_frequency(sales: DataFrame, customers: Sized) -> DataFrame:
@@ -103,14 +116,15 @@ def prepare(raw: DataFrame, columns: Sequence[str] = PREPARED_COLUMNS) -> Prepar
     """
     inputs = {BIRTH_DATE}.union(*(DERIVED_FROM.get(name, (name,)) for name in columns))
     cleaned = cleaned_sales(raw, [name for name in SALE_COLUMNS if name in inputs])
-    if DISCOUNT in inputs or FREQUENCY in columns:
-        cleaned = materialize(cleaned)
-    sales = cleaned.where(_HAS_BIRTH_DATE)
+    return _prepare_cleaned(materialize(cleaned) if DISCOUNT in inputs or FREQUENCY in columns else cleaned, columns)
+
 
+def _prepare_cleaned(cleaned: DataFrame, columns: Sequence[str]) -> Preparation:
+    sales, inputs = cleaned.where(_HAS_BIRTH_DATE), cleaned.columns
     discount_fill, customers, amount_fences = concurrently(
-        raw.sparkSession,
+        cleaned.sparkSession,
         lambda: exact_median(cleaned, DISCOUNT) if DISCOUNT in inputs else None,
-        lambda: _customer_frequencies(sales) if FREQUENCY in columns else None,
+        lambda: materialize_sized(_count_customers(sales)) if FREQUENCY in columns else None,
         lambda: _fences(sales, AMOUNT) if IS_OUTLIER in columns else None,
     )
     fences = {}
@@ -128,20 +142,26 @@ def prepare(raw: DataFrame, columns: Sequence[str] = PREPARED_COLUMNS) -> Prepar
     return Preparation(sales.select(ROW_NO, *columns), cleaned, discount_fill, fences)
 
 
-def measure_frequencies(sales: DataFrame) -> FrequencyTable:
-    """The frequency table of the six measures, by ``measure``, from prepared sales with ``MEASURE_INPUTS``.
+def measure_values(sales: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """``measure``, ``value`` and ``weight`` for the six measures of prepared sales with ``MEASURE_INPUTS``.
 
-    Purchase frequency is counted per customer and weighted by their sales, so it is never joined to the rows.
+    Unless the sales have it, purchase frequency is counted per customer and weighted by their sales, so it is
+    never joined to the rows. ``customers`` may hold those counts already.
     """
     per_sale = [name for name in MEASURES if name in sales.columns]
     every_measure = small_frame(
-        sales.sparkSession, [(name, None, 0) for name in MEASURES], "measure string, value double, times bigint"
+        sales.sparkSession, [(name, None, 0) for name in MEASURES], "measure string, value double, weight bigint"
     )
-    parts = [derive(by_measure(sales, per_sale), times="1L"), every_measure]
+    parts = [derive(by_measure(sales, per_sale), weight="1L"), every_measure]
     if FREQUENCY not in per_sale:
-        customers = summarize(sales, [CUSTOMER], measure=text(FREQUENCY), value=_DATED_SALES, times="count(*)")
-        parts.append(customers.drop(CUSTOMER))
-    return frequencies(union_all(parts), "value", ["measure"], "times")
+        customers = _count_customers(sales) if customers is None else customers
+        parts.append(customers.select(*named(measure=text(FREQUENCY), value=FREQUENCY, weight="n_rows")))
+    return union_all(parts)
+
+
+def measure_frequencies(values: DataFrame) -> FrequencyTable:
+    """The frequency table, by ``measure``, of :func:`measure_values` or of their stored sums."""
+    return frequencies(values, "value", ["measure"], WEIGHT)
 
 
 def standardized(sales: DataFrame, scaling: DataFrame) -> DataFrame:
@@ -220,24 +240,44 @@ def profile_customers(sales: DataFrame) -> DataFrame:
     )
 
 
+def _write_analysis_table(sales: DataFrame, results: ResultFolder) -> None:
+    """Complete and write the sales. One tally of the measures gives the scaling and the outlier limits."""
+    customers = materialize_sized(_count_customers(sales))
+    counts = summarize(measure_values(sales, customers.frame), ["measure", "value"], weight="sum(weight)")
+    table = measure_frequencies(results.write("measure_counts", counts))
+    scaling, quartiles = concurrently(
+        results.spark,
+        lambda: results.write("scaling", standard_scaling(table)),
+        lambda: dict(table.agg(quartiles=f"array({quantile(0.25)}, {quantile(0.75)})").collect()),
+    )
+    fences = {name: Fences(*quartiles[name]) for name in (AMOUNT, DISCOUNT)}
+    # The purchase frequency may take a shuffle of all rows, so it is joined only for this write.
+    complete = _with_frequency(sales.withColumn(IS_OUTLIER, F.expr(is_outlier(fences))), customers)
+    outliers = Observation()
+    counted = complete.select(ROW_NO, *PREPARED_COLUMNS).observe(outliers, *named(lines=outlier_counts(fences)))
+    results.write("sales", standardized(counted, scaling))
+    report = small_frame(results.spark, outliers.get["lines"], count_outliers(sales, fences).schema)
+    results.write("outliers", report.drop("n"))
+
+
 def run_preprocessing(raw: DataFrame, results: ResultFolder) -> None:
-    """Write the prepared ``sales`` and the small tables that say how they were prepared."""
-    spark = raw.sparkSession
-    # The purchase frequency may take a shuffle of all rows, so it is joined only for the final write.
-    preparation = prepare(raw, [name for name in PREPARED_COLUMNS if name != FREQUENCY])
-
-    def scaled_sales() -> DataFrame:
-        customers, scaling = concurrently(
-            spark,
-            lambda: _customer_frequencies(preparation.sales),
-            lambda: results.write("scaling", standard_scaling(measure_frequencies(preparation.sales))),
-        )
-        return standardized(_with_frequency(preparation.sales, customers).select(ROW_NO, *PREPARED_COLUMNS), scaling)
-
-    results.write_all(
-        sales=scaled_sales,
-        missingness=lambda: missingness(preparation.cleaned, preparation.discount_fill),
-        outliers=lambda: outlier_report(preparation),
-        channels=lambda: summarize(preparation.sales, [CHANNEL], n_rows="count(*)"),
-        fills=lambda: small_frame(spark, [(preparation.discount_fill,)], "discount_fill double"),
+    """Write the prepared ``sales``, the small tables that say how they were prepared, and two tallies.
+
+    Later stages work on ``measure_counts`` and ``amount_counts`` wherever they can, instead of on the sales.
+    """
+    columns = [name for name in PREPARED_COLUMNS if name not in (FREQUENCY, IS_OUTLIER)]
+    preparation = _prepare_cleaned(clean_and_count(raw, materialize, results), columns)
+
+    def channels() -> DataFrame:
+        amounts = results.write("amount_counts", amount_counts(preparation.sales))
+        return summarize(amounts, [CHANNEL], n_rows="sum(weight)")
+
+    concurrently(
+        results.spark,
+        lambda: _write_analysis_table(preparation.sales, results),
+        lambda: results.write_all(
+            missingness=lambda: missingness(preparation.cleaned, preparation.discount_fill),
+            channels=channels,
+            fills=lambda: small_frame(results.spark, [(preparation.discount_fill,)], "discount_fill double"),
+        ),
     )

@@ -10,6 +10,7 @@ from tillstats.functions.formulas import named, stack, text
 from tillstats.operators.aggregation import union_all
 from tillstats.plans.analysis import STAGES, Analysis, analyse
 from tillstats.plans.exploration import run_exploration
+from tillstats.plans.preprocessing import amount_counts, measure_values
 from tillstats.plans.series import daily_amounts
 from tillstats.queries import inputs
 from tillstats.schema import AMOUNT, CHANNEL, MEASURES, STORE
@@ -33,7 +34,8 @@ def _metrics(table: DataFrame, labels: Mapping[str, str], *columns: str, **formu
 def explore_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main figures of the exploratory stage as one long table. Stores the full results and chart data."""
     results = ResultFolder.for_job(spark, "explore_sales", output_dir)
-    run_exploration(materialize(inputs.prepared(spark, data_dir, CHANNEL, STORE, *MEASURES)), results)
+    sales = materialize(inputs.prepared(spark, data_dir, CHANNEL, STORE, *MEASURES))
+    run_exploration(sales, measure_values(sales), materialize(amount_counts(sales)), results)
 
     def figures(analysis: str, subject: str, *columns: str, where: str = "true") -> DataFrame:
         return _metrics(results.read(analysis).where(where), {"analysis": text(analysis), "subject": subject}, *columns)

@@ -9,7 +9,7 @@ from tillstats.operators.frequencies import by_measure, frequencies
 from tillstats.operators.normality import normality
 from tillstats.operators.sketches import estimate_rank_correlations
 from tillstats.plans import exploration
-from tillstats.plans.preprocessing import measure_frequencies
+from tillstats.plans.preprocessing import measure_frequencies, measure_values
 from tillstats.queries import inputs
 from tillstats.schema import AGE, AMOUNT, CHANNEL, DISCOUNT, MEASURES, STORE
 from tillstats.session import concurrently
@@ -40,7 +40,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, normal = concurrently(
         spark,
         lambda: correlations(sales, MEASURES),
-        lambda: exploration.normal_measures(normality(measure_frequencies(sales))),
+        lambda: exploration.normal_measures(normality(measure_frequencies(measure_values(sales)))),
     )
     return exploration.correlation_heat_map(pairs, normal)
 

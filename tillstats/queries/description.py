@@ -9,7 +9,8 @@ from tillstats.operators.contingency import crosstab
 from tillstats.operators.descriptive import ranked_levels, sample_statistics
 from tillstats.operators.outliers import box_statistics, count_outliers
 from tillstats.operators.ranks import with_average_rank
-from tillstats.plans.exploration import AGE_GROUP, amount_frequencies
+from tillstats.plans.exploration import amount_frequencies
+from tillstats.plans.preprocessing import AGE_GROUP, with_age_group
 from tillstats.queries import inputs
 from tillstats.schema import AGE, AMOUNT, CHANNEL, CUSTOMER, DAY, DISCOUNT, GENDER, RECEIPT, ROW_NO, SKU, STORE, TIME
 
@@ -59,7 +60,7 @@ def measure_densities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the amount by channel, by store and by age group."""
-    sales = inputs.prepared(spark, data_dir, CHANNEL, STORE, AGE, AMOUNT)
+    sales = with_age_group(inputs.prepared(spark, data_dir, CHANNEL, STORE, AGE, AMOUNT))
     return box_statistics(amount_frequencies(sales, [CHANNEL, STORE, AGE_GROUP]))
 
 

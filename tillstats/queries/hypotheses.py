@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstats.operators.correlation import line_points
 from tillstats.plans import hypotheses
 from tillstats.plans.hypotheses import HYPOTHESIS_INPUTS
+from tillstats.plans.preprocessing import amount_counts, with_age_group
 from tillstats.queries import inputs
 from tillstats.schema import AGE, AMOUNT, CHANNEL, CUSTOMER, DISCOUNT, IS_OUTLIER, SKU, STORE, TIME, UNITS
 from tillstats.settings import DEFAULT_SEED
 from tillstats.storage.results import ResultFolder
+from tillstats.storage.scratch import materialize
 
 
 def app_vs_web_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def discount_units_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def senior_amount_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether customers aged 60 or more have larger sales than younger ones."""
-    return hypotheses.age_test(inputs.prepared(spark, data_dir, AGE, AMOUNT))
+    return hypotheses.age_test(with_age_group(inputs.prepared(spark, data_dir, AGE, AMOUNT)))
 
 
 def store_amount_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def hypothesis_suite(
 ) -> DataFrame:
     """The verdict and effect size of all five hypotheses, stored with their details and chart data."""
     results = ResultFolder.for_job(spark, "hypothesis_suite", output_dir)
-    hypotheses.run_hypotheses(inputs.prepared(spark, data_dir, *HYPOTHESIS_INPUTS), results, seed)
+    sales = inputs.prepared(spark, data_dir, *HYPOTHESIS_INPUTS)
+    hypotheses.run_hypotheses(sales, materialize(amount_counts(sales)), results, seed)
     return results.read("verdicts")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstats.operators.frequencies import FrequencyTable
 from tillstats.plans.cleaning import cleaned_sales, valid_sales
-from tillstats.plans.preprocessing import MEASURE_INPUTS, measure_frequencies, prepare
+from tillstats.plans.preprocessing import MEASURE_INPUTS, measure_frequencies, measure_values, prepare
 from tillstats.sources.tables import SALES
 
 
@@ -25,4 +25,4 @@ def prepared(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def measures(spark: SparkSession, data_dir: str) -> FrequencyTable:
     """The frequency table of the six measures of the prepared sales."""
-    return measure_frequencies(prepared(spark, data_dir, *MEASURE_INPUTS))
+    return measure_frequencies(measure_values(prepared(spark, data_dir, *MEASURE_INPUTS)))

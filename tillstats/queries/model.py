@@ -20,6 +20,7 @@ from tillstats.plans.amount_model import (
     SCORING_INPUTS,
     Encoding,
     Training,
+    channel_levels,
     saved_model,
     train_on_history,
 )
@@ -39,13 +40,14 @@ def _training(spark: SparkSession, data_dir: str) -> Training:
 
 
 def model_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each prepared sale's features. Stores them as a numeric table, with the levels and fill values."""
+    """Each prepared sale's features. Stores them as sparse numeric rows, with the levels and fill values."""
     results = ResultFolder.for_job(spark, "model_features", output_dir)
     preparation = prepare(SALES.read(spark, data_dir), MODEL_INPUTS)
     encoding = Encoding.learn(preparation.sales, preparation.discount_fill)
     encoded = encoding.encode(preparation.sales)
     files.publish_json(spark, results.path_of("encoding.json"), asdict(encoding))
-    results.write("features", encoding.feature_matrix(encoded))
+    channels = channel_levels(preparation.sales)
+    results.write_all(channel_levels=channels.frame.dropna(), features=encoding.feature_matrix(encoded, channels))
     return encoded.select(ROW_NO, AMOUNT, *NUMERIC_FEATURES, *CATEGORIES)
 
 
@@ -68,7 +70,8 @@ def amount_model_training(
     """
     results = ResultFolder.for_job(spark, "amount_model_training", output_dir)
     preparation = prepare(SALES.read(spark, data_dir), MODEL_INPUTS)
-    diagnostics.run_model_training(preparation.sales, preparation.discount_fill, results, seed)
+    encoding = Encoding.learn(preparation.sales, preparation.discount_fill)
+    diagnostics.run_model_training(preparation.sales, encoding, results, seed)
     return results.read("summary")
 
 
@@ -137,9 +140,14 @@ def store_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_planes(filled, AMOUNT, DISCOUNT, AGE, [STORE]).withColumnsRenamed(slopes)
 
 
-def score_new_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The amount that the saved model of the history predicts for each distinct valid sale in the feed."""
+def score_new_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """The amount that the saved model of the history predicts for each distinct valid sale in the feed.
+
+    The model is read from ``model_path``, by default in the output folder. If it is not there yet, it is fitted.
+    """
     results = ResultFolder.for_job(spark, "score_new_sales", output_dir)
-    model = saved_model(SALES.read(spark, data_dir), results.path_of(MODEL_FILE))
+    model = saved_model(spark, model_path or results.path_of(MODEL_FILE), lambda: SALES.read(spark, data_dir))
     sales = with_age(cleaned_sales(FEED.read(spark, data_dir), SCORING_INPUTS, MESSAGE_ID))
     return results.write("scores", model.score(sales).selectExpr(MESSAGE_ID, AMOUNT, "fitted AS predicted", "residual"))

@@ -1,27 +1,23 @@
 """Data quality of the sales history, and the tables that cleaning and preparation make of it."""
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstats.operators.descriptive import profile_columns, standard_scaling
 from tillstats.operators.outliers import group_outliers
 from tillstats.plans import preprocessing
-from tillstats.plans.cleaning import repeated_sales, run_cleaning
+from tillstats.plans.cleaning import clean_and_count, repeated_sales
 from tillstats.queries import inputs
 from tillstats.schema import AMOUNT, CUSTOMER, DISCOUNT, IS_OUTLIER, ROW_NO, SALE_COLUMNS, SKU, TIME, UNITS, UNIT_AMOUNT
 from tillstats.sources.tables import SALES
 from tillstats.storage.results import ResultFolder
 
-log = logging.getLogger(__name__)
-
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaned sales, stored with the number of rows that were repeats or invalid."""
     results = ResultFolder.for_job(spark, "clean_sales", output_dir)
-    run_cleaning(SALES.read(spark, data_dir), results)
-    log.info("Cleaning: %s", results.read("counts").first().asDict())
-    return results.read("sales")
+    return clean_and_count(SALES.read(spark, data_dir), partial(results.write, "sales"), results)
 
 
 def preprocess_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

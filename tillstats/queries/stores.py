@@ -84,9 +84,7 @@ def slice_reports(
 
 def slice_consistency(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Whether each slice's report comes out the same at two degrees of parallelism, and which fields differ."""
-    sales = inputs.prepared(spark, data_dir, AMOUNT, DISCOUNT)
-    cores = spark.sparkContext.defaultParallelism
-    return group_reports.slice_agreement(sales, (cores, cores + cores // 2 + 1), seed)
+    return group_reports.slice_agreement(inputs.prepared(spark, data_dir, AMOUNT, DISCOUNT), seed)
 
 
 def seeded_sample(spark: SparkSession, data_dir: str, size: int = 2000, seed: int = DEFAULT_SEED) -> DataFrame:

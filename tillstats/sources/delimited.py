@@ -139,8 +139,9 @@ class Exports:
 
     def parse(self) -> DataFrame:
         """Parse the lines wherever they lie, however large a file is. ``row_no`` follows the file order."""
-        needed = self.layouts.frame.select("file_id", "header_no", "row_offset", "n_lines", "header_fields", "positions")
-        lines = attach(self.lines, self.layouts.derived(needed), ["file_id"], "n_lines", ["line_no"])
+        needed = ("file_id", "header_no", "row_offset", "n_lines", "header_fields", "positions")
+        layouts = self.layouts.derived(self.layouts.frame.select(*needed))
+        lines = attach(self.lines, layouts, ["file_id"], "n_lines", ["line_no"])
         body = derive(lines.where("line_no > header_no"), row_no="row_offset + line_no")
         return parse_lines(body.drop("header_no", "row_offset"))
 

@@ -43,9 +43,10 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def listing(frame: DataFrame) -> DataFrame:
     """The ``file_path`` of each file that ``frame`` reads. Spark's own listing is dealt to tasks where it lies."""
-    spark, paths = frame.sparkSession, frame._jdf.inputFiles()
-    dealt = spark._jsc.parallelize(spark._jvm.java.util.Arrays.asList(paths), len(paths) // _PATHS_PER_TASK + 1)
-    table = spark._jsparkSession.createDataset(dealt.rdd(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    spark, jvm = frame.sparkSession, frame.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(frame._jdf.inputFiles())
+    dealt = spark._jsc.sc().parallelize(paths, paths.size() // _PATHS_PER_TASK + 1, jvm.scala.reflect.ClassTag.AnyRef())
+    table = spark._jsparkSession.createDataset(dealt, jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(table.toDF(), spark).toDF("file_path")
 
 

@@ -1,44 +1,46 @@
 """Parquet tables that grow batch by batch and tolerate a batch being run again.
 
-Each batch goes to a new folder, which counts only once Spark has left its success marker there.
-Nothing is rewritten in place, so a crash can neither lose rows nor expose half a batch.
-A table must have one writer at a time.
+Each batch goes to a new folder, which counts only once an entry of the table's log names it. Nothing is
+rewritten in place, so a crash can neither lose rows nor expose half a batch. Log entries are numbered, so
+the latest is found without listing them. A table must have one writer at a time.
 """
 
-import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstats.functions.formulas import derive
 from tillstats.operators.joins import join_on
 from tillstats.session import small_frame
 from tillstats.storage import files
 
 BATCH_ID = "batch_id"
-BATCHES_PER_SNAPSHOT = 16
+VERSIONS_PER_PART = 16
+MIN_BUCKETS = 16
 
-_MARKER = re.compile(r"(?P<folder>.*/commit=(?P<batch_id>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+)/_SUCCESS")
 
+def by_bucket(key: str, buckets: int = MIN_BUCKETS) -> str:
+    """The formula of a table's part: one of ``buckets``, by a hash of ``key``."""
+    return f"pmod(xxhash64({key}), {buckets})"
 
-class _Commit(NamedTuple):
-    batch_id: int
-    is_snapshot: bool
-    folder: str
 
+def by_day(day: str) -> str:
+    """The formula of a table's part: the number of the day, or null."""
+    return f"unix_date({day})"
 
-class _BatchFolders:
-    """The committed batch folders of one table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+class _LoggedTable:
+    """The log and the batch folders of one table."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-        self.partition_by = list(partition_by)
+        self._entries_seen = 0
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch has been committed. Batches come in ascending order."""
@@ -46,75 +48,103 @@ class _BatchFolders:
 
     def next_batch_id(self) -> int:
         """The number for a new batch, for writers that are not numbered by a stream."""
-        return max((commit.batch_id for commit in self._commits()), default=-1) + 1
-
-    def _commits(self) -> list[_Commit]:
-        markers = map(_MARKER.fullmatch, files.matching(self.spark, self.path, "commit=*/_SUCCESS"))
-        return [_Commit(int(m["batch_id"]), m["kind"] == "snapshot", m["folder"]) for m in markers]
-
-    def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
-        (
-            rows.select(self.columns)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/commit={batch_id:012d}-{kind}-{uuid.uuid4().hex}")
-        )
-
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+        return self._latest_entry().get(BATCH_ID, -1) + 1
+
+    def _entry_path(self, number: int) -> str:
+        return f"{self.path}/_log/{number:012d}.json"
+
+    def _count_entries(self) -> int:
+        """The length of the log, searched for in doubling steps from where it was last seen to end."""
+        count, step = self._entries_seen, 1
+        while step:
+            if files.exists(self.spark, self._entry_path(count + step - 1)):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        self._entries_seen = count
+        return count
+
+    def _latest_entry(self) -> dict:
+        count = self._count_entries()
+        return files.read_json(self.spark, self._entry_path(count - 1)) if count else {}
+
+    def _commit(self, batch_id: int, **entry) -> None:
+        files.publish_json(self.spark, self._entry_path(self._count_entries()), {BATCH_ID: batch_id, **entry})
+
+    def _write(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = f"commit={batch_id:012d}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return small_frame(self.spark, [], f"{self.schema}, {BATCH_ID} bigint")
         return (
             self.spark.read.schema(f"{self.schema}, commit string")
             .option("basePath", self.path)
-            .parquet(*(commit.folder for commit in commits))
+            .parquet(*(f"{self.path}/{folder}" for folder in folders))
             .selectExpr(*self.columns, f"bigint(substring_index(commit, '-', 1)) AS {BATCH_ID}")
         )
 
 
-class AppendTable(_BatchFolders):
+class AppendTable(_LoggedTable):
     """A table to which every batch adds rows exactly once."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path, schema)
+        self.partition_by = list(partition_by)
+
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the rows of a batch, unless that batch is in already."""
         if not self.has_batch(batch_id):
-            self._write(batch_id, "rows", rows)
+            self._commit(batch_id, folder=self._write(batch_id, rows.select(self.columns), self.partition_by))
 
     def read(self) -> DataFrame:
         """All rows, each with the ``batch_id`` that brought it."""
-        return self._read(self._commits())
+        paths = map(self._entry_path, range(self._count_entries()))
+        return self._read([files.read_json(self.spark, path)["folder"] for path in paths])
 
 
-class KeyedTable(_BatchFolders):
-    """A table with one current row per key. A batch stores only the rows that it changes.
+class KeyedTable(_LoggedTable):
+    """A table with one current row per key, cut into parts by the integer formula ``part`` of its keys.
 
-    Every ``BATCHES_PER_SNAPSHOT`` batches the whole table is stored instead, so a reader never
-    merges more than that many versions of a row.
+    A batch stores only the rows that it changes, and reads only the parts that hold its keys. A part that
+    has gathered ``VERSIONS_PER_PART`` folders is merged into the next batch; other parts are left alone.
+    A table keeps the formula with which it was first written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], part: str):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.values = [name for name in self.columns if name not in self.keys]
+        self._first_formula = f"nvl({part}, 0)"
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys_of``, only those that match its key columns."""
-        commits = self._live_commits()
-        versions = self._read(commits)
+        """The current rows; with ``keys_of``, only those that match its key columns, which must tell the part."""
+        versions = self._versions(keys_of)
         if keys_of is not None:
             shared = [key for key in self.keys if key in keys_of.columns]
             versions = join_on(versions, keys_of.select(shared).distinct(), shared, "left_semi")
-        return self._latest(versions) if len(commits) > 1 else versions.drop(BATCH_ID)
+        return self._latest(versions) if self._count_entries() > 1 else versions.drop(BATCH_ID)
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Those of the stored ``rows`` whose key the table does not have."""
+        return join_on(rows, self._versions(rows).select(self.keys), self.keys, "left_anti")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, unless that batch is in already."""
         if self.has_batch(batch_id):
             return
-        commits = self._live_commits()
-        if len(commits) < BATCHES_PER_SNAPSHOT:
-            self._write(batch_id, "changes", rows)
-        else:
-            changes = rows.select(*self.columns, F.lit(batch_id).alias(BATCH_ID))
-            self._write(batch_id, "snapshot", self._latest(self._read(commits).unionByName(changes)))
+        formula, parts = self._layout()
+        rows = rows.select(self.columns)
+        if crowded := [part for part, folders in parts.items() if len(folders) >= VERSIONS_PER_PART]:
+            earlier = self._read([folder for part in crowded for folder in parts.pop(part)])
+            rows = self._latest(earlier.unionByName(rows.withColumn(BATCH_ID, F.lit(batch_id))))
+        written = self._write(batch_id, derive(rows, part=formula).hint("rebalance", "part"), ["part"])
+        for path in files.matching(self.spark, f"{self.path}/{written}", "part=*"):
+            part = path.rpartition("=")[2]
+            parts.setdefault(part, []).append(f"{written}/part={part}")
+        self._commit(batch_id, formula=formula, parts=parts)
 
     def add(self, batch_id: int, increments: DataFrame) -> None:
         """Add ``increments`` to the stored values of their keys, unless that batch is in already."""
@@ -122,14 +152,26 @@ class KeyedTable(_BatchFolders):
         self.upsert(batch_id, terms.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.values)))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a later snapshot has made redundant, for a retention policy to expire."""
-        live = self._live_commits()
-        return [commit.folder for commit in self._commits() if commit not in live]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
+        """Folders that merging or a batch that was run again has made redundant, for a retention policy to expire."""
+        entry = self._latest_entry()
+        live = {folder for folders in entry.get("parts", {}).values() for folder in folders}
+        unfinished = f"commit={entry.get(BATCH_ID, -1) + 1:012d}"
+        found = {"/".join(path.split("/")[-2:]): path for path in files.matching(self.spark, self.path, "*/part=*")}
+        return [path for folder, path in found.items() if folder not in live and folder < unfinished]
+
+    def _layout(self) -> tuple[str, dict[str, list[str]]]:
+        """The formula of the parts, and the live folders of each."""
+        entry = self._latest_entry()
+        return entry.get("formula", self._first_formula), entry.get("parts", {})
+
+    def _versions(self, keys_of: DataFrame | None) -> DataFrame:
+        formula, parts = self._layout()
+        wanted = parts.keys()
+        if parts and keys_of is not None:
+            # The calendar or the number of buckets bounds these.
+            wanted = wanted & {str(row[0]) for row in keys_of.selectExpr(formula).distinct().collect()}
+        return self._read([folder for part in wanted for folder in parts[part]])
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.values), BATCH_ID).alias("newest")
+        newest = F.max(F.struct(BATCH_ID, *self.values)).alias("newest")
         return versions.groupBy(self.keys).agg(newest).select(*self.keys, "newest.*").select(self.columns)

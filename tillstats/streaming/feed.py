@@ -1,131 +1,163 @@
 """Running totals and statistics from the till feed.
 
-Every job counts each distinct valid sale once, however often and however late it arrives, so its
-result does not depend on the order of messages, on batch boundaries or on restarts. The price is
-a 16-byte key per sale in the state store. A source with a watermark on ``received_at`` bounds that
-state: a sale is then forgotten after the watermark's delay, and a still later copy counts again.
+Every job counts each distinct valid sale once, however often and however late it arrives, so its result
+does not depend on the order of messages, on batch boundaries or on restarts. The fingerprints of the sales
+seen are kept in a table by sale day. Copies of a sale share its day, so a batch reads only the days that it
+touches, and the stream itself has no state.
 """
 
-from collections.abc import Iterator, Sequence
+from abc import abstractmethod
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstats.functions.formulas import derive
+from tillstats.functions.formulas import derive, named
 from tillstats.functions.parsing import wall_clock
 from tillstats.operators.aggregation import summarize
 from tillstats.operators.timeseries import daily_totals, fill_gaps
-from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, identified, normalized, valid_sales
-from tillstats.schema import AMOUNT, BIRTH_DATE, CHANNEL, DAY, RECEIPT, SKU, STORE, TIME
+from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, cleaned_sales
+from tillstats.schema import AMOUNT, CHANNEL, DAY, RECEIPT, SKU, STORE, TIME
 from tillstats.session import concurrently
-from tillstats.storage.incremental import KeyedTable
+from tillstats.storage.incremental import KeyedTable, by_bucket, by_day
+from tillstats.storage.scratch import materialize
 from tillstats.streaming.job import StreamJob
 
 GRACE_DAYS = 1
 
 
-def _first_of_each(stream: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:
-    """The ``keys`` and ``columns`` of the first message with each key.
+def identified_sales(raw: DataFrame, columns: Sequence[str], key: str = "received_at") -> DataFrame:
+    """The distinct valid sales with fingerprint, time, day, ``columns`` and the lowest ``key`` of their copies."""
+    return cleaned_sales(raw, list(dict.fromkeys([*FINGERPRINT, TIME, *columns])), key).withColumn(DAY, F.to_date(TIME))
 
-    Spark's deduplication sends all copies of a key to one task. Copies that lie near each other are
-    therefore dropped before the shuffle, so a till that repeats one sale endlessly stalls nothing.
-    """
 
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+class FeedJob(StreamJob):
+    """A job that is told of each sale, or of each fact about a sale, exactly once."""
+
+    # What tells two sightings apart.
+    identity = f"{FINGERPRINT_DDL}, {DAY} date"
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        keys = [field.split()[0] for field in self.identity.split(",")]
+        part = f"nvl({by_day(DAY)}, {by_bucket(FINGERPRINT[0])})"
+        self.seen = KeyedTable(spark, f"{path}/seen", self.identity, keys, part)
 
-    needed = stream.select(*keys, *columns, "received_at")
-    thinned = needed.mapInArrow(without_nearby_copies, needed.schema)
-    expires = "spark.watermarkDelayMs" in needed.schema["received_at"].metadata
-    first = thinned.dropDuplicatesWithinWatermark(keys) if expires else thinned.dropDuplicates(keys)
-    return first.drop("received_at")
+    @abstractmethod
+    def sightings(self, messages: DataFrame) -> DataFrame:
+        """One row for each identity in a batch of messages, with what :meth:`apply` needs."""
 
+    @abstractmethod
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        """Apply the stored sightings that no earlier batch had."""
 
-def first_sightings(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The stream of valid sales, each when it is first seen, with its fingerprint and normalised ``columns``."""
-    return normalized(_first_of_each(identified(valid_sales(messages)), list(FINGERPRINT), columns))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.seen.has_batch(batch_id):
+            return
+        new = materialize(self.sightings(batch), self.spark)
+        if self.seen.next_batch_id():
+            new = materialize(self.seen.lacking(new))
+        self.apply(new, batch_id)
+        # This comes last, so a batch that stopped before it finds the same sightings new when it is run again.
+        self.seen.upsert(batch_id, new)
 
 
-class StoreMoments(StreamJob):
-    """Descriptive statistics of the amount per store. Spark merges central moments into its state."""
+class StoreMoments(FeedJob):
+    """Descriptive statistics of the amount per store, from sums of powers of deviations that merge exactly."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        figures = "mean double, std_pop double, skewness double, kurtosis double, minimum double, maximum double"
-        self.table = KeyedTable(spark, f"{path}/moments", f"{STORE} bigint, n bigint, {figures}", [STORE])
-
-    def changes(self, source: DataFrame) -> DataFrame:
-        varies = f"min({AMOUNT}) < max({AMOUNT})"
-        sales = first_sightings(source.where(f"{STORE} IS NOT NULL"), [STORE, AMOUNT])
-        return summarize(
-            sales,
+        figures = "n bigint, mean double, m2 double, m3 double, m4 double, minimum double, maximum double"
+        self.table = KeyedTable(spark, f"{path}/moments", f"{STORE} bigint, {figures}", [STORE], by_bucket(STORE))
+
+    def sightings(self, messages: DataFrame) -> DataFrame:
+        return identified_sales(messages.where(f"{STORE} IS NOT NULL"), [STORE, AMOUNT])
+
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        arrived = summarize(
+            new,
             [STORE],
             n="count(*)",
             mean=f"avg({AMOUNT})",
-            std_pop=f"if({varies}, stddev_pop({AMOUNT}), 0D)",
-            skewness=f"if({varies}, skewness({AMOUNT}), NULL)",
-            kurtosis=f"if({varies}, kurtosis({AMOUNT}), NULL)",
+            m2=f"count(*) * var_pop({AMOUNT})",
+            m3=f"count(*) * nvl(skewness({AMOUNT}), 0) * pow(var_pop({AMOUNT}), 1.5D)",
+            m4=f"count(*) * nvl(kurtosis({AMOUNT}) + 3, 0) * pow(var_pop({AMOUNT}), 2)",
             minimum=f"min({AMOUNT})",
             maximum=f"max({AMOUNT})",
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, batch)
+        both, per_store = arrived.unionByName(self.table.read(keys_of=new)), f"OVER (PARTITION BY {STORE})"
+        merged = summarize(
+            derive(both, d=f"mean - sum(n * mean) {per_store} / sum(n) {per_store}"),
+            [STORE],
+            n="sum(n)",
+            mean="sum(n * mean) / sum(n)",
+            m2="sum(m2 + n * d * d)",
+            m3="sum(m3 + 3 * d * m2 + n * pow(d, 3))",
+            m4="sum(m4 + 4 * d * m3 + 6 * d * d * m2 + n * pow(d, 4))",
+            minimum="min(minimum)",
+            maximum="max(maximum)",
+        )
+        self.table.upsert(batch_id, merged)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        shape = named(
+            std_pop="if(minimum < maximum, sqrt(m2 / n), 0D)",
+            skewness="if(minimum < maximum, try_divide(sqrt(n) * m3, pow(m2, 1.5D)), NULL)",
+            kurtosis="if(minimum < maximum, try_divide(n * m4, m2 * m2) - 3, NULL)",
+        )
+        return self.table.read().select(STORE, "n", "mean", *shape, "minimum", "maximum")
 
 
-class ChannelSeries(StreamJob):
+class ChannelSeries(FeedJob):
     """A gap-filled daily series per channel. A late sale revises its day and the filled days beside it."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = f"{CHANNEL} string, {DAY} date, n_rows bigint, amount double, is_filled boolean"
-        self.table = KeyedTable(spark, f"{path}/series", schema, [CHANNEL, DAY])
+        self.table = KeyedTable(spark, f"{path}/series", schema, [CHANNEL, DAY], by_bucket(CHANNEL))
 
-    def changes(self, source: DataFrame) -> DataFrame:
-        return daily_totals(first_sightings(source, [CHANNEL, TIME, AMOUNT]), TIME, AMOUNT, [CHANNEL])
+    def sightings(self, messages: DataFrame) -> DataFrame:
+        return identified_sales(messages, [CHANNEL, AMOUNT]).dropna(subset=[CHANNEL, DAY])
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read(keys_of=batch.select(CHANNEL))
-        unchanged = stored.where("NOT is_filled").join(batch, [CHANNEL, DAY], "left_anti").drop("is_filled")
-        self.table.upsert(batch_id, fill_gaps(unchanged.unionByName(batch), [CHANNEL]).subtract(stored))
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        stored = self.table.read(keys_of=new.select(CHANNEL))
+        observed = stored.where("NOT is_filled").drop("is_filled")
+        both = observed.unionByName(daily_totals(new, TIME, AMOUNT, [CHANNEL]))
+        days = summarize(both, [CHANNEL, DAY], n_rows="sum(n_rows)", amount="sum(amount)")
+        self.table.upsert(batch_id, fill_gaps(days, [CHANNEL]).subtract(stored))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("n_rows")
 
 
-class StoreDailyTotals(StreamJob):
+class StoreDailyTotals(FeedJob):
     """Totals per store and local day, with sales that came after a day's grace set aside as late.
 
     Lateness is a fact about a sale's earliest arrival, which need not be the first one processed. The
-    stream therefore reports two things about a sale, each once: that it exists, and that it arrived on
+    job therefore learns two things about a sale, each once: that it exists, and that it arrived on
     time. A sale that exists is late until the second is known, and then moves over.
     """
 
-    output_mode = "append"
+    identity = f"{FeedJob.identity}, fact string"
     _SHOWN = (STORE, DAY, TIME, RECEIPT, SKU, AMOUNT)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         store_day = f"{STORE} bigint, {DAY} date"
         figures = "n_rows bigint, total_amount double, late_rows bigint, late_amount double"
-        self.totals = KeyedTable(spark, f"{path}/totals", f"{store_day}, {figures}", [STORE, DAY])
-        sale = f"{TIME} timestamp_ntz, {RECEIPT} bigint, {SKU} string, {AMOUNT} double, is_late boolean"
-        self._late = KeyedTable(spark, f"{path}/late_sales", f"{FINGERPRINT_DDL}, {store_day}, {sale}", FINGERPRINT)
+        self.totals = KeyedTable(spark, f"{path}/totals", f"{store_day}, {figures}", [STORE, DAY], by_day(DAY))
+        sale = f"{FINGERPRINT_DDL}, {store_day}, {TIME} timestamp_ntz, {RECEIPT} bigint, {SKU} string, {AMOUNT} double"
+        late = f"{sale}, is_late boolean"
+        self._late = KeyedTable(spark, f"{path}/late_sales", late, [*FINGERPRINT, DAY], by_day(DAY))
 
-    def changes(self, source: DataFrame) -> DataFrame:
-        sales = normalized(identified(valid_sales(source)).drop(BIRTH_DATE)).dropna(subset=[STORE, TIME])
+    def sightings(self, messages: DataFrame) -> DataFrame:
+        sales = identified_sales(messages, [STORE, RECEIPT, SKU, AMOUNT]).dropna(subset=[STORE, DAY])
         on_time = F.datediff(F.to_date(wall_clock(F.col("received_at"))), DAY) <= GRACE_DAYS
-        facts = F.explode(F.when(on_time, F.lit(["exists", "on_time"])).otherwise(F.lit(["exists"])))
-        reported = sales.withColumn(DAY, F.to_date(TIME)).withColumn("fact", facts)
-        return _first_of_each(reported, [*FINGERPRINT, "fact"], self._SHOWN)
+        facts = F.when(on_time, F.lit(["exists", "on_time"])).otherwise(F.lit(["exists"]))
+        return sales.withColumn("fact", F.explode(facts))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        moves = derive(batch, on_time="if(fact = 'on_time', 1L, 0L)", late="if(fact = 'on_time', -1L, 1L)")
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        moves = derive(new, on_time="if(fact = 'on_time', 1L, 0L)", late="if(fact = 'on_time', -1L, 1L)")
         increments = summarize(
             moves,
             [STORE, DAY],

@@ -1,61 +1,27 @@
 """What all streaming jobs share: a folder with checkpoint and tables, and batches that can be replayed."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstats.storage.scratch import materialize, scratch_scope
-
-# The fingerprints of all sales seen outgrow the heap. They are kept on disk in RocksDB, and only each
-# batch's changes go to the checkpoint.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_start_lock = threading.Lock()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend a session the state settings that it has not made itself; a query copies them as it starts."""
-    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
+from tillstats.storage.scratch import scratch_scope
 
 
 class StreamJob(ABC):
     """A stream that keeps tables under ``path`` current. Started again on the same path, it resumes.
 
-    Spark replays a batch that was cut short under the same number, and the tables ignore a batch
-    number that they already hold, so every row takes effect exactly once.
+    The tables are the only state. Spark replays a batch that was cut short under the same number, and the
+    tables ignore a batch number that they already hold, so every row takes effect exactly once.
     """
 
-    output_mode = "update"
-    is_stateful = True
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    @abstractmethod
-    def changes(self, source: DataFrame) -> DataFrame:
-        """The stream of rows that :meth:`store` receives."""
-
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of changes to the tables."""
+        """Apply one batch of the source to the tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -66,18 +32,14 @@ class StreamJob(ABC):
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                # Stateful operators must run exactly once per batch, even if the tables already hold it.
-                self.store(materialize(batch, self.spark) if self.is_stateful else batch, batch_id)
+                self.store(batch, batch_id)
 
-        writer = (
-            self.changes(source)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+        return (
+            source.writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(handle)
+            .start()
         )
-        with _start_lock, _state_on_disk(self.spark):
-            return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that has arrived and return the result."""

@@ -5,37 +5,26 @@ back and does not look at the history again.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstats.functions.formulas import named
 from tillstats.operators.aggregation import summarize
 from tillstats.operators.outliers import Fences, crossings, is_outlier
 from tillstats.plans.amount_model import MODEL_FILE, SCORING_INPUTS, saved_model
-from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, cleaned_sales
-from tillstats.plans.history import days_of
-from tillstats.plans.model_diagnostics import ERRORS
 from tillstats.plans.preprocessing import prepare, with_age
-from tillstats.schema import CUSTOMER, DAY, DISCOUNT, FREQUENCY, IS_OUTLIER, RECEIPT, SKU, STORE, TIME
+from tillstats.schema import CUSTOMER, DAY, DISCOUNT, FREQUENCY, IS_OUTLIER, RECEIPT, ROW_NO, SKU, STORE, TIME
 from tillstats.session import concurrently
+from tillstats.settings import task_count
 from tillstats.storage import files
-from tillstats.storage.incremental import BATCH_ID, AppendTable, KeyedTable
-from tillstats.storage.scratch import materialize
-from tillstats.streaming.feed import first_sightings
-from tillstats.streaming.job import StreamJob
+from tillstats.storage.incremental import BATCH_ID, AppendTable, KeyedTable, by_bucket
+from tillstats.storage.scratch import materialize, scratch_scope
+from tillstats.streaming.feed import FeedJob, identified_sales
 
+MIN_CUSTOMER_BUCKETS = 64
 
-def _on_the_days_of(sales: DataFrame) -> str:
-    """A filter for the days of these sales, which a scan can use to skip all others."""
-    days = days_of(sales)
-    dates = ", ".join(f"DATE '{day}'" for day in days if day is not None)
-    return f"{DAY} IN ({dates or 'NULL'})" + (f" OR {DAY} IS NULL" if None in days else "")
 
-
-class OutlierAlerts(StreamJob):
+class OutlierAlerts(FeedJob):
     """An alert for each live sale and measure that lies outside the history's outlier limits."""
 
-    output_mode = "append"
-
     def __init__(self, history: DataFrame, path: str):
         super().__init__(history.sparkSession, path)
         limits_file = f"{path}/quartiles.json"
@@ -47,65 +36,65 @@ class OutlierAlerts(StreamJob):
         alert = "measure string, observed double, side string, crossed_limit double"
         self.table = AppendTable(self.spark, f"{path}/alerts", f"{sale}, {alert}")
 
-    def changes(self, source: DataFrame) -> DataFrame:
+    def sightings(self, messages: DataFrame) -> DataFrame:
         # Copies of a sale are outliers alike, so only outliers need to be remembered.
-        outliers = first_sightings(source.where(is_outlier(self.fences)), [TIME, STORE, RECEIPT, SKU, *self.fences])
-        return crossings(outliers, self.fences).select(self.table.columns)
+        return identified_sales(messages.where(is_outlier(self.fences)), [STORE, RECEIPT, SKU, *self.fences])
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch_id, batch)
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        self.table.append(batch_id, crossings(new, self.fences))
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BATCH_ID)
 
 
-class ModelErrors(StreamJob):
+class ModelErrors(FeedJob):
     """The errors, per local sale day, that the amount model of the history makes on live sales."""
 
     def __init__(self, history: DataFrame, path: str):
         super().__init__(history.sparkSession, path)
-        self.model = saved_model(history, f"{path}/{MODEL_FILE}")
-        schema = f"{DAY} date, n bigint, mean_residual double, mae double, rmse double"
-        self.table = KeyedTable(self.spark, f"{path}/errors", schema, [DAY])
+        self.model = saved_model(self.spark, f"{path}/{MODEL_FILE}", lambda: history)
+        schema = f"{DAY} date, n bigint, total double, absolutes double, squares double"
+        self.table = KeyedTable(self.spark, f"{path}/errors", schema, [DAY], f"year({DAY})")
 
-    def changes(self, source: DataFrame) -> DataFrame:
-        sales = with_age(first_sightings(source, SCORING_INPUTS).dropna(subset=[TIME]))
-        scored = self.model.score(sales).withColumn(DAY, F.to_date(TIME))
-        return summarize(scored, [DAY], n="count(*)", mean_residual="avg(residual)", **ERRORS)
+    def sightings(self, messages: DataFrame) -> DataFrame:
+        return identified_sales(messages, SCORING_INPUTS).dropna(subset=[DAY])
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, batch)
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        sums = {"total": "sum(residual)", "absolutes": "sum(abs(residual))", "squares": "sum(residual * residual)"}
+        self.table.add(batch_id, summarize(self.model.score(with_age(new)), [DAY], n="count(*)", **sums))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        errors = named(mean_residual="total / n", mae="absolutes / n", rmse="sqrt(squares / n)")
+        return self.table.read().select(DAY, "n", *errors)
 
 
-class CustomerFrequency(StreamJob):
+class CustomerFrequency(FeedJob):
     """Each customer's purchase frequency and mean discount over the history and the feed together.
 
-    The history's fingerprints are stored in day order rather than loaded into stream state. Copies of
-    a sale share its day, so a batch reads only the stretch of days that it touches.
+    Customers are kept in ``buckets`` by a hash of their code, and a batch reads only those of its own. Their
+    number is fixed on the first start, by default at that of the session's shuffle partitions.
     """
 
-    output_mode = "append"
     # The history takes the first batch number of the tables, and the stream's batches follow.
     _HISTORY_BATCH = 0
-    _INPUTS = (CUSTOMER, TIME, DISCOUNT)
 
-    def __init__(self, history: DataFrame, path: str):
+    def __init__(self, history: DataFrame, path: str, buckets: int | None = None):
         super().__init__(history.sparkSession, path)
         sums = f"{FREQUENCY} bigint, new_rows bigint, discounts bigint, discount_sum double"
-        self.table = KeyedTable(self.spark, f"{path}/customers", f"{CUSTOMER} string, {sums}", [CUSTOMER])
-        self._known = AppendTable(self.spark, f"{path}/history_sales", f"{FINGERPRINT_DDL}, {DAY} date")
-        if not (self._known.has_batch(self._HISTORY_BATCH) and self.table.has_batch(self._HISTORY_BATCH)):
-            self._start_from(history)
+        part = by_bucket(CUSTOMER, buckets or max(MIN_CUSTOMER_BUCKETS, task_count(self.spark)))
+        self.table = KeyedTable(self.spark, f"{path}/customers", f"{CUSTOMER} string, {sums}", [CUSTOMER], part)
+        if not (self.seen.has_batch(self._HISTORY_BATCH) and self.table.has_batch(self._HISTORY_BATCH)):
+            with scratch_scope(self.spark):
+                self._start_from(history)
 
-    def changes(self, source: DataFrame) -> DataFrame:
-        return first_sightings(source.dropna(subset=[CUSTOMER]), self._INPUTS).withColumn(DAY, F.to_date(TIME))
+    def sightings(self, messages: DataFrame) -> DataFrame:
+        return identified_sales(messages.dropna(subset=[CUSTOMER]), [CUSTOMER, DISCOUNT])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.join(self._known.read().where(_on_the_days_of(batch)), list(FINGERPRINT), "left_anti")
-        self.table.add(self._HISTORY_BATCH + 1 + batch_id, self._sums(new, new_rows="count(*)"))
+        super().store(batch, self._HISTORY_BATCH + 1 + batch_id)
+
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        self.table.add(batch_id, self._sums(new, new_rows="count(*)"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -113,13 +102,10 @@ class CustomerFrequency(StreamJob):
         )
 
     def _start_from(self, history: DataFrame) -> None:
-        cleaned = cleaned_sales(history.dropna(subset=[CUSTOMER]), [*FINGERPRINT, *self._INPUTS])
-        sales = materialize(cleaned.withColumn(DAY, F.to_date(TIME)))
-        keys = sales.select(self._known.columns)
-        in_day_order = keys.repartitionByRange(DAY, FINGERPRINT[0]).sortWithinPartitions(DAY)
+        sales = materialize(identified_sales(history.dropna(subset=[CUSTOMER]), [CUSTOMER, DISCOUNT], ROW_NO))
         concurrently(
             self.spark,
-            lambda: self._known.append(self._HISTORY_BATCH, in_day_order),
+            lambda: self.seen.upsert(self._HISTORY_BATCH, sales),
             lambda: self.table.upsert(self._HISTORY_BATCH, self._sums(sales, new_rows="0L")),
         )
 

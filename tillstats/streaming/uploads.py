@@ -8,7 +8,7 @@ from tillstats.schema import AMOUNT, STORE
 from tillstats.session import concurrently
 from tillstats.sources.delimited import REJECTION_DDL
 from tillstats.sources.uploads import IS_EMPTY, parse_uploads, quarantined
-from tillstats.storage.incremental import AppendTable, KeyedTable
+from tillstats.storage.incremental import AppendTable, KeyedTable, by_day
 from tillstats.storage.scratch import materialize
 from tillstats.streaming.job import StreamJob
 
@@ -19,14 +19,11 @@ class StoreFileTotals(StreamJob):
     The stored table is the only state. No file is too late, and an older one never replaces a newer.
     """
 
-    output_mode = "append"
-    is_stateful = False
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         current = "received_at timestamp_ltz, file_id bigint, n_rows bigint, total_amount double, rejected_lines bigint"
         schema = f"{STORE} bigint, report_day date, n_uploads bigint, {current}"
-        self.table = KeyedTable(spark, f"{path}/totals", schema, [STORE, "report_day"])
+        self.table = KeyedTable(spark, f"{path}/totals", schema, [STORE, "report_day"], by_day("report_day"))
         self.quarantine = AppendTable(spark, f"{path}/quarantine", f"file_id bigint, {REJECTION_DDL}")
 
     def changes(self, source: DataFrame) -> DataFrame:
