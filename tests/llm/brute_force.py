@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations
 
 
 def sha256(content: str | bytes) -> str:
@@ -28,8 +28,9 @@ def windows(items, size: int) -> list:
 
 
 def spans(places: set[int]) -> list[dict]:
-    runs = ([place for _, place in run] for _, run in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0]))
-    return [{"start": run[0], "end": run[-1] + 1} for run in runs]
+    starts = sorted(place for place in places if place - 1 not in places)
+    ends = sorted(place + 1 for place in places if place + 1 not in places)
+    return [{"start": start, "end": end} for start, end in zip(starts, ends)]
 
 
 def quality_counts(text: str | None) -> tuple:
@@ -76,7 +77,7 @@ def repeated_words(corpus: dict, size: int = 13) -> dict:
     seen, found = set(), {}
     for doc_id in sorted(corpus):
         words = spaced_words(corpus[doc_id])
-        removed = {start + n for start, window in enumerate(windows(words, size)) if window in seen for n in range(size)}
+        removed = {start + n for start, run in enumerate(windows(words, size)) if run in seen for n in range(size)}
         seen.update(windows(words, size))
         kept = " ".join(word for place, word in enumerate(words) if place not in removed)
         found[doc_id] = len(words), len(removed), spans(removed), kept

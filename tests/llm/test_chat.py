@@ -14,7 +14,7 @@ from tillstats.llm import chat, queries
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 PARTS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in chat.PART_FIELDS.items())}>>"
 AUDIT = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256")
-HOSTILE = ["<", "|", ">", "\\", "\n", "🙂", "a", "<|im_start|>", "<|im_sep|>", "<|im_end|>\n", "<\\|im_end|>", "<|image|>"]
+HOSTILE = [*"<|>\\\n🙂a", "<|im_start|>", "<|im_sep|>", "<|im_end|>\n", "<\\|im_end|>", "<|image|>"]
 
 
 def _plain(messages, **options):
@@ -54,7 +54,8 @@ def test_typed_parts_become_placeholders_with_references_and_token_counts(frame)
         {"type": "image", "uri": "a.png", "width": 1025, "height": 512},
         {"type": "audio", "uri": "b.wav", "seconds": 2.5},
     ]
-    answered = [{"text": "See"}, {"type": "document", "uri": "c.pdf"}, None, {"type": "video", "uri": "d"}, {"text": "ok"}]
+    files = [{"type": "document", "uri": "c.pdf"}, None, {"type": "video", "uri": "d"}]
+    answered = [{"text": "See"}, *files, {"text": "ok"}]
     rows = [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, "user", None)]
     (row,) = chat.format_conversations(frame(rows, f"conv_id bigint, turn int, role string, parts {PARTS}")).collect()
     assert row.text == (
@@ -62,7 +63,8 @@ def test_typed_parts_become_placeholders_with_references_and_token_counts(frame)
         "<|im_start|>assistant<|im_sep|>See<|document|><|attachment|>ok<|im_end|>\n"
         "<|im_start|>user<|im_sep|><|im_end|>\n"
     )
-    assert [(each.uri, each.tokens) for each in row.attachments] == [("a.png", 768), ("b.wav", 75), ("c.pdf", 512), ("d", 1)]
+    assert [each.uri for each in row.attachments] == ["a.png", "b.wav", "c.pdf", "d"]
+    assert [each.tokens for each in row.attachments] == [768, 75, 512, 1]
     assert all(row.text.startswith(f"<|{each.kind}|>", each.start) for each in row.attachments)
     assert row.attachment_tokens == 1356
     assert [row.text[span.start : span.end] for span in row.loss_spans] == ["See", "", "ok"]

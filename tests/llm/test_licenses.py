@@ -24,10 +24,10 @@ NOTICES = {
 
 @pytest.mark.parametrize("percent", [40, 80, 100])
 def test_the_filters_lose_no_match(documents, percent):
-    chance = random.Random(percent)
+    chance, gaps = random.Random(percent), [" "] * 30 + [".\n", "\n", "\n\n"]
 
     def sentence(length):
-        return "".join(word + chance.choice([" "] * 30 + [".\n", "\n", "\n\n"]) for word in chance.choices("aabcdEf", k=length))
+        return "".join(word + chance.choice(gaps) for word in chance.choices("aabcdEf", k=length))
 
     templates = [(f"t{number}", sentence(number % 12)) for number in range(40)]
     corpus = made_up.with_ids(chance, [sentence(chance.randrange(80)) for _ in range(150)] + made_up.ODD_TEXTS)

@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 
 from tests.comparing import records
 from tests.llm import made_up
-from tillstats.llm import decontamination, licenses, near_duplicates, packing, quality, queries, repeated_lines, toxicity
+from tillstats.llm import licenses, near_duplicates, packing, queries, repeated_lines, toxicity
+from tillstats.llm.decontamination import decontaminate, find_contamination
+from tillstats.llm.quality import assess, drop_rejected, fit_rules
 from tillstats.llm.repeated_bytes import remove_repeated_bytes
 from tillstats.llm.repeated_words import remove_repeated_words
 from tillstats.session import small_frame
 
 TEXT, LONG = made_up.prose(random.Random(0), 60), made_up.prose(random.Random(1), 200_000, kinds=10**6)
 ROWS = [(1, TEXT), (1, TEXT), (None, TEXT), (2, None), (3, ""), (4, LONG), (5, LONG), (6, "a"), (6, "b")]
-CLASHING = ("finding", "hits", "spans", "result", "counts", "label", "rank", "hub", "kept", "score", "shard", "row", "a.b")
+CLASHING = "finding hits spans result counts label rank hub kept score shard row a.b".split()
 
 EACH_ROW = [1, 1, None, 2, 3, 4, 5, 6, 6]
 EACH_ID = [1, None, 2, 3, 4, 5, 6]
 
 
 def _labels(docs):
-    return small_frame(docs.sparkSession, [(1, 1, 0), (1, 1, 0), (2, None, None)], "doc_id long, quality int, toxic int")
+    rows = [(1, 1, 0), (1, 1, 0), (2, None, None)]
+    return small_frame(docs.sparkSession, rows, "doc_id long, quality int, toxic int")
 
 
 def _items(docs):
@@ -33,17 +36,17 @@ def _items(docs):
 # Each operator, the ids that it returns for ROWS, and the column in which some of them are marked, with those.
 REPORTS = {
     "toxicity": (lambda docs: toxicity.fit_toxicity(docs, _labels(docs)).score(docs), EACH_ROW, "predicted", set()),
-    "quality": (lambda docs: quality.assess(docs, quality.fit_rules(docs, _labels(docs))), EACH_ROW, "kept", {1, None, 4, 5}),
+    "quality": (lambda docs: assess(docs, fit_rules(docs, _labels(docs))), EACH_ROW, "kept", {1, None, 4, 5}),
     "licenses": (licenses.scan_licenses, EACH_ROW, "n_words", {1, None, 4, 5, 6}),
-    "contamination": (lambda docs: decontamination.find_contamination(docs, _items(docs)), EACH_ROW, "n_hit", {1, None}),
+    "contamination": (lambda docs: find_contamination(docs, _items(docs)), EACH_ROW, "n_hit", {1, None}),
     "bytes": (remove_repeated_bytes, EACH_ID, "n_removed", {5}),
     "words": (remove_repeated_words, EACH_ID, "n_removed", {5}),
     "lines": (repeated_lines.find_repeated_lines, EACH_ID, "n_removed", {5}),
     "near": (near_duplicates.near_duplicate_groups, EACH_ID, "kept", {1, None, 2, 3, 4, 6}),
 }
 FILTERS = {
-    "drop_rejected": (lambda docs: quality.drop_rejected(docs, []), [0, 1, 2, 5, 6]),
-    "decontaminate": (lambda docs: decontamination.decontaminate(docs, _items(docs)), [3, 4, 5, 6, 7, 8]),
+    "drop_rejected": (lambda docs: drop_rejected(docs, []), [0, 1, 2, 5, 6]),
+    "decontaminate": (lambda docs: decontaminate(docs, _items(docs)), [3, 4, 5, 6, 7, 8]),
     "drop_repeated_lines": (repeated_lines.drop_repeated_lines, [0, 2, 3, 4, 5, 8]),
     "drop_near_duplicates": (near_duplicates.drop_near_duplicates, [0, 2, 3, 4, 5, 8]),
 }
@@ -84,7 +87,8 @@ def test_reports_cover_odd_rows(on_odd_rows, name):
 def test_filters_pass_other_columns_through(on_odd_rows, name):
     rows = on_odd_rows[name].result()
     assert list(rows[0]) == ["doc_id", "text", *CLASHING]
-    assert Counter(tuple(row.values()) for row in rows) == Counter((*ROWS[kept], *CLASHING) for kept in FILTERS[name][1])
+    expected = [(*ROWS[kept], *CLASHING) for kept in FILTERS[name][1]]
+    assert Counter(tuple(row.values()) for row in rows) == Counter(expected)
 
 
 def test_packing_takes_every_row(on_odd_rows):

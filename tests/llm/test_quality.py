@@ -14,7 +14,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 
 def test_statistics_match_brute_force(documents, any_layout):
-    corpus = made_up.repetitive_corpus() | {-100: "a#\n \na#\n \na# \n<|>", -101: "x " * 19, -102: "a b c d e f g h " * 2}
+    corpus = made_up.repetitive_corpus()
+    corpus |= {-100: "a#\n \na#\n \na# \n<|>", -101: "x " * 19, -102: "a b c d e f g h " * 2}
     found = by_id(quality.assess(documents(corpus), []), *COUNTS)
     assert found == {doc_id: brute_force.quality_counts(text) for doc_id, text in corpus.items()}
 
@@ -55,7 +56,8 @@ def test_the_training_sample_is_bounded_and_independent_of_the_order(documents,
     chance = random.Random(0)
     corpus = [(i, made_up.prose(chance, 40) + " $" * (i % 2) * (5 + i % 9)) for i in range(200)]
     labels = frame([(i, 1 - i % 2) for i in range(500)] + [(0, None), (None, 0)], "doc_id bigint, quality int")
-    first, second = (quality.fit_rules(documents(rows), labels, max_training_rows=60) for rows in (corpus, corpus[::-1]))
+    orders = documents(corpus), documents(corpus[::-1])
+    first, second = (quality.fit_rules(each, labels, max_training_rows=60) for each in orders)
     assert first == second and 15 < sum(rule.right for rule in first) < 45
 
 

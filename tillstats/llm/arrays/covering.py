@@ -1,6 +1,6 @@
 """Learning an ordered list of threshold rules by sequential covering, after Cohen's IREP* (1995)."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +37,7 @@ class Rule:
         return " AND ".join(map(str, self.conditions))
 
 
-def _matches(conditions: list[Condition], examples: Examples) -> np.ndarray:
+def _matches(conditions: Sequence[Condition], examples: Examples) -> np.ndarray:
     return np.logical_and.reduce([condition.holds(examples) for condition in conditions])
 
 
@@ -82,26 +82,32 @@ def _prune(conditions: list[Condition], examples: Examples, target: np.ndarray,
     return best
 
 
+def _candidates(examples: Examples, target: np.ndarray, left: np.ndarray, max_conditions: int) -> Iterator[Rule]:
+    """A rule for each way of growing on two thirds of the examples ``left`` and pruning on the other third."""
+    third = np.where(target, np.cumsum(left & target), np.cumsum(left & ~target)) % 3
+    for held in (third == number for number in range(3)):
+        grown = _grow(examples, target, left & ~held, max_conditions)
+        if conditions := _prune(grown, examples, target, left & held):
+            matched = target[left & _matches(conditions, examples)]
+            # A later test of the same feature and side is stricter, and makes the earlier one idle.
+            strictest = {(test.feature, test.above): test for test in conditions}
+            yield Rule(tuple(strictest.values()), int(matched.sum()), int((~matched).sum()))
+
+
 def learn_rules(
     examples: Examples, target: np.ndarray, max_rules: int, max_conditions: int, min_precision: float
 ) -> list[Rule]:
     """Rules that, tried in order, pick out the examples for which ``target`` is true.
 
-    Each rule is grown on two thirds of the examples that no earlier rule matched, and pruned on the other
-    third. Learning stops at the first rule that pruning rejects or that falls short of ``min_precision``.
+    Each is the candidate with the most right matches per condition and mistake, among the examples that no
+    earlier rule matched. Learning stops when no candidate survives pruning with ``min_precision``.
     """
     rules, left = [], np.ones(len(target), bool)
     while len(rules) < max_rules:
-        turn = np.where(target, np.cumsum(left & target), np.cumsum(left & ~target))
-        growing = left & (turn % 3 > 0)
-        conditions = _prune(_grow(examples, target, growing, max_conditions), examples, target, left & ~growing)
-        if not conditions:
-            break
-        matched = left & _matches(conditions, examples)
-        if target[matched].mean() < min_precision:
+        candidates = _candidates(examples, target, left, max_conditions)
+        precise = [rule for rule in candidates if rule.right >= min_precision * (rule.right + rule.wrong)]
+        if not precise:
             break
-        # A later test of the same feature and side is stricter, and makes the earlier one idle.
-        strictest = {(test.feature, test.above): test for test in conditions}
-        rules.append(Rule(tuple(strictest.values()), int(target[matched].sum()), int((~target[matched]).sum())))
-        left &= ~matched
+        rules.append(max(precise, key=lambda rule: rule.right / (rule.wrong + len(rule.conditions))))
+        left &= ~_matches(rules[-1].conditions, examples)
     return rules

@@ -1,13 +1,15 @@
 """DataFrame steps that the operators share."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstats.storage.scratch import Sized, materialize, materialize_sized
+from tillstats.operators.sampling import sample_rows
+from tillstats.storage.scratch import Sized, materialize, materialize_sized, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -84,8 +86,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     ignored, and a document with several labels takes the highest.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg((F.max(label).cast("int") > 0).alias("label"))
-    present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    present = store_sized(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    chosen = sample_rows(present.frame, "doc_id", max_rows, total=present.rows).select("doc_id", "label")
     return texts_of(documents).join(F.broadcast(chosen), "doc_id")
 
 
@@ -110,3 +112,10 @@ def store_sized(frame: DataFrame) -> Sized:
     """Like :func:`store`, measuring the table while it is written."""
     with _freeing_shuffles(frame.sparkSession):
         return materialize_sized(frame)
+
+
+def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that ``build`` returns, and free all tables that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, build())

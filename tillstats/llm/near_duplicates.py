@@ -22,7 +22,7 @@ from tillstats.llm.arrays.ranges import bounds_of
 from tillstats.llm.arrays.spans import list_owners
 from tillstats.llm.arrays.texts import list_array, slices, struct_array
 from tillstats.llm.components import EDGES, connected_components
-from tillstats.llm.frames import one_per_id, store, store_sized, texts_of
+from tillstats.llm.frames import one_per_id, store, store_outcome, store_sized, texts_of
 from tillstats.operators.aggregation import summarize
 from tillstats.operators.joins import attach
 
@@ -187,11 +187,11 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     Words are separated by ASCII white space, with A to Z in lower case. A text without words is linked with
     nothing; nor is a row without an id, which is kept. Rows that share an id count as one.
     """
-    return _groups(one_per_id(texts_of(documents)), similarity)
+    return store_outcome(documents.sparkSession, lambda: _groups(one_per_id(texts_of(documents)), similarity))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, one of each group, unchanged."""
     documents = one_per_id(documents)
-    dropped = store(_groups(documents, similarity).where("NOT kept").select("doc_id"))
+    dropped = store_outcome(documents.sparkSession, lambda: _groups(documents, similarity).where("NOT kept"))
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tillstats.llm.arrays.covering import Rule, learn_rules
 from tillstats.llm.arrays.hashing import mix, window_hashes
-from tillstats.llm.arrays.ranges import bounds_of, covered, window_starts
+from tillstats.llm.arrays.ranges import bounds_of, covered, expand, window_starts
 from tillstats.llm.arrays.texts import CAPITALS, CONTINUATION, NON_SPACE, Texts, byte_class, slices, struct_array
 from tillstats.llm.frames import labelled_sample, texts_of
+from tillstats.storage.scratch import scratch_scope
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -29,6 +30,8 @@ _SYMBOLS = byte_class(b"#*$%&|<>")
 _DIGITS = byte_class(b"0123456789")
 _SENTENCE_MARKS = byte_class(b".!?")
 _SHORT_WORD_BYTES = 3
+# Distinct words are counted afresh after this many, since their share would otherwise fall with a text's length.
+_VARIETY_WORDS = 100
 
 STATISTICS = (
     "n_words",
@@ -68,6 +71,7 @@ def _measure(texts: Texts) -> pa.Array:
     repeated = windows[pd.Series(window_hashes(hashes, REPEAT_WINDOW)[windows]).duplicated(keep=False).to_numpy()]
     worded = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
     seen = pd.Series(lines.hashes() + salts[lines.owners()]).duplicated().to_numpy()
+    passages = mix(expand(0, words.per_text) // _VARIETY_WORDS + len(texts))
     return struct_array(
         n_words=words.per_text,
         word_chars=np.diff(bounds_of(words.lengths)[words.bounds]) - texts.count(CONTINUATION),
@@ -75,7 +79,7 @@ def _measure(texts: Texts) -> pa.Array:
         n_dup_lines=lines.count(worded & seen),
         n_repeat_words=words.count(covered(repeated, repeated + REPEAT_WINDOW, len(words))),
         n_lines=lines.count(worded),
-        n_distinct_words=words.count(~pd.Series(hashes).duplicated().to_numpy()),
+        n_distinct_words=words.count(~pd.Series(hashes + passages).duplicated().to_numpy()),
         n_short_words=words.count(words.lengths <= _SHORT_WORD_BYTES),
         n_capitals=texts.count(CAPITALS),
         n_digits=texts.count(_DIGITS),
@@ -114,10 +118,11 @@ def fit_rules(
 
     At most ``max_training_rows`` labelled documents are used. Without examples of both kinds there are no rules.
     """
-    sample = labelled_sample(documents, labels, "quality", max_training_rows)
-    measured = sample.select("doc_id", "label", statistics(F.col("text")).alias("counts"))
     features = _features(F.col("counts"))
-    table = measured.withColumns(features).drop("counts").toArrow().sort_by("doc_id")
+    with scratch_scope(documents.sparkSession):
+        sample = labelled_sample(documents, labels, "quality", max_training_rows)
+        measured = sample.select("doc_id", "label", statistics(F.col("text")).alias("counts"))
+        table = measured.withColumns(features).drop("counts").toArrow().sort_by("doc_id")
     examples = {name: table[name].to_numpy() for name in features}
     return learn_rules(examples, ~table["label"].to_numpy(), max_rules, max_conditions, min_precision)
 

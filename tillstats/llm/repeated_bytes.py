@@ -20,7 +20,17 @@ from tillstats.llm.arrays.ranges import covered, merged, owners_at
 from tillstats.llm.arrays.run_index import MAX_BYTES, RunIndex
 from tillstats.llm.arrays.spans import Spans, claims
 from tillstats.llm.arrays.texts import Texts, binary_array, slices, struct_array
-from tillstats.llm.frames import CLAIMS, SPANS, one_per_id, spans_per_document, store, texts_of, total_length, upheld
+from tillstats.llm.frames import (
+    CLAIMS,
+    SPANS,
+    one_per_id,
+    spans_per_document,
+    store,
+    store_outcome,
+    texts_of,
+    total_length,
+    upheld,
+)
 from tillstats.llm.pieces import Cutter, sift
 
 MIN_BYTES = 100
@@ -75,7 +85,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     pieces = store(located.select("anchor", "doc_id", "start", body))
     order = ["anchor", "doc_id", "start"]
     claimed = pieces.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(index_shards, CLAIMS)
-    return copies.union(store(upheld(claimed, "doc_id", "start")))
+    return copies.union(upheld(claimed, "doc_id", "start"))
 
 
 def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -96,7 +106,8 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> D
         return pa.concat_arrays(parts)
 
     corpus = one_per_id(texts_of(documents))
-    marked = corpus.join(spans_per_document(_repeated_windows(corpus, min_bytes)), "doc_id", "left")
+    repeated = store_outcome(documents.sparkSession, lambda: _repeated_windows(corpus, min_bytes))
+    marked = corpus.join(spans_per_document(repeated), "doc_id", "left")
     result = F.arrow_udf(cut, f"n_bytes bigint, spans {SPANS}, kept binary")("text", "spans")
     rows = marked.select("doc_id", result.alias("result")).select("doc_id", "result.*")
     return rows.select("doc_id", "n_bytes", total_length(F.col("spans")).alias("n_removed"), "spans", "kept")

@@ -28,6 +28,7 @@ from tillstats.llm.frames import (
     one_per_id,
     spans_per_document,
     store,
+    store_outcome,
     store_sized,
     texts_of,
     total_length,
@@ -133,8 +134,9 @@ def _later_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFra
     within_intervals = upheld(suffix_array.mapInArrow(_interval_claims, CLAIMS), "doc_id", "start")
     firsts = entries.frame.selectExpr(*key, "copies", "doc_id AS first_doc", "line_nos[0] AS first_line")
     whole = suffixes.selectExpr(*key, "doc_id", "line_nos[0] AS start", "array_max(line_nos) + 1 AS end")
-    collapsed = attach(whole, entries.derived(firsts), key, "copies").where("doc_id != first_doc OR start != first_line")
-    return store(spans_per_document(within_intervals.union(collapsed.select("doc_id", "start", "end"))))
+    collapsed = attach(whole, entries.derived(firsts), key, "copies")
+    later = collapsed.where("doc_id != first_doc OR start != first_line").select("doc_id", "start", "end")
+    return spans_per_document(within_intervals.union(later))
 
 
 def _delete_lines(column: pa.Array, runs: pa.Array) -> pa.Array:
@@ -148,7 +150,8 @@ def _delete_lines(column: pa.Array, runs: pa.Array) -> pa.Array:
 
 def _with_deletions(documents: DataFrame, min_lines: int, min_chars: int) -> tuple[DataFrame, str]:
     documents = one_per_id(documents)
-    joined, name = with_findings(documents, _later_runs(documents, min_lines, min_chars))
+    runs = store_outcome(documents.sparkSession, lambda: _later_runs(documents, min_lines, min_chars))
+    joined, name = with_findings(documents, runs)
     # Otherwise a filter on the result is pushed below it, and every text is rewritten twice.
     delete = F.arrow_udf(_delete_lines, f"n_lines bigint, spans {SPANS}, text string").asNondeterministic()
     return joined.withColumn(name, delete(F.col("text"), F.col(name)["spans"])), name

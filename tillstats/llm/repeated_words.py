@@ -20,7 +20,17 @@ from tillstats.llm.arrays.ranges import bounds_of, covered, owners_at, window_st
 from tillstats.llm.arrays.spans import Spans, claims
 from tillstats.llm.arrays.subtrees import Subtree
 from tillstats.llm.arrays.texts import NON_SPACE, Texts, excerpts, list_array, slices, struct_array
-from tillstats.llm.frames import CLAIMS, SPANS, one_per_id, spans_per_document, store, texts_of, total_length, upheld
+from tillstats.llm.frames import (
+    CLAIMS,
+    SPANS,
+    one_per_id,
+    spans_per_document,
+    store,
+    store_outcome,
+    texts_of,
+    total_length,
+    upheld,
+)
 from tillstats.llm.pieces import Cutter, sift
 from tillstats.settings import rows_per_task, task_count
 
@@ -127,10 +137,11 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     spark = texts.sparkSession
     copies, contested = sift(texts, Cutter(_words_of, window, anchor=max(window // 2, 1), within_documents=False))
     total = contested.selectExpr("nvl(sum(end - start), 0)").first()[0]
-    group_suffixes = min(rows_per_task(spark), total // (_GROUPS_PER_TASK * task_count(spark)) + 1)
+    even_share = total // (_GROUPS_PER_TASK * task_count(spark)) + 1
+    group_suffixes = max(min(rows_per_task(spark), even_share), total * window // MAX_SPLIT_PREFIXES)
     pieces = store(_piece_bodies(texts, contested, window))
     suffixes = _grouped_suffixes(pieces, _prefixes_to_split(pieces, window, group_suffixes), window)
-    return copies.union(store(upheld(suffixes.mapInArrow(read_subtrees, CLAIMS), "doc_id")))
+    return copies.union(upheld(suffixes.mapInArrow(read_subtrees, CLAIMS), "doc_id"))
 
 
 def _cut_words(texts: Texts, windows: Spans, window: int) -> pa.Array:
@@ -164,7 +175,8 @@ def remove_repeated_words(documents: DataFrame, min_words: int = MIN_WORDS) -> D
         return pa.concat_arrays(parts)
 
     corpus = one_per_id(texts_of(documents))
-    marked = corpus.join(spans_per_document(_repeated_windows(corpus, min_words)), "doc_id", "left")
+    repeated = store_outcome(documents.sparkSession, lambda: _repeated_windows(corpus, min_words))
+    marked = corpus.join(spans_per_document(repeated), "doc_id", "left")
     result = F.arrow_udf(cut, f"n_words bigint, spans {SPANS}, text string, kept_words string")("text", "spans")
     rows = marked.select("doc_id", result.alias("result")).select("doc_id", "result.*")
     removed = total_length(F.col("spans")).alias("n_removed")

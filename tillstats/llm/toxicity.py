@@ -48,6 +48,8 @@ def _undisguised_words(texts: Texts) -> tuple[Tokens, np.ndarray]:
     """Lower-case words in which lookalikes between letters are read as letters, and which bytes were disguises."""
     lowered = texts.lower()
     letters, data = lowered.mask(_LETTERS), lowered.data.copy()
+    # The accented capitals from U+00C0 to U+00DE differ from their lower case in one bit of the second byte.
+    data[(np.roll(data, 1) == 0xC3) & (data <= 0x9E)] |= 0x20
     swapped = lowered.mask(_DISGUISES) & np.roll(letters, 1) & np.roll(letters, -1)
     stretched = letters & (data == np.roll(data, 1)) & (data == np.roll(data, 2))
     data[swapped] = _UNDISGUISED[data[swapped]]
