@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstats.llm import decontamination, near_duplicates, packing, quality, repeated_lines
-from tillstats.llm.frames import store
+from tillstats.llm.frames import store_outcome
 from tillstats.llm.queries import default_tokenizer, table
 
 
@@ -55,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to shared storage and read back."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to shared storage and read back. It is freed once the next is written.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return store_outcome(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
