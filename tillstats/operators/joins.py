@@ -35,20 +35,25 @@ def join_few(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.withColumns(hashes).join(keyless, list(hashes)).drop(*hashes)
 
 
-def attach(rows: DataFrame, lookup: Sized, keys: Sequence[str], load: str, row_key: Sequence[str] = ()) -> DataFrame:
+def attach(
+    rows: DataFrame | Sized, lookup: Sized, keys: Sequence[str], load: str, row_key: Sequence[str] = ()
+) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to ``rows``.
 
     The lookup's column ``load`` says how many rows have the key, and is not passed on. A lookup
     whose measured size is under the session's broadcast threshold is broadcast. A larger one is
     joined by a shuffle in which each heavy key is salted over as many tasks as its load needs.
     The salt is a hash of ``row_key``, by default the whole row, so a task that is run again sends its
-    rows to the same place; rows must differ there to spread evenly.
+    rows to the same place; rows must differ there to spread evenly. If ``rows`` is measured too, a key is
+    heavy as soon as it has more than a task's even share of them.
     """
+    spark = lookup.frame.sparkSession
+    limit = rows_per_task(spark)
+    if isinstance(rows, Sized):
+        rows, limit = rows.frame, min(limit, rows.rows // task_count(spark) + 1)
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.frame.drop(load)), keys, "left")
 
-    spark = rows.sparkSession
-    limit = rows_per_task(spark)
     heaviest = lookup.frame.where(F.col(load) > limit).orderBy(F.desc(load), *keys).limit(MAX_HOT_KEYS)
     salts = _SALTS_PER_TASK * F.least(F.ceil(F.col(load) / limit), F.lit(task_count(spark)))
     hashed = key_hash([F.col(quoted(key)).cast(lookup.frame.schema[key].dataType) for key in keys])
