@@ -12,7 +12,7 @@ from tillstats.schema import CLEAN_SALE_DDL, SALE_COLUMNS
 from tillstats.session import concurrently
 from tillstats.sources.delimited import REJECTION_DDL
 from tillstats.sources.uploads import IS_EMPTY, parse_uploads, quarantined
-from tillstats.storage.incremental import BATCH_ID, AppendTable, KeyedTable, by_bucket, by_day
+from tillstats.storage.incremental import BATCH_ID, AppendTable, KeyedTable, by_bucket, by_week
 from tillstats.storage.scratch import materialize, materialize_sized, scratch_scope
 
 STORE_DAY = ("report_store", "report_day")
@@ -31,7 +31,7 @@ class StoreDayTable:
         self.spark = spark
         self._sales = AppendTable(spark, f"{path}/sales", f"{_FILE_DDL}, {CLEAN_SALE_DDL}", ["report_day"])
         current = f"{_FILE_DDL}, received_at timestamp_ltz, sales_batch bigint"
-        self.current_files = KeyedTable(spark, f"{path}/current_files", current, STORE_DAY, by_day("report_day"))
+        self.current_files = KeyedTable(spark, f"{path}/current_files", current, STORE_DAY, by_week("report_day"))
         rejected, place = f"file_id bigint, {REJECTION_DDL}", ["file_id", "line_no"]
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", rejected, place, by_bucket("file_id"))
 
@@ -63,7 +63,7 @@ class StoreDayTable:
 
     def _newer_files(self, uploads: DataFrame) -> DataFrame:
         accepted = uploads.where(f"NOT {IS_EMPTY}").withColumnRenamed("local_id", "report_store")
-        offered = summarize(accepted, STORE_DAY, offered="max(struct(received_at, file_id))")
+        offered = materialize(summarize(accepted, STORE_DAY, offered="max(struct(received_at, file_id))"))
         held = self.current_files.read(keys_of=offered).select(*STORE_DAY, *named(held="struct(received_at, file_id)"))
         newer = offered.join(held, list(STORE_DAY), "left").where("held IS NULL OR offered > held")
         return newer.select(*STORE_DAY, "offered.*")

@@ -32,6 +32,11 @@ def by_day(day: str) -> str:
     return f"unix_date({day})"
 
 
+def by_week(day: str) -> str:
+    """Like :func:`by_day` for seven days at a time, for tables with few rows a day."""
+    return f"({by_day(day)} div 7)"
+
+
 class _LoggedTable:
     """The log and the batch folders of one table."""
 

@@ -19,7 +19,7 @@ from tillstats.operators.timeseries import daily_totals, fill_gaps
 from tillstats.plans.cleaning import FINGERPRINT, FINGERPRINT_DDL, cleaned_sales
 from tillstats.schema import AMOUNT, CHANNEL, DAY, RECEIPT, SKU, STORE, TIME
 from tillstats.session import concurrently
-from tillstats.storage.incremental import KeyedTable, by_bucket, by_day
+from tillstats.storage.incremental import KeyedTable, by_bucket, by_day, by_week
 from tillstats.storage.scratch import materialize
 from tillstats.streaming.job import StreamJob
 
@@ -145,10 +145,10 @@ class StoreDailyTotals(FeedJob):
         super().__init__(spark, path)
         store_day = f"{STORE} bigint, {DAY} date"
         figures = "n_rows bigint, total_amount double, late_rows bigint, late_amount double"
-        self.totals = KeyedTable(spark, f"{path}/totals", f"{store_day}, {figures}", [STORE, DAY], by_day(DAY))
+        self.totals = KeyedTable(spark, f"{path}/totals", f"{store_day}, {figures}", [STORE, DAY], by_week(DAY))
         sale = f"{FINGERPRINT_DDL}, {store_day}, {TIME} timestamp_ntz, {RECEIPT} bigint, {SKU} string, {AMOUNT} double"
         late = f"{sale}, is_late boolean"
-        self._late = KeyedTable(spark, f"{path}/late_sales", late, [*FINGERPRINT, DAY], by_day(DAY))
+        self._late = KeyedTable(spark, f"{path}/late_sales", late, [*FINGERPRINT, DAY], by_week(DAY))
 
     def sightings(self, messages: DataFrame) -> DataFrame:
         sales = identified_sales(messages, [STORE, RECEIPT, SKU, AMOUNT]).dropna(subset=[STORE, DAY])

@@ -8,7 +8,7 @@ from tillstats.schema import AMOUNT, STORE
 from tillstats.session import concurrently
 from tillstats.sources.delimited import REJECTION_DDL
 from tillstats.sources.uploads import IS_EMPTY, parse_uploads, quarantined
-from tillstats.storage.incremental import AppendTable, KeyedTable, by_day
+from tillstats.storage.incremental import AppendTable, KeyedTable, by_week
 from tillstats.storage.scratch import materialize
 from tillstats.streaming.job import StreamJob
 
@@ -23,7 +23,7 @@ class StoreFileTotals(StreamJob):
         super().__init__(spark, path)
         current = "received_at timestamp_ltz, file_id bigint, n_rows bigint, total_amount double, rejected_lines bigint"
         schema = f"{STORE} bigint, report_day date, n_uploads bigint, {current}"
-        self.table = KeyedTable(spark, f"{path}/totals", schema, [STORE, "report_day"], by_day("report_day"))
+        self.table = KeyedTable(spark, f"{path}/totals", schema, [STORE, "report_day"], by_week("report_day"))
         self.quarantine = AppendTable(spark, f"{path}/quarantine", f"file_id bigint, {REJECTION_DDL}")
 
     def changes(self, source: DataFrame) -> DataFrame:
@@ -37,9 +37,10 @@ class StoreFileTotals(StreamJob):
             summarize(sales, ["file_id"], n_rows="count(*)", total_amount=f"sum({AMOUNT})"),
             summarize(parsed, ["file_id"], rejected_lines="count(reason)"),
         ]
-        arrived = side_by_side(per_file, ["file_id"]).fillna(0, ["n_rows", "total_amount", "rejected_lines"])
+        counts = ["n_rows", "total_amount", "rejected_lines"]
+        arrived = materialize(side_by_side(per_file, ["file_id"]).fillna(0, counts))
         current = "max(struct(received_at, file_id, n_rows, total_amount, rejected_lines))"
-        versions = arrived.unionByName(self.table.read(keys_of=batch))
+        versions = arrived.unionByName(self.table.read(keys_of=arrived))
         merged = summarize(versions, self.table.keys, n_uploads="sum(n_uploads)", file=current).select("*", "file.*")
         concurrently(
             self.spark,
