@@ -72,7 +72,7 @@ def _scan(items: Items, window: int, earlier_spans: Column) -> Column:
         return pa.concat_arrays(parts)
 
     # Otherwise a filter on the result is pushed below it, and every text is scanned twice.
-    return F.arrow_udf(scan, _SCAN).asNondeterministic()(F.col("text"), earlier_spans.cast(SPANS))
+    return F.arrow_udf(scan, _SCAN).asNondeterministic()(F.col("text").cast("string"), earlier_spans.cast(SPANS))
 
 
 def _with_hits(documents: DataFrame, benchmark: DataFrame, window: int, max_chars: int) -> tuple[DataFrame, str]:

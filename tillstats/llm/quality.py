@@ -98,7 +98,7 @@ def statistics(text: Column) -> Column:
     def measure(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([_measure(texts) for _, texts in slices(column)])
 
-    return F.arrow_udf(measure, ", ".join(f"{name} bigint" for name in STATISTICS))(text)
+    return F.arrow_udf(measure, ", ".join(f"{name} bigint" for name in STATISTICS))(text.cast("string"))
 
 
 def _features(counts: Column) -> dict[str, Column]:

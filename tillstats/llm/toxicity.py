@@ -163,7 +163,7 @@ class ToxicityModel:
             rows = np.concatenate([_features(texts, self.lexicon) for _, texts in slices(column)])
             return pa.array(self.classifier.predict(rows))
 
-        return F.arrow_udf(score_texts, "double")(text)
+        return F.arrow_udf(score_texts, "double")(text.cast("string"))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row, repeated or without an id too: ``doc_id``, ``score``, and ``predicted`` (1 from 0.5 up, else 0)."""
