@@ -16,11 +16,10 @@ from tokenizers import Tokenizer
 
 from tests.llm import made_up
 from tillstats.llm import queries
-from tillstats.llm.arrays.texts import Texts
 from tillstats.llm.arrays.tokenizing import Encoder, Vocabulary
 from tillstats.llm.packing import Layout, choose_cuts, pack
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", " ", "\x1c", "a", "é", "文", "🙂", "'s", "'", "7", ".", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\x85\u2003\x1caé×文🙂'7.,", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -38,10 +37,11 @@ def _ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1, max_size=5))
-@settings(deadline=None, max_examples=400)
+@settings(deadline=None, max_examples=1000)
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
-    ids, counts = encoder.encode(Texts.of(pa.array(texts)))
-    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [_ids(tokenizer, text) for text in texts]
+    parts = encoder.encode(pa.array(texts), max_bytes=60)
+    found = [own.tolist() for _, ids, counts in parts for own in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [_ids(tokenizer, text) for text in texts]
 
 
 @given(st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 2, 15])), max_size=30))
@@ -97,8 +97,8 @@ def test_cuts_prefer_the_ends_of_sentences(documents, tokenizer):
 def test_the_partitioning_of_the_input_changes_nothing(documents):
     corpus = list(made_up.repetitive_corpus().items())
     layouts = documents(corpus), documents(random.Random(0).sample(corpus, len(corpus))).repartition(5)
-    first, second = (sorted(pack(each, queries.default_tokenizer(), documents_per_shard=40).collect()) for each in layouts)
-    assert first == second
+    first, second = (pack(each, queries.default_tokenizer(), documents_per_shard=40) for each in layouts)
+    assert sorted(first.collect()) == sorted(second.collect())
 
 
 def test_the_query_lists_all_pieces_and_pads_little(spark, data_dir, tokenizer):

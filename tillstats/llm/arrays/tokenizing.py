@@ -2,17 +2,24 @@
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tillstats.llm.arrays.ranges import bounds_of, expand
-from tillstats.llm.arrays.texts import Texts, binary_array
+from tillstats.llm.arrays.texts import Texts, binary_array, byte_class, slices
 
-_MAX_CACHED_WORDS = 800_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_TEXT = 256
+_TEXTS_PER_CALL = 128
+
+_MARKS = ".,;:!?"
+_IS_MARK, _IS_BREAK = byte_class(_MARKS.encode()), byte_class(b" \n")
+_IS_LETTER = byte_class(value for value in range(0x80) if chr(value).isalpha())
+_IS_PRINTABLE, _IS_LEAD = byte_class(range(0x21, 0x7F)), byte_class(range(0xC3, 0xE0))
 
 
 @dataclass(frozen=True)
@@ -31,14 +38,15 @@ class Vocabulary:
         tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
         ids = range(max(tokenizer.get_vocab().values()) + 1)
         spellings = [tokenizer.decode([number]) for number in ids]
-        splitter = settings["pre_tokenizer"] or {}
-        # Byte-level BPE then loses no byte and never joins a word to the space after it.
+        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+        # Byte-level BPE then loses no byte and never joins a word to the space or the mark after it.
         splits_at_spaces = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not (splitter["add_prefix_space"] or settings["normalizer"])
             and not any(settings["model"].get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
-            and not any(" " in added["content"] or added["rstrip"] for added in settings["added_tokens"])
+            and not any(set(token["content"]) & set(f" \n{_MARKS}") for token in added)
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         )
         return cls(
             definition,
@@ -54,6 +62,23 @@ class Vocabulary:
         return np.flatnonzero(ends_line | self.ends_sentence[ids] & ~np.roll(ends_line, -1)) + 1
 
 
+def _ends_solid(texts: Texts) -> np.ndarray:
+    """The last bytes of characters that are surely no white space: printable ASCII, and U+00C0 to U+07FF."""
+    return texts.mask(_IS_PRINTABLE) | np.roll(texts.mask(_IS_LEAD), 1)
+
+
+def _words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at places that no token spans and no token looks across, and where each text's words begin."""
+    breaks = texts.mask(_IS_BREAK) & np.roll(_ends_solid(texts), 1)
+    marks = texts.mask(_IS_MARK) & np.roll(texts.mask(_IS_LETTER), 1)
+    lines = texts.mask(_IS_PRINTABLE) & np.roll(breaks & (texts.data == ord("\n")), 1)
+    separators, bounds = texts.bounds[1:] - 1, bounds_of(texts.sizes)
+    opens = np.append(np.delete(breaks | marks | lines, separators), True)
+    opens[bounds] = True
+    cuts = np.flatnonzero(opens)
+    return binary_array(np.delete(texts.data, separators), cuts), np.searchsorted(cuts, bounds)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added."""
 
@@ -64,42 +89,37 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words. Those that keep their tokens when strung together share calls."""
-        inner, outer = [], []
-        for word in words:
-            (inner if word[0] == ord(" ") and not word.decode()[-1].isspace() else outer).append(word)
-        ids, _ = self._ids([b"".join(some) for some in batched(inner, _WORDS_PER_CALL)] + outer)
-        word_bounds = bounds_of(np.fromiter(map(len, inner + outer), np.int64))
-        cuts = np.searchsorted(bounds_of(self._vocabulary.widths[ids]), word_bounds) * ids.itemsize
-        raw = ids.tobytes()
-        self._known.update(zip(inner + outer, (raw[start:end] for start, end in pairwise(cuts.tolist()))))
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts back to back, and how many each has."""
+
+    def _ids(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = [np.zeros(0, np.uint32)], []
+        for some in batched(texts, _TEXTS_PER_CALL):
+            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            counts += map(len, lists)
+        return np.concatenate(ids), np.array(counts, np.int64)
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, where each word's begin, and how many it has.
+
+        Words that keep their tokens when strung together are encoded so, and told apart by their widths.
+        """
+        texts = Texts.of(words)
+        inner = (texts.data[texts.bounds[:-1]] == ord(" ")) & _ends_solid(texts)[texts.bounds[1:] - 2]
+        order = np.argsort(~inner, kind="stable")
+        raw, bounds = words.take(order).buffers()[2].to_pybytes(), bounds_of(texts.sizes[order])
+        cuts = np.append(bounds[: inner.sum() : _WORDS_PER_TEXT], bounds[inner.sum() :])
+        ids, _ = self._ids(raw[start:end].decode() for start, end in pairwise(cuts.tolist()))
+        firsts, place = np.searchsorted(bounds_of(self._vocabulary.widths[ids]), bounds), np.argsort(order)
+        return ids, firsts[place], np.diff(firsts)[place]
+
+    def encode(self, column: pa.Array, max_bytes: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For about ``max_bytes`` of non-null texts at a time: their rows, all their ids, and how many each has."""
         if not self._vocabulary.splits_at_spaces:
-            return self._ids([texts.raw[start : end - 1] for start, end in pairwise(texts.bounds)])
-        data, bounds = np.delete(texts.data, texts.bounds[1:] - 1), bounds_of(texts.sizes)
-        # Printable ASCII and the two-byte characters from U+00C0 up are never white space.
-        solid = (data > ord(" ")) & (data < 0x7F) | np.roll((data >= 0xC3) & (data < 0xE0), 1)
-        opens = np.append((data == ord(" ")) & np.roll(solid, 1), True)
-        opens[bounds] = True
-        cuts = np.flatnonzero(opens)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct, kinds = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
-
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = list(map(self._known.get, distinct))
-        table = np.frombuffer(b"".join(encoded), np.uint32)
-        sizes = np.fromiter(map(len, encoded), np.int64) // table.itemsize
-        ids = table[expand(bounds_of(sizes)[kinds], sizes[kinds])]
-        return ids, np.diff(bounds_of(sizes[kinds])[np.searchsorted(cuts, bounds)])
+            yield from ((rows, *self._ids(column[rows].to_pylist())) for rows, _ in slices(column, max_bytes))
+            return
+        parts = [(rows, *_words(texts)) for rows, texts in slices(column, max_bytes)]
+        words = pa.concat_arrays([words for _, words, _ in parts]).dictionary_encode()
+        table, firsts, sizes = self._look_up(words.dictionary)
+        kinds = np.split(words.indices.to_numpy(), np.cumsum([bounds[-1] for *_, bounds in parts]))
+        for (rows, _, bounds), own in zip(parts, kinds):
+            yield rows, table[expand(firsts[own], sizes[own])], np.diff(bounds_of(sizes[own])[bounds])

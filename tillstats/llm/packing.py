@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstats.llm.arrays.ranges import bounds_of, covered, expand, owners_at
-from tillstats.llm.arrays.texts import binary_array, list_array, slices, struct_array
+from tillstats.llm.arrays.texts import binary_array, list_array, struct_array
 from tillstats.llm.arrays.tokenizing import Encoder, Vocabulary
 from tillstats.llm.frames import texts_of
 
@@ -169,9 +169,9 @@ def pack(
         encoder, packer = Encoder(vocabulary), None
         for batch in batches:
             packer = packer or _Packer(batch["shard"][0].as_py(), vocabulary, layout)
-            for rows, texts in slices(batch["text"], _BLOCK_BYTES):
+            for rows, ids, counts in encoder.encode(batch["text"], _BLOCK_BYTES):
                 yield packer.take(to_end=False)
-                packer.add(batch["doc_id"][rows], *encoder.encode(texts))
+                packer.add(batch["doc_id"][rows], ids, counts)
         if packer:
             yield packer.take(to_end=True)
 
