@@ -71,24 +71,28 @@ def _grow(examples: Examples, target: np.ndarray, rows: np.ndarray, max_conditio
     return conditions
 
 
-def _prune(conditions: list[Condition], examples: Examples, target: np.ndarray, rows: np.ndarray) -> list[Condition]:
-    """The shortest prefix that does best on ``rows``, or none if no prefix is right more often than wrong."""
+def _prune(
+    conditions: list[Condition], examples: Examples, target: np.ndarray, rows: np.ndarray, min_precision: float
+) -> list[Condition]:
+    """The shortest prefix with the most right matches in ``rows`` beyond what ``min_precision`` asks, if any has."""
     best, best_worth = [], 0.0
     for length in range(1, len(conditions) + 1):
         matched = target[rows & _matches(conditions[:length], examples)]
-        worth = (2 * matched.sum() - len(matched)) / (len(matched) + 2)
+        worth = matched.sum() - min_precision * len(matched)
         if worth > best_worth:
             best, best_worth = conditions[:length], worth
     return best
 
 
-def _candidates(examples: Examples, target: np.ndarray, left: np.ndarray, max_conditions: int) -> Iterator[Rule]:
+def _candidates(
+    examples: Examples, target: np.ndarray, left: np.ndarray, max_conditions: int, min_precision: float
+) -> Iterator[Rule]:
     """A rule for each way of growing on two thirds of the examples ``left`` and pruning on the other third."""
     third = np.where(target, np.cumsum(left & target), np.cumsum(left & ~target)) % 3
     for held in (third == number for number in range(3)):
         grown = _grow(examples, target, left & ~held, max_conditions)
-        if conditions := _prune(grown, examples, target, left & held):
-            matched = target[left & _matches(conditions, examples)]
+        conditions = _prune(grown, examples, target, left & held, min_precision)
+        if conditions and (matched := target[left & _matches(conditions, examples)]).mean() >= min_precision:
             # A later test of the same feature and side is stricter, and makes the earlier one idle.
             strictest = {(test.feature, test.above): test for test in conditions}
             yield Rule(tuple(strictest.values()), int(matched.sum()), int((~matched).sum()))
@@ -104,10 +108,9 @@ def learn_rules(
     """
     rules, left = [], np.ones(len(target), bool)
     while len(rules) < max_rules:
-        candidates = _candidates(examples, target, left, max_conditions)
-        precise = [rule for rule in candidates if rule.right >= min_precision * (rule.right + rule.wrong)]
-        if not precise:
+        candidates = list(_candidates(examples, target, left, max_conditions, min_precision))
+        if not candidates:
             break
-        rules.append(max(precise, key=lambda rule: rule.right / (rule.wrong + len(rule.conditions))))
+        rules.append(max(candidates, key=lambda rule: rule.right / (rule.wrong + len(rule.conditions))))
         left &= ~_matches(rules[-1].conditions, examples)
     return rules

@@ -112,7 +112,7 @@ def fit_rules(
     max_training_rows: int = 30_000,
     max_rules: int = 20,
     max_conditions: int = 4,
-    min_precision: float = 0.8,
+    min_precision: float = 0.9,
 ) -> list[Rule]:
     """Learn ordered rejection rules from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
