@@ -2,20 +2,23 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force, made_up
 from tests.llm.made_up import by_id
+from tests.running import session_settings
 from tillstats.llm import queries
 from tillstats.llm.arrays.run_index import RunIndex, suffix_array
 from tillstats.llm.arrays.subtrees import Subtree
 from tillstats.llm.repeated_bytes import remove_repeated_bytes
 from tillstats.llm.repeated_lines import drop_repeated_lines, find_repeated_lines
-from tillstats.llm.repeated_words import remove_repeated_words
+from tillstats.llm.repeated_words import _grouped_suffixes, _prefixes_to_split, remove_repeated_words
 
 repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abracadabra" * 5]), max_size=40).map(b"".join)
 
@@ -68,6 +71,17 @@ def test_repeated_words_match_brute_force(documents, any_layout, size):
         assert removed or text == (corpus[doc_id] or "")
 
 
+def test_a_passage_in_every_piece_is_spread_over_the_tasks(spark, frame, scattered):
+    chance = random.Random(0)
+    bodies = [f"{'the same words ' * 2}{' '.join(made_up.words(chance, 2))} ".encode() for _ in range(900)]
+    pieces = frame([(doc_id, 0, body) for doc_id, body in enumerate(bodies)], "doc_id long, start long, body binary")
+    wider = {"spark.sql.shuffle.partitions": "8", "spark.sql.execution.arrow.maxRecordsPerBatch": "10000"}
+    with session_settings(spark, wider):
+        suffixes = _grouped_suffixes(pieces, _prefixes_to_split(pieces, 4, group_suffixes=100), 4)
+        loads = Counter(row[0] for row in suffixes.select(F.spark_partition_id()).collect())
+    assert loads.total() == 4500 and max(loads.values()) < 700
+
+
 def _corpus_of_lines(rng: random.Random) -> dict:
     stock = ["a", "b", " a\r", "", "twenty characters ok", "a line that is long enough to be deleted alone"]
     texts = ["\n".join(rng.choices(stock, [9, 9, 1, 1, 2, 1], k=rng.randint(1, 40))) for _ in range(40)]

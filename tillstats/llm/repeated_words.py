@@ -35,8 +35,8 @@ from tillstats.llm.pieces import Cutter, sift
 from tillstats.settings import rows_per_task, task_count
 
 MIN_WORDS = 13
-# The most prefixes that are lengthened, which bounds the table that tasks receive. A group that stays larger
-# than a task's memory is sorted on disk and read as several subtrees.
+# Groups are never so small that more prefixes than about this are lengthened, which bounds the table that tasks
+# receive. A group that is larger than a task's memory is sorted on disk and read as several subtrees.
 MAX_SPLIT_PREFIXES = 2_000_000
 
 _SAMPLES_PER_GROUP = 32
@@ -68,20 +68,27 @@ def _prefixes_to_split(pieces: DataFrame, window: int, group_suffixes: int) -> p
 
     They only decide where suffixes are sent, and any choice gives the same result.
     """
+    one_in = max(group_suffixes // _SAMPLES_PER_GROUP, 1)
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Texts.of(batch["body"]).words(NON_SPACE)
-            hashes, at, prefix = words.hashes(), window_starts(words.bounds, window), np.uint64(0)
-            for depth in range(window):
-                prefix = mix(prefix + hashes[at + depth])
-                yield pa.record_batch({"prefix": prefix.view(np.int64)})
+            at = window_starts(words.bounds, window)
+            yield pa.record_batch({"hashes": excerpts(words.hashes(), at, np.full_like(at, window))})
+
+    def common_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = np.uint64(0)
+            for hashes in np.frombuffer(b"".join(batch["hashes"].to_pylist()), np.uint64).reshape(-1, window).T:
+                prefix = mix(prefix + hashes)
+                distinct, counts = np.unique(prefix.view(np.int64), return_counts=True)
+                yield pa.record_batch({"prefix": distinct[counts * one_in > group_suffixes]})
 
-    one_in = max(group_suffixes // _SAMPLES_PER_GROUP, 1)
     sample = pieces.where(F.pmod(F.xxhash64("doc_id", "start"), F.lit(one_in)) == 0).select("body")
-    counts = sample.mapInArrow(prefixes, "prefix bigint").groupBy("prefix").count()
-    common = counts.where(F.col("count") * one_in > group_suffixes).orderBy(F.desc("count")).limit(MAX_SPLIT_PREFIXES)
-    return pd.Index(common.toArrow()["prefix"].to_numpy().view(np.uint64))
+    # Once sorted, the suffixes of a prefix lie together, and all lengths are counted where they lie.
+    in_order = sample.mapInArrow(hash_suffixes, "hashes binary").orderBy("hashes")
+    common = in_order.mapInArrow(common_prefixes, "prefix bigint").toArrow()
+    return pd.Index(np.unique(common["prefix"].to_numpy()).view(np.uint64))
 
 
 def _grouped_suffixes(pieces: DataFrame, split: pd.Index, window: int) -> DataFrame:
