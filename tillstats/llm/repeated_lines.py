@@ -27,7 +27,6 @@ from tillstats.llm.frames import (
     identified,
     one_per_id,
     spans_per_document,
-    store,
     store_outcome,
     store_sized,
     texts_of,
@@ -58,7 +57,7 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
         lambda line, number: F.struct(number.alias("line_no"), F.btrim(line, F.lit(_SPACE)).alias("content")),
     )
     filled = F.posexplode(F.filter(numbered, lambda line: line["content"] != "")).alias("place", "line")
-    lines = store(
+    lines = store_sized(
         identified(documents).select("doc_id", filled).selectExpr(
             "doc_id",
             "place",
@@ -69,7 +68,7 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
         )
     )
     key = ["hash_a", "hash_b"]
-    repeated = summarize(lines, key, copies="count(*)").where("copies > 1")
+    repeated = summarize(lines.frame, key, copies="count(*)").where("copies > 1")
     ids = store_sized(repeated.withColumn("line_id", F.monotonically_increasing_id()))
     return attach(lines, ids, key, "copies", ["doc_id", "place"]).where("line_id IS NOT NULL").drop(*key)
 
@@ -77,8 +76,8 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
 def _doubled(suffixes: DataFrame, reach: int) -> DataFrame:
     """Suffixes with a ``rank`` by their first ``reach`` lines, ranked anew by twice as many."""
     key = ["rank", "next_rank"]
-    paired = store(suffixes.withColumn("next_rank", _ahead("rank", reach)))
-    in_order = summarize(paired, key, copies="count(*)").orderBy(*key)
+    paired = store_sized(suffixes.withColumn("next_rank", _ahead("rank", reach)))
+    in_order = summarize(paired.frame, key, copies="count(*)").orderBy(*key)
     ranks = store_sized(in_order.withColumn("new_rank", F.monotonically_increasing_id()))
     return attach(paired, ranks, key, "copies", ["doc_id", "place"]).drop(*key).withColumnRenamed("new_rank", "rank")
 
@@ -126,15 +125,16 @@ def _interval_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _later_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Per document that has any, the overlapping ``spans`` of line numbers that repeat an earlier run."""
     key = ["rank", "next_rank"]
-    suffixes = store(_ranked_suffixes(_repeated_lines(documents), min_lines, min_chars))
-    earliest = summarize(suffixes, key, copies="count(*)", first="min(struct(doc_id, line_nos, line_ids, needed))")
+    suffixes = store_sized(_ranked_suffixes(_repeated_lines(documents), min_lines, min_chars))
+    first = "min(struct(doc_id, line_nos, line_ids, needed))"
+    earliest = summarize(suffixes.frame, key, copies="count(*)", first=first)
     entries = store_sized(earliest.select(*key, "copies", "first.*"))
 
     suffix_array = entries.frame.repartitionByRange(*key).sortWithinPartitions(*key)
     within_intervals = upheld(suffix_array.mapInArrow(_interval_claims, CLAIMS), "doc_id", "start")
     firsts = entries.frame.selectExpr(*key, "copies", "doc_id AS first_doc", "line_nos[0] AS first_line")
-    whole = suffixes.selectExpr(*key, "doc_id", "line_nos[0] AS start", "array_max(line_nos) + 1 AS end")
-    collapsed = attach(whole, entries.derived(firsts), key, "copies")
+    whole = suffixes.frame.selectExpr(*key, "doc_id", "line_nos[0] AS start", "array_max(line_nos) + 1 AS end")
+    collapsed = attach(suffixes.derived(whole), entries.derived(firsts), key, "copies")
     later = collapsed.where("doc_id != first_doc OR start != first_line").select("doc_id", "start", "end")
     return spans_per_document(within_intervals.union(later))
 
@@ -154,7 +154,7 @@ def _with_deletions(documents: DataFrame, min_lines: int, min_chars: int) -> tup
     joined, name = with_findings(documents, runs)
     # Otherwise a filter on the result is pushed below it, and every text is rewritten twice.
     delete = F.arrow_udf(_delete_lines, f"n_lines bigint, spans {SPANS}, text string").asNondeterministic()
-    return joined.withColumn(name, delete(F.col("text"), F.col(name)["spans"])), name
+    return joined.withColumn(name, delete(F.col("text").cast("string"), F.col(name)["spans"])), name
 
 
 def find_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
