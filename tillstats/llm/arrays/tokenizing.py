@@ -67,7 +67,7 @@ def _ends_solid(texts: Texts) -> np.ndarray:
     return texts.mask(_IS_PRINTABLE) | np.roll(texts.mask(_IS_LEAD), 1)
 
 
-def _words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+def _words(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut at places that no token spans and no token looks across, and where each text's words begin."""
     breaks = texts.mask(_IS_BREAK) & np.roll(_ends_solid(texts), 1)
     marks = texts.mask(_IS_MARK) & np.roll(texts.mask(_IS_LETTER), 1)
@@ -76,7 +76,7 @@ def _words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     opens = np.append(np.delete(breaks | marks | lines, separators), True)
     opens[bounds] = True
     cuts = np.flatnonzero(opens)
-    return binary_array(np.delete(texts.data, separators), cuts), np.searchsorted(cuts, bounds)
+    return binary_array(np.delete(texts.data, separators), cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
 class Encoder:
@@ -118,8 +118,11 @@ class Encoder:
             yield from ((rows, *self._ids(column[rows].to_pylist())) for rows, _ in slices(column, max_bytes))
             return
         parts = [(rows, *_words(texts)) for rows, texts in slices(column, max_bytes)]
-        words = pa.concat_arrays([words for _, words, _ in parts]).dictionary_encode()
-        table, firsts, sizes = self._look_up(words.dictionary)
-        kinds = np.split(words.indices.to_numpy(), np.cumsum([bounds[-1] for *_, bounds in parts]))
-        for (rows, _, bounds), own in zip(parts, kinds):
-            yield rows, table[expand(firsts[own], sizes[own])], np.diff(bounds_of(sizes[own])[bounds])
+        distinct = pa.concat_arrays([words.dictionary for _, words, _ in parts]).dictionary_encode()
+        numbers = np.split(distinct.indices.to_numpy(), np.cumsum([len(words.dictionary) for _, words, _ in parts]))
+        # Arrow would keep what its hash tables took, although only NumPy allocates from here on.
+        pa.default_memory_pool().release_unused()
+        table, firsts, sizes = self._look_up(distinct.dictionary)
+        for (rows, words, bounds), own in zip(parts, numbers):
+            kinds = own[words.indices.to_numpy()]
+            yield rows, table[expand(firsts[kinds], sizes[kinds])], np.diff(bounds_of(sizes[kinds])[bounds])

@@ -29,7 +29,7 @@ DOCUMENTS_PER_SHARD = 8192
 MAX_SHARDS = 100_000
 
 _SAMPLES_PER_SHARD = 64
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 20
 _SEQUENCES = """
     sequence_id bigint, length bigint, padding bigint, token_ids binary,
     pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>
