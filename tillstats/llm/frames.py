@@ -53,7 +53,8 @@ def unused_name(frame: DataFrame, name: str) -> str:
 def with_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """``documents`` with their row of ``findings``, or null, as one more struct column; and its name."""
     name = unused_name(documents, "finding")
-    packed = findings.select(F.struct(*findings.columns).alias(name))
+    # Findings grow with the corpus, and their compressed files understate them, so they are never broadcast.
+    packed = findings.select(F.struct(*findings.columns).alias(name)).hint("merge")
     return documents.join(packed, F.col("doc_id") == F.col(name)["doc_id"], "left"), name
 
 
