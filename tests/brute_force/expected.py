@@ -113,6 +113,48 @@ def sales_history_merge(tables):
         )
 
 
+def rows_by_source(tables):
+    """The readable rows of each source in order, each after the id by which that source knows it."""
+    current = sorted((uploads[-1] for uploads in tables.store_days.values()), key=lambda upload: upload["file_id"])
+    listed = {
+        "ventas": [(row["row_no"], row) for row in tables.raw],
+        "ventas_csv": [(row["file_id"], row) for row in tables.exports[0]],
+        "reportes_csv": [(upload["file_id"], row) for upload in current for row in upload["rows"]],
+        "ventas_feed": [(row["message_id"], row) for row in tables.rows("ventas_feed")],
+    }
+    return {source: sorted(rows, key=lambda pair: pair[0]) for source, rows in listed.items()}
+
+
+def consolidate_sales(tables):
+    first = {}
+    for source, rows in rows_by_source(tables).items():
+        for source_id, row in rows:
+            if is_valid(row):
+                first.setdefault(identity(row), (source, source_id, cleaned_row(row)))
+    for row_no, (source, source_id, sale) in enumerate(first.values(), 1):
+        yield _row("row_no source_table source_id", row_no, source, source_id) | {name: sale[name] for name in COLUMNS}
+
+
+def analysis_run_log(tables):
+    (read, rejected), valid = tables.exports, load_sales_csv(tables)
+    loaded = Tables(tables.folder, [{**row, "row_no": row_no} for row_no, row in enumerate(valid)])
+    counts = {
+        ("load", "rejected_lines"): len(rejected),
+        ("load", "rows_read"): len(read),
+        ("load", "rows_valid"): len(valid),
+        ("load", "invalid_rows"): len(read) - len(valid),
+        ("preprocess", "duplicate_rows"): len(valid) - len(loaded.cleaned),
+        ("preprocess", "invalid_rows"): 0,
+        ("preprocess", "discounts_filled"): loaded.cleaned.porcentaje_descuento.isna().sum(),
+        ("preprocess", "no_birth_date"): loaded.cleaned.fecha_nacimiento.isna().sum(),
+        ("preprocess", "kept_rows"): len(loaded.prepared),
+        ("hypotheses", "stores_excluded"): _h4(loaded.prepared)["stores_excluded"],
+        ("model", "features_dropped"): len(loaded.model.dropped),
+        ("series", "days_filled"): series.filled_days(loaded.prepared).is_filled.sum(),
+    }
+    return [_row("stage item n", *key, n) for key, n in counts.items()]
+
+
 def daily_totals_reconcile(tables):
     sides = [
         {key: _row("n_rows total_units total_amount", len(s), s.unidades.sum(), _amounts(s).sum()) for key, s in groups}

@@ -209,12 +209,12 @@ class Tables:
 
     @cached_property
     def uploads(self):
-        """Each upload, oldest first, with its ``header``, cleaned ``sales`` and ``rejections``."""
+        """Each upload, oldest first, with its ``header``, readable ``rows``, cleaned ``sales`` and ``rejections``."""
         uploads = sorted(self.rows("reportes_csv"), key=lambda upload: (upload["received_at"], upload["file_id"]))
         for upload in uploads:
             lines = re.split("\r?\n", upload["file_bytes"].decode("latin-1"))
             rows, upload["rejections"] = parse_file(list(enumerate(lines, 1)))
-            upload |= {"header": lines[0], "sales": clean(rows, "line_no")}
+            upload |= {"header": lines[0], "rows": rows, "sales": clean(rows, "line_no")}
         return uploads
 
     @cached_property

@@ -98,6 +98,19 @@ def test_stages_and_attempts_record_their_seconds(drilled):
     assert 0 < min(seconds.values()) and seconds.pop("report") > sum(seconds.values())
 
 
+def test_a_failed_attempt_keeps_its_counts_and_the_next_completes_them(spark, odd, drilled):
+    prepared, stopped = (
+        json.loads((drilled[0] / f"attempt-0001/{name}.json").read_text("utf-8")) for name in ("preprocess", "series")
+    )
+    assert prepared["counts"]["kept_rows"] == len(odd.prepared)
+    assert sum(prepared["counts"].values()) - prepared["counts"]["discounts_filled"] == len(odd.raw)
+    assert "recovery drill" in stopped["error"] and "counts" not in stopped
+
+    counts = Analysis(spark, SALES.path(odd.folder), str(drilled[0])).counts().collect()
+    assert {item: n for stage, item, n in counts if stage == "preprocess"} == prepared["counts"]
+    assert ("series", "days_filled", sum(day["is_filled"] for day in expected.daily_sales_filled(odd))) in counts
+
+
 def test_every_chart_has_its_table(spark, drilled):
     charts = {
         "attempt-0001/explore": ["histograms", "densities", "boxes", "correlation"],

@@ -11,7 +11,7 @@ SPLITTING = """
     load_sales_csv preprocess_sales missingness_tests sku_price_outliers describe_amount_by_group level_frequencies
     channel_store_crosstab amount_average_ranks measure_histograms measure_densities amount_box_statistics
     correlations_by_store channel_amount_tests hypotheses_by_month store_vs_rest_tests residual_qq_points
-    store_file_reports
+    store_file_reports consolidate_sales
 """.split()
 
 

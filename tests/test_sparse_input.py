@@ -27,6 +27,7 @@ ROWS_WITHOUT_SALES = {
     "daily_totals_reconcile": 0,
     "sales_history_merge": 0,
     "store_files_upsert": 0,
+    "consolidate_sales": 0,
     "stream_store_daily_totals": 0,
 }
 
@@ -107,3 +108,13 @@ def test_measures_without_any_value_stay_null(spark, tmp_path):
     sales = [made_up.sale(boleta=i, porcentaje_descuento=None, fecha=None, codigo_cliente=None) for i in range(3)]
     prepared = QUERIES["preprocess_sales"](spark, made_up.write_sales(tmp_path, sales)).collect()
     assert [row[-7:] for row in prepared] == [(False, 0, 0, None, 0, None, None)] * 3
+
+
+@pytest.mark.parametrize(("extra_amount", "is_mcar"), [(0.0, True), (500.0, False)])
+def test_without_any_discount_the_other_measures_judge_missing_birth_dates(spark, tmp_path, extra_amount, is_mcar):
+    dated = [made_up.sale(porcentaje_descuento=None, monto_aplicado=100.0 + i) for i in range(8)]
+    undated = [row | {"fecha_nacimiento": None, "monto_aplicado": row["monto_aplicado"] + extra_amount} for row in dated]
+    tests = QUERIES["missingness_tests"](spark, made_up.write_sales(tmp_path, dated + undated))
+    found = {row.measure: row for row in tests.collect() if row.missing_column == "fecha_nacimiento"}
+    assert found["porcentaje_descuento"][2:8] == (8, 8, None, None, None, is_mcar)
+    assert (found["monto_aplicado"].differs, found["unidades"].p_value) == (not is_mcar, 1)

@@ -5,7 +5,7 @@ Every run into an output folder is a numbered attempt::
     resultados.txt               the report of the latest attempt
     attempt-0001/plan.json       the stages that the attempt set out to run
     attempt-0001/<stage>/        a stage's result tables
-    attempt-0001/<stage>.json    its outcome and seconds, written only after all its tables
+    attempt-0001/<stage>.json    its outcome, counts or error, and seconds, written only after all its tables
     attempt-0001/report.jsonl    the numbered lines of the attempt's report
     attempt-0001/report.json     the stages that the report shows, and the attempt's seconds
 
@@ -29,7 +29,7 @@ from tillstats.plans.model_diagnostics import run_model_training
 from tillstats.plans.preprocessing import run_preprocessing
 from tillstats.plans.series import run_chain_series
 from tillstats.plans.text_report import SECTIONS, Line, report_lines
-from tillstats.schema import AGE
+from tillstats.schema import AGE, BIRTH_DATE, DISCOUNT
 from tillstats.session import concurrently, small_frame
 from tillstats.settings import DEFAULT_SEED, checked_seed
 from tillstats.sources.delimited import Exports
@@ -41,7 +41,30 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = "resultados.txt"
 
-Stage = Callable[["Analysis", ResultFolder], object]
+Counts = dict[str, int]
+# A stage stores its tables, and may return counts of what it read, removed and filled for the run's record.
+Stage = Callable[["Analysis", ResultFolder], Counts | None]
+
+
+def _load_stage(analysis: "Analysis", results: ResultFolder) -> Counts:
+    run_load(analysis.exports(), results)
+    counts = ("rejected_lines", "rows_read", "rows_valid", "rows_read - rows_valid AS invalid_rows")
+    return results.read("summary").selectExpr(*counts).first().asDict()
+
+
+def _preprocess_stage(analysis: "Analysis", results: ResultFolder) -> Counts:
+    run_preprocessing(analysis.raw_sales(), results)
+    (cleaning,), (fills,), tests = concurrently(
+        analysis.spark, *(results.read(name).collect for name in ("counts", "fills", "missingness"))
+    )
+    missing = {test.missing_column: test.n_missing for test in tests}
+    return {
+        "duplicate_rows": cleaning.duplicate_rows,
+        "invalid_rows": cleaning.invalid_rows,
+        "discounts_filled": 0 if fills.discount_fill is None else missing[DISCOUNT],
+        "no_birth_date": missing[BIRTH_DATE],
+        "kept_rows": cleaning.kept_rows - missing[BIRTH_DATE],
+    }
 
 
 def _explore_stage(analysis: "Analysis", results: ResultFolder) -> None:
@@ -49,15 +72,22 @@ def _explore_stage(analysis: "Analysis", results: ResultFolder) -> None:
     run_exploration(analysis.prepared_sales(), measures, analysis.amount_counts(), results)
 
 
-def _hypotheses_stage(analysis: "Analysis", results: ResultFolder) -> None:
+def _hypotheses_stage(analysis: "Analysis", results: ResultFolder) -> Counts:
     run_hypotheses(analysis.prepared_sales(), analysis.amount_counts(), results, analysis.seed)
+    return {"stores_excluded": results.read("h4").first().stores_excluded}
 
 
-def _model_stage(analysis: "Analysis", results: ResultFolder) -> None:
+def _model_stage(analysis: "Analysis", results: ResultFolder) -> Counts:
     discount_fill = analysis.table("preprocess", "fills").first().discount_fill
     age_fill = analysis.table("preprocess", "scaling").where(f"measure = '{AGE}'").first().fill_median
     encoding = Encoding.of(analysis.amount_counts(), discount_fill, age_fill)
     run_model_training(analysis.prepared_sales(), encoding, results, analysis.seed)
+    return {"features_dropped": results.read("collinearity").where("NOT kept").count()}
+
+
+def _series_stage(analysis: "Analysis", results: ResultFolder) -> Counts:
+    run_chain_series(analysis.prepared_sales(), results)
+    return {"days_filled": results.read("summary").first().n_filled}
 
 
 def _slices_stage(analysis: "Analysis", results: ResultFolder) -> None:
@@ -65,12 +95,12 @@ def _slices_stage(analysis: "Analysis", results: ResultFolder) -> None:
 
 
 STAGES: dict[str, Stage] = {
-    "load": lambda analysis, results: run_load(analysis.exports(), results),
-    "preprocess": lambda analysis, results: run_preprocessing(analysis.raw_sales(), results),
+    "load": _load_stage,
+    "preprocess": _preprocess_stage,
     "explore": _explore_stage,
     "hypotheses": _hypotheses_stage,
     "model": _model_stage,
-    "series": lambda analysis, results: run_chain_series(analysis.prepared_sales(), results),
+    "series": _series_stage,
     "slices": _slices_stage,
 }
 _PREREQUISITES = ("load", "preprocess")
@@ -84,7 +114,7 @@ class Analysis:
     """The analysis of one input into one output folder.
 
     ``input_path`` is a Latin-1 delimited file or a folder of them. A path that ends in ``.parquet``
-    is a table instead: either of such files' lines, or of typed sales, which need no load stage.
+    is a table instead: either of such files' lines, or of typed or consolidated sales, which need no load stage.
     After an attempt, ``report`` has its lines: ``line_no``, ``section`` and ``line_text``.
     """
 
@@ -153,6 +183,16 @@ class Analysis:
         schema = "attempt int, stage_no int, stage string, status string, in_report boolean, prepared_rows bigint"
         return small_frame(self.spark, rows, schema)
 
+    def counts(self) -> DataFrame:
+        """What the finished stages of the latest attempt counted, as stored: ``stage``, ``item`` and ``n``."""
+        rows = [
+            (name, item, n)
+            for attempt in self._attempts()[-1:]
+            for name in self._recorded(attempt, "plan")["stages"]
+            for item, n in self._recorded(attempt, name).get("counts", {}).items()
+        ]
+        return small_frame(self.spark, rows, "stage string, item string, n bigint")
+
     def stored_report(self) -> Iterator[Line]:
         """The report on whichever stages have been finished for this input and seed. No stage is run."""
         identity = self._identity()
@@ -178,20 +218,17 @@ class Analysis:
         results, started = self._folder(attempt, name), time.monotonic()
         try:
             with scratch_scope(self.spark):
-                stage(self, results)
+                counts = stage(self, results) or {}
         except Exception as error:
             log.exception("Stage %s failed; the finished stages are kept", name)
             self._record(attempt, name, {**identity, "status": "failed", "error": repr(error), **_since(started)})
             raise
         self.results[name] = results
-        outcome = {"status": "computed", "prepared_rows": self._prepared_rows(attempt, name), **_since(started)}
+        prepared_rows = self._recorded(attempt, "preprocess").get("prepared_rows", counts.get("kept_rows"))
+        outcome = {"status": "computed", "prepared_rows": prepared_rows, "counts": counts, **_since(started)}
         self._record(attempt, name, {**identity, **outcome})
-        log.info("Stage %s took %.1f s", name, outcome["seconds"])
-
-    def _prepared_rows(self, attempt: str, stage: str) -> int | None:
-        if stage == "preprocess":
-            return self.table("preprocess", "channels").selectExpr("nvl(sum(n_rows), 0)").first()[0]
-        return self._recorded(attempt, "preprocess").get("prepared_rows")
+        listed = "".join(f"; {item} {n}" for item, n in counts.items())
+        log.info("Stage %s took %.1f s%s", name, outcome["seconds"], listed)
 
     def _write_report(self, attempt: str, started: float) -> None:
         path = f"{self.output_dir}/{attempt}/report.jsonl"

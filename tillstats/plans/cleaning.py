@@ -2,6 +2,9 @@
 
 A sale has no key. Two rows are the same sale if they agree in all fifteen columns as they arrived,
 where null equals null and NaN and the infinities count as null.
+
+A consolidated table is clean already and is taken as it is. Looking for repeats in it would merge
+sales that differed only in a spelling.
 """
 
 import logging
@@ -22,6 +25,7 @@ from tillstats.schema import (
     ROW_NO,
     SALE_COLUMNS,
     SKU,
+    SOURCE_TABLE,
     STORE,
     TIME,
     UNITS,
@@ -38,6 +42,12 @@ FINGERPRINT_DDL = ", ".join(f"{name} bigint" for name in FINGERPRINT)
 _NORMALIZERS = {TIME: parse_local_time, CHANNEL: normalize_label, BIRTH_DATE: parse_date}
 
 
+def is_consolidated(sales: DataFrame) -> bool:
+    """Whether ``sales`` name their source and have their times parsed, as a consolidation leaves them."""
+    kinds = dict(sales.dtypes)
+    return SOURCE_TABLE in kinds and kinds.get(TIME) == "timestamp_ntz"
+
+
 def valid_sales(raw: DataFrame) -> DataFrame:
     """The rows with positive units and a positive, finite amount."""
     return raw.where(IS_VALID)
@@ -76,6 +86,8 @@ def normalized(sales: DataFrame) -> DataFrame:
 
 def cleaned_sales(raw: DataFrame, columns: Sequence[str] = SALE_COLUMNS, key: str = ROW_NO) -> DataFrame:
     """One normalised row per distinct valid sale, with ``columns`` and the lowest ``key`` of its copies."""
+    if is_consolidated(raw):
+        return raw.select(key, *columns)
     first_copies = distinct_sales(valid_sales(raw), columns, **{key: f"min({key})"})
     return normalized(first_copies.select(key, *columns))
 
@@ -89,7 +101,10 @@ def repeated_sales(raw: DataFrame) -> DataFrame:
 
 def clean_and_count(raw: DataFrame, store: Callable[[DataFrame], DataFrame], results: ResultFolder) -> DataFrame:
     """``store`` the cleaned sales. Log and write the ``counts`` of rows read, repeated, invalid and kept on the way."""
-    sales = distinct_sales(raw, SALE_COLUMNS, row_no=f"min({ROW_NO})", copies="count(*)")
+    if is_clean := is_consolidated(raw):
+        sales = derive(raw, copies="1L")
+    else:
+        sales = distinct_sales(raw, SALE_COLUMNS, row_no=f"min({ROW_NO})", copies="count(*)")
     counts = {
         "rows_read": "nvl(sum(copies), 0)",
         "duplicate_rows": "nvl(sum(copies - 1), 0)",
@@ -97,8 +112,8 @@ def clean_and_count(raw: DataFrame, store: Callable[[DataFrame], DataFrame], res
         "kept_rows": f"count_if({IS_VALID})",
     }
     observation = Observation()
-    observed = sales.observe(observation, *named(**counts))
-    stored = store(normalized(valid_sales(observed).select(ROW_NO, *SALE_COLUMNS)))
+    kept = valid_sales(sales.observe(observation, *named(**counts))).select(ROW_NO, *SALE_COLUMNS)
+    stored = store(kept if is_clean else normalized(kept))
     log.info("Cleaning: %s", observation.get)
     schema = ", ".join(f"{name} bigint" for name in counts)
     results.write("counts", small_frame(raw.sparkSession, [[observation.get[name] for name in counts]], schema))

@@ -177,7 +177,8 @@ def missingness(cleaned: DataFrame, discount_fill: float | None) -> DataFrame:
     """Whether sales that lack a discount or birth date differ from the others, by Mann-Whitney tests.
 
     If no measure differs, the values look missing completely at random (``is_mcar``), and filling or
-    dropping them should bias nothing. There is no test with under five rows on either side.
+    dropping them should bias nothing. There is no test with under five rows on either side, and none on
+    the discount if no sale has one; the other measures then decide.
     """
     keys = ["missing_column", "measure", "treatment"]
     tests = [(column, name, treatment) for column, (treatment, measures) in _MISSINGNESS.items() for name in measures]
@@ -192,13 +193,14 @@ def missingness(cleaned: DataFrame, discount_fill: float | None) -> DataFrame:
     results = mann_whitney(observations.unionByName(every_test), "value", F.col("is_missing"), keys)
 
     testable = f"least(n_a, n_b) >= {MIN_ROWS_FOR_MISSINGNESS}"
+    tested = testable if discount_fill is not None else f"{testable} AND measure != {text(DISCOUNT)}"
     figures = named(
         n_missing="n_a",
         n_present="n_b",
-        u=f"if({testable}, u, NULL)",
-        p_value=f"if({testable}, p_value, NULL)",
-        differs=f"if({testable}, {rejects()}, NULL)",
-        is_mcar=f"if({testable}, NOT bool_or({rejects()}) OVER (PARTITION BY missing_column), NULL)",
+        u=f"if({tested}, u, NULL)",
+        p_value=f"if({tested}, p_value, NULL)",
+        differs=f"if({tested}, {rejects()}, NULL)",
+        is_mcar=f"if({testable}, NOT bool_or({tested} AND {rejects()}) OVER (PARTITION BY missing_column), NULL)",
     )
     return results.select("missing_column", "measure", *figures, "treatment")
 

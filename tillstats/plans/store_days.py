@@ -19,6 +19,17 @@ STORE_DAY = ("report_store", "report_day")
 _FILE_DDL = "report_store bigint, report_day date, file_id bigint"
 
 
+def _latest_files(uploads: DataFrame) -> DataFrame:
+    """Per store day, the ``received_at`` and ``file_id`` of its last file with any content, as ``offered``."""
+    accepted = uploads.where(f"NOT {IS_EMPTY}").withColumnRenamed("local_id", "report_store")
+    return summarize(accepted, STORE_DAY, offered="max(struct(received_at, file_id))")
+
+
+def current_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads that no later file of the same store and day replaces. Zero-byte files are never current."""
+    return uploads.join(_latest_files(uploads).select("offered.file_id"), "file_id", "left_semi")
+
+
 class StoreDayTable:
     """The sales of each store day's current file: the last received, and then the highest ``file_id``.
 
@@ -62,8 +73,7 @@ class StoreDayTable:
         self.current_files.upsert(self.current_files.next_batch_id(), derive(newer, sales_batch=f"{batch_id}L"))
 
     def _newer_files(self, uploads: DataFrame) -> DataFrame:
-        accepted = uploads.where(f"NOT {IS_EMPTY}").withColumnRenamed("local_id", "report_store")
-        offered = materialize(summarize(accepted, STORE_DAY, offered="max(struct(received_at, file_id))"))
+        offered = materialize(_latest_files(uploads))
         held = self.current_files.read(keys_of=offered).select(*STORE_DAY, *named(held="struct(received_at, file_id)"))
         newer = offered.join(held, list(STORE_DAY), "left").where("held IS NULL OR offered > held")
         return newer.select(*STORE_DAY, "offered.*")

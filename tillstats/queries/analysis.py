@@ -52,6 +52,11 @@ def explore_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def _analysed_exports(spark: SparkSession, data_dir: str, job: str, output_dir: str | None, seed: int) -> Analysis:
+    source = EXPORT_LINES.path(data_dir) if EXPORT_LINES.is_in(spark, data_dir) else data_dir
+    return analyse(spark, source, ResultFolder.for_job(spark, job, output_dir).path, seed)
+
+
 def full_analysis_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -59,9 +64,7 @@ def full_analysis_run(
 
     If ``data_dir`` holds no tables, it is read as Latin-1 text files.
     """
-    source = EXPORT_LINES.path(data_dir) if EXPORT_LINES.is_in(spark, data_dir) else data_dir
-    output_dir = ResultFolder.for_job(spark, "full_analysis_run", output_dir).path
-    run = analyse(spark, source, output_dir, seed)
+    run = _analysed_exports(spark, data_dir, "full_analysis_run", output_dir, seed)
 
     def figures(section: str, name: str, *columns: str, where: str = "true", **formulas: str) -> DataFrame:
         return _metrics(run.table(section, name).where(where), {"section": text(section)}, *columns, **formulas)
@@ -87,6 +90,16 @@ def full_analysis_run(
     )
 
 
+def analysis_run_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """What the stages of the whole analysis of the exports read, removed and filled, from the run's stored record.
+
+    Stages that are finished in ``output_dir`` are not run again. The record there also has their seconds.
+    """
+    return _analysed_exports(spark, data_dir, "analysis_run_log", output_dir, seed).counts()
+
+
 def analysis_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstats.functions.formulas import named
 from tillstats.plans import loading
+from tillstats.plans.consolidation import CONSOLIDATED_SALES, run_consolidation
 from tillstats.plans.history import SalesHistory, reconcile_with_feed
 from tillstats.plans.store_days import StoreDayTable, arrival_batches
 from tillstats.schema import ROW_NO, STORE
@@ -75,6 +76,18 @@ def sales_history_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     return history.daily_totals.read()
 
 
+def consolidate_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each valid sale of the history, the exports, the current store files and the feed once, with its origin.
+
+    The table is stored as ``sales.parquet``, which the whole analysis takes as input. Beside it are the lines and
+    files that could not be read, and what became of the rows of each source.
+    """
+    results = ResultFolder.for_job(spark, "consolidate_sales", output_dir)
+    history, lines, uploads, messages = (table.read(spark, data_dir) for table in (SALES, EXPORT_LINES, UPLOADS, FEED))
+    run_consolidation(history, Exports.of_table(lines), uploads, messages, results)
+    return results.read(CONSOLIDATED_SALES)
+
+
 def daily_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store, day and total on which the history and the feed disagree. Logs whether they are identical."""
     found = materialize_sized(reconcile_with_feed(SALES.read(spark, data_dir), FEED.read(spark, data_dir)))

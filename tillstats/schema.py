@@ -2,6 +2,8 @@
 
 ROW_NO = "row_no"
 MESSAGE_ID = "message_id"
+SOURCE_TABLE = "source_table"
+SOURCE_ID = "source_id"
 
 TIME = "fecha"
 CHANNEL = "canal"
