@@ -11,6 +11,7 @@ from tests.comparing import records
 from tests.llm import made_up
 from tillstats.llm import licenses, near_duplicates, packing, queries, repeated_lines, toxicity
 from tillstats.llm.decontamination import decontaminate, find_contamination
+from tillstats.llm.frames import labelled_sample
 from tillstats.llm.quality import assess, drop_rejected, fit_rules
 from tillstats.llm.repeated_bytes import remove_repeated_bytes
 from tillstats.llm.repeated_words import remove_repeated_words
@@ -91,6 +92,14 @@ def test_filters_pass_other_columns_through(on_odd_rows, name):
     assert Counter(tuple(row.values()) for row in rows) == Counter(expected)
 
 
+def test_the_training_sample_stays_bounded_when_ids_repeat(documents, frame):
+    repeated = documents([(number % 10, f"text {number:03d}") for number in range(300)])
+    labels = frame([(doc_id, doc_id % 2) for doc_id in range(10)], "doc_id long, toxic int")
+    sample = labelled_sample(repeated, labels, "toxic", max_rows=4).collect()
+    assert len(sample) == len({row.doc_id for row in sample}) == 4
+    assert all((row.text, row.label) == (f"text {290 + row.doc_id}", row.doc_id % 2 == 1) for row in sample)
+
+
 def test_packing_takes_every_row(on_odd_rows):
     pieces = on_odd_rows["packing"].result()
     firsts = [piece for piece in pieces if piece["start"] == 0]

@@ -84,12 +84,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     """``doc_id``, ``text`` and a boolean ``label`` of at most ``max_rows`` labelled documents.
 
     They are chosen by a hash of the id, so the choice is the same under any partitioning. Null labels are
-    ignored, and a document with several labels takes the highest.
+    ignored, and a document with several labels takes the highest. Rows that share an id count as one, so the bound
+    holds however often an id repeats.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg((F.max(label).cast("int") > 0).alias("label"))
     present = store_sized(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
     chosen = sample_rows(present.frame, "doc_id", max_rows, total=present.rows).select("doc_id", "label")
-    return texts_of(documents).join(F.broadcast(chosen), "doc_id")
+    return one_per_id(texts_of(documents).join(F.broadcast(chosen), "doc_id"))
 
 
 @contextmanager
