@@ -112,9 +112,9 @@ def test_measures_without_any_value_stay_null(spark, tmp_path):
 
 @pytest.mark.parametrize(("extra_amount", "is_mcar"), [(0.0, True), (500.0, False)])
 def test_without_any_discount_the_other_measures_judge_missing_birth_dates(spark, tmp_path, extra_amount, is_mcar):
-    dated = [made_up.sale(porcentaje_descuento=None, monto_aplicado=100.0 + i) for i in range(8)]
-    undated = [row | {"fecha_nacimiento": None, "monto_aplicado": row["monto_aplicado"] + extra_amount} for row in dated]
-    tests = QUERIES["missingness_tests"](spark, made_up.write_sales(tmp_path, dated + undated))
+    sales = [made_up.sale(porcentaje_descuento=None, monto_aplicado=100.0 + i) for i in range(8)]
+    sales += [row | {"fecha_nacimiento": None, "monto_aplicado": row["monto_aplicado"] + extra_amount} for row in sales]
+    tests = QUERIES["missingness_tests"](spark, made_up.write_sales(tmp_path, sales))
     found = {row.measure: row for row in tests.collect() if row.missing_column == "fecha_nacimiento"}
     assert found["porcentaje_descuento"][2:8] == (8, 8, None, None, None, is_mcar)
     assert (found["monto_aplicado"].differs, found["unidades"].p_value) == (not is_mcar, 1)
