@@ -84,9 +84,20 @@ def repeated_words(corpus: dict, size: int = 13) -> dict:
     return found
 
 
-def repeated_lines(corpus: dict, min_lines: int = 8, min_chars: int = 40) -> dict:
+def common_lines(corpus: dict, min_documents: int) -> set:
+    holders, at_edge, inside = Counter(), Counter(), Counter()
+    for text in corpus.values():
+        lines = [content for line in (text or "").split("\n") if (content := line.strip(" \t\v\f\r"))]
+        holders.update(set(lines))
+        at_edge.update(lines[:2] + lines[2:][-2:])
+        inside.update(lines[2:-2])
+    shared = (line for line, count in holders.items() if count >= min_documents)
+    return {line for line in shared if re.search(r"\s", line) or at_edge[line] > inside[line]}
+
+
+def repeated_lines(corpus: dict, min_lines: int = 8, min_chars: int = 40, min_documents: int = 10) -> dict:
     """Follows every run to its full length in a trie of all earlier suffixes."""
-    trie, found = {}, {}
+    trie, found, common = {}, {}, common_lines(corpus, min_documents)
     for doc_id in sorted(corpus):
         lines, removed = (corpus[doc_id] or "").split("\n"), set()
         filled = [(number, content) for number, line in enumerate(lines) if (content := line.strip(" \t\v\f\r"))]
@@ -96,7 +107,8 @@ def repeated_lines(corpus: dict, min_lines: int = 8, min_chars: int = 40) -> dic
                 if content in node:
                     run.append((number, content))
                 node = node.setdefault(content, {})
-            if run and (len(run) >= min_lines or sum(len(content) for _, content in run) >= min_chars):
+            contents = [content for _, content in run]
+            if run and (len(run) >= min_lines or sum(map(len, contents)) >= min_chars or common.intersection(contents)):
                 removed.update(range(run[0][0], run[-1][0] + 1))
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         found[doc_id] = len(lines), len(removed), spans(removed), kept

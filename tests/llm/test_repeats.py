@@ -96,12 +96,36 @@ def test_repeated_lines_match_runs_followed_to_their_ends(documents, scattered,
     assert found == brute_force.repeated_lines(corpus, min_lines, min_chars)
 
 
+def test_runs_are_judged_by_length_where_no_line_is_common(documents, scattered):
+    corpus = _corpus_of_lines(random.Random(8))
+    found = by_id(find_repeated_lines(documents(corpus), min_documents=1000), "n_lines", "n_removed", "spans", "text")
+    assert found == brute_force.repeated_lines(corpus, min_documents=1000) != brute_force.repeated_lines(corpus)
+
+
 def test_short_lines_go_only_as_part_of_a_run(documents):
     footer = "Subscribe to our newsletter for more of this"
     corpus = {1: f"Yes.\nFirst.\n{footer}\nTop", 2: f"Yes.\nSecond.\n{footer}\n\nTop", 3: f"{footer}\n", 4: None}
     assert by_id(drop_repeated_lines(documents(corpus)), "text") == {1: corpus[1], 2: "Yes.\nSecond.", 4: None}
 
 
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(documents, any_layout):
+    corpus = {number: f"Story {number}\nAll rights reserved." for number in range(300)}
+    expected = {number: f"Story {number}" for number in corpus} | {0: corpus[0]}
+    assert by_id(drop_repeated_lines(documents(corpus)), "text") == expected
+
+
+def test_short_boilerplate_is_told_from_chance_repeats(documents):
+    def page(number, header=(), middle=()):
+        return "\n".join([*header, f"a{number}", f"b{number}", "Yes.", f"c{number}", *middle, f"d{number}"])
+
+    spared = {number: page(number, middle=["In nine texts"]) for number in range(9)}
+    spared[9] = "\n".join(f"verse {number}\nIn one text" for number in range(30))
+    headed = {number: page(number, header=["Advertisement"]) for number in range(10, 20)}
+    broken = {number: page(number, middle=["In ten texts"]) for number in range(20, 30)}
+    expected = spared | {number: page(number) for number in range(10, 30)} | {10: headed[10], 20: broken[20]}
+    assert by_id(drop_repeated_lines(documents(spared | headed | broken)), "text") == expected
+
+
 def test_the_byte_query_matches_brute_force(spark, data_dir):
     expected = brute_force.repeated_bytes(made_up.stored(data_dir, "documents"))
     assert by_id(queries.repeated_byte_spans(spark, data_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == {

@@ -1,7 +1,9 @@
 """Line dedup: a suffix array over line ids, built by distributed prefix doubling.
 
 A run of lines that also stands earlier in the corpus is deleted if it has at least ``min_lines`` lines or
-``min_chars`` characters. So boilerplate goes, and a short line that recurs by chance stays.
+``min_chars`` characters, or holds a *common* line: one that ``min_documents`` documents share, however short.
+Single words recur by chance in any large corpus, so they are common only if most of their copies are also headers
+or footers, among a text's first or last two lines. So boilerplate goes, and a short line that is rare stays.
 
 Only lines that occur twice get an id; any other ends all runs. Each round ranks the suffixes by twice as many
 lines as the last. Doubling stops once ``min_lines`` are covered: a longer run then shows as a chain of
@@ -39,7 +41,9 @@ from tillstats.operators.joins import attach
 
 MIN_LINES = 8
 MIN_CHARS = 40
+MIN_DOCUMENTS = 10
 
+_EDGE_LINES = 2
 _SPACE = " \t\n\v\f\r"
 
 
@@ -50,27 +54,34 @@ def _ahead(value: str | Column, steps: int) -> Column:
     return F.when(unbroken, F.lead(value, steps).over(in_order))
 
 
-def _repeated_lines(documents: DataFrame) -> DataFrame:
-    """The lines that occur twice or more: ``line_no``, ``place`` among lines with content, ``chars``, ``line_id``."""
+def _repeated_lines(documents: DataFrame, min_documents: int) -> DataFrame:
+    """The lines that recur: ``line_no``, ``place`` among lines with content, ``chars``, ``common``, ``line_id``."""
     numbered = F.transform(
         F.split("text", "\n"),
         lambda line, number: F.struct(number.alias("line_no"), F.btrim(line, F.lit(_SPACE)).alias("content")),
     )
-    filled = F.posexplode(F.filter(numbered, lambda line: line["content"] != "")).alias("place", "line")
+    filled = identified(documents).withColumn("lines", F.filter(numbered, lambda line: line["content"] != ""))
+    counted = filled.select("doc_id", "lines", F.size("lines").alias("places"))
+    # A plain explode would add a filter on the array, which splits every text again.
+    placed = counted.select("doc_id", "places", F.posexplode_outer("lines").alias("place", "line"))
     lines = store_sized(
-        identified(documents).select("doc_id", filled).selectExpr(
+        placed.where("place IS NOT NULL").selectExpr(
             "doc_id",
             "place",
             "bigint(line.line_no) AS line_no",
             "length(line.content) AS chars",
+            r"line.content NOT RLIKE r'(?U)\s' AS one_word",
+            f"place < {_EDGE_LINES} OR place >= places - {_EDGE_LINES} AS at_edge",
             "xxhash64(line.content) AS hash_a",
             "xxhash64(1, line.content) AS hash_b",
         )
     )
     key = ["hash_a", "hash_b"]
-    repeated = summarize(lines.frame, key, copies="count(*)").where("copies > 1")
+    common = f"count(DISTINCT doc_id) >= {min_documents} AND 2 * count_if(at_edge OR NOT one_word) > count(*)"
+    repeated = summarize(lines.frame, key, copies="count(*)", common=common).where("copies > 1")
     ids = store_sized(repeated.withColumn("line_id", F.monotonically_increasing_id()))
-    return attach(lines, ids, key, "copies", ["doc_id", "place"]).where("line_id IS NOT NULL").drop(*key)
+    with_ids = attach(lines, ids, key, "copies", ["doc_id", "place"])
+    return with_ids.where("line_id IS NOT NULL").drop(*key, "one_word", "at_edge")
 
 
 def _doubled(suffixes: DataFrame, reach: int) -> DataFrame:
@@ -87,7 +98,7 @@ def _ranked_suffixes(lines: DataFrame, min_lines: int, min_chars: int) -> DataFr
     suffixes, reach = lines.withColumn("rank", F.col("line_id")), 1
     while 2 * reach < min_lines:
         suffixes, reach = _doubled(suffixes, reach), 2 * reach
-    line = F.struct("line_id", "line_no", "chars")
+    line = F.struct("line_id", "line_no", "chars", "common")
     following = F.array_compact(F.array(*(_ahead(line, steps) for steps in range(2 * reach))))
     described = suffixes.select("doc_id", "rank", _ahead("rank", reach).alias("next_rank"), following.alias("lines"))
     enough = f"n >= {min_lines} OR aggregate(slice(lines.chars, 1, n), 0L, (sum, chars) -> sum + chars) >= {min_chars}"
@@ -97,7 +108,7 @@ def _ranked_suffixes(lines: DataFrame, min_lines: int, min_chars: int) -> DataFr
         "next_rank",
         "lines.line_id AS line_ids",
         "lines.line_no AS line_nos",
-        f"array_min(filter(sequence(1, size(lines)), n -> {enough})) AS needed",
+        f"array_min(filter(sequence(1, size(lines)), n -> lines[n - 1].common OR {enough})) AS needed",
     ).where("needed IS NOT NULL")
 
 
@@ -122,10 +133,10 @@ def _interval_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield claims(doc_ids[unsure], line_nos[at], line_nos[at + depth - 1] + 1, witnesses)
 
 
-def _later_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _later_runs(documents: DataFrame, min_lines: int, min_chars: int, min_documents: int) -> DataFrame:
     """Per document that has any, the overlapping ``spans`` of line numbers that repeat an earlier run."""
     key = ["rank", "next_rank"]
-    suffixes = store_sized(_ranked_suffixes(_repeated_lines(documents), min_lines, min_chars))
+    suffixes = store_sized(_ranked_suffixes(_repeated_lines(documents, min_documents), min_lines, min_chars))
     first = "min(struct(doc_id, line_nos, line_ids, needed))"
     earliest = summarize(suffixes.frame, key, copies="count(*)", first=first)
     entries = store_sized(earliest.select(*key, "copies", "first.*"))
@@ -148,30 +159,34 @@ def _delete_lines(column: pa.Array, runs: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-def _with_deletions(documents: DataFrame, min_lines: int, min_chars: int) -> tuple[DataFrame, str]:
+def _with_deletions(documents: DataFrame, min_lines: int, min_chars: int, min_documents: int) -> tuple[DataFrame, str]:
     documents = one_per_id(documents)
-    runs = store_outcome(documents.sparkSession, lambda: _later_runs(documents, min_lines, min_chars))
+    runs = store_outcome(documents.sparkSession, lambda: _later_runs(documents, min_lines, min_chars, min_documents))
     joined, name = with_findings(documents, runs)
     # Otherwise a filter on the result is pushed below it, and every text is rewritten twice.
     delete = F.arrow_udf(_delete_lines, f"n_lines bigint, spans {SPANS}, text string").asNondeterministic()
     return joined.withColumn(name, delete(F.col("text").cast("string"), F.col(name)["spans"])), name
 
 
-def find_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def find_repeated_lines(
+    documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_lines``, ``n_removed``, the maximal deleted ``spans`` of lines, the ``text`` left.
 
     Earlier means a smaller id, or the same document and a smaller line number; runs are judged on the input and
     may overlap. Lines are compared without surrounding white space. Blank lines are skipped, and go only inside
     a run. A null or empty text is one blank line. Rows that share an id count as one; rows without one stay whole.
     """
-    deleted, name = _with_deletions(texts_of(documents), min_lines, min_chars)
+    deleted, name = _with_deletions(texts_of(documents), min_lines, min_chars, min_documents)
     removed = total_length(F.col(name)["spans"]).alias("n_removed")
     return deleted.select("doc_id", f"{name}.n_lines", removed, f"{name}.spans", f"{name}.text")
 
 
-def drop_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """``documents`` with later copies of runs deleted from ``text``, and without those that this leaves blank."""
-    deleted, name = _with_deletions(documents, min_lines, min_chars)
+    deleted, name = _with_deletions(documents, min_lines, min_chars, min_documents)
     changed, text = F.size(F.col(name)["spans"]) > 0, F.col(name)["text"]
     left = deleted.where(~changed | (F.btrim(text, F.lit(_SPACE)) != ""))
     return left.withColumn("text", F.when(changed, text).otherwise(F.col("text"))).drop(name)
