@@ -1,6 +1,7 @@
 """Finding and removing benchmark text. The benchmark items are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -55,6 +56,19 @@ def test_hits_match_brute_force_with_one_automaton_or_several(documents, frame,
     assert by_id(found, "n_words", "n_hit", "items", "contaminated") == brute_force.contamination(corpus, items)
 
 
+def test_missing_and_shared_ids_get_their_own_hits_from_every_automaton(documents, frame):
+    texts = [" ".join(f"{letter}{number}" for number in range(13)) for letter in "pqr"]
+    items, clean = frame(list(enumerate(texts)), ITEMS), "x " * 20
+    rows = [(doc_id, text) for doc_id in (None, 1) for text in (*texts, texts[0], " ".join(texts), clean, None)]
+    whole, split = (
+        Counter(map(str, find_contamination(documents(rows), items, max_automaton_chars=max_chars).collect()))
+        for max_chars in (MAX_AUTOMATON_CHARS, 1)
+    )
+    assert split == whole
+    kept = decontaminate(documents(rows), items, max_automaton_chars=1).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, clean), (None, None), (1, clean), (1, None)])
+
+
 def test_spans_are_cut_out_and_covered_documents_dropped(documents, frame):
     item = " ".join(f"q{number}" for number in range(13))
     corpus = {1: f"{'x ' * 247}({item})", 2: f"{'x ' * 248}({item.upper()})", 3: item[:-4], 4: None}

@@ -34,12 +34,22 @@ def _items(docs):
     return small_frame(docs.sparkSession, [(1, TEXT), (1, TEXT), (None, None)], "item_id long, text string")
 
 
+def _two_items(docs):
+    return small_frame(docs.sparkSession, [(1, TEXT), (2, "found in no document")], "item_id long, text string")
+
+
 # Each operator, the ids that it returns for ROWS, and the column in which some of them are marked, with those.
 REPORTS = {
     "toxicity": (lambda docs: toxicity.fit_toxicity(docs, _labels(docs)).score(docs), EACH_ROW, "predicted", set()),
     "quality": (lambda docs: assess(docs, fit_rules(docs, _labels(docs))), EACH_ROW, "kept", {1, None, 4, 5}),
     "licenses": (licenses.scan_licenses, EACH_ROW, "n_words", {1, None, 4, 5, 6}),
     "contamination": (lambda docs: find_contamination(docs, _items(docs)), EACH_ROW, "n_hit", {1, None}),
+    "contamination_in_parts": (
+        lambda docs: find_contamination(docs, _two_items(docs), max_automaton_chars=1),
+        EACH_ROW,
+        "n_hit",
+        {1, None},
+    ),
     "bytes": (remove_repeated_bytes, EACH_ID, "n_removed", {5}),
     "words": (remove_repeated_words, EACH_ID, "n_removed", {5}),
     "lines": (repeated_lines.find_repeated_lines, EACH_ID, "n_removed", {5}),
@@ -48,6 +58,10 @@ REPORTS = {
 FILTERS = {
     "drop_rejected": (lambda docs: drop_rejected(docs, []), [0, 1, 2, 5, 6]),
     "decontaminate": (lambda docs: decontaminate(docs, _items(docs)), [3, 4, 5, 6, 7, 8]),
+    "decontaminate_in_parts": (
+        lambda docs: decontaminate(docs, _two_items(docs), max_automaton_chars=1),
+        [3, 4, 5, 6, 7, 8],
+    ),
     "drop_repeated_lines": (repeated_lines.drop_repeated_lines, [0, 2, 3, 4, 5, 8]),
     "drop_near_duplicates": (near_duplicates.drop_near_duplicates, [0, 2, 3, 4, 5, 8]),
 }

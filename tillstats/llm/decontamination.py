@@ -19,7 +19,7 @@ from tillstats.llm.arrays.automaton import Automaton
 from tillstats.llm.arrays.ranges import covered, owners_at
 from tillstats.llm.arrays.spans import Spans, list_owners
 from tillstats.llm.arrays.texts import ALPHANUMERIC, Texts, list_array, slices, struct_array
-from tillstats.llm.frames import SPANS, store, texts_of, total_length, unused_name, with_findings
+from tillstats.llm.frames import SPANS, store, texts_of, total_length, unused_name
 from tillstats.operators.aggregation import union_all
 
 WINDOW = 13
@@ -78,17 +78,22 @@ def _scan(items: Items, window: int, earlier_spans: Column) -> Column:
 def _with_hits(documents: DataFrame, benchmark: DataFrame, window: int, max_chars: int) -> tuple[DataFrame, str]:
     """``documents`` with the hits of all parts of the benchmark as one more column, and its name."""
     name, found = unused_name(documents, "hits"), []
+    # Ids may be null or shared, so the text tells whose hits they are. The id spreads copies of a text over tasks.
+    row_key = F.struct("doc_id", F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest"))
     parts = _parts(benchmark, max_chars)
     last = next(parts)
     for following in parts:
-        scanned = documents.select("doc_id", _scan(last, window, F.lit(None)).alias(name))
-        found.append(store(scanned.select("doc_id", f"{name}.spans", f"{name}.items").where("size(spans) > 0")))
+        scanned = documents.select(row_key.alias("key"), _scan(last, window, F.lit(None)).alias(name))
+        found.append(store(scanned.select("key", f"{name}.spans", f"{name}.items").where("size(spans) > 0")))
         last = following
     if not found:
         return documents.withColumn(name, _scan(last, window, F.lit(None))), name
 
     gathered = (F.flatten(F.collect_list(field)).alias(field) for field in ("spans", "items"))
-    joined, earlier = with_findings(documents, union_all(found).groupBy("doc_id").agg(*gathered))
+    per_key, earlier = union_all(found).distinct().groupBy("key").agg(*gathered), unused_name(documents, "earlier")
+    # The hits grow with the corpus, so they are never broadcast.
+    packed = per_key.select(F.struct("*").alias(earlier)).hint("merge")
+    joined = documents.join(packed, row_key.eqNullSafe(F.col(earlier)["key"]), "left")
     scanned = joined.withColumn(name, _scan(last, window, F.col(f"{earlier}.spans")))
     items = F.expr(f"concat({name}.items, nvl({earlier}.items, array()))")
     return scanned.withColumn(name, F.col(name).withField("items", items)).drop(earlier), name
