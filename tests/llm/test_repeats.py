@@ -61,6 +61,27 @@ def test_repeated_bytes_match_brute_force(documents, any_layout, size):
     assert found == brute_force.repeated_bytes(corpus, size)
 
 
+def test_a_common_passage_is_not_passed_on_window_by_window(spark, documents, monkeypatch):
+    # The passage and the text around it are made up for the test.
+    chance = random.Random(0)
+    passage = chance.randbytes(150).hex()
+    corpus = {number: chance.randbytes(50).hex() + passage + chance.randbytes(50).hex() for number in range(400)}
+    table, outputs = documents(corpus), []
+    map_in_arrow = type(table).mapInArrow
+
+    def recorded(*arguments):
+        outputs.append(map_in_arrow(*arguments))
+        return outputs[-1]
+
+    monkeypatch.setattr(type(table), "mapInArrow", recorded)
+    monkeypatch.setattr("tillstats.llm.repeated_bytes.store_outcome", lambda _, build: build())
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        found = by_id(remove_repeated_bytes(table), "n_bytes", "n_removed", "spans", "kept")
+        passed_on = sum(output.count() for output in outputs[1:])
+    assert found == brute_force.repeated_bytes(corpus, 100)
+    assert passed_on < 50 * len(corpus)
+
+
 @pytest.mark.parametrize("size", [13, 4])
 def test_repeated_words_match_brute_force(documents, any_layout, size):
     corpus = made_up.repetitive_corpus(size)

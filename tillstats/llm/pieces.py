@@ -45,7 +45,7 @@ class Cutter:
     anchor: int
     within_documents: bool
 
-    def _cut(self, texts: Texts, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    def cut(self, texts: Texts, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """The anchor, fingerprint, document, first window and end of the windows of each piece."""
         symbols, firsts, sizes = self.read(texts)
         hashes = window_hashes(symbols, self.anchor)
@@ -95,7 +95,7 @@ class Cutter:
         """The pieces of batches of documents that are sorted by id."""
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy()
-            parts = [self._cut(texts, doc_ids[rows]) for rows, texts in slices(batch["text"])]
+            parts = [self.cut(texts, doc_ids[rows]) for rows, texts in slices(batch["text"])]
             yield self._settle(*map(np.concatenate, zip(*parts)))
 
 

@@ -3,11 +3,12 @@
 The corpus is parsed into pieces, and equal pieces are collapsed (see :mod:`tillstats.llm.pieces`). The distinct
 pieces that could match are sorted by anchor, which puts similar text side by side, and are cut into shards. For
 each shard a task builds a run-compressed Burrows-Wheeler transform, streams the matching statistics through it,
-and marks the long matches. An anchor that is too common for one shard spreads over several; each then passes
-on only its first occurrence of a window, to be compared with those of the others.
+and marks the long matches. An anchor that is too common for one shard spreads over several; each then cuts
+the text that is new to it into pieces around much longer anchors, which tell nearly all of it apart, and those
+are indexed in the same way. Only where even a long anchor spreads over shards are single windows passed on.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tillstats.llm.arrays.hashing import hash_ranges
 from tillstats.llm.arrays.ranges import covered, merged, owners_at
 from tillstats.llm.arrays.run_index import MAX_BYTES, RunIndex
 from tillstats.llm.arrays.spans import Spans, claims
-from tillstats.llm.arrays.texts import Texts, binary_array, slices, struct_array
+from tillstats.llm.arrays.texts import Texts, binary_array, excerpts, slices, struct_array
 from tillstats.llm.frames import (
     CLAIMS,
     SPANS,
@@ -35,6 +36,11 @@ from tillstats.llm.pieces import Cutter, sift
 
 MIN_BYTES = 100
 
+# The most windows that share one occurrence of a long anchor.
+_FINE_WINDOWS = 16
+# Repeats, which have no anchor, and the pieces that are still undecided.
+_SIFTED = "doc_id bigint, start bigint, end bigint, anchor bigint, body binary"
+
 
 def _bytes_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return texts.data, texts.bounds[:-1], texts.sizes
@@ -51,41 +57,81 @@ def _later_windows(pieces: Texts, is_window: np.ndarray, window: int) -> np.ndar
     return is_window & (earliest[chain] < positions)
 
 
-def _shard_claims(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    anchors, doc_ids, starts = (shard[name].to_numpy() for name in ("anchor", "doc_id", "start"))
-    pieces = Texts.of(shard["body"])
-    firsts, ends, size = pieces.bounds[:-1], pieces.bounds[1:] - window, len(pieces.raw)
-    later, offsets = _later_windows(pieces, covered(firsts, ends, size), window), starts - firsts
-
-    at, end = merged(np.flatnonzero(later), np.flatnonzero(later) + 1)
-    piece = owners_at(firsts, at)
-    yield claims(doc_ids[piece], at + offsets[piece], end + offsets[piece])
-
-    at_edge = (anchors == anchors.min()) | (anchors == anchors.max())
-    at = np.flatnonzero(covered(firsts[at_edge], ends[at_edge], size) & ~later)
-    piece = owners_at(firsts, at)
-    hashes = np.column_stack([anchors[piece], hash_ranges(pieces.raw, at, np.full_like(at, window)).view(np.int64)])
-    witnesses = binary_array(hashes.ravel(), np.arange(len(at) + 1) * 2 * hashes.itemsize)
-    yield claims(doc_ids[piece], at + offsets[piece], at + offsets[piece] + 1, witnesses)
+class _Shard:
+    """Indexed pieces. Of the positions at which windows start, the ``repeated`` ones have an earlier equal here.
 
+    The ``undecided`` ones have none, but their anchor is the shard's lowest or highest, so other shards may have one.
+    """
 
-def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of the positions whose window also starts earlier."""
+    def __init__(self, rows: pa.RecordBatch, window: int):
+        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        self.anchors, self.doc_ids, starts = (rows[name].to_numpy() for name in ("anchor", "doc_id", "start"))
+        self.pieces, self.window = Texts.of(rows["body"]), window
+        self.firsts, ends, size = self.pieces.bounds[:-1], self.pieces.bounds[1:] - window, len(self.pieces.raw)
+        self.offsets = starts - self.firsts
+        later = _later_windows(self.pieces, covered(self.firsts, ends, size), window)
+        at_edge = (self.anchors == self.anchors.min()) | (self.anchors == self.anchors.max())
+        self.repeated = np.flatnonzero(later)
+        self.undecided = np.flatnonzero(covered(self.firsts[at_edge], ends[at_edge], size) & ~later)
+
+    def _in_documents(self, at: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
+        piece = owners_at(self.firsts, at)
+        return {"doc_id": self.doc_ids[piece], "start": at + self.offsets[piece], "end": end + self.offsets[piece]}
+
+    def _bodies(self, at: np.ndarray, end: np.ndarray) -> pa.Array:
+        return excerpts(self.pieces.data, at, end - at + self.window - 1)
+
+    def sifted(self) -> Iterator[pa.RecordBatch]:
+        """The runs of repeated windows, and the undecided ones as pieces around long anchors."""
+        at, end = merged(self.repeated, self.repeated + 1)
+        nothing = {"anchor": pa.nulls(len(at), pa.int64()), "body": pa.nulls(len(at), pa.binary())}
+        yield pa.record_batch(self._in_documents(at, end) | nothing)
+
+        at, end = merged(self.undecided, self.undecided + 1)
+        if len(at):
+            anchor = self.window - min(_FINE_WINDOWS - 1, self.window // 4)
+            cutter = Cutter(_bytes_of, self.window, anchor, within_documents=True)
+            anchors, _, origins, starts, ends = cutter.cut(Texts.of(self._bodies(at, end)), at)
+            at, end = origins + starts, origins + ends
+            pieces = {"anchor": anchors.view(np.int64), "body": self._bodies(at, end)}
+            yield pa.record_batch(self._in_documents(at, end) | pieces)
+
+    def claimed(self) -> Iterator[pa.RecordBatch]:
+        """The runs of repeated windows, and each undecided one with a witness of its content."""
+        yield claims(*self._in_documents(*merged(self.repeated, self.repeated + 1)).values())
+
+        at = self.undecided
+        contents = hash_ranges(self.pieces.raw, at, np.full_like(at, self.window)).view(np.int64)
+        hashes = np.column_stack([self.anchors[owners_at(self.firsts, at)], contents])
+        witnesses = binary_array(hashes.ravel(), np.arange(len(at) + 1) * 2 * hashes.itemsize)
+        yield claims(*self._in_documents(at, at + 1).values(), witnesses)
+
+
+def _indexed(
+    pieces: DataFrame, window: int, report: Callable[[_Shard], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The ``report`` of each shard of the stored ``pieces``."""
 
     def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, _ in slices(batch["body"], MAX_BYTES - 2 * window):
-                yield from _shard_claims(batch[rows], window)
+                yield from report(_Shard(batch[rows], window))
 
+    order = ["anchor", "doc_id", "start"]
+    return pieces.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(index_shards, schema)
+
+
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of the positions whose window also starts earlier."""
     copies, contested = sift(texts, Cutter(_bytes_of, window, anchor=(window + 2) // 3, within_documents=True))
     encoded = texts.selectExpr("doc_id", "binary(text) AS bytes")
     located = encoded.join(spans_per_document(contested, "anchor"), "doc_id").selectExpr("*", "inline(spans)")
     body = F.expr(f"substring(bytes, start + 1, end - start + {window - 1}) AS body")
     pieces = store(located.select("anchor", "doc_id", "start", body))
-    order = ["anchor", "doc_id", "start"]
-    claimed = pieces.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(index_shards, CLAIMS)
-    return copies.union(upheld(claimed, "doc_id", "start"))
+    sifted = store(_indexed(pieces, window, _Shard.sifted, _SIFTED))
+    claimed = _indexed(sifted.where("anchor IS NOT NULL").drop("end"), window, _Shard.claimed, CLAIMS)
+    repeats = sifted.where("anchor IS NULL").drop("anchor", "body")
+    return copies.union(repeats).union(upheld(claimed, "doc_id", "start"))
 
 
 def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
