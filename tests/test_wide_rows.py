@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests import made_up
+from tillstats.plans import preprocessing
 from tillstats.plans.cleaning import clean_and_count, cleaned_sales
 from tillstats.schema import ROW_NO, SALE_COLUMNS
 from tillstats.sources.tables import SALES
@@ -37,3 +38,17 @@ def test_cleaning_deals_whole_rows_out_before_it_merges_copies(spark, raw, eithe
         assert sales.columns == [ROW_NO, *SALE_COLUMNS]
         assert sorted(row.row_no for row in sales.collect()) == [0, 100, 101, 104]
     assert results.read("counts").collect() == [(106, 101, 1, 4)]
+
+
+def test_preprocessing_deals_whole_rows_out_before_it_merges_copies(spark, raw, tmp_path, monkeypatch):
+    stored = []
+
+    def store(sales):
+        stored.append(is_shuffled_before_it_is_held(sales))
+        return materialize(sales)
+
+    monkeypatch.setattr(preprocessing, "materialize", store)
+    results = ResultFolder(spark, f"{tmp_path}/out")
+    preprocessing.run_preprocessing(raw, results)
+    assert stored == [True]
+    assert sorted(row.row_no for row in results.read("sales").collect()) == [0, 100, 101, 104]
