@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.running import session_settings
-from tillstats.operators import grouped, joins
+from tillstats.operators import grouped, joins, selection
 from tillstats.operators.frequencies import frequencies
 from tillstats.operators.grouped import Grouped
 from tillstats.operators.selection import SortedColumn, exact_quantiles
+from tillstats.plans.preprocessing import measure_values
 from tillstats.queries import description, series
+from tillstats.schema import MEASURES
 from tillstats.settings import broadcast_limit
 from tillstats.storage.scratch import materialize_sized
 
@@ -46,6 +48,25 @@ def test_selection_finds_exact_order_statistics(frame, kind, draw):
     assert column.values_at(positions) == {position: sorted(values)[position] for position in positions}
 
 
+def test_the_work_per_value_does_not_grow_with_the_wanted_positions(spark, monkeypatch):
+    column, sizes, count = SortedColumn(spark.range(10**6, 11 * 10**5), "id"), [], selection.summarize
+
+    def recorded(values, *by, **aggregates):
+        sizes.append(len(plan_of(values)))
+        return count(values, *by, **aggregates)
+
+    monkeypatch.setattr(selection, "summarize", recorded)
+    for positions in ([7], range(7, 10**5, 1500)):
+        assert column.values_at(positions) == {position: 10**6 + position for position in positions}
+    assert max(sizes) < 1.5 * min(sizes)
+
+
+def test_measures_are_counted_before_they_are_named(spark):
+    sales = spark.range(900).selectExpr(*(f"nullif(id % 3, 0) AS {name}" for name in MEASURES))
+    counts = measure_values(sales).where("weight > 0").collect()
+    assert set(counts) == {(name, value, 300) for name in MEASURES for value in (None, 1.0, 2.0)}
+
+
 def test_quantiles_interpolate_and_skip_what_is_not_finite(frame):
     rows = frame([(value,) for value in (4.0, math.nan, 1.0, None, math.inf, 2.0, 10.0)], "x double")
     assert exact_quantiles(rows, "x", [0, 0.25, 0.5, 1]) == list(np.quantile([1, 2, 4, 10], [0, 0.25, 0.5, 1]))
