@@ -8,10 +8,12 @@ from tests import made_up
 from tests.brute_force import expected
 from tests.brute_force.tables import is_valid
 from tests.comparing import assert_same_rows
+from tillstats.plans import consolidation
 from tillstats.plans.analysis import STAGES, Analysis
 from tillstats.plans.consolidation import CONSOLIDATED_SALES
 from tillstats.plans.preprocessing import prepare
 from tillstats.queries.ingest import consolidate_sales
+from tillstats.storage.scratch import materialize_sized
 
 
 def _content(*receipts):
@@ -51,6 +53,24 @@ def test_a_sale_comes_from_its_first_source_and_never_from_a_replaced_file(overl
     ]
 
 
+def test_sales_are_numbered_from_one_row_per_block(spark, either_way, tmp_path, monkeypatch):
+    places = [-(2**63), *range(-128, 3000), 2**63 - 1]
+    history = [{"row_no": place, **made_up.sale(boleta=place if place % 7 else 0)} for place in places]
+    for table, rows in {"ventas": history, "ventas_csv": [], "reportes_csv": [], "ventas_feed": []}.items():
+        made_up.write_table(tmp_path, table, rows)
+    stored = []
+
+    def store(frame):
+        stored.append(materialize_sized(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(consolidation, "materialize_sized", store)
+    sales = consolidate_sales(spark, str(tmp_path), f"{tmp_path}/out")
+    firsts = [place for place in places if place % 7 or place == -126]
+    assert sorted(sales.select("row_no", "source_id").collect()) == list(enumerate(firsts, 1))
+    assert [table.rows for table in stored] == [len({place // 64 for place in firsts})]
+
+
 def test_the_analysis_takes_the_table_and_keeps_sales_that_differed_in_spelling(spark, overlapping, tmp_path):
     folder, sales = overlapping
     stages = {name: STAGES[name] for name in ("load", "preprocess", "series")}

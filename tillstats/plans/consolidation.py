@@ -2,7 +2,8 @@
 
 A sale may arrive by several of these ways, and by each more than once. Its first occurrence stands for it.
 Those occurrences are found and numbered on fingerprints and places alone, so the full rows are shuffled at
-most once, to meet their numbers.
+most once, to meet their numbers. They meet by blocks of 64 consecutive places: one row numbers a whole block, and
+neighbouring sales, which have much in common, stay together and compress well.
 """
 
 import logging
@@ -11,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillstats.functions.formulas import derive, named, text
-from tillstats.operators.aggregation import summarize, union_all
-from tillstats.operators.grouped import numbered
+from tillstats.operators.aggregation import SCOPE, as_one_group, summarize, union_all
+from tillstats.operators.grouped import Grouped
 from tillstats.plans.cleaning import IS_VALID, distinct_sales, identified, normalized, valid_sales
 from tillstats.plans.loading import incomplete_files, warn_of_missing_columns
 from tillstats.plans.store_days import current_uploads
@@ -22,7 +23,7 @@ from tillstats.sources.delimited import REJECTION_COLUMNS, Exports
 from tillstats.sources.tables import EXPORT_LINES, FEED, SALES, UPLOADS
 from tillstats.sources.uploads import parse_uploads, quarantined
 from tillstats.storage.results import ResultFolder
-from tillstats.storage.scratch import materialize, materialize_sized, scratch_scope
+from tillstats.storage.scratch import Sized, materialize, materialize_sized, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,15 @@ CONSOLIDATED_SALES = "sales.parquet"
 SOURCES = (SALES.name, EXPORT_LINES.name, UPLOADS.name, FEED.name)
 
 _PLACE = ["source_no", SOURCE_ID, "line_no"]
+# Places are consecutive by line within a file, and by id in the other sources.
+_IN_FILE = f"source_no IN ({SOURCES.index(EXPORT_LINES.name)}, {SOURCES.index(UPLOADS.name)})"
+_POSITION = f"if({_IN_FILE}, line_no, {SOURCE_ID})"
+_BLOCK = {
+    "block_source": "source_no",
+    "block_file": f"if({_IN_FILE}, {SOURCE_ID}, 0L)",
+    "block_no": f"shiftright({_POSITION}, 6)",
+}
+_SLOT = f"int({_POSITION} & 63)"
 _REPORT = f"{SOURCE_TABLE} string, rows_read bigint, invalid_rows bigint, duplicate_rows bigint, kept_rows bigint"
 
 
@@ -48,10 +58,10 @@ def _quarantine(rejections: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _report(occurrences: DataFrame, firsts: DataFrame) -> DataFrame:
+def _report(occurrences: DataFrame, blocks: DataFrame) -> DataFrame:
     """Log and return, for each source, its readable rows and how many of them are invalid, repeats and kept."""
     offered = summarize(occurrences, ["source_no"], counts=f"array(count(*), count_if({IS_VALID}))")
-    read, kept = dict(offered.collect()), dict(firsts.groupBy("source_no").count().collect())
+    read, kept = dict(offered.collect()), dict(summarize(blocks, ["block_source"], n="sum(weight)").collect())
     rows = []
     for source_no, source in enumerate(SOURCES):
         (n_read, n_valid), n_kept = read.get(source_no, (0, 0)), kept.get(source_no, 0)
@@ -60,9 +70,21 @@ def _report(occurrences: DataFrame, firsts: DataFrame) -> DataFrame:
     return small_frame(occurrences.sparkSession, rows, _REPORT)
 
 
-def _numbered_sales(occurrences: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The cleaned sales at the places that have a number."""
-    chosen = identified(valid_sales(occurrences)).join(numbers, _PLACE)
+def _first_occurrences(occurrences: DataFrame) -> DataFrame:
+    """Per block, a bit in ``firsts`` for each place at which a valid sale first occurs, and their ``weight``."""
+    earliest = distinct_sales(valid_sales(occurrences), [], first=f"min(struct({', '.join(_PLACE)}))")
+    slots = earliest.select("first.*").select(*named(**_BLOCK, slot=_SLOT))
+    return summarize(slots, list(_BLOCK), firsts="bit_or(shiftleft(1L, slot))", weight="count(*)")
+
+
+def _numbered_sales(occurrences: DataFrame, blocks: Sized) -> DataFrame:
+    """The cleaned sales at the places that ``blocks`` mark, numbered in order."""
+    counted = Grouped.of(blocks.derived(as_one_group(blocks.frame)), [SCOPE]).accumulate(*_BLOCK).frame
+    # Compressed files understate a table of ascending numbers, so its measured size chooses the join.
+    numbers = counted.select(*_BLOCK, "firsts", "below").hint("broadcast" if blocks.fits_broadcast else "merge")
+    placed = derive(identified(valid_sales(occurrences)), **_BLOCK).join(numbers, list(_BLOCK))
+    number = f"below + bit_count(shiftleft(firsts, 63 - {_SLOT}))"
+    chosen = derive(placed.where(f"bit_get(firsts, {_SLOT}) = 1"), **{ROW_NO: number})
     labelled = derive(chosen, **{SOURCE_TABLE: f"elt(source_no + 1, {', '.join(map(text, SOURCES))})"})
     return normalized(labelled.select(ROW_NO, SOURCE_TABLE, SOURCE_ID, *SALE_COLUMNS))
 
@@ -93,14 +115,11 @@ def run_consolidation(
         ]
         live = _placed(FEED.name, messages, MESSAGE_ID)
         occurrences = union_all([*filed, live])
-        earliest = distinct_sales(valid_sales(occurrences), [], first=f"min(struct({', '.join(_PLACE)}))")
-        firsts = materialize_sized(earliest.select("first.*"))
-        # Compressed files understate a table of ascending numbers, so its measured size chooses the join.
-        numbers = numbered(firsts, _PLACE, ROW_NO).hint("broadcast" if firsts.fits_broadcast else "merge")
+        blocks = materialize_sized(_first_occurrences(occurrences))
         # Only replayed messages share a place.
         one_per_place = union_all([*filed, live.dropDuplicates([SOURCE_ID])])
         results.write_all(
-            **{CONSOLIDATED_SALES: _numbered_sales(one_per_place, numbers)},
+            **{CONSOLIDATED_SALES: _numbered_sales(one_per_place, blocks)},
             quarantine=_quarantine(rejections),
-            sources=lambda: _report(occurrences, firsts.frame),
+            sources=lambda: _report(occurrences, blocks.frame),
         )
