@@ -3,7 +3,9 @@
 from threading import Barrier
 
 from tillstats.plans.analysis import STAGES, Analysis
+from tillstats.queries import inputs
 from tillstats.queries.analysis import analysis_restart
+from tillstats.schema import AMOUNT, TIME
 
 
 def test_the_recovery_drill_overlaps_the_stages_before_the_failing_one(spark, small, tmp_path, monkeypatch):
@@ -15,6 +17,7 @@ def test_the_recovery_drill_overlaps_the_stages_before_the_failing_one(spark, sm
     for name in STAGES:
         monkeypatch.setitem(STAGES, name, meet if name in ("explore", "hypotheses", "model") else lambda *_: None)
     monkeypatch.setattr(Analysis, "_write_report", lambda *_: None)
+    monkeypatch.setattr(Analysis, "prepared_sales", lambda _: inputs.cleaned(spark, small.folder, TIME, AMOUNT))
     history = analysis_restart(spark, small.folder, str(tmp_path)).orderBy("attempt", "stage_no")
     first, second = ["computed"] * 4 + ["failed", "not_run"], ["reused"] * 4 + ["computed"] * 2
     assert [row.status for row in history.collect()] == first + second
