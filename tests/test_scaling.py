@@ -82,6 +82,39 @@ def test_a_large_lookup_is_joined_exactly_with_hot_keys_spread_over_tasks(spark,
     assert joined.task.value_counts().max() < 6000 / 4
 
 
+@pytest.mark.parametrize("n_rows", [3_000_000, 6_000_000])
+def test_a_task_of_a_shuffled_join_does_not_grow_with_the_table(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "if(id % 3 = 0, NULL, double(id % 5000)) AS key")
+    lookup = materialize_sized(rows.groupBy("key").agg(F.count("*").alias("load"), F.max("key").alias("twin")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = joins.attach(rows, lookup, ["key"], "load").withColumn("task", F.spark_partition_id())
+        matched = dict(joined.groupBy("task").agg(F.expr("count_if(key <=> twin)")).collect())
+    assert sum(matched.values()) == n_rows
+    assert max(matched.values()) < 375_000
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+@pytest.mark.parametrize(
+    ("kind", "keys", "sizes"),
+    [
+        ("string", [None, None, "", "a", "a", "A", "a ", "7"], [2, 2, 1, 2, 2, 1, 1, None]),
+        ("double", [None, 0.0, -0.0, math.nan, -math.nan, math.inf, 0.1, 7.0], [1, 2, 2, 2, 2, 1, 1, None]),
+    ],
+)
+def test_a_join_in_more_tasks_matches_keys_exactly(frame, split, monkeypatch, kind, keys, sizes, hashes_collide):
+    monkeypatch.setattr(joins, "_JOINED_ROWS_PER_TASK", 3)
+    monkeypatch.setattr(joins, "task_count", lambda _: 2)
+    if hashes_collide:
+        monkeypatch.setattr(joins, "key_hash", lambda columns: F.pmod(F.xxhash64(*columns), F.lit(2)))
+    rows = materialize_sized(frame(enumerate(keys), f"id bigint, key {kind}"))
+    lookup = materialize_sized(rows.frame.where("id < 7").groupBy("key").count().withColumn("size", F.col("count")))
+    for given in (rows, rows.frame):
+        joined = joins.attach(given, lookup, ["key"], "count")
+        assert plan_of(joined).count("REPARTITION_BY_NUM") == 2
+        assert joined.columns == ["id", "key", "size"]
+        assert [row.size for row in sorted(joined.collect())] == sizes
+
+
 def test_a_lookup_is_broadcast_only_while_its_measured_bytes_allow(spark, skewed):
     def is_salted(text_length):
         lookup = materialize_sized(skewed.groupBy("key").count().withColumn("text", F.repeat(F.lit("x"), text_length)))
